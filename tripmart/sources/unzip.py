@@ -1,0 +1,78 @@
+"""Inflating zip archives inside Spark tasks, for which there is no built-in function.
+
+This module imports nothing from the package, so that it can be sent to the executors on its own.
+"""
+
+import io
+import lzma
+import zipfile
+import zlib
+from collections.abc import Iterator
+from typing import IO
+
+import pyarrow as pa
+
+# What the standard library raises for cut-off, garbled or encrypted archives, and for bad UTF-8.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
+_BLANK = b"\r\n" + "\ufeff".encode()
+
+
+def csv_pieces(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Turn rows of `archive_name` and `zip_bytes` into rows of `file_path` and `csv_text`.
+
+    An archive that cannot be read to its end yields a row with null text.
+    """
+    for batch in batches:
+        for name, content in zip(batch["archive_name"], batch["zip_bytes"], strict=True):
+            try:
+                for path, member in _csv_members(content.as_py(), name.as_py(), nesting=1):
+                    for text in _pieces(member, piece_bytes):
+                        yield _row(path, text)
+            except _DAMAGE:
+                yield _row(name.as_py(), None)
+
+
+def _csv_members(content: bytes, name: str, nesting: int) -> Iterator[tuple[str, IO[bytes]]]:
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for entry in archive.infolist():
+            path = f"{name}/{entry.filename}"
+            if "/__MACOSX/" in path:
+                continue
+            if path.endswith(".csv"):
+                with archive.open(entry) as member:
+                    yield path, member
+            elif path.endswith(".zip") and nesting > 0:
+                yield from _csv_members(archive.read(entry), path, nesting - 1)
+
+
+def _pieces(member: IO[bytes], piece_bytes: int) -> Iterator[str]:
+    """Cut a CSV file of any size into smaller ones that each start with its header."""
+    header = b""
+    while not header.strip(_BLANK) and (line := _finish_record(member, b"")):
+        header += line
+    yield (header + _finish_record(member, member.read(piece_bytes))).decode()
+    while block := member.read(piece_bytes):
+        yield (header + _finish_record(member, block)).decode()
+
+
+def _finish_record(member: IO[bytes], start: bytes) -> bytes:
+    """Read on to the next line end that is not inside quotes."""
+    parts, quotes = [start], start.count(b'"')
+    while line := member.readline():
+        parts.append(line)
+        quotes += line.count(b'"')
+        if quotes % 2 == 0:
+            break
+    return b"".join(parts)
+
+
+def _row(path: str, text: str | None) -> pa.RecordBatch:
+    return pa.record_batch({"file_path": [path], "csv_text": pa.array([text], pa.string())})
