@@ -1,0 +1,33 @@
+"""All queries of the library by name, and what each must return."""
+
+import inspect
+from importlib import import_module
+
+from tests.support import by_hand
+from tests.support.compare import assert_same_rows, sql_table
+from tripmart import plain_sql
+
+_PACKAGES = ("plans", "sources", "models", "quality", "analytics", "learning", "streaming")
+
+QUERIES = {
+    name: function
+    for module in (import_module(f"tripmart.{package}.queries") for package in _PACKAGES)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+EXACT_QUERIES = [name for name in QUERIES if name in plain_sql.names() or hasattr(by_hand, name)]
+
+
+def assert_is_right(name, result, folder):
+    """Compare a query's result, an Arrow table, with its SQL or its brute-force version."""
+    if name in plain_sql.names():
+        expected = sql_table(name, folder)
+        assert result.schema.names == expected.schema.names
+        assert result.schema.types == expected.schema.types
+        assert_same_rows(result.to_pylist(), expected.to_pylist())
+        return
+    if name.startswith("load_"):
+        assert result["_loaded_at"].null_count == 0
+        result = result.drop_columns("_loaded_at")
+    assert_same_rows(result.to_pylist(), getattr(by_hand, name)(folder))

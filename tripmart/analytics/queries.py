@@ -17,7 +17,6 @@ from tripmart.analytics import (
     rebalancing,
     routes,
 )
-from tripmart.models.queries import published
 from tripmart.models.stations import backdated_versions
 from tripmart.operators.periods import high_water_mark
 from tripmart.plans.live import LiveModels
@@ -73,7 +72,8 @@ def fct_trips_date_range_read(
     last_day: date = date(2026, 3, 3),
 ) -> DataFrame:
     """The departures of a few days, read from the stored trip fact."""
-    return routes.departures_between(published(spark, data_dir, "fct_trips"), first_day, last_day)
+    stored = LiveModels(spark, data_dir).published("fct_trips")
+    return routes.departures_between(stored, first_day, last_day)
 
 
 def trips_station_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,51 +41,44 @@ def stations_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stations_from_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station seen in trips."""
-    return published(spark, data_dir, "stations_from_trips")
+    return LiveModels(spark, data_dir).published("stations_from_trips")
 
 
 def snp_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type-2 station history over all snapshots."""
-    return with_text_bounds(published(spark, data_dir, "snp_stations"))
+    return with_text_bounds(LiveModels(spark, data_dir).published("snp_stations"))
 
 
 def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip fact."""
-    return published(spark, data_dir, "fct_trips")
+    return LiveModels(spark, data_dir).published("fct_trips")
 
 
 def fct_station_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures and arrivals per station and day."""
-    return published(spark, data_dir, "fct_station_daily")
+    return LiveModels(spark, data_dir).published("fct_station_daily")
 
 
 def dim_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current station dimension."""
-    return published(spark, data_dir, "dim_stations")
+    return LiveModels(spark, data_dir).published("dim_stations")
 
 
 def dim_stations_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station dimension for point-in-time joins."""
-    return with_text_bounds(published(spark, data_dir, "dim_stations_history"))
+    return with_text_bounds(LiveModels(spark, data_dir).published("dim_stations_history"))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar until a year after the newest trip load."""
-    return published(spark, data_dir, "dim_date")
+    return LiveModels(spark, data_dir).published("dim_date")
 
 
 def rpt_trips_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand report."""
-    return published(spark, data_dir, "rpt_trips_hourly")
+    return LiveModels(spark, data_dir).published("rpt_trips_hourly")
 
 
 def rpt_station_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebalancing report."""
-    return published(spark, data_dir, "rpt_station_daily")
-
-
-def published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored model as read back from its table, without storing the models before it."""
-    table = scratch_warehouse(spark).table(name)
-    table.overwrite(LiveModels(spark, data_dir)[name])
-    return table.read()
+    return LiveModels(spark, data_dir).published("rpt_station_daily")

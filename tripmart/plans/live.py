@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.materialize import spill
 from tripmart.plans.catalog import MODELS
+from tripmart.plans.warehouse import scratch_warehouse
 from tripmart.session import concurrently
 from tripmart.sources.exports import read_export
 
@@ -28,3 +29,9 @@ class LiveModels:
         """Compute these models now and side by side, because they will be read several times."""
         steps = (lambda rows=self[name]: spill(rows) for name in names)
         self._rows.update(zip(names, concurrently(self.spark, *steps), strict=True))
+
+    def published(self, name: str) -> DataFrame:
+        """Store just this model under its contract, in a scratch warehouse, and read it back."""
+        table = scratch_warehouse(self.spark).table(name)
+        table.overwrite(self[name])
+        return table.read()

@@ -131,14 +131,14 @@ def batch_cuts(raw_trips: DataFrame) -> DataFrame:
 
 def incremental_drift(incremental: DataFrame, full: DataFrame) -> DataFrame:
     """The rows of a month-by-month deduplicated table that a `full` refresh would drop or change."""
-    compared = ("_batch_month", *ROUTE)
-    refreshed = full.select("ride_id", *(F.col(name).alias(f"full_{name}") for name in compared))
+    compared = {name: f"full_{name.lstrip('_')}" for name in ("_batch_month", *ROUTE)}
+    refreshed = full.select("ride_id", *compared).withColumnsRenamed(compared)
     same_batch, same_start, same_end = (
-        F.col(name).eqNullSafe(F.col(f"full_{name}")) for name in compared
+        F.col(name).eqNullSafe(F.col(other)) for name, other in compared.items()
     )
     drift = F.when(~same_batch, "stale_copy").when(~(same_start & same_end), "station_id")
     judged = incremental.join(refreshed, "ride_id", "left").select(
-        "ride_id", "_batch_month", drift.alias("drift"), *ROUTE, *refreshed.columns[1:]
+        "ride_id", "_batch_month", drift.alias("drift"), *ROUTE, *compared.values()
     )
     return judged.where(F.col("drift").isNotNull())
 

@@ -21,7 +21,7 @@ def unpack_trip_archives(archives: DataFrame, piece_bytes: int = PIECE_BYTES) ->
 
     Names that do not start with `YYYYMM-` are ignored, as are macOS metadata and anything more than
     one zip deep. A member comes in pieces of about `piece_bytes`, so it never has to fit in memory.
-    A damaged archive comes as a file without text, which then counts as a fault of its month.
+    A damaged archive comes as an empty file, whose missing header is a fault of its month.
     """
     monthly = archives.where(leading_month(F.col("archive_name"), "-").isNotNull())
     latest = latest_deliveries(monthly, "archive_name", "fetched_at", "archive_id")

@@ -28,7 +28,7 @@ _BLANK = b"\r\n" + "\ufeff".encode()
 def csv_pieces(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
     """Turn rows of `archive_name` and `zip_bytes` into rows of `file_path` and `csv_text`.
 
-    An archive that cannot be read to its end yields a row with null text.
+    An archive that cannot be read to its end yields a row with empty text.
     """
     for batch in batches:
         for name, content in zip(batch["archive_name"], batch["zip_bytes"], strict=True):
@@ -37,7 +37,7 @@ def csv_pieces(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[
                     for text in _pieces(member, piece_bytes):
                         yield _row(path, text)
             except _DAMAGE:
-                yield _row(name.as_py(), None)
+                yield _row(name.as_py(), "")
 
 
 def _csv_members(content: bytes, name: str, nesting: int) -> Iterator[tuple[str, IO[bytes]]]:
@@ -74,5 +74,5 @@ def _finish_record(member: IO[bytes], start: bytes) -> bytes:
     return b"".join(parts)
 
 
-def _row(path: str, text: str | None) -> pa.RecordBatch:
-    return pa.record_batch({"file_path": [path], "csv_text": pa.array([text], pa.string())})
+def _row(path: str, text: str) -> pa.RecordBatch:
+    return pa.record_batch({"file_path": [path], "csv_text": [text]})
