@@ -1,6 +1,6 @@
 """Slow and obvious versions of the queries that SQL cannot state: loops over plain rows.
 
-Each public function is named after a query and takes the data folder.
+A function that is named after a query takes the data folder and returns that query's rows.
 """
 
 import csv
@@ -205,14 +205,7 @@ def ride_time_to_charging(folder):
 
 
 def rebalancing_moves(folder):
-    places = {
-        row["station_id"]: (row["station_lat"], row["station_lng"])
-        for row in sql_rows("stations_current", folder)
-        if (row["capacity"] or 0) > 0
-        and None not in (row["station_lat"], row["station_lng"])
-        and abs(row["station_lat"]) <= 90
-        and abs(row["station_lng"]) <= 180
-    }
+    places = working_places(folder)
     pairs = sorted((metres(places[a], places[b]), a, b) for a in places for b in places)
     weeks = defaultdict(Counter)
     for row in sql_rows("fct_station_daily", folder):
@@ -229,6 +222,18 @@ def rebalancing_moves(folder):
     return _named(moves, "week_start_date from_station_id to_station_id bikes_cnt distance_m")
 
 
+def working_places(folder):
+    """The position of each current station that has docks."""
+    return {
+        row["station_id"]: (row["station_lat"], row["station_lng"])
+        for row in sql_rows("stations_current", folder)
+        if (row["capacity"] or 0) > 0
+        and None not in (row["station_lat"], row["station_lng"])
+        and abs(row["station_lat"]) <= 90
+        and abs(row["station_lng"]) <= 180
+    }
+
+
 def metres(here, there):
     """The great-circle distance in whole metres, by way of the chord."""
 

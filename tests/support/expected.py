@@ -1,20 +1,9 @@
-"""All queries of the library by name, and what each must return."""
-
-import inspect
-from importlib import import_module
+"""What each query with an exact answer must return."""
 
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, sql_table
 from tripmart import plain_sql
-
-_PACKAGES = ("plans", "sources", "models", "quality", "analytics", "learning", "streaming")
-
-QUERIES = {
-    name: function
-    for module in (import_module(f"tripmart.{package}.queries") for package in _PACKAGES)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+from tripmart.queries import QUERIES
 
 EXACT_QUERIES = [name for name in QUERIES if name in plain_sql.names() or hasattr(by_hand, name)]
 

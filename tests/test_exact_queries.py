@@ -4,7 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support.catalog import EXACT_QUERIES, QUERIES, assert_is_right
+from tests.support.expected import EXACT_QUERIES, assert_is_right
+from tripmart.queries import QUERIES
 
 FOLDERS = ("sample_dir", "awkward_dir", "empty_dir")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.models.trips import ROUTE, docked_trips, start_month, timed_trips
+from tripmart.operators.materialize import measure
 from tripmart.schemas import BINARY, DATE, LONG, columns
 from tripmart.storage.contract import Contract
 
@@ -21,7 +22,7 @@ _STATION_PRECISION = 12
 # A quantile is off by at most one part in this many of its group's rows.
 _QUANTILE_ACCURACY = 5_000
 
-# The per-task summaries of frequent routes are first merged into this many, and then into one.
+# The tasks' summaries of frequent routes are merged into this many, whose counts are then added.
 _MERGE_GROUPS = 256
 
 
@@ -76,30 +77,32 @@ def distinct_to_date(sketches: DataFrame) -> DataFrame:
 def heavy_routes(trips: DataFrame, share: float = 0.001) -> DataFrame:
     """The routes with at least `share` of all trips, and none with less than half of that.
 
-    A frequent-items sketch finds them in one pass, without shuffling the long tail of routes. Its
-    counts are at most 3.5 parts in `tracked` of all trips too high, and never too low.
+    Frequent-items sketches find them in one pass, without shuffling the long tail of routes. They
+    are sized so that a count is off by less than a quarter of `share`, either way, and the line is
+    drawn halfway between the two bounds.
     """
-    tracked, most_possible = ceil(10 / share), ceil(2 / share)
+    tracked = F.lit(ceil(20 / share))
     start, end = map(F.col, ROUTE)
     # The sketch takes a single text, so the length of the first id says where the second begins.
     routes = docked_trips(trips).select(
         F.concat(F.length(start).cast("string"), F.lit(":"), start, end).alias("route"),
         (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"),
     )
-    sketch = F.call_function("approx_top_k_accumulate", F.col("route"), F.lit(tracked))
-    groups = routes.groupBy("merge_group").agg(sketch.alias("sketch"), F.count("*").alias("trips"))
-    merged = groups.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
-        F.sum("trips").alias("total_trips_cnt"),
+    frequent = F.call_function("approx_top_k", F.col("route"), tracked, tracked)
+    groups = routes.groupBy("merge_group").agg(frequent.alias("frequent"), F.count("*").alias("trips"))
+    listed = groups.select("trips", F.posexplode("frequent").alias("position", "entry"))
+    found = measure(
+        listed.select("trips", "position", F.col("entry.item").alias("route"), "entry.count"),
+        total=F.sum(F.when(F.col("position") == 0, F.col("trips"))),
     )
-    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_possible))
-    counted = merged.select(F.inline(frequent).alias("route", "trips_est"), "total_trips_cnt")
+    total = found.metrics["total"] or 0
+    counted = found.rows.groupBy("route").agg(F.sum("count").alias("trips_est"))
 
     start_length = F.substring_index("route", ":", 1).cast("int")
     both_ids = F.substr("route", F.instr("route", ":") + 1)
-    return counted.where(F.col("trips_est") >= F.col("total_trips_cnt") * share).select(
+    return counted.where(F.col("trips_est") >= 0.75 * share * total).select(
         F.left(both_ids, start_length).alias("start_station_id"),
         F.substr(both_ids, start_length + 1).alias("end_station_id"),
         "trips_est",
-        "total_trips_cnt",
+        F.lit(total).cast("long").alias("total_trips_cnt"),
     )

@@ -36,7 +36,8 @@ def trips_station_as_of(trips: DataFrame, history: DataFrame) -> DataFrame:
     """Each ride with the station versions that were valid when it started and when it ended."""
     per_side = ("station_id", *_VERSION_COLUMNS)
     sides = [f"{side}_{name}" for side in ("start", "end") for name in per_side]
-    return with_stations_as_of(trips, history, _VERSION_COLUMNS).select("ride_id", *sides)
+    rides = trips.select("ride_id", *ROUTE, "started_at", "ended_at")
+    return with_stations_as_of(rides, history, _VERSION_COLUMNS).select("ride_id", *sides)
 
 
 def region_flows(trips: DataFrame, history: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.materialize import measure
+from tripmart.operators.materialize import checkpoint
 from tripmart.schemas import DOUBLE, LONG, columns
 from tripmart.storage.contract import Contract
 from tripmart.storage.table import Table
@@ -43,13 +43,15 @@ def weekday_rhythms(hourly_profile: DataFrame, min_events: int = 50) -> DataFram
 
 def cluster_stations(rhythms: DataFrame, centres: Table, clusters: int = 4) -> DataFrame:
     """Assign each station a `cluster_id` by k-means, and store the clusters' centres."""
-    stations = measure(rhythms)
-    if stations.count:
-        points = stations.rows.withColumn("features", array_to_vector(F.array(*_SHARES)))
-        model = KMeans(k=clusters, seed=1, initSteps=3, maxIter=30).fit(points)
-        assigned = model.transform(points).withColumn("cluster_id", F.col("prediction").cast("long"))
+    stations = checkpoint(rhythms)
+    # MLlib fails when it is asked for a single cluster, or for more than there are distinct points.
+    possible = min(clusters, stations.select(*_SHARES).distinct().count())
+    if possible > 1:
+        points = stations.withColumn("features", array_to_vector(F.array(*_SHARES)))
+        labelled = KMeans(k=possible, seed=1, initSteps=3, maxIter=30).fit(points).transform(points)
     else:
-        assigned = stations.rows.withColumn("cluster_id", F.lit(0).cast("long"))
+        labelled = stations.withColumn("prediction", F.lit(0))
+    assigned = labelled.withColumn("cluster_id", F.col("prediction").cast("long"))
 
     # The model's own centres lag one step behind its last assignment, so they are taken anew.
     means = (F.avg(name).alias(name) for name in _SHARES)

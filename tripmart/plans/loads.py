@@ -112,7 +112,7 @@ def load_station_feeds(
     if report.rejected:
         unreadable = parsed.where(F.col("problem").isNotNull())
         rejects.replace_partitions(unreadable.select(station_feed.FETCH.names))
-    if report.loaded:
+    if any(report.loaded.values()) or report.loaded.keys() & raw_stations.partitions():
         listings = station_feed.flatten_station_feeds(counting)
         stamped = listings.withColumn("_loaded_at", _load_time(loaded_at))
         raw_stations.replace_partitions(stamped, clear=report.loaded)

@@ -28,6 +28,9 @@ _SPELLINGS = {
 }
 _TYPED_FIELDS = [field for field in schemas.TRIP_RECORD if field.dataType in _SPELLINGS]
 
+# A month's records go to this many tasks at first. Adaptive execution merges or splits them further.
+_LANES_PER_MONTH = 8
+
 
 def trip_files(deliveries: DataFrame) -> DataFrame:
     """The landed files that hold trips, each with the `_batch_month` that its path starts with."""
@@ -113,7 +116,9 @@ def _text_records(files: DataFrame) -> DataFrame:
         F.posexplode_outer(F.regexp_extract_all("csv_text", F.lit(_RECORD))).alias("_at", "_text"),
     )
     # Only finding the record ends is sequential. The rest of a huge file's work is spread out.
-    fields = records.hint("rebalance", "_batch_month").withColumn("_fields", _fields(F.col("_text")))
+    laned = records.withColumn("_lane", F.col("_at") % _LANES_PER_MONTH)
+    spread = laned.hint("rebalance", "_batch_month", "_lane")
+    fields = spread.withColumn("_fields", _fields(F.col("_text")))
     values = (
         F.nullif(F.get("_fields", F.col("_positions")[index]), F.lit("")).alias(name)
         for index, name in enumerate(names)
@@ -136,7 +141,7 @@ def _fields(record: Column) -> Column:
 
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
 def _typed(field: StructField) -> Column:

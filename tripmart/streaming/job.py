@@ -13,14 +13,17 @@ class StreamJob(ABC):
     it stopped. No job uses a watermark: a corrected ride may come months late and must still count.
     """
 
+    # Names the checkpoint, so that different jobs can feed the same warehouse folder.
+    name: str
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.checkpoint = f"{folder}/_checkpoints/{self.name}"
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep looking `every` interval, e.g. "5 minutes"."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(deliveries).option("checkpointLocation", f"{self.folder}/_checkpoint")
+        writer = self._writer(deliveries).option("checkpointLocation", self.checkpoint)
         return writer.trigger(**trigger).start()
 
     def catch_up(self, deliveries: DataFrame) -> DataFrame:

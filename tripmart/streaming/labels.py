@@ -24,6 +24,8 @@ class StationLabels(StreamJob):
     is read when the job starts.
     """
 
+    name = "station_labels"
+
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)
         self.history = history

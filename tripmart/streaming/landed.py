@@ -39,6 +39,8 @@ class TripFiles(UpsertJob):
     fault, the month holds no rows.
     """
 
+    name = "trip_files"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.warehouse = Warehouse(spark, folder)
@@ -109,6 +111,8 @@ class StationFeeds(UpsertJob):
     documents are kept, each touched day is loaded again, and the history is redone from that day.
     """
 
+    name = "station_feeds"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.warehouse = Warehouse(spark, folder)

@@ -54,6 +54,8 @@ DRAIN_ALERTS = Contract(
 class BatchQuality(StreamJob):
     """Counts nulls and backward times per batch. Its state is one row of counters per month."""
 
+    name = "batch_quality"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.figures = Table(spark, f"{folder}/batch_quality", BATCH_QUALITY)
@@ -95,6 +97,8 @@ class DrainAlerts(UpsertJob):
     recomputes just the months that it touches, which also withdraws alerts that no longer hold.
     """
 
+    name = "drain_alerts"
+
     def __init__(self, spark: SparkSession, folder: str, min_loss: int = 3):
         super().__init__(spark, folder)
         self.min_loss = min_loss

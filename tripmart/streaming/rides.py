@@ -39,9 +39,11 @@ class _Upsert:
 class LatestTrips(UpsertJob):
     """Keeps the winning copy of every ride, in whatever order the copies arrive."""
 
+    name = "latest_trips"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.rides = Table(spark, f"{folder}/latest_trips", LATEST_TRIPS)
+        self.rides = Table(spark, f"{folder}/{self.name}/rides", LATEST_TRIPS)
 
     def apply(self, delivery: DataFrame, number: int) -> None:
         upsert = self._plan(delivery)
@@ -65,9 +67,11 @@ class LatestTrips(UpsertJob):
 class HourlyDemand(LatestTrips):
     """Keeps trips and minutes per hour, taking back what a corrected copy of a ride replaces."""
 
+    name = "hourly_demand"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.demand = Table(spark, f"{folder}/hourly_demand", HOURLY_DEMAND)
+        self.demand = Table(spark, f"{folder}/{self.name}/totals", HOURLY_DEMAND)
 
     def apply(self, delivery: DataFrame, number: int) -> None:
         upsert = self._plan(delivery)
