@@ -12,7 +12,7 @@ from tests.support import samples
 from tests.support.samples import clock, csv_text, download, landed_file, utc, zipped
 from tripmart import schemas
 
-STATION_IDS = ["1.10", "1.1", "2.2", "3.30", "4.04", "5.05", "6.06", "7.07", "HB 1 ", "", "\U0001f6b2"]
+STATION_IDS = [*"1.10 1.1 2.2 3.30 4.04 5.05 6.06 7.07".split(), "HB 1 ", "", "\U0001f6b2"]
 RARE_IDS = ["2.20", "3.3", "8.8", "1.1\n", "١.١", "Ａ", None]
 NAMES = ["Elm St", 'The "Yard", north', "Café\tCorner", " two\nlines ", None]
 BATCHES = ["2025-10", "2025-11", "2025-12", "2026-02", "2026-03"]
@@ -36,8 +36,9 @@ SNAPSHOT_DAYS = ["2026-02-26", "2026-02-27", "2026-03-01", "2026-03-02", "2026-0
 
 def tables(seed):
     random = Random(seed)
+    trips = [trip(random, random.choice(BATCHES)) for _ in range(900)]
     return {
-        "raw_trips": _with_repeats(random, [trip(random, random.choice(BATCHES)) for _ in range(900)]),
+        "raw_trips": _with_repeats(random, trips),
         "raw_stations": [row for day in SNAPSHOT_DAYS for row in listings(random, day)],
         "stored_station_versions": _with_repeats(random, _versions(random)),
         "trip_csv_files": _files(random),
@@ -116,7 +117,7 @@ def _with_repeats(random, rows):
 
 def _versions(random):
     bounds = [utc("2026-01-01 06:00"), utc("2026-01-01 06:00:00.5"), utc("2026-01-09")]
-    sources = ("short_name", "station_id", "name", "region_id", "capacity", "is_charging", "lat", "lon")
+    sources = "short_name station_id name region_id capacity is_charging lat lon".split()
     return [
         dict(zip(schemas.STATION_STATE.names, map(row.get, sources), strict=True))
         | {
@@ -134,7 +135,8 @@ def _files(random):
         return csv_text(readable_trips(random, batch, 40), **dialect)
 
     shuffled = ["note", *random.sample(schemas.TRIP_RECORD.names, 13)]
-    faulty = csv_text([samples.trip(started_at="2026-02-30 10:00:00", end_lng="n/a")]) + "too,short\n"
+    unreadable = samples.trip(started_at="2026-02-30 10:00:00", end_lng="n/a")
+    faulty = csv_text([unreadable]) + "too,short\n"
     files = [
         ("202511/a.csv", faulty, "2026-06-01"),
         ("202511/a.csv", text("2025-11"), "2026-06-01"),
@@ -181,5 +183,6 @@ def _feeds(random):
             ]
             whole = samples.feed_json([] if day == "2026-03-10" else own, indent=area or None)
             broken = random.choice([whole[:-9], "<html>Try again</html>", '{"data": {}}'])
-            documents.append((f"{day} {time}", broken if random.random() < 0.2 else whole, str(area)))
+            fetched = broken if random.random() < 0.2 else whole
+            documents.append((f"{day} {time}", fetched, str(area)))
     return [samples.fetch(number, *document) for number, document in enumerate(documents)]

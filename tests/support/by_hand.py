@@ -35,36 +35,23 @@ def trip_csv_faults(folder):
 
 
 def load_trip_archives(folder):
-    def members(content, depth):
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for name in archive.namelist():
-                if "__MACOSX" in name.split("/")[:-1]:
-                    continue
-                if name.endswith(".csv"):
-                    yield name, archive.read(name).decode()
-                elif name.endswith(".zip") and depth == 0:
-                    yield from members(archive.read(name), 1)
+    archives = _unpacked_archives(folder)
+    return _accepted_trips([(month, *file) for month, _, files in archives for file in files])
 
-    files = []
-    archives = exported_rows(folder, "trip_archives")
-    for archive in _last_of_each(archives, ["archive_name"], ["fetched_at", "archive_id"]):
-        if month := _month_in(archive["archive_name"], "-"):
-            try:
-                files += [(month, *member) for member in members(archive["zip_bytes"], 0)]
-            except (zipfile.BadZipFile, UnicodeDecodeError):
-                files.append((month, "damaged", ""))
-    return _accepted_trips(files)
+
+def trip_archive_audit(folder):
+    downloads = Counter(row["archive_name"] for row in exported_rows(folder, "trip_archives"))
+    rows = []
+    for month, name, files in _unpacked_archives(folder):
+        parsed = [_parse_csv(text) for _, text in files]
+        records = sum(len(own) for own, _ in parsed)
+        faults = sum(len({number for number, *_ in own}) for _, own in parsed)
+        rows.append((month, name, downloads[name], records, faults, faults > 0))
+    names = "_batch_month archive_name downloads_cnt records_cnt faults_cnt blocks_month"
+    return _named(rows, names)
 
 
 def load_station_feeds(folder):
-    readable = []
-    for row in exported_rows(folder, "station_feeds"):
-        try:
-            document = json.loads(row["feed_json"])
-            parsed = {"stations": document["data"]["stations"], "updated": document["last_updated"]}
-        except (ValueError, KeyError):
-            continue
-        readable.append(row | parsed | {"day": row["fetched_at"].date()})
     return [
         {name: station.get(name) for name in schemas.STATION_LISTING.names}
         | {
@@ -72,11 +59,30 @@ def load_station_feeds(folder):
             "_feed_last_updated": datetime.fromtimestamp(row["updated"], UTC),
             "_snapshot_date": row["day"],
         }
-        for row in _last_of_each(readable, ["feed_area", "day"], ["fetched_at", "fetch_id"])
+        for row in _read_feeds(folder)[0]
         for station in row["stations"]
     ]
 
 
+def station_feed_coverage(folder):
+    documents, rejected = _read_feeds(folder)
+    sizes = {(row["feed_area"], row["day"]): len(row["stations"]) for row in documents}
+    everything = exported_rows(folder, "station_feeds")
+    fetches = Counter((row["feed_area"], row["fetched_at"].date()) for row in everything)
+    last_day = max((day for _, day in fetches), default=None)
+    rows = []
+    for area, day in dict(sorted(fetches, reverse=True)).items():
+        last_listed = 0
+        while day <= last_day:
+            size = sizes.get((area, day))
+            unread = "unreadable" if fetches[area, day] else "not_fetched"
+            status = {None: unread, 0: "empty"}.get(size, "listed")
+            last_listed = size or last_listed
+            rows.append((area, day, fetches[area, day], rejected[area, day], status, last_listed))
+            day += timedelta(days=1)
+    return _named(rows, "feed_area _snapshot_date fetches_cnt rejected_cnt status last_listed_cnt")
+
+
 def stream_trip_files(folder):
     return sql_rows("fct_trips", raw_trips=load_trip_csv_files(folder))
 
@@ -132,7 +138,8 @@ def incremental_drift(folder):
     compared = ("_batch_month", *_ROUTE)
     drifted = []
     for row in trips_deduplicated_incremental(folder):
-        (month, *ids), right = ([ride[name] for name in compared] for ride in (row, full[row["ride_id"]]))
+        month, *ids = map(row.get, compared)
+        right = [full[row["ride_id"]][name] for name in compared]
         if [month, *ids] != right:
             drift = "station_id" if month == right[0] else "stale_copy"
             drifted.append((row["ride_id"], month, drift, *ids, *right))
@@ -158,7 +165,8 @@ def monthly_trips_job(folder):
             groups[tuple(row[name] for name in grain)].append(row)
     report = []
     for key, rides in groups.items():
-        day = map(calendar[key[0]].get, ("month_start_date", "day_name", "day_of_week", "is_weekend"))
+        described = ("month_start_date", "day_name", "day_of_week", "is_weekend")
+        day = map(calendar[key[0]].get, described)
         minutes = [ride["duration_minutes"] for ride in rides if ride["is_over_24h"] is False]
         returned = sum(ride["is_round_trip"] for ride in rides)
         report.append((*key, *day, len(rides), len(minutes), math.fsum(minutes), returned))
@@ -172,7 +180,7 @@ def bike_drift_distribution(folder):
         departures[origin] += trips
     shares = {station: 1 / len(departures) for station in departures}
     for _ in range(20):
-        spread = sum(share * (0.15 if departures[station] else 1) for station, share in shares.items())
+        spread = sum(shares[station] * (0.15 if departures[station] else 1) for station in shares)
         following = {station: spread / len(shares) for station in shares}
         for origin, destination, trips in routes:
             following[destination] += 0.85 * shares[origin] * trips / departures[origin]
@@ -252,7 +260,8 @@ def _run_by_run(model, raw, last_months):
         mark = max(_months(stored), default=date.min)
         scope = [row for row in raw if mark <= row["_batch_month"] <= newest]
         # Rows without a ride id are evidence for their station ids, but are not stored.
-        known = [trip(None, start=id, end=id) for id in {row[end] for row in stored for end in _ROUTE}]
+        stored_ids = {row[end] for row in stored for end in _ROUTE}
+        known = [trip(None, start=station, end=station) for station in stored_ids]
         older = [row for row in stored if row["_batch_month"] < mark]
         stored = older + sql_rows(model, raw_trips=scope + known)
     return stored
@@ -269,6 +278,42 @@ def _landed_files(folder):
     ]
 
 
+def _unpacked_archives(folder):
+    def members(content, depth):
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            for name in archive.namelist():
+                if "__MACOSX" in name.split("/")[:-1]:
+                    continue
+                if name.endswith(".csv"):
+                    yield name, archive.read(name).decode()
+                elif name.endswith(".zip") and depth == 0:
+                    yield from members(archive.read(name), 1)
+
+    archives = exported_rows(folder, "trip_archives")
+    for row in _last_of_each(archives, ["archive_name"], ["fetched_at", "archive_id"]):
+        if month := _month_in(row["archive_name"], "-"):
+            files = []
+            try:
+                files.extend(members(row["zip_bytes"], 0))
+            except (zipfile.BadZipFile, UnicodeDecodeError):
+                files.append(("damaged", ""))
+            yield month, row["archive_name"], files
+
+
+def _read_feeds(folder):
+    """The documents that count, and the number of unreadable ones per area and day."""
+    readable, rejected = [], Counter()
+    for row in exported_rows(folder, "station_feeds"):
+        row["day"] = row["fetched_at"].date()
+        try:
+            feed = json.loads(row["feed_json"])
+            row |= {"stations": feed["data"]["stations"], "updated": feed["last_updated"]}
+            readable.append(row)
+        except (ValueError, KeyError):
+            rejected[row["feed_area"], row["day"]] += 1
+    return _last_of_each(readable, ["feed_area", "day"], ["fetched_at", "fetch_id"]), rejected
+
+
 def _accepted_trips(files):
     parsed = [(month, path, *_parse_csv(text)) for month, path, text in files]
     rejected = {month for month, _, _, faults in parsed if faults}
@@ -285,17 +330,18 @@ def _parse_csv(text):
     header, *body = [line for line in lines if line] or [[]]
     if missing := [name for name in _TRIP_COLUMNS if name not in header]:
         return [], [(0, name, "missing_column", None) for name in missing]
-    readers = {schemas.STRING: str, schemas.DOUBLE: float, schemas.WALL_CLOCK: datetime.fromisoformat}
+    readers = {"string": str, "double": float, "timestamp_ntz": datetime.fromisoformat}
     records, faults = [], []
     for number, fields in enumerate(body, start=1):
+        records.append({})
         if len(fields) != len(header):
             faults.append((number, None, "field_count", None))
             continue
-        records.append({})
         for column in schemas.TRIP_RECORD:
             field = fields[header.index(column.name)]
             try:
-                records[-1][column.name] = readers[column.dataType](field) if field else None
+                read = readers[column.dataType.typeName()]
+                records[-1][column.name] = read(field) if field else None
             except ValueError:
                 faults.append((number, column.name, "bad_value", field))
     return records, faults
@@ -304,7 +350,7 @@ def _parse_csv(text):
 def _last_of_each(rows, key, order):
     def rank(row):
         values = (row[name] for name in order)
-        return [(0,) if value is None else (2,) if value != value else (1, value) for value in values]
+        return [(0,) if v is None else (2,) if v != v else (1, v) for v in values]
 
     return list({tuple(map(row.get, key)): row for row in sorted(rows, key=rank)}.values())
 

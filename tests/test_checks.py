@@ -46,7 +46,7 @@ def test_ranges_may_touch_or_leave_gaps(spark):
 
 def test_one_bad_batch_cannot_hide_among_good_ones(spark):
     nulls = {"at the limit": 1, "bad": 2, "good": 0}
-    values = [(batch, None if row < count else 1) for batch, count in nulls.items() for row in range(10)]
+    values = [(batch, None if row < nulls[batch] else 1) for batch in nulls for row in range(10)]
     rows, limits = tuples(spark, "batch string, value long", values), {"value": 0.1}
     assert checks.null_proportion(rows, limits).count() == 0
     by_batch = checks.null_proportion(rows, limits, "batch", overall=True)

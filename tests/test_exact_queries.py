@@ -12,12 +12,13 @@ FOLDERS = ("sample_dir", "awkward_dir", "empty_dir")
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The selected cases' results as futures. On such small data one query leaves most cores idle."""
+    """The selected cases' results as futures, since one small query leaves most cores idle."""
 
     def run(name, folder):
         return QUERIES[name](spark, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(4) as pool:
         yield {
             (case["name"], case["folder"]): pool.submit(

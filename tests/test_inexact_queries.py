@@ -5,7 +5,7 @@ import math
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pytest
@@ -15,6 +15,7 @@ from tests.support.compare import rows_of, sql_rows
 from tests.support.samples import exported_rows
 from tripmart.analytics import queries as analytics
 from tripmart.learning import queries as learning
+from tripmart.models.trips import ROUTE
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -49,11 +50,12 @@ def test_duration_quantiles_are_near_their_rank(spark, folder):
         for row in sql_rows("fct_trips", folder)
         if row["duration_minutes"] is not None and 0 <= row["duration_minutes"] <= 1440
     ]
-    groups = grouped(timed, lambda row: (row["started_date_local"].replace(day=1), row["rider_type"]))
+    groups = grouped(timed, lambda t: (t["started_date_local"].replace(day=1), t["rider_type"]))
     result = rows_of(analytics.approx_duration_quantiles(spark, folder))
     assert len(result) == len(groups)
     for row in result:
-        minutes = sorted(t["duration_minutes"] for t in groups[row["month_start_date"], row["rider_type"]])
+        group = groups[row["month_start_date"], row["rider_type"]]
+        minutes = sorted(trip["duration_minutes"] for trip in group)
         assert row["trips_cnt"] == len(minutes)
         assert row["p50_minutes"] <= row["p90_minutes"] <= row["p99_minutes"]
         for percent in (50, 90, 99):
@@ -73,7 +75,8 @@ def test_station_reach_is_near_the_true_count(spark, folder):
 
 
 def test_heavy_routes_are_all_found_and_no_light_one(spark, folder):
-    trips = {(row["origin"], row["destination"]): row["trips"] for row in sql_rows("route_counts", folder)}
+    routes = sql_rows("route_counts", folder)
+    trips = {(row["origin"], row["destination"]): row["trips"] for row in routes}
     total = sum(trips.values())
     result = rows_of(analytics.approx_heavy_routes(spark, folder))
     found = {(row["start_station_id"], row["end_station_id"]): row for row in result}
@@ -86,9 +89,10 @@ def test_heavy_routes_are_all_found_and_no_light_one(spark, folder):
 
 def test_distinct_counts_merge_across_batches(spark, folder):
     batches = grouped(exported_rows(folder, "raw_trips"), lambda row: row["_batch_month"])
-    result = {row["_batch_month"]: row for row in rows_of(analytics.approx_distinct_by_batch(spark, folder))}
+    estimates = rows_of(analytics.approx_distinct_by_batch(spark, folder))
+    result = {row["_batch_month"]: row for row in estimates}
     assert result.keys() == batches.keys()
-    for kind, names in {"rides": ["ride_id"], "routes": ["start_station_id", "end_station_id"]}.items():
+    for kind, names in {"rides": ["ride_id"], "routes": ROUTE}.items():
         so_far = set()
         for month, rows in sorted(batches.items()):
             own = {key for row in rows if None not in (key := tuple(map(row.get, names)))}
@@ -108,12 +112,14 @@ def test_predicted_durations_beat_the_median(spark, folder, is_realistic):
         and row["distance_km"] is not None
         and row["distance_km"] <= 50
     ]
-    held_out = {row["ride_id"]: row["duration_minutes"] for row in usable if row["_batch_month"] == newest}
+    held_out = {t["ride_id"]: t["duration_minutes"] for t in usable if t["_batch_month"] == newest}
     result = rows_of(learning.predict_trip_duration(spark, folder))
-    assert sorted((row["ride_id"], row["duration_minutes"]) for row in result) == sorted(held_out.items())
+    returned = [(row["ride_id"], row["duration_minutes"]) for row in result]
+    assert sorted(returned) == sorted(held_out.items())
     assert all(0 < row["predicted_minutes"] < math.inf for row in result)
     if is_realistic:
-        median = statistics.median(r["duration_minutes"] for r in usable if r["_batch_month"] < newest)
+        training = (row for row in usable if row["_batch_month"] < newest)
+        median = statistics.median(row["duration_minutes"] for row in training)
         error = sum(abs(row["predicted_minutes"] - row["duration_minutes"]) for row in result)
         assert error <= 0.6 * sum(abs(median - minutes) for minutes in held_out.values())
 
@@ -140,7 +146,8 @@ def test_rider_scores_rank_casual_riders_first(spark, folder, is_realistic):
 
 def test_station_forecast_beats_the_overall_mean(spark, folder, is_realistic):
     month = newest_batch(exported_rows(folder, "raw_trips"))
-    daily = {(row["station_id"], row["date_day"]): row for row in sql_rows("fct_station_daily", folder)}
+    fact = sql_rows("fct_station_daily", folder)
+    daily = {(row["station_id"], row["date_day"]): row for row in fact}
     history = [row for row in daily.values() if 1 <= (month - row["date_day"]).days <= 56]
     stations = {row["station_id"] for row in history}
     result = rows_of(learning.forecast_station_flows(spark, folder))
@@ -164,13 +171,15 @@ def test_hourly_forecast_beats_the_flat_mean(spark, folder, is_realistic):
     for row in sql_rows("rpt_trips_hourly", folder):
         trips[row["date_day"], row["hour_of_day"], row["rider_type"]] += row["trips_cnt"]
         before[row["rider_type"]] += row["trips_cnt"] * (1 <= (month - row["date_day"]).days <= 28)
-    cells = [(d, hour, rider) for d in days_of(month) for hour in range(24) for rider in ("casual", "member")]
+    cells = product(days_of(month), range(24), ("casual", "member"))
     result = rows_of(learning.forecast_hourly_demand(spark, folder))
-    assert sorted(tuple(row.values())[:4] for row in result) == [(*cell, trips[cell]) for cell in cells]
+    true_counts = sorted(tuple(row.values())[:4] for row in result)
+    assert true_counts == [(*cell, trips[cell]) for cell in cells]
     assert all(0 <= row["predicted_trips"] < math.inf for row in result)
     if is_realistic:
         error = mean_square(row["trips_cnt"] - row["predicted_trips"] for row in result)
-        flat = mean_square(row["trips_cnt"] - before[row["rider_type"]] / (28 * 24) for row in result)
+        baseline = {rider: count / (28 * 24) for rider, count in before.items()}
+        flat = mean_square(row["trips_cnt"] - baseline[row["rider_type"]] for row in result)
         assert error <= 0.7 * flat
 
 
@@ -201,20 +210,23 @@ def test_clusters_explain_most_of_the_spread(spark, folder, is_realistic):
 
 
 def test_communities_cover_all_stations_and_beat_chance(spark, folder, is_realistic):
-    result = {row["station_id"]: row for row in rows_of(analytics.station_communities(spark, folder))}
+    members = rows_of(analytics.station_communities(spark, folder))
+    result = {row["station_id"]: row for row in members}
+    community = {row["station_id"]: row["community_id"] for row in members}
     ends, inside = Counter(), Counter()
     for origin, destination, trips in (row.values() for row in sql_rows("route_counts", folder)):
         for station in (origin, destination):
             ends[station] += trips
-            inside[station] += trips * (result[origin]["community_id"] == result[destination]["community_id"])
+            inside[station] += trips * (community[origin] == community[destination])
     assert {station: row["trip_ends_cnt"] for station, row in result.items()} == ends
 
     modularity = 0
-    for name, members in grouped(result, lambda station: result[station]["community_id"]).items():
+    for name, members in grouped(result, community.get).items():
         assert name == min(members)
         for station in members:
             assert result[station]["community_stations_cnt"] == len(members)
-            assert result[station]["internal_share"] == pytest.approx(inside[station] / ends[station])
+            internal_share = inside[station] / ends[station]
+            assert result[station]["internal_share"] == pytest.approx(internal_share)
         modularity += sum(map(inside.get, members)) / ends.total()
         modularity -= (sum(map(ends.get, members)) / ends.total()) ** 2
     assert modularity > 0.05 if is_realistic else modularity >= 0

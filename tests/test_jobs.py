@@ -96,11 +96,11 @@ def test_clean_data_passes_every_check_and_the_outcomes_are_stored(first_build,
 
 def test_models_can_be_queried_in_sql(spark, warehouse):
     warehouse.register_views()
-    joined = spark.sql("SELECT * FROM trips_enriched JOIN dim_stations ON station_id = end_station_id")
+    joined = spark.sql("FROM trips_enriched JOIN dim_stations ON station_id = end_station_id")
     assert values_of(joined, "capacity") == [20, 20, 20]
 
 
-@pytest.mark.parametrize("stop_at", [None, "raw_trips", "trips_deduplicated", "fct_trips", "dim_stations"])
+@pytest.mark.parametrize("stop_at", [None, "raw_trips", *jobs.TRIP_TABLES, "dim_stations"])
 def test_monthly_run_loads_up_to_the_gap_wherever_it_was_stopped(spark, export, warehouse, stop_at):
     december = warehouse.table("fct_trips").read_partitions([month("2025-12")]).inputFiles()
     if stop_at:
@@ -138,7 +138,9 @@ def test_monthly_run_stops_at_a_rejected_month_and_moves_the_calendar(spark, war
 
 
 @pytest.mark.parametrize("stop_at", [None, "snp_stations", "dim_stations_history"])
-def test_daily_run_advances_history_without_reading_trips(spark, export, warehouse, tmp_path, stop_at):
+def test_daily_run_advances_history_without_reading_trips(
+    spark, export, warehouse, tmp_path, stop_at
+):
     # The trip files are deliberately corrupted, so that reading any of them would fail the job.
     for name in jobs.TRIP_TABLES:
         for file in (tmp_path / "warehouse" / name).rglob("*.parquet"):
@@ -212,7 +214,8 @@ def test_a_check_is_left_out_if_a_model_it_needs_was_skipped(spark, tmp_path):
     with pytest.raises(jobs.BuildFailed) as failure:
         jobs.build_warehouse(spark, export, str(tmp_path / "gated"), gated=True)
     report = failure.value.report
-    related = [row.column_name for row in report.outcomes["fct_trips"] if row.check_name == "relationships"]
+    outcomes = report.outcomes["fct_trips"]
+    related = [row.column_name for row in outcomes if row.check_name == "relationships"]
     assert (report.status("dim_stations"), report.status("fct_trips")) == ("skipped", "passed")
     assert related == ["started_date_local"]
 
@@ -224,7 +227,8 @@ def test_quarantine_lets_a_gated_build_past_staging(spark, awkward_dir):
         for row in result
         if row["status"] != "skipped"
     }
-    failing = [row["model_name"] for row in sql_rows("checks_staging", awkward_dir) if row["failures_cnt"]]
+    outcomes = sql_rows("checks_staging", awkward_dir)
+    failing = [row["model_name"] for row in outcomes if row["failures_cnt"]]
     passing = set(MODELS) - set(with_downstream(["trips_enriched"]))
     assert len(result) == 28
     assert reached == {

@@ -66,7 +66,8 @@ def test_durations_count_whole_elapsed_seconds(spark):
 def test_a_trip_without_stations_is_no_round_trip(spark):
     routes = {"a": ("S", "S"), "b": ("S", "T"), "c": ("S", None), "d": (None, None)}
     rows = (trip(ride, start=start, end=end) for ride, (start, end) in routes.items())
-    flags = values_of(trips.trips_enriched(staged(spark, *rows)), "is_round_trip", "has_end_station")
+    enriched = trips.trips_enriched(staged(spark, *rows))
+    flags = values_of(enriched, "is_round_trip", "has_end_station")
     assert flags == [(False, False), (False, False), (False, True), (True, True)]
 
 
@@ -104,6 +105,16 @@ def test_a_batch_whose_rides_all_move_on_is_cleared(spark, tmp_path):
     assert table.notes["rows_without_ride_id"] == 1
 
 
+def test_a_full_refresh_forgets_the_station_ids_of_replaced_batches(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path)).table("trips_deduplicated")
+    february, march = trip("b", "2026-02"), trip("c", "2026-03", start="7.7")
+    for _ in range(2):
+        advance_deduplicated(table, staged(spark, trip("a", start="7.70"), february))
+    advance_deduplicated(table, staged(spark, trip("a"), february), full_refresh=True)
+    advance_deduplicated(table, staged(spark, trip("a"), february, march))
+    assert values_of(table.read(), "start_station_id") == ["1.01", "1.01", "7.7"]
+
+
 def test_a_trip_over_midnight_leaves_on_one_day_and_arrives_on_the_next(spark):
     late = trip(start="A", end="B", at="2026-01-10 23:50", until="2026-01-11 00:10")
     daily = reports.fct_station_daily(trips.trips_enriched(staged(spark, late)))

@@ -4,7 +4,6 @@ from collections import Counter
 from itertools import accumulate, combinations
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.support import awkward
@@ -47,9 +46,11 @@ def test_extremes_are_found_across_time_slices(spark):
     expected = []
     for key in range(20):
         times = sorted({at for own, at, _ in steps if own == key})
-        levels = list(accumulate(sum(c for k, at, c in steps if (k, at) == (key, t)) for t in times))
+        changes = (sum(step[2] for step in steps if step[:2] == (key, at)) for at in times)
+        levels = list(accumulate(changes))
         low, high = min(levels), max(levels)
-        expected.append((key, low, times[levels.index(low)], high, times[levels.index(high)], levels[-1]))
+        low_at, high_at = times[levels.index(low)], times[levels.index(high)]
+        expected.append((key, low, low_at, high, high_at, levels[-1]))
     rows = tuples(spark, "key long, at long, change long", steps)
     result = balance_extremes(rows, ["key"], "at", "change", F.floor(F.col("at") / 7))
     assert values_of(result, *result.columns) == expected
@@ -104,8 +105,9 @@ def test_roots_of_long_chains(spark):
 
 def test_shortest_paths_prefer_length_then_hops_then_the_smaller_goal(spark):
     edges = ["ab1", "bc1", "ca1", "cY1", "aX9", "dX4", "dY4", "eY5", "ed1", "Xf1"]
+    weighted = [(source, target, int(weight)) for source, target, weight in edges]
     result = graph.nearest_goals(
-        tuples(spark, "source string, target string, weight long", [(*e[:2], int(e[2])) for e in edges]),
+        tuples(spark, "source string, target string, weight long", weighted),
         tuples(spark, "node string", ["X", "Y"]),
     )
     paths = ["".join(map(str, row)) for row in values_of(result, "node", "goal", "length", "hops")]

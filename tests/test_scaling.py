@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import values_of
 from tests.support.expected import assert_is_right
 from tests.support.samples import frame, trip
-from tripmart.analytics.routes import departures_between
+from tripmart.models.trips import latest_copies
 from tripmart.operators.joins import attach
 from tripmart.operators.materialize import measure
 from tripmart.plans.jobs import advance_trip_tables
@@ -39,7 +38,7 @@ def test_the_station_day_fact_is_one_narrow_scan_and_one_shuffle(spark, sample_d
 
 @pytest.mark.usefixtures("without_broadcasts")
 def test_many_repeats_are_thinned_out_before_a_single_shuffle_by_ride(spark, sample_dir, capsys):
-    plan = plan_of(LiveModels(spark, sample_dir)["trips_deduplicated"], capsys)
+    plan = plan_of(latest_copies(LiveModels(spark, sample_dir)["stg_trips"]), capsys)
     assert re.search(r"row_number\(\), 1, Partial", plan)
     assert len(re.findall(r"hashpartitioning\(ride_id", plan)) == 1
     assert operators(plan)["BroadcastExchange"] == 0
@@ -73,27 +72,29 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir):
         assert_is_right(name, result, awkward_dir)
 
 
-def test_an_incremental_run_opens_no_older_raw_or_fact_file(spark, tmp_path, capsys):
+def test_an_incremental_run_opens_no_file_of_a_settled_batch(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    raw = warehouse.raw_table("raw_trips")
-    raw.overwrite(frame(spark, "raw_trips", [trip("a", "2026-01"), trip("b", "2026-02")]))
-    advance_trip_tables(warehouse)
-    week = departures_between(warehouse["fct_trips"], date(2026, 1, 5), date(2026, 1, 11))
-    assert re.search(r"PushedFilters:.*LessThanOrEqual\(started_date_local", plan_of(week, capsys))
-
-    def corrupt_january(table):
-        # Deliberate damage, so that opening one of these files would fail the run.
-        [file] = tmp_path.glob(f"{table}/*/_batch_month=2026-01-01/*.parquet")
+
+    def load(*trips):
+        warehouse.raw_table("raw_trips").replace_partitions(frame(spark, "raw_trips", trips))
+        advance_trip_tables(warehouse)
+
+    load(trip("a", "2026-01", start="7.70"), trip("b", "2026-02"))
+    load(trip("c", "2026-03"))
+    # January is deliberately corrupted, so that opening any of its files would fail the run.
+    january = list(tmp_path.glob("*/*/_batch_month=2026-01-01/*.parquet"))
+    for file in january:
         file.write_text("unreadable")
+    load(trip("d", "2026-04", start="7.7"))
+
+    newest = warehouse["fct_trips"].where("_batch_month > '2026-02-01'")
+    assert len(january) == 3
+    assert values_of(newest, "ride_id", "start_station_id") == [("c", "1.01"), ("d", "7.70")]
+
 
-    raw.replace_partitions(frame(spark, "raw_trips", [trip("c", "2026-03")]))
-    corrupt_january("raw_trips")
-    warehouse.refresh("trips_deduplicated")
-    corrupt_january("trips_deduplicated")
-    corrupt_january("fct_trips")
-    warehouse.refresh("fct_trips")
-    newer = warehouse["fct_trips"].where("_batch_month > '2026-01-01'")
-    assert values_of(newer, "ride_id") == ["b", "c"]
+def test_a_date_range_reaches_the_scan_of_the_stored_fact(spark, sample_dir, capsys):
+    plan = plan_of(QUERIES["fct_trips_date_range_read"](spark, sample_dir), capsys)
+    assert re.search(r"PushedFilters:.*LessThanOrEqual\(started_date_local", plan)
 
 
 def test_scratch_space_is_the_shared_folder_and_never_a_local_one_on_a_cluster(spark):

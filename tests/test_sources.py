@@ -5,7 +5,6 @@ import json
 import os
 from datetime import date
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -49,7 +49,9 @@ def shuffled_deliveries(folder, table):
         ("stream_station_feeds", StationFeeds, "station_feeds", "snp_stations"),
     ],
 )
-def test_shuffled_deliveries_with_a_stop(spark, awkward_dir, tmp_path, query, job_type, source, last_written):
+def test_shuffled_deliveries_with_a_stop(
+    spark, awkward_dir, tmp_path, query, job_type, source, last_written
+):
     def catch_up():
         stream = stream_export(spark, str(tmp_path / "landing"), source, files_per_delivery=1)
         return job_type(spark, str(tmp_path / "job")).catch_up(stream)
@@ -111,7 +113,8 @@ def test_older_batches_are_rewritten_exactly_when_a_new_file_affects_them(spark,
 
     def deliver(path, *trips):
         number = next(numbers)
-        job.apply(frame(spark, "trip_csv_files", [landed_file(number, path, csv_text(trips))]), number)
+        file = landed_file(number, path, csv_text(trips))
+        job.apply(frame(spark, "trip_csv_files", [file]), number)
         rides = values_of(job.result(), "ride_id", "start_station_id", "_batch_month")
         return [(ride_id, station, batch.month) for ride_id, station, batch in rides]
 

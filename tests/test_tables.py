@@ -96,7 +96,8 @@ def test_clustered_files_are_sorted_and_share_out_a_frequent_value(spark, tmp_pa
         "sha2(string(id), 256) AS key", "DATE '2026-01-01' AS day", "if(id % 2 = 0, 0, id) AS size"
     )
     table.overwrite(skewed)
-    files = [pq.read_table(file)["size"].to_pylist() for file in sorted(tmp_path.rglob("*.parquet"))]
+    paths = sorted(tmp_path.rglob("*.parquet"))
+    files = [pq.read_table(path)["size"].to_pylist() for path in paths]
     assert all(low <= high for low, high in pairwise(size for sizes in files for size in sizes))
     assert sum(0 in sizes for sizes in files) > 1
 
@@ -108,7 +109,8 @@ def test_loads_take_the_place_of_an_adopted_export(spark, tmp_path):
     table.adopt(export)
     assert not list((tmp_path / "raw").rglob("*.parquet"))
 
-    table.replace_partitions(frame(spark, "raw_trips", [trip("B", "2026-02"), trip("D", "2026-04")]))
+    new = [trip("B", "2026-02"), trip("D", "2026-04")]
+    table.replace_partitions(frame(spark, "raw_trips", new))
     table.adopt(export)
     assert values_of(table.read(), "ride_id") == ["B", "D", "a", "c"]
     assert values_of(table.read_partitions([FEB, MAR]), "ride_id") == ["B", "c"]

@@ -23,7 +23,8 @@ def service_zones(trips: DataFrame) -> DataFrame:
     traffic = graph.both_ways(_route_edges(trips)).where(node.isNotNull())
     exchanges = traffic.groupBy(node, other).agg(F.sum("weight").alias("weight"))
     busiest = F.min(F.when(other != node, F.struct((-F.col("weight")).alias("rank"), other)))
-    partners = measure(exchanges.groupBy(node.alias("node")).agg(busiest["target"].alias("partner")))
+    by_node = exchanges.groupBy(node.alias("node"))
+    partners = measure(by_node.agg(busiest["target"].alias("partner")))
 
     # Traffic never falls along a chain of partners and ties go to the smaller id, so every chain
     # ends in two stations that choose each other. Making one of them the root leaves a forest.
@@ -67,7 +68,8 @@ def ride_time_to_charging(trips: DataFrame, stations: DataFrame, min_trips: int
     medians = exact_percentiles(timed, ROUTE, "seconds", {"weight": 50})
     links = medians.where(F.col("rows_cnt") >= min_trips).select(*ROUTE, "weight")
     nodes = checkpoint(stations.select(F.col("station_id").alias("node"), "is_charging"))
-    paths = graph.nearest_goals(links.toDF("source", "target", "weight"), nodes.where("is_charging"))
+    chargers = nodes.where("is_charging")
+    paths = graph.nearest_goals(links.toDF("source", "target", "weight"), chargers)
     return (
         nodes.join(paths, "node", "left")
         .select("node", "goal", "length", "hops")

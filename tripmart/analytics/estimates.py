@@ -45,7 +45,8 @@ def station_reach(trips: DataFrame) -> DataFrame:
     destinations = F.hll_sketch_agg(F.xxhash64("end_station_id"), _STATION_PRECISION)
     by_start = docked_trips(trips).groupBy("start_station_id")
     return by_start.agg(
-        F.count("*").alias("trips_cnt"), F.hll_sketch_estimate(destinations).alias("destinations_est")
+        F.count("*").alias("trips_cnt"),
+        F.hll_sketch_estimate(destinations).alias("destinations_est"),
     )
 
 
@@ -62,7 +63,7 @@ def batch_sketches(raw_trips: DataFrame) -> DataFrame:
 
 
 def distinct_to_date(sketches: DataFrame) -> DataFrame:
-    """Distinct rides and routes of each batch and of all up to it, from one stored row per month."""
+    """Distinct rides and routes of each batch and to date, from one stored row per month."""
     to_date = Window.orderBy("_batch_month").rowsBetween(Window.unboundedPreceding, 0)
     kinds = ("rides", "routes")
     merged = {kind: F.hll_union_agg(kind).over(to_date) for kind in kinds}
@@ -89,7 +90,9 @@ def heavy_routes(trips: DataFrame, share: float = 0.001) -> DataFrame:
         (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"),
     )
     frequent = F.call_function("approx_top_k", F.col("route"), tracked, tracked)
-    groups = routes.groupBy("merge_group").agg(frequent.alias("frequent"), F.count("*").alias("trips"))
+    groups = routes.groupBy("merge_group").agg(
+        frequent.alias("frequent"), F.count("*").alias("trips")
+    )
     listed = groups.select("trips", F.posexplode("frequent").alias("position", "entry"))
     found = measure(
         listed.select("trips", "position", F.col("entry.item").alias("route"), "entry.count"),

@@ -62,10 +62,12 @@ def nearest_stations(enriched: DataFrame, current: DataFrame, radius_m: int = 50
     position = ("end_lat", "end_lng")
     undocked = enriched.where(F.col("end_station_id").isNull() & is_on_globe(*position))
     ends = checkpoint(undocked.select("ride_id", "ended_date_local", *position))
-    sites = working_stations(current).groupBy(*POSITION).agg(F.min("station_id").alias("station_id"))
+    first_id = F.min("station_id").alias("station_id")
+    sites = working_stations(current).groupBy(*POSITION).agg(first_id)
 
     pairs = pairs_within(ends.select(*position).distinct(), sites, position, POSITION, radius_m)
-    closest = pairs.groupBy(*position).agg(F.min(F.struct("distance_m", "station_id")).alias("best"))
+    best = F.min(F.struct("distance_m", "station_id")).alias("best")
+    closest = pairs.groupBy(*position).agg(best)
     assigned = attach(
         ends,
         measure(closest.select(*position, "best.*")),

@@ -42,16 +42,17 @@ def dense_station_days(daily: DataFrame, stations: DataFrame, calendar: DataFram
     )
     first, last = (F.lit(active.metrics[end]).cast("date") for end in ("first", "last"))
     period = F.explode(clock.days_through(first, last)).alias("date_day")
-    grid = stations.select("station_id", period).join(active.rows, ["station_id", "date_day"], "left")
+    cells = stations.select("station_id", period)
+    grid = cells.join(active.rows, ["station_id", "date_day"], "left")
     return grid.withColumn("is_idle", F.col("net_flow").isNull()).fillna(0, _FLOWS)
 
 
 def rolling_net_flow(daily: DataFrame) -> DataFrame:
     """Each station-day with the net flow of the last 7 and 28 calendar days and of all time."""
     by_day = Window.partitionBy("station_id").orderBy("day_number")
-    reaches = {"net_flow_7d": -6, "net_flow_28d": -27, "net_flow_to_date": Window.unboundedPreceding}
+    reaches = {"7d": -6, "28d": -27, "to_date": Window.unboundedPreceding}
     sums = (
-        F.sum("net_flow").over(by_day.rangeBetween(back, 0)).alias(name)
+        F.sum("net_flow").over(by_day.rangeBetween(back, 0)).alias(f"net_flow_{name}")
         for name, back in reaches.items()
     )
     numbered = daily.withColumn("day_number", F.unix_date("date_day"))
@@ -114,7 +115,8 @@ def hourly_flow_profile(enriched: DataFrame) -> DataFrame:
         F.zeroifnull(in_hour["arrivals"]).alias("arrivals_cnt"),
     )
     flows = dense.withColumn("net_flow", F.col("arrivals_cnt") - F.col("departures_cnt"))
-    return flows.withColumn("net_flow_since_midnight", running_sum("net_flow", key, ["hour_of_day"]))
+    since_midnight = running_sum("net_flow", key, ["hour_of_day"])
+    return flows.withColumn("net_flow_since_midnight", since_midnight)
 
 
 def flow_vs_capacity(daily: DataFrame, history: DataFrame) -> DataFrame:

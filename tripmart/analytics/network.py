@@ -27,14 +27,14 @@ def station_change_log(versions: DataFrame) -> DataFrame:
     )
     before = F.col("before")
     follows = before["valid_to"] == F.col("valid_from")
-    differences = labels_that_apply({name: ~before[name].eqNullSafe(F.col(name)) for name in TRACKED})
-    start_type = F.when(before.isNull(), "first_seen").when(follows, "changed").otherwise("returned")
+    differs = {name: ~before[name].eqNullSafe(F.col(name)) for name in TRACKED}
+    start_type = F.when(before.isNull(), "first_seen").when(follows, "changed")
     is_removed = ~is_open() & ~F.col("valid_to").eqNullSafe(F.col("next_from"))
 
     start = F.struct(
         clock.utc_day(F.col("valid_from")).alias("change_date"),
-        start_type.alias("change_type"),
-        F.when(follows, differences).alias("changed_columns"),
+        start_type.otherwise("returned").alias("change_type"),
+        F.when(follows, labels_that_apply(differs)).alias("changed_columns"),
         F.when(follows, before["capacity"]).alias("capacity_before"),
         F.col("capacity").alias("capacity_after"),
     )
@@ -66,7 +66,8 @@ def daily_capacity(versions: DataFrame, last_day: date | None) -> DataFrame:
         F.struct(clock.utc_day(F.col("valid_to")).alias("since"), F.lit(-1).alias("sign")),
     )
     changes = versions.select("*", F.inline(bounds)).groupBy("region_id", "since")
-    steps = changes.agg(*(F.sum(part * F.col("sign")).alias(name) for name, part in figures.items()))
+    signed = (F.sum(part * F.col("sign")).alias(name) for name, part in figures.items())
+    steps = changes.agg(*signed)
     next_step = F.lead("since").over(Window.partitionBy("region_id").orderBy("since"))
     levels = steps.select(
         "region_id",
@@ -105,7 +106,8 @@ def capacity_change_effect(changes: DataFrame, daily: DataFrame, span_days: int
     own = around(resized, traffic, "events_before_cnt", "events_after_cnt")
     overall = around(resized.select("change_date").distinct(), network, "all_before", "all_after")
     relative = F.try_divide(
-        F.try_divide("events_after_cnt", "events_before_cnt"), F.try_divide("all_after", "all_before")
+        F.try_divide("events_after_cnt", "events_before_cnt"),
+        F.try_divide("all_after", "all_before"),
     )
     return own.join(overall, "change_date").select(*own.columns, relative.alias("relative_change"))
 

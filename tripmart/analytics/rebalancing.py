@@ -81,7 +81,8 @@ def truck_tours(
     is_visit = F.col("stop_number") > 0
     visits = []
     for width in area_widths_m:
-        planned = checkpoint(_districts(waiting, width, stations_per_tour).mapInArrow(drive, _VISIT))
+        districts = _districts(waiting, width, stations_per_tour)
+        planned = checkpoint(districts.mapInArrow(drive, _VISIT))
         visits.append(planned.where(is_visit).withColumn("station_id", F.col("stop.station_id")))
         remaining = planned.where(~is_visit).select("date_day", "stop.*", "bikes")
         waiting = remaining.withColumn("excess", F.col("bikes")).drop("bikes")
@@ -110,6 +111,7 @@ def _districts(stops: DataFrame, width_m: int, size: int) -> DataFrame:
     )
     tour_id = F.concat_ws("/", "date_day", F.lit(f"{width_m}m"), F.min("station_id"))
     districts = numbered.groupBy("date_day", "area", "truck").agg(
-        tour_id.alias("tour_id"), F.sort_array(F.collect_list(F.struct(*_STOP.names))).alias("stops")
+        tour_id.alias("tour_id"),
+        F.sort_array(F.collect_list(F.struct(*_STOP.names))).alias("stops"),
     )
     return districts.select("date_day", "tour_id", "stops")

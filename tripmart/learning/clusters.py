@@ -1,12 +1,15 @@
 """Kinds of stations, told apart by when their bikes leave and arrive on weekdays."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.materialize import checkpoint
 from tripmart.schemas import DOUBLE, LONG, columns
+from tripmart.session import concurrently
 from tripmart.storage.contract import Contract
 from tripmart.storage.table import Table
 
@@ -48,17 +51,25 @@ def cluster_stations(rhythms: DataFrame, centres: Table, clusters: int = 4) -> D
     possible = min(clusters, stations.select(*_SHARES).distinct().count())
     if possible > 1:
         points = stations.withColumn("features", array_to_vector(F.array(*_SHARES)))
-        labelled = KMeans(k=possible, seed=1, initSteps=3, maxIter=30).fit(points).transform(points)
+        labelled = _best_k_means(points, possible).transform(points)
     else:
         labelled = stations.withColumn("prediction", F.lit(0))
     assigned = labelled.withColumn("cluster_id", F.col("prediction").cast("long"))
 
     # The model's own centres lag one step behind its last assignment, so they are taken anew.
     means = (F.avg(name).alias(name) for name in _SHARES)
-    centres.overwrite(assigned.groupBy("cluster_id").agg(F.count("*").alias("stations_cnt"), *means))
+    size = F.count("*").alias("stations_cnt")
+    centres.overwrite(assigned.groupBy("cluster_id").agg(size, *means))
     own_centre = centres.read().select("cluster_id", F.struct(*_SHARES).alias("centre"))
     distance = F.sqrt(sum((F.col(name) - F.col("centre")[name]) ** 2 for name in _SHARES))
     # There are at most `clusters` centres.
     return assigned.join(F.broadcast(own_centre), "cluster_id").select(
         "station_id", "events_cnt", "cluster_id", distance.alias("centre_distance")
     )
+
+
+def _best_k_means(points: DataFrame, clusters: int, starts: int = 5) -> KMeansModel:
+    """The tightest of several fits, since one alone can settle in a poor local optimum."""
+    fits = (partial(KMeans(k=clusters, seed=seed).fit, points) for seed in range(starts))
+    models = concurrently(points.sparkSession, *fits)
+    return min(models, key=lambda model: round(model.summary.trainingCost, 9))

@@ -80,19 +80,21 @@ def _forecast(
         total = F.sum(F.when(is_weekend(day) == weekend, F.col(name)))
         return total / (HISTORY_WEEKS * (2 if weekend else 5))
 
+    def predicted(name: str) -> Column:
+        return F.zeroifnull(F.col(name)[is_weekend(day).cast("int")]) * level
+
     history = known.rows.where(day < start).groupBy(*keys)
     means = history.agg(
-        *(F.array(mean(name, False), mean(name, True)).alias(as_) for name, as_ in measures.items())
+        *(F.array(mean(name, False), mean(name, True)).alias(to) for name, to in measures.items())
     )
     if series is not None:
         means = series.join(means, list(keys), "left")
     grid = means.withColumn("date_day", F.explode(days_through(start, F.last_day(start))))
-    kind_of_day = is_weekend(day).cast("int")
     return grid.join(known.rows.where(day >= start), [*keys, "date_day"], "left").select(
         *keys,
         day,
         *(F.zeroifnull(name).alias(name) for name in measures),
-        *((F.zeroifnull(F.col(name)[kind_of_day]) * level).alias(name) for name in measures.values()),
+        *(predicted(name).alias(name) for name in measures.values()),
     )
 
 

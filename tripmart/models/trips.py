@@ -37,21 +37,19 @@ COPY_PRECEDENCE = (
 )
 
 
-def trips_deduplicated(staged: DataFrame, seen_before: DataFrame | None = None) -> DataFrame:
+def trips_deduplicated(staged: DataFrame, known_before: DataFrame | None = None) -> DataFrame:
     """One row per ride: its latest copy, with lost trailing zeros restored in both station ids.
 
     Records without a ride id are left out. Every staged record counts as evidence for a station
-    id, even a discarded one, and so do the trips in `seen_before`.
+    id, even a discarded one. `known_before` adds the `known_station_ids` of other trips.
     """
-    evidence = staged.select(*ROUTE)
-    if seen_before is not None:
-        evidence = evidence.unionByName(seen_before.select(*ROUTE))
-    latest, known = concurrently(
-        staged.sparkSession,
-        lambda: latest_copies(staged),
-        lambda: measure(known_station_ids(evidence)),
+    known = known_station_ids(staged)
+    if known_before is not None:
+        known = known.unionByName(known_before).distinct()
+    latest, lookup = concurrently(
+        staged.sparkSession, lambda: latest_copies(staged), lambda: measure(known)
     )
-    return repair_station_ids(latest, known)
+    return repair_station_ids(latest, lookup)
 
 
 def latest_copies(staged: DataFrame) -> DataFrame:
@@ -74,6 +72,15 @@ def known_station_ids(trips: DataFrame) -> DataFrame:
 
 def repair_station_ids(trips: DataFrame, known: Measured) -> DataFrame:
     """Pad a short station id only if its padded twin is known, since some ids truly are short."""
+    if known.fits_broadcast:
+        return _pad_known_ids(trips, known)
+    # Only the few trips that have a short id go through the two shuffles.
+    start_is_short, end_is_short = (text.is_short_id(F.col(column)) for column in ROUTE)
+    suspect = F.coalesce(start_is_short | end_is_short, F.lit(False))
+    return trips.where(~suspect).unionByName(_pad_known_ids(trips.where(suspect), known))
+
+
+def _pad_known_ids(trips: DataFrame, known: Measured) -> DataFrame:
     for column in ROUTE:
         trips = attach(trips, known, {column: "short_id"}, {"padded_id": "_padded"})
         trips = trips.withColumn(column, F.coalesce("_padded", column)).drop("_padded")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.graph import both_ways
-from tripmart.operators.joins import attach, with_group_total
+from tripmart.operators.joins import attach
 from tripmart.operators.materialize import Measured, measure, spill
 
 # A sweep that raises modularity, which is at most 1, by less than this ends a level.
@@ -50,14 +50,14 @@ def _relabel(rows: DataFrame, labels: Measured, column: str) -> DataFrame:
 def _move_nodes(graph: Measured, resolution: float) -> tuple[Measured, bool]:
     """The best labels that sweeps find, and whether they beat leaving every node alone."""
     degrees = graph.rows.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    alone = degrees.withColumns({"community": F.col("node"), "volume": F.col("degree")})
-    first = best = labels = measure(alone, spill)
+    first = best = labels = measure(degrees.withColumn("community", F.col("node")), spill)
     best_modularity = float("-inf")
     for number in count():
         following = _sweep(graph, labels, resolution, number)
-        gain = (following.metrics["modularity_before"] or 0) - best_modularity
+        modularity = following.metrics["modularity_before"] or 0
+        gain = modularity - best_modularity
         if gain > 0:
-            best, best_modularity = labels, following.metrics["modularity_before"] or 0
+            best, best_modularity = labels, modularity
         # Either of two sweeps in a row may be the one that allows a move, so try at least two.
         if gain < LEAST_GAIN and number >= 2:
             return best, best is not first
@@ -65,42 +65,44 @@ def _move_nodes(graph: Measured, resolution: float) -> tuple[Measured, bool]:
 
 
 def _sweep(graph: Measured, labels: Measured, resolution: float, number: int) -> Measured:
-    """Let every node choose a community, and measure the modularity of the old labels on the way."""
+    """Let every node choose a community, measuring the old labels' modularity on the way."""
     total = graph.metrics["total"] or 1
-    beside = attach(
-        graph.rows, labels, {"target": "node"}, {"community": "option", "volume": "option_volume"}
-    )
-    is_loop = F.col("source") == F.col("target")
-    staying = labels.rows.select(
-        F.col("node").alias("source"),
-        F.col("community").alias("option"),
-        F.col("volume").alias("option_volume"),
-    )
-    options = (
-        beside.unionByName(staying, allowMissingColumns=True)
-        .groupBy("source", "option", "option_volume")
-        .agg(
-            F.sum(F.when(~is_loop, F.col("weight")).otherwise(0)).alias("linked"),
-            F.sum(F.when(is_loop, F.col("weight")).otherwise(0)).alias("loops"),
-        )
-    )
-    own = attach(options, labels, {"source": "node"}, {"community": "own", "degree": "degree"})
-
     stays = F.col("option") == F.col("own")
     by_chance = F.col("degree") * (resolution / total)
-    others_volume = F.col("option_volume") - F.when(stays, F.col("degree")).otherwise(0)
+    others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     appeal = F.col("linked") - by_chance * others_volume
-    inside = F.col("linked") + F.col("loops") - by_chance * F.col("option_volume")
+    inside = F.col("linked") + F.col("loops") - by_chance * F.col("volume")
     # Two nodes that moved toward each other would only swap. So communities are put in a shuffled
     # order, and moves go one way along it in one sweep and the other way in the next.
     seed = F.lit(str(number // 2))
     goes_up = F.xxhash64("option", seed) > F.xxhash64("own", seed)
-    allowed = own.where(stays | (goes_up == bool(number % 2)))
+    allowed = _options(graph, labels).where(stays | (goes_up == bool(number % 2)))
     choice = F.max(F.struct(appeal.alias("appeal"), stays.alias("stays"), "option"))
     chosen = allowed.groupBy(F.col("source").alias("node"), "degree").agg(
         choice["option"].alias("community"),
         # Decimals add up to the same in any order, which makes every run stop at the same sweep.
         F.sum(F.when(stays, inside / total)).cast("decimal(28, 18)").alias("contribution"),
     )
-    sized = with_group_total(chosen, ["community"], "degree", "volume")
-    return measure(sized, spill, modularity_before=F.sum("contribution").cast("double"))
+    return measure(chosen, spill, modularity_before=F.sum("contribution").cast("double"))
+
+
+def _options(graph: Measured, labels: Measured) -> DataFrame:
+    """Each node with its `own` community and every neighbouring one as an `option`.
+
+    A row has the weight that the node has `linked` to the option, and the option's `volume`.
+    """
+    beside = attach(graph.rows, labels, {"target": "node"}, {"community": "option"})
+    staying = labels.rows.select("node", "community").toDF("source", "option")
+    is_loop = F.col("source") == F.col("target")
+    links = (
+        beside.unionByName(staying, allowMissingColumns=True)
+        .groupBy("source", "option")
+        .agg(
+            F.sum(F.when(~is_loop, F.col("weight")).otherwise(0)).alias("linked"),
+            F.sum(F.when(is_loop, F.col("weight")).otherwise(0)).alias("loops"),
+        )
+    )
+    communities = labels.rows.groupBy(F.col("community").alias("option"))
+    volumes = communities.agg(F.sum("degree").alias("volume"))
+    own = attach(links, labels, {"source": "node"}, {"community": "own", "degree": "degree"})
+    return own.join(volumes, "option")

@@ -70,19 +70,15 @@ def point_in_time_join(
     return joined.drop("_key", "_from", "_to")
 
 
-def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the sum of `value` over each row's group. Null keys form groups like any other.
+def with_group_share(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add each row's share of its group's sum of `value`. Null keys form groups like any other.
 
     A window would gather each group in one task. Here the sums are combined before the shuffle,
     and adaptive execution broadcasts them or splits the large groups in the join.
     """
+    rows = checkpoint(rows)
     hidden = {key: f"_group_{key}" for key in keys}
-    totals = rows.groupBy(*keys).agg(F.sum(value).alias(name)).withColumnsRenamed(hidden)
+    totals = rows.groupBy(*keys).agg(F.sum(value).alias("_total")).withColumnsRenamed(hidden)
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in hidden.items()]
-    return rows.join(totals, same_group, "left").drop(*hidden.values())
-
-
-def with_group_share(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add each row's share of its group's sum of `value`. The rows are computed only once."""
-    totalled = with_group_total(checkpoint(rows), keys, value, name)
-    return totalled.withColumn(name, F.try_divide(value, name))
+    share = F.try_divide(value, "_total").alias(name)
+    return rows.join(totals, same_group, "left").select(*rows.columns, share)

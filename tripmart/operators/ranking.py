@@ -46,5 +46,6 @@ def keep_latest_of_rare_repeats(
     if not repeated.fits_broadcast:
         return keep_latest(rows, keys, order)
     repeats = key_hash == F.col("_repeated")
-    winners = checkpoint(keep_latest(lookup_join(rows, repeated, repeats, "left_semi"), keys, order))
+    contested = lookup_join(rows, repeated, repeats, "left_semi")
+    winners = checkpoint(keep_latest(contested, keys, order))
     return lookup_join(rows, repeated, repeats, "left_anti").unionByName(winners)

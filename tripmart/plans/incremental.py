@@ -14,15 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.models.stations import snp_stations
-from tripmart.models.trips import fct_trips, trips_deduplicated
+from tripmart.models.trips import fct_trips, known_station_ids, trips_deduplicated
+from tripmart.operators.combine import union_all
 from tripmart.operators.history import rewind_history
 from tripmart.operators.periods import distinct_days, rows_since
+from tripmart.schemas import STRING, columns
 from tripmart.session import concurrently
+from tripmart.storage.contract import Contract
 from tripmart.storage.journal import Record
 from tripmart.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
+_KNOWN_IDS = Contract(columns(short_id=STRING, padded_id=STRING))
+
 
 def replace_since(
     table: Table, rows: DataFrame, mark: date | None, notes: Record | None = None
@@ -36,20 +41,53 @@ def replace_since(
 def advance_deduplicated(table: Table, staged: DataFrame, full_refresh: bool = False) -> None:
     """Deduplicate the last stored batch together with all newer ones.
 
-    Of older batches only the two station id columns are read, as evidence for repairing ids. The
-    number of records that were left out for having no ride id is logged and kept in the notes.
+    The number of records left out for having no ride id is logged and kept in the table's notes.
     """
     mark = None if full_refresh else table.high_water_mark()
     scope = rows_since(staged, "_batch_month", mark)
-    rows, without_id = concurrently(
+    stored_ids = _StoredStationIds(table, mark)
+    rows, without_id, _ = concurrently(
         table.spark,
-        lambda: trips_deduplicated(scope, table.read() if mark else None),
+        lambda: trips_deduplicated(scope, stored_ids.read() if mark else None),
         scope.where(F.col("ride_id").isNull()).count,
+        stored_ids.remember_settled,
     )
     count = replace_since(table, rows, mark, {"rows_without_ride_id": without_id})
     logger.info("Wrote %d rides; %d records had no ride id", count, without_id)
 
 
+class _StoredStationIds:
+    """The known station ids of all stored trips, without reading all of them in every run.
+
+    Batches before the mark are settled, so their ids are kept in a small list beside the table. It
+    notes the folders that it was made from, and is made anew if one of them has been replaced.
+    """
+
+    def __init__(self, trips: Table, mark: date | None):
+        self._trips, self._mark = trips, mark
+        self._list = Table(trips.spark, f"{trips.path}/known_station_ids", _KNOWN_IDS)
+        folders = trips.partition_folders().items()
+        self._settled = {folder: month for month, folder in folders if mark and month < mark}
+        listed = set(self._list.notes.get("folders", ()))
+        is_usable = bool(listed) and listed <= self._settled.keys()
+        self._listed_ids = [self._list.read()] if is_usable else []
+        self._unlisted = [
+            month for folder, month in self._settled.items() if not (is_usable and folder in listed)
+        ]
+
+    def read(self) -> DataFrame:
+        return self._with_ids_of(self._unlisted + self._trips.partitions(since=self._mark))
+
+    def remember_settled(self) -> None:
+        if self._unlisted:
+            ids = self._with_ids_of(self._unlisted).distinct()
+            self._list.overwrite(ids, {"folders": list(self._settled)})
+
+    def _with_ids_of(self, months: list[date]) -> DataFrame:
+        further = known_station_ids(self._trips.read_partitions(months))
+        return union_all([*self._listed_ids, further])
+
+
 def advance_fact(table: Table, enriched: DataFrame, full_refresh: bool = False) -> None:
     """Rewrite the fact from its own last batch on.
 

@@ -1,4 +1,4 @@
-"""Rehearsals of the jobs: each runs on a data folder and a scratch warehouse, and shows the result."""
+"""Trial runs of the jobs: each works on a data folder and a scratch warehouse."""
 
 from collections.abc import Iterable, Iterator
 from datetime import date
@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.models.stations import merge_current_stations
-from tripmart.operators.combine import union_all
 from tripmart.operators.history import with_text_bounds
 from tripmart.operators.literals import literal_rows
 from tripmart.operators.periods import distinct_days
@@ -46,7 +45,7 @@ def daily_stations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_changed_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is rebuilt when a stored model changes, and when a view does that feeds the trip fact."""
+    """What is rebuilt after a change to a stored model, and after one to a view."""
     warehouse = _built_warehouse(spark, data_dir)
 
     def deployed(changed: str, full_refresh: bool) -> DataFrame:
@@ -62,8 +61,9 @@ def build_gated_by_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a gated build gets on the data as delivered, and without the quarantined rows."""
 
     def gated_build(raw_folder: str) -> BuildReport:
+        folder = scratch_folder(spark, "warehouse")
         try:
-            return jobs.build_warehouse(spark, raw_folder, scratch_folder(spark, "gated"), gated=True)
+            return jobs.build_warehouse(spark, raw_folder, folder, gated=True)
         except jobs.BuildFailed as failure:
             return failure.report
 

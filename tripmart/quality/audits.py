@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart import schemas
-from tripmart.functions import clock, text
-from tripmart.models.trips import ROUTE, station_id_uses
+from tripmart.functions import clock, geo, text
+from tripmart.models.stations import POSITION
+from tripmart.models.trips import ROUTE, start_month, station_id_uses
 from tripmart.operators.combine import union_all
-from tripmart.operators.joins import attach
+from tripmart.operators.joins import attach, point_in_time_join
 from tripmart.operators.materialize import measure
 from tripmart.operators.periods import distinct_days
 from tripmart.operators.ranking import keep_latest
@@ -130,7 +131,7 @@ def batch_cuts(raw_trips: DataFrame) -> DataFrame:
 
 
 def incremental_drift(incremental: DataFrame, full: DataFrame) -> DataFrame:
-    """The rows of a month-by-month deduplicated table that a `full` refresh would drop or change."""
+    """The incrementally deduplicated rows that a `full` refresh would drop or change."""
     compared = {name: f"full_{name.lstrip('_')}" for name in ("_batch_month", *ROUTE)}
     refreshed = full.select("ride_id", *compared).withColumnsRenamed(compared)
     same_batch, same_start, same_end = (
@@ -155,12 +156,41 @@ def reissue_changes(loaded: DataFrame, reissued: DataFrame) -> DataFrame:
 
     old, new = F.col("old"), F.col("new")
     differing = {name: ~old[name].eqNullSafe(new[name]) for name in _TRIP_VALUES}
+    changed_columns = text.labels_that_apply(differing)
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     pairs = rides(loaded, "old").join(rides(reissued, "new"), key, "full")
     return pairs.where(~old.eqNullSafe(new)).select(
         *key,
         change_type.alias("change_type"),
-        F.when(change_type == "changed", text.labels_that_apply(differing)).alias("changed_columns"),
+        F.when(change_type == "changed", changed_columns).alias("changed_columns"),
+    )
+
+
+def station_offsets(enriched: DataFrame, history: DataFrame, limit_m: int = 100) -> DataFrame:
+    """How far each station's trips began from the position that the feed gave it, by month.
+
+    A trip is `far` beyond `limit_m`. A few of those are bad position fixes. Many mean that the
+    station stood elsewhere than its version says, so that maps of that month are off.
+    """
+    places = measure(history.select("station_id", *POSITION, "valid_from", "valid_to"))
+    own_position = ("start_lat", "start_lng")
+    starts = point_in_time_join(
+        enriched.where(geo.is_on_globe(*own_position)),
+        places,
+        ("start_station_id", "station_id"),
+        "started_at",
+        {name: name for name in POSITION},
+    )
+    offsets = starts.where(geo.is_on_globe(*POSITION)).select(
+        F.col("start_station_id").alias("station_id"),
+        start_month(),
+        geo.distance_m(*own_position, *POSITION).alias("offset_m"),
+    )
+    return offsets.groupBy("station_id", "month_start_date").agg(
+        F.count("*").alias("departures_cnt"),
+        F.count_if(F.col("offset_m") > limit_m).alias("far_cnt"),
+        F.avg("offset_m").alias("avg_offset_m"),
+        F.max("offset_m").alias("max_offset_m"),
     )
 
 

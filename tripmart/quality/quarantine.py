@@ -30,7 +30,7 @@ def judge_trips(raw_trips: DataFrame) -> DataFrame:
 def judge_stations(raw_stations: DataFrame) -> DataFrame:
     """Add `reasons` as `judge_trips` does. Of a station listed twice in a day, all rows fail."""
     doubles = unique_combination(raw_stations, ["short_name", "_snapshot_date"])
-    doubles = doubles.select(F.col("short_name").alias("_id"), F.col("_snapshot_date").alias("_day"))
+    doubles = doubles.drop("rows_cnt").toDF("_id", "_day")
     same_id = F.col("short_name").eqNullSafe(F.col("_id"))
     same_day = F.col("_snapshot_date") == F.col("_day")
     rules = {

@@ -5,13 +5,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.models.stations import backdated_versions
 from tripmart.operators.combine import union_all
 from tripmart.operators.history import with_text_bounds
 from tripmart.plans.live import LiveModels
 from tripmart.plans.queries import trips_deduplicated_incremental
-from tripmart.quality import audits, checks, freshness, suite
+from tripmart.quality import audits, checks, deliveries, freshness, suite
 from tripmart.quality.quarantine import quarantine
 from tripmart.sources.exports import read_export
+from tripmart.sources.landing import read_landed
 from tripmart.sources.queries import load_trip_csv_files
 from tripmart.storage.scratch import scratch_folder
 
@@ -30,8 +32,7 @@ def checks_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checks_intermediate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of failures of each check on the cleaned trips and the station lists."""
-    models = LiveModels(spark, data_dir)
-    return suite.run_checks(suite.INTERMEDIATE_CHECKS, models)
+    return suite.run_checks(suite.INTERMEDIATE_CHECKS, LiveModels(spark, data_dir))
 
 
 def checks_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +152,20 @@ def reissued_months_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides that the landed CSV files would add, remove or change."""
     loaded = read_export(spark, data_dir, "raw_trips")
     return audits.reissue_changes(loaded, load_trip_csv_files(spark, data_dir))
+
+
+def station_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each station's trips began from where the feed places it."""
+    models = LiveModels(spark, data_dir)
+    history = backdated_versions(models["snp_stations"])
+    return audits.station_offsets(models["trips_enriched"], history)
+
+
+def trip_archive_audit(spark: SparkSession, landing: str) -> DataFrame:
+    """The records and faults in each landed archive."""
+    return deliveries.archive_contents(read_landed(spark, landing, "trip_archives"))
+
+
+def station_feed_coverage(spark: SparkSession, landing: str) -> DataFrame:
+    """Whether each area's feed was listed, empty, unreadable or not fetched on each day."""
+    return deliveries.feed_coverage(read_landed(spark, landing, "station_feeds"))

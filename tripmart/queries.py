@@ -17,5 +17,5 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
     for module in (sources, models, plans, quality, analytics, learning, streaming)
     for name, query in vars(module).items()
-    if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    if inspect.isfunction(query) and inspect.getmodule(query) is module and not name.startswith("_")
 }

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These only affect speed. Results do not depend on any session setting, not even the time zone.
+# Results depend on none of these, nor on the session's time zone.
 RECOMMENDED_SETTINGS = {
     # The default, INT96, is larger and has no statistics to skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Observed counts arrive as listener events, which a full queue would drop on a large cluster.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     "spark.ui.enabled": "false",
 }
 

@@ -28,7 +28,7 @@ _SPELLINGS = {
 }
 _TYPED_FIELDS = [field for field in schemas.TRIP_RECORD if field.dataType in _SPELLINGS]
 
-# A month's records go to this many tasks at first. Adaptive execution merges or splits them further.
+# A month's records go to this many tasks, which adaptive execution merges or splits further.
 _LANES_PER_MONTH = 8
 
 

@@ -53,7 +53,11 @@ class Table:
 
     def partitions(self, since: date | None = None) -> list[date]:
         """The partitions that hold rows, in order. No data is read."""
-        return sorted(day for day in self._partition_folders() if since is None or day >= since)
+        return sorted(day for day in self.partition_folders() if since is None or day >= since)
+
+    def partition_folders(self) -> dict[date, str]:
+        """The folder of each partition. It changes exactly when the partition is rewritten."""
+        return {partition_of(folder): folder for folder in self._folders()}
 
     def high_water_mark(self) -> date | None:
         """The greatest partition that holds rows."""
@@ -65,7 +69,7 @@ class Table:
 
     def read_partitions(self, wanted: Iterable[date]) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
-        folders = self._partition_folders()
+        folders = self.partition_folders()
         return self._scan([folders[day] for day in sorted(set(wanted)) if day in folders])
 
     def overwrite(self, rows: DataFrame, notes: Record | None = None) -> int:
@@ -90,7 +94,7 @@ class Table:
         require_same_columns(rows.schema, self.schema)
         folders, count = self._write(rows, rebalance)
         replaced = {*clear, *map(partition_of, folders)}
-        kept = [folder for day, folder in self._partition_folders().items() if day not in replaced]
+        kept = [folder for day, folder in self.partition_folders().items() if day not in replaced]
         self._publish(kept + folders, notes)
         return count
 
@@ -112,9 +116,6 @@ class Table:
     def _folders(self) -> list[str]:
         return self._published.latest().get("folders", [])
 
-    def _partition_folders(self) -> dict[date, str]:
-        return {partition_of(folder): folder for folder in self._folders()}
-
     def _partitions_in(self, write: str) -> list[str]:
         names = Folder(self.spark, f"{self.path}/{write}").names()
         prefix = f"{self.contract.partition_by}="

@@ -9,7 +9,6 @@ from tripmart import schemas
 from tripmart.functions.text import is_padded_id
 from tripmart.models.trips import fct_trips, known_station_ids, station_id_uses, trips_deduplicated
 from tripmart.operators.combine import union_all
-from tripmart.operators.joins import attach
 from tripmart.operators.materialize import checkpoint, measure
 from tripmart.operators.periods import distinct_days, rows_since
 from tripmart.operators.ranking import keep_latest
@@ -52,7 +51,8 @@ class TripFiles(UpsertJob):
         if not months:
             return
         known = self.received.read_partitions(months).unionByName(files)
-        self.received.replace_partitions(keep_latest(known, ["file_path"], ["landed_at", "file_id"]))
+        counting = keep_latest(known, ["file_path"], ["landed_at", "file_id"])
+        self.received.replace_partitions(counting)
         raw_trips = self.warehouse.raw_table("raw_trips")
         load_trip_csv_files(self.received.read_partitions(months), raw_trips, clear=months)
         since = self._update_deduplicated(months[0], number)
@@ -71,27 +71,26 @@ class TripFiles(UpsertJob):
         if table.notes.get("delivery") == number:
             return table.notes["since"] and date.fromisoformat(table.notes["since"])
         mark = table.high_water_mark()
-        since = older = None
+        since = older_ids = None
         if mark and first_touched >= mark:
             since = first_stale_month(staged, table.read(), first_touched)
-            older = staged.where(F.col("_batch_month") < since)
-        rides = trips_deduplicated(rows_since(staged, "_batch_month", since), older)
+            older_ids = known_station_ids(staged.where(F.col("_batch_month") < since))
+        rides = trips_deduplicated(rows_since(staged, "_batch_month", since), older_ids)
         replace_since(table, rides, since, {"delivery": number, "since": since and str(since)})
         return since
 
 
 def first_stale_month(staged: DataFrame, stored: DataFrame, changed: date) -> date:
-    """The first batch of the `stored` deduplicated trips that changes from `changed` on affect.
+    """The first `stored` batch that is out of date after the batches from `changed` on changed.
 
-    An older batch is affected if it shares a ride with the changed ones, as they are now or were
+    An older batch is stale if it shares a ride with the changed ones, as they are now or were
     before, or if one of its station ids has gained or lost the evidence for its trailing zero.
     Only id columns are read.
     """
     is_older = F.col("_batch_month") < changed
     contested = union_all(trips.where(~is_older).select("ride_id") for trips in (staged, stored))
-    sharing = attach(
-        staged.where(is_older), measure(contested.distinct()), {"ride_id": "ride_id"}, {}, "left_semi"
-    )
+    rides = measure(contested.distinct())
+    sharing = staged.where(is_older).join(rides.hinted, "ride_id", "left_semi")
 
     known = checkpoint(known_station_ids(staged))
     used = checkpoint(station_id_uses(stored.where(is_older), "_batch_month").distinct())
@@ -131,7 +130,8 @@ class StationFeeds(UpsertJob):
             warehouse.raw_table("raw_stations"),
             warehouse.rejected_feeds(),
         )
-        advance_history(warehouse.table("snp_stations"), warehouse["stg_stations"], redo_from=days[0])
+        history = warehouse.table("snp_stations")
+        advance_history(history, warehouse["stg_stations"], redo_from=days[0])
 
     def result(self) -> DataFrame:
         return self.warehouse["snp_stations"]

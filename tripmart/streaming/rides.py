@@ -6,13 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart import schemas
 from tripmart.models.reports import DEMAND_GRAIN, hourly_demand
 from tripmart.models.staging import stg_trips
 from tripmart.models.trips import latest_copies, trips_enriched
 from tripmart.operators.combine import union_all
 from tripmart.operators.materialize import measure
 from tripmart.operators.periods import distinct_days
+from tripmart.schemas import RPT_TRIPS_HOURLY, STAGED_TRIPS, columns
 from tripmart.storage.contract import Contract
 from tripmart.storage.table import Table
 from tripmart.streaming.job import UpsertJob
@@ -20,9 +20,9 @@ from tripmart.streaming.job import UpsertJob
 _MINUTES = "duration_minutes_under_24h_sum"
 _COUNTS = ("trips_cnt", "trips_under_24h_cnt")
 
-LATEST_TRIPS = Contract(schemas.STAGED_TRIPS, ("ride_id",), partition_by="_batch_month")
+LATEST_TRIPS = Contract(STAGED_TRIPS, ("ride_id",), partition_by="_batch_month")
 HOURLY_DEMAND = Contract(
-    schemas.columns(*(schemas.RPT_TRIPS_HOURLY[name] for name in (*DEMAND_GRAIN, *_COUNTS, _MINUTES))),
+    columns(*(RPT_TRIPS_HOURLY[name] for name in (*DEMAND_GRAIN, *_COUNTS, _MINUTES))),
     not_null=("date_day",),
 )
 
