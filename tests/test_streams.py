@@ -4,6 +4,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support.compare import values_of
 from tests.support.expected import assert_is_right
@@ -161,3 +162,8 @@ def test_plain_files_are_picked_up_and_nothing_happens_without_new_ones(spark, t
     version = job.warehouse.table("fct_trips").version
     job.catch_up(stream())
     assert job.warehouse.table("fct_trips").version == version
+
+
+def test_a_missing_source_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_landed(spark, str(tmp_path), "station_feeds")

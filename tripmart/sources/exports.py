@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tripmart import schemas
+from tripmart.storage.files import Folder
 
 EXPORT_SCHEMAS = {
     "raw_trips": schemas.RAW_TRIPS,
@@ -29,9 +30,11 @@ def stream_export(
     spark: SparkSession, folder: str, name: str, files_per_delivery: int | None = None
 ) -> DataFrame:
     """Read a table as a stream that picks up the files added to it."""
-    # A file stream takes no single file as its path, but it does take a pattern that matches one.
-    pattern = export_path(folder, f"{{{name}}}")
-    return file_stream(spark, files_per_delivery).schema(EXPORT_SCHEMAS[name]).parquet(pattern)
+    path = export_path(folder, name)
+    if Folder(spark, folder).has_file(f"{name}.parquet"):
+        # A file stream refuses the path of a single file, but takes a pattern that matches one.
+        path = export_path(folder, f"{{{name}}}")
+    return file_stream(spark, files_per_delivery).schema(EXPORT_SCHEMAS[name]).parquet(path)
 
 
 def file_stream(spark: SparkSession, files_per_delivery: int | None) -> DataStreamReader:

@@ -17,6 +17,10 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._system.exists(self._to_path(self._root, name))
 
+    def has_file(self, name: str) -> bool:
+        """Whether the entry of this name is a file."""
+        return self._system.isFile(self._to_path(self._root, name))
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         if not self._system.exists(self._root):
