@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import awkward
 from tests.support.samples import write_export
+from tripmart.operators.joins import HOT_KEY_SETTING
 from tripmart.operators.materialize import BROADCAST_LIMIT_SETTING
 from tripmart.session import start_session
 
@@ -29,10 +30,14 @@ def spark():
 
 @pytest.fixture
 def without_broadcasts(spark):
-    """Make every join take the path that it takes when both sides are huge."""
-    settings = (BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for setting in settings:
-        spark.conf.set(setting, "-1")
+    """Make every join take the path that it takes when both sides are huge and keys are hot."""
+    settings = {
+        BROADCAST_LIMIT_SETTING: "-1",
+        HOT_KEY_SETTING: "5",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for setting, value in settings.items():
+        spark.conf.set(setting, value)
     yield
     for setting in settings:
         spark.conf.unset(setting)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests.support.compare import values_of
 from tests.support.expected import assert_is_right
 from tests.support.samples import frame, trip
-from tripmart.models.trips import latest_copies
-from tripmart.operators.joins import attach
-from tripmart.operators.materialize import measure
+from tripmart.models.trips import COPY_PRECEDENCE, latest_copies
+from tripmart.operators.joins import HOT_KEY_SETTING, attach
+from tripmart.operators.materialize import BROADCAST_LIMIT_SETTING, measure
+from tripmart.operators.ranking import keep_latest
 from tripmart.plans.jobs import advance_trip_tables
 from tripmart.plans.live import LiveModels
 from tripmart.plans.warehouse import Warehouse
@@ -36,21 +37,29 @@ def test_the_station_day_fact_is_one_narrow_scan_and_one_shuffle(spark, sample_d
     assert not re.search(r"ReadSchema:.*(station_name|_lat)", plan)
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-def test_many_repeats_are_thinned_out_before_a_single_shuffle_by_ride(spark, sample_dir, capsys):
-    plan = plan_of(latest_copies(LiveModels(spark, sample_dir)["stg_trips"]), capsys)
+def test_copies_of_a_ride_are_thinned_out_before_the_shuffle(spark, sample_dir, capsys):
+    staged = LiveModels(spark, sample_dir)["stg_trips"]
+    plan = plan_of(keep_latest(staged, ["ride_id"], COPY_PRECEDENCE), capsys)
     assert re.search(r"row_number\(\), 1, Partial", plan)
     assert len(re.findall(r"hashpartitioning\(ride_id", plan)) == 1
-    assert operators(plan)["BroadcastExchange"] == 0
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_many_repeats_are_resolved_once_and_without_a_broadcast(spark, sample_dir, capsys):
+    plan = plan_of(latest_copies(LiveModels(spark, sample_dir)["stg_trips"]), capsys)
+    assert (operators(plan)["Exchange"], operators(plan)["BroadcastExchange"]) == (0, 0)
 
 
 @pytest.mark.usefixtures("without_broadcasts")
 def test_a_hot_key_is_spread_over_tasks(spark):
+    spark.conf.set(BROADCAST_LIMIT_SETTING, "1000")
+    spark.conf.set(HOT_KEY_SETTING, "10000")
     facts = spark.range(400_000, numPartitions=32).selectExpr("id % 1 AS key", "uuid() AS payload")
-    lookup = measure(spark.range(3).selectExpr("id", "id + 10 AS value"))
+    lookup = measure(spark.range(100).selectExpr("id", "id + 10 AS value"))
     joined = attach(facts, lookup, {"key": "id"}, {"value": "value"})
     tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task", "value")
     sizes = values_of(tasks.agg(F.count_if(F.col("payload") != "").alias("size")), "value", "size")
+    assert not lookup.fits_broadcast and len(sizes) <= 8
     assert sum(size for value, size in sizes if value == 10) == 400_000
     assert max(size for _, size in sizes) < 160_000
 

@@ -125,7 +125,7 @@ def flow_vs_capacity(daily: DataFrame, history: DataFrame) -> DataFrame:
     docks = measure(docked.select("station_id", "capacity", "valid_from", "valid_to"))
     at_noon = daily.withColumn("noon", clock.at_hour(F.col("date_day"), 12))
     days = point_in_time_join(
-        at_noon, docks, ("station_id", "station_id"), "noon", {"capacity": "capacity"}
+        at_noon, docks, {"station_id": "station_id"}, "noon", {"capacity": "capacity"}
     )
     month = F.trunc("date_day", "month").alias("month_start_date")
     traffic = F.sum(F.col("departures_cnt") + F.col("arrivals_cnt"))

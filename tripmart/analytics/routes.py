@@ -28,7 +28,7 @@ def with_stations_as_of(trips: DataFrame, history: DataFrame, wanted: Sequence[s
     versions = measure(history.select("station_id", "valid_from", "valid_to", *wanted))
     for side, at in (("start", "started_at"), ("end", "ended_at")):
         take = {name: f"{side}_{name}" for name in wanted}
-        trips = point_in_time_join(trips, versions, (f"{side}_station_id", "station_id"), at, take)
+        trips = point_in_time_join(trips, versions, {f"{side}_station_id": "station_id"}, at, take)
     return trips
 
 

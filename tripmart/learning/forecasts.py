@@ -64,7 +64,7 @@ def _forecast(
     series: DataFrame | None = None,
 ) -> DataFrame:
     """Forecast daily counts for the given `series`, or else for those that have a history."""
-    start = F.lit(month).cast("date")
+    start = F.lit(month and month.replace(day=1)).cast("date")
     day, days_back = F.col("date_day"), F.datediff(start, "date_day")
     half = HISTORY_WEEKS * 7 // 2
     volume = sum(map(F.col, measures))

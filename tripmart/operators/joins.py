@@ -1,31 +1,18 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.materialize import Measured, checkpoint
+from tripmart.operators.materialize import Measured, checkpoint, measure
 
-# Ways in which each key is split when a lookup is too large to broadcast. Adaptive execution
-# splits whatever is still too large after that.
-SALTS = 32
+# The most rows of one key that a task of a shuffled join should get, and the setting for it.
+HOT_KEY_SETTING = "spark.tripmart.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 1_000_000
 
-
-def lookup_join(facts: DataFrame, lookup: Measured, on: Column, how: str = "left") -> DataFrame:
-    """Join many facts to a lookup that has few rows per key.
-
-    A lookup whose measured size allows it is broadcast, and the facts are not shuffled at all.
-    Otherwise the join is salted by the facts' input partition, which also spreads identical rows.
-    `on` must refer to columns by name, and `how` is `inner`, `left`, `left_semi` or `left_anti`.
-    """
-    if lookup.fits_broadcast:
-        return facts.join(lookup.hinted, on, how)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = lookup.rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, on & (F.col("_salt") == F.col("_copy")), how).drop("_salt", "_copy")
+# A stream cannot be counted beforehand, so all of its keys are split this many ways.
+_STREAM_SALTS = 32
 
 
 def attach(
@@ -34,40 +21,73 @@ def attach(
     keys: Mapping[str, str],
     take: Mapping[str, str],
     how: str = "left",
+    where: Column | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """Add columns of a lookup to the facts, by `lookup_join` on equal keys.
+    """Join many facts to a lookup that has few rows per key.
+
+    `keys` maps fact columns to the lookup columns of the same type that they must equal. `take`
+    maps the wanted lookup columns to the names they get, which a further condition `where` can use.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`.
 
-    `keys` maps fact columns to the lookup columns that they must equal. `take` maps the wanted
-    lookup columns to the names they get. One lookup can so be attached several times.
+    A lookup whose measured size allows it is broadcast, and the facts are not shuffled at all.
+    Otherwise both are shuffled, with the frequent keys salted.
     """
     hidden = {fact: f"_key_{fact}" for fact in keys}
-    side = lookup.select(
+    side = lookup.rows.select(
         *(F.col(own).alias(hidden[fact]) for fact, own in keys.items()),
         *(F.col(own).alias(name) for own, name in take.items()),
     )
-    on = reduce(and_, (F.col(fact) == F.col(key) for fact, key in hidden.items()))
-    return lookup_join(facts, side, on, how).drop(*hidden.values())
+    if lookup.fits_broadcast:
+        side = F.broadcast(side)
+    else:
+        facts, side = _salt_hot_keys(facts, side, hidden)
+        hidden["_salt"] = "_copy"
+    pairs = [(F.col(fact), F.col(key)) for fact, key in hidden.items()]
+    on = [fact.eqNullSafe(key) if nulls_match else fact == key for fact, key in pairs]
+    joined = facts.join(side, on if where is None else [*on, where], how)
+    return joined.drop("_salt", *hidden.values())
+
+
+def _salt_hot_keys(
+    facts: DataFrame, lookup: DataFrame, keys: Mapping[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    """Give each fact a `_salt`, and each lookup row a `_copy` for every salt of its key.
+
+    The keys are counted first, and each is split into as many parts as its size calls for, so that
+    ordinary keys cost nothing extra. Salting by input partition also spreads identical rows.
+    """
+    if facts.isStreaming:
+        parts = F.lit(_STREAM_SALTS)
+    else:
+        most = int(facts.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        counts = facts.groupBy(F.xxhash64(*keys).alias("_hot")).agg(F.count("*").alias("_rows"))
+        hot = measure(counts.where(F.col("_rows") > most)).hinted
+        facts = facts.join(hot, F.xxhash64(*keys) == F.col("_hot"), "left")
+        lookup = lookup.join(hot, F.xxhash64(*keys.values()) == F.col("_hot"), "left")
+        parts = F.coalesce(F.ceil(F.col("_rows") / most), F.lit(1))
+    salted = facts.withColumn("_salt", F.spark_partition_id() % parts)
+    copied = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.drop("_hot", "_rows"), copied.drop("_hot", "_rows")
+
+
+def keep_listed(facts: DataFrame, listed: Measured, key: str) -> DataFrame:
+    """The facts whose `key` occurs in the list's column of the same name."""
+    return attach(facts, listed, {key: key}, {}, "left_semi")
 
 
 def point_in_time_join(
-    facts: DataFrame, history: Measured, key: tuple[str, str], at: str, take: Mapping[str, str]
+    facts: DataFrame, history: Measured, keys: Mapping[str, str], at: str, take: Mapping[str, str]
 ) -> DataFrame:
     """Add to each fact the columns of the version that was valid at the instant `at`.
 
-    `key` names the fact's and the history's key column, and `take` is as in `attach`. Versions are
-    valid from `valid_from`, inclusive, to `valid_to`, exclusive. A fact without a version gets
-    nulls, so as long as versions do not overlap no fact is lost or doubled.
+    `keys` and `take` are as in `attach`. Versions are valid from `valid_from`, inclusive, to
+    `valid_to`, exclusive. A fact without a version gets nulls, so as long as versions do not
+    overlap no fact is lost or doubled.
     """
-    fact_key, history_key = key
-    versions = history.select(
-        F.col(history_key).alias("_key"),
-        F.col("valid_from").alias("_from"),
-        F.col("valid_to").alias("_to"),
-        *(F.col(own).alias(name) for own, name in take.items()),
-    )
+    with_bounds = {**take, "valid_from": "_from", "valid_to": "_to"}
     valid = (F.col("_from") <= F.col(at)) & (F.col(at) < F.col("_to"))
-    joined = lookup_join(facts, versions, (F.col(fact_key) == F.col("_key")) & valid)
-    return joined.drop("_key", "_from", "_to")
+    return attach(facts, history, keys, with_bounds, where=valid).drop("_from", "_to")
 
 
 def with_group_share(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import lookup_join
-from tripmart.operators.materialize import checkpoint, measure
+from tripmart.operators.materialize import checkpoint, measure, spill
 
 
 def top_per_group(
@@ -36,7 +35,8 @@ def keep_latest_of_rare_repeats(
     A first pass shuffles just a hash of each key to find those that repeat. If these are few
     enough to broadcast, only their rows are shuffled and ranked. All others pass straight through,
     so later steps read no more columns of them than they need. Keys that merely share a hash are
-    still ranked apart. With too many repeats, all rows are ranked.
+    still ranked apart. With too many repeats, all rows are ranked in one shuffle, and the result is
+    stored so that no later step has to repeat it.
     """
     key_hash = F.xxhash64(*keys)
     counts = rows.groupBy(key_hash.alias("_repeated")).count()
@@ -44,8 +44,8 @@ def keep_latest_of_rare_repeats(
     if repeated.count == 0:
         return rows
     if not repeated.fits_broadcast:
-        return keep_latest(rows, keys, order)
+        return spill(keep_latest(rows, keys, order))
     repeats = key_hash == F.col("_repeated")
-    contested = lookup_join(rows, repeated, repeats, "left_semi")
+    contested = rows.join(repeated.hinted, repeats, "left_semi")
     winners = checkpoint(keep_latest(contested, keys, order))
-    return lookup_join(rows, repeated, repeats, "left_anti").unionByName(winners)
+    return rows.join(repeated.hinted, repeats, "left_anti").unionByName(winners)

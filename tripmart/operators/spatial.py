@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import geo
-from tripmart.operators.joins import lookup_join
+from tripmart.operators.joins import attach
 from tripmart.operators.materialize import computed_once, measure
 
 # A cube's three indexes are packed into one number, which leaves room for cubes down to this size.
@@ -24,29 +24,24 @@ def pairs_within(
     """Each point with each place whose rounded `distance_m` from it is at most `radius_m`.
 
     Positions are pairs of latitude and longitude columns, and all column names must differ. Space
-    is cut into cubes as wide as the radius, and a point meets only the places in the 27 cubes
-    around it. Unlike cells in degrees, cubes need no special care at the poles or the date line.
+    is cut into cubes twice as wide as the radius, so a place reaches into just eight of them and
+    meets only the points there. Unlike cells in degrees, cubes need no special care at the poles or
+    the date line. The work per point depends on how dense the places are, not on their number.
     """
-    side = max(radius_m + 1, _SMALLEST_CUBE_M)
-    around = [
-        sum(step * stride for step, stride in zip(steps, _AXIS_STRIDES, strict=True))
-        for steps in product((-1, 0, 1), repeat=3)
-    ]
-    located = places.withColumn("_own_cube", _cube(place_position, side))
-    reach = located.withColumn("_step", F.explode(F.lit(around))).select(
-        *places.columns, (F.col("_own_cube") + F.col("_step")).alias("_reached_cube")
-    )
-    candidates = lookup_join(
-        points.withColumn("_cube", _cube(point_position, side)),
-        measure(reach),
-        F.col("_cube") == F.col("_reached_cube"),
-        "inner",
+    side = max(2 * (radius_m + 1), _SMALLEST_CUBE_M)
+    steps = [sum(chosen) for chosen in product(*((0, stride) for stride in _AXIS_STRIDES))]
+    located = places.withColumn("_first_cube", _cube(place_position, side, shift=-0.5))
+    reach = located.withColumn("_step", F.explode(F.lit(steps))).select(
+        *places.columns, (F.col("_first_cube") + F.col("_step")).alias("_cube")
     )
+    in_cubes = points.withColumn("_cube", _cube(point_position, side))
     distance = geo.distance_m(*point_position, *place_position).alias("distance_m")
-    pairs = candidates.select(*points.columns, *places.columns, distance)
+    place = {name: name for name in places.columns}
+    candidates = attach(in_cubes, measure(reach), {"_cube": "_cube"}, place, "inner")
+    pairs = candidates.select(*points.columns, *place, distance)
     return computed_once(pairs, "distance_m").where(F.col("distance_m") <= radius_m)
 
 
-def _cube(position: tuple[str, str], side: int) -> Column:
+def _cube(position: tuple[str, str], side: int, shift: float = 0.0) -> Column:
     axes = zip(geo.cartesian_m(*position), _AXIS_STRIDES, strict=True)
-    return sum(F.floor(metres / side) * stride for metres, stride in axes)
+    return sum(F.floor(metres / side + shift) * stride for metres, stride in axes)

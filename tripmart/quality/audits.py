@@ -8,7 +8,7 @@ from tripmart.functions import clock, geo, text
 from tripmart.models.stations import POSITION
 from tripmart.models.trips import ROUTE, start_month, station_id_uses
 from tripmart.operators.combine import union_all
-from tripmart.operators.joins import attach, point_in_time_join
+from tripmart.operators.joins import keep_listed, point_in_time_join
 from tripmart.operators.materialize import measure
 from tripmart.operators.periods import distinct_days
 from tripmart.operators.ranking import keep_latest
@@ -20,11 +20,9 @@ _TRIP_VALUES = [name for name in schemas.TRIP_RECORD.names if name != "ride_id"]
 def duplicate_rides(raw_trips: DataFrame) -> DataFrame:
     """The rides delivered more than once: in how many files, and in how many variants.
 
-    A ride that `skips_month` is one that month-by-month deduplication stores twice. The repeated
-    ids are found first, so that only their rows are shuffled whole.
+    A ride that `skips_month` is one that month-by-month deduplication stores twice.
     """
-    repeated = measure(unique(raw_trips, "ride_id").select("ride_id"))
-    copies = attach(raw_trips, repeated, {"ride_id": "ride_id"}, {}, "left_semi")
+    copies = _copies_of_repeated_rides(raw_trips)
     first, last = F.min("_batch_month"), F.max("_batch_month")
     months_spanned = clock.month_number(last) - clock.month_number(first) + 1
     months_held = F.count_distinct(clock.month_number(F.col("_batch_month")))
@@ -115,11 +113,11 @@ def batch_cuts(raw_trips: DataFrame) -> DataFrame:
         F.count_if(ended < batch).alias("late_cnt"),
     )
 
-    repeated = measure(unique(raw_trips, "ride_id").select("ride_id"))
-    copies = attach(raw_trips, repeated, {"ride_id": "ride_id"}, {}, "left_semi")
+    copies = _copies_of_repeated_rides(raw_trips)
     # However often a ride is repeated, the set holds each month once.
     rides = copies.groupBy("ride_id").agg(F.collect_set("_batch_month").alias("months"))
-    followed = F.filter("months", lambda month: F.array_contains("months", F.add_months(month, 1)))
+    held = F.transform("months", clock.month_number)
+    followed = F.filter("months", lambda day: F.array_contains(held, clock.month_number(day) + 1))
     shared = rides.select(F.explode(followed).alias("_batch_month")).groupBy("_batch_month").count()
 
     balance = F.col("overhang_cnt") - F.col("carried_in_cnt")
@@ -177,7 +175,7 @@ def station_offsets(enriched: DataFrame, history: DataFrame, limit_m: int = 100)
     starts = point_in_time_join(
         enriched.where(geo.is_on_globe(*own_position)),
         places,
-        ("start_station_id", "station_id"),
+        {"start_station_id": "station_id"},
         "started_at",
         {name: name for name in POSITION},
     )
@@ -194,5 +192,11 @@ def station_offsets(enriched: DataFrame, history: DataFrame, limit_m: int = 100)
     )
 
 
+def _copies_of_repeated_rides(raw_trips: DataFrame) -> DataFrame:
+    """The repeated ids are found first, so that only their rows are shuffled whole."""
+    repeated = measure(unique(raw_trips, "ride_id").select("ride_id"))
+    return keep_listed(raw_trips, repeated, "ride_id")
+
+
 def _month_of(wall_clock: str) -> Column:
     return F.trunc(F.col(wall_clock).cast("date"), "month")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.text import labels_that_apply
 from tripmart.models.trips import BIKE_TYPES, CLASSIC, RIDER_TYPES
-from tripmart.operators.joins import lookup_join
+from tripmart.operators.joins import attach
 from tripmart.operators.materialize import measure
 from tripmart.quality.checks import is_below, is_missing, unique_combination
 from tripmart.session import concurrently
@@ -29,18 +29,16 @@ def judge_trips(raw_trips: DataFrame) -> DataFrame:
 
 def judge_stations(raw_stations: DataFrame) -> DataFrame:
     """Add `reasons` as `judge_trips` does. Of a station listed twice in a day, all rows fail."""
-    doubles = unique_combination(raw_stations, ["short_name", "_snapshot_date"])
-    doubles = doubles.drop("rows_cnt").toDF("_id", "_day")
-    same_id = F.col("short_name").eqNullSafe(F.col("_id"))
-    same_day = F.col("_snapshot_date") == F.col("_day")
+    key = {name: name for name in ("short_name", "_snapshot_date")}
+    doubles = measure(unique_combination(raw_stations, list(key)))
     rules = {
         "null_short_name": is_missing("short_name"),
         "null_feed_id": is_missing("station_id"),
         "null_capacity": is_missing("capacity"),
         "negative_capacity": is_below("capacity", 0),
-        "listed_twice": F.col("_day").isNotNull(),
+        "listed_twice": F.col("listings") > 1,
     }
-    marked = lookup_join(raw_stations, measure(doubles), same_id & same_day)
+    marked = attach(raw_stations, doubles, key, {"rows_cnt": "listings"}, nulls_match=True)
     return marked.select(*raw_stations.columns, labels_that_apply(rules).alias("reasons"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.text import base_name
-from tripmart.operators.joins import attach
+from tripmart.operators.joins import keep_listed
 from tripmart.operators.materialize import measure
 from tripmart.operators.ranking import keep_latest
 from tripmart.sources.exports import EXPORT_SCHEMAS, file_stream, read_export, stream_export
@@ -48,7 +48,7 @@ def latest_deliveries(deliveries: DataFrame, name: str, time: str, number: str)
     The choice is made on these three columns alone, so the file contents are never sorted.
     """
     latest = keep_latest(deliveries.select(name, time, number), [name], [time, number])
-    return attach(deliveries, measure(latest.select(number)), {number: number}, {}, "left_semi")
+    return keep_listed(deliveries, measure(latest.select(number)), number)
 
 
 def _plain_files(landing: str, kind: str) -> dict[str, str]:

@@ -39,7 +39,7 @@ class StationLabels(StreamJob):
         labelled = point_in_time_join(
             stg_trips(deliveries),
             measure(marked.select("station_id", "valid_from", "valid_to", *_LABEL.names)),
-            ("start_station_id", "station_id"),
+            {"start_station_id": "station_id"},
             "started_at",
             {name: name for name in _LABEL.names},
         )
