@@ -27,7 +27,7 @@ from tripmart.plans import loads
 from tripmart.plans.warehouse import Warehouse
 from tripmart.sources import queries
 from tripmart.sources.station_feed import parse_station_feeds
-from tripmart.sources.trip_archives import unpack_trip_archives
+from tripmart.sources.trip_archives import read_archived_records
 from tripmart.sources.trip_csv import read_trip_records, trip_file_faults, trip_files
 
 COLUMNS = schemas.TRIP_RECORD.names
@@ -46,7 +46,7 @@ def test_any_text_survives_csv_and_zip(spark, texts, header, quoting, lead, piec
     written = [trip(first, member_casual=last) for first, last in texts]
     archive = zipped({"trips.csv": lead + csv_text(written, header, quoting=quoting)})
     archives = frame(spark, "trip_archives", [download(1, "202601-trips.zip", archive)])
-    records = read_trip_records(unpack_trip_archives(archives, piece_bytes))
+    records = read_archived_records(archives, piece_bytes)
     assert_same_rows(
         rows_of(records.where("record_number > 0").select("is_faulty", *COLUMNS)),
         [{name: row.get(name, False) for name in ("is_faulty", *COLUMNS)} for row in written],

@@ -12,7 +12,7 @@ from tripmart import schemas
 from tripmart.functions.text import base_name
 from tripmart.operators.materialize import checkpoint
 from tripmart.sources import station_feed
-from tripmart.sources.trip_archives import unpack_trip_archives
+from tripmart.sources.trip_archives import read_archived_records
 from tripmart.sources.trip_csv import latest_trip_files, read_trip_records
 from tripmart.storage.contract import Contract
 from tripmart.storage.table import Table
@@ -47,21 +47,22 @@ def load_trip_csv_files(
 
     A single fault rejects its whole month, which keeps the rows it had unless it is in `clear`.
     """
-    return _load_trip_months(latest_trip_files(deliveries), raw_trips, loaded_at, clear)
+    records = read_trip_records(latest_trip_files(deliveries))
+    return _load_trip_months(records, raw_trips, loaded_at, clear)
 
 
 def load_trip_archives(
     archives: DataFrame, raw_trips: Table, loaded_at: datetime | None = None
 ) -> LoadReport:
     """Load zip archives by month. A damaged archive or a single fault rejects its whole month."""
-    return _load_trip_months(unpack_trip_archives(archives), raw_trips, loaded_at, ())
+    return _load_trip_months(read_archived_records(archives), raw_trips, loaded_at, ())
 
 
 def _load_trip_months(
-    files: DataFrame, raw_trips: Table, loaded_at: datetime | None, clear: Collection[date]
+    records: DataFrame, raw_trips: Table, loaded_at: datetime | None, clear: Collection[date]
 ) -> LoadReport:
     # A month is validated as a whole before it is written, but should be parsed only once.
-    records = checkpoint(read_trip_records(files))
+    records = checkpoint(records)
     is_trip = F.col("record_number") > 0
     verdicts = records.groupBy("_batch_month").agg(
         F.count_if(is_trip).alias("trips"), F.count_if("is_faulty").alias("faults")

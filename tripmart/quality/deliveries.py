@@ -7,8 +7,7 @@ from tripmart.functions.clock import days_through
 from tripmart.functions.text import leading_month
 from tripmart.operators.materialize import measure
 from tripmart.sources.station_feed import parse_station_feeds
-from tripmart.sources.trip_archives import unpack_trip_archives
-from tripmart.sources.trip_csv import read_trip_records
+from tripmart.sources.trip_archives import read_archived_records
 
 
 def archive_contents(archives: DataFrame) -> DataFrame:
@@ -19,7 +18,7 @@ def archive_contents(archives: DataFrame) -> DataFrame:
     """
     downloads = archives.groupBy("archive_name").agg(F.count("*").alias("downloads_cnt"))
     month = leading_month(F.col("archive_name"), "-")
-    records = read_trip_records(unpack_trip_archives(archives))
+    records = read_archived_records(archives)
     contents = records.groupBy(F.substring_index("file_path", "/", 1).alias("archive_name")).agg(
         F.count_if(F.col("record_number") > 0).alias("records_cnt"),
         F.count_if("is_faulty").alias("faults_cnt"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.text import leading_month
 from tripmart.sources import unzip
 from tripmart.sources.landing import latest_deliveries
+from tripmart.sources.trip_csv import split_records, spread_by_month, type_records
 
 PIECE_BYTES = 4 * 1024 * 1024
 
@@ -16,16 +17,20 @@ PIECE_BYTES = 4 * 1024 * 1024
 cloudpickle.register_pickle_by_value(unzip)
 
 
-def unpack_trip_archives(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The CSV members of each archive's latest download, in the form `read_trip_records` takes.
+def read_archived_records(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The trip records in each archive's latest download, as `trip_csv.type_records` gives them.
 
     Names that do not start with `YYYYMM-` are ignored, as are macOS metadata and anything more than
-    one zip deep. A member comes in pieces of about `piece_bytes`, so it never has to fit in memory.
-    A damaged archive comes as an empty file, whose missing header is a fault of its month.
+    one zip deep. Members are inflated in pieces of about `piece_bytes`, so none has to fit in
+    memory, and the pieces of a huge archive are parsed by many tasks. A damaged archive counts as
+    an empty file, whose missing header is a fault.
     """
     monthly = archives.where(leading_month(F.col("archive_name"), "-").isNotNull())
     latest = latest_deliveries(monthly, "archive_name", "fetched_at", "archive_id")
-    members = latest.select("archive_name", "zip_bytes").mapInArrow(
-        partial(unzip.csv_pieces, piece_bytes=piece_bytes), "file_path string, csv_text string"
+    pieces = latest.select("archive_name", "zip_bytes").mapInArrow(
+        partial(unzip.csv_pieces, piece_bytes=piece_bytes),
+        "file_path string, piece long, csv_text string",
     )
-    return members.withColumn("_batch_month", leading_month(F.col("file_path"), "-"))
+    dated = pieces.withColumn("_batch_month", leading_month(F.col("file_path"), "-"))
+    spread = spread_by_month(dated, F.xxhash64("file_path", "piece"))
+    return type_records(split_records(spread))

@@ -47,7 +47,35 @@ def latest_trip_files(deliveries: DataFrame) -> DataFrame:
 
 
 def read_trip_records(files: DataFrame) -> DataFrame:
-    """Parse files given as `_batch_month`, `file_path` and `csv_text` into typed trip records.
+    """Parse files given as `_batch_month`, `file_path` and `csv_text`, as `type_records` describes.
+
+    Only finding the record ends is sequential. The rest of a huge file's work is spread out.
+    """
+    return type_records(_spread_records(files))
+
+
+def spread_by_month(rows: DataFrame, lane: Column) -> DataFrame:
+    """Share out each month over tasks by the number `lane`, keeping the months mostly apart."""
+    laned = rows.withColumn("_lane", F.pmod(lane, F.lit(_LANES_PER_MONTH)))
+    return laned.hint("rebalance", "_batch_month", "_lane").drop("_lane")
+
+
+def split_records(files: DataFrame) -> DataFrame:
+    """Cut files into the text of their records, each with what its header says about the layout."""
+    with_header = files.withColumn("_header", _fields(F.regexp_extract("csv_text", _RECORD, 1)))
+    positions = [F.array_position("_header", name) - 1 for name in schemas.TRIP_RECORD.names]
+    laid_out = with_header.withColumns(
+        {"_positions": F.array(positions).cast("array<int>"), "_width": F.size("_header")}
+    )
+    texts = F.posexplode_outer(F.regexp_extract_all("csv_text", F.lit(_RECORD)))
+    records = laid_out.select(
+        "_batch_month", "file_path", "_positions", "_width", texts.alias("record_number", "_text")
+    )
+    return records.withColumn("record_number", F.zeroifnull("record_number").cast("long"))
+
+
+def type_records(split: DataFrame) -> DataFrame:
+    """Turn the output of `split_records` into typed trip records.
 
     Beside the trip columns and the file's two, a row has `is_faulty` and its `record_number`. Every
     file also yields a row numbered 0, which stands for its header and is no trip.
@@ -64,7 +92,7 @@ def read_trip_records(files: DataFrame) -> DataFrame:
         F.col(f"_typed_{field.name}").alias(field.name) if field in _TYPED_FIELDS else field.name
         for field in schemas.TRIP_RECORD
     )
-    records = _text_records(files).withColumns(typed)
+    records = _text_columns(split).withColumns(typed)
     return records.select(
         "_batch_month", "file_path", "record_number", is_faulty.alias("is_faulty"), *values
     )
@@ -99,38 +127,21 @@ def trip_file_faults(files: DataFrame) -> DataFrame:
         .otherwise(F.array(bad_values))
     )
     found = F.inline(F.array_compact(faults))
-    return _text_records(files).select("file_path", "record_number", found)
+    return _text_columns(_spread_records(files)).select("file_path", "record_number", found)
 
 
-def _text_records(files: DataFrame) -> DataFrame:
-    """One row per header and record, with the trip columns as text and empty fields as null."""
-    names = schemas.TRIP_RECORD.names
-    with_header = files.withColumn("_header", _fields(F.regexp_extract("csv_text", _RECORD, 1)))
-    positions = F.array([(F.array_position("_header", name) - 1).cast("int") for name in names])
-    laid_out = with_header.withColumns({"_positions": positions, "_width": F.size("_header")})
-    records = laid_out.select(
-        "_batch_month",
-        "file_path",
-        "_positions",
-        "_width",
-        F.posexplode_outer(F.regexp_extract_all("csv_text", F.lit(_RECORD))).alias("_at", "_text"),
-    )
-    # Only finding the record ends is sequential. The rest of a huge file's work is spread out.
-    laned = records.withColumn("_lane", F.col("_at") % _LANES_PER_MONTH)
-    spread = laned.hint("rebalance", "_batch_month", "_lane")
-    fields = spread.withColumn("_fields", _fields(F.col("_text")))
-    values = (
-        F.nullif(F.get("_fields", F.col("_positions")[index]), F.lit("")).alias(name)
-        for index, name in enumerate(names)
-    )
-    return fields.select(
-        "_batch_month",
-        "file_path",
-        F.coalesce("_at", F.lit(0)).cast("long").alias("record_number"),
-        "_positions",
-        (F.size("_fields") != F.col("_width")).alias("_is_ragged"),
-        *values,
-    )
+def _spread_records(files: DataFrame) -> DataFrame:
+    return spread_by_month(split_records(files), F.col("record_number"))
+
+
+def _text_columns(split: DataFrame) -> DataFrame:
+    """Add the trip columns as text, with empty fields as null."""
+    values = {
+        name: F.nullif(F.get("_fields", F.col("_positions")[index]), F.lit(""))
+        for index, name in enumerate(schemas.TRIP_RECORD.names)
+    }
+    fields = split.withColumn("_fields", _fields(F.col("_text")))
+    return fields.withColumns({**values, "_is_ragged": F.size("_fields") != F.col("_width")})
 
 
 def _fields(record: Column) -> Column:

@@ -26,7 +26,7 @@ _BLANK = b"\r\n" + "\ufeff".encode()
 
 
 def csv_pieces(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Turn rows of `archive_name` and `zip_bytes` into rows of `file_path` and `csv_text`.
+    """Turn rows of `archive_name` and `zip_bytes` into rows of `file_path`, `piece`, `csv_text`.
 
     An archive that cannot be read to its end yields a row with empty text.
     """
@@ -34,10 +34,10 @@ def csv_pieces(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[
         for name, content in zip(batch["archive_name"], batch["zip_bytes"], strict=True):
             try:
                 for path, member in _csv_members(content.as_py(), name.as_py(), nesting=1):
-                    for text in _pieces(member, piece_bytes):
-                        yield _row(path, text)
+                    for number, text in enumerate(_pieces(member, piece_bytes)):
+                        yield _row(path, number, text)
             except _DAMAGE:
-                yield _row(name.as_py(), "")
+                yield _row(name.as_py(), 0, "")
 
 
 def _csv_members(content: bytes, name: str, nesting: int) -> Iterator[tuple[str, IO[bytes]]]:
@@ -74,5 +74,5 @@ def _finish_record(member: IO[bytes], start: bytes) -> bytes:
     return b"".join(parts)
 
 
-def _row(path: str, text: str) -> pa.RecordBatch:
-    return pa.record_batch({"file_path": [path], "csv_text": [text]})
+def _row(path: str, number: int, text: str) -> pa.RecordBatch:
+    return pa.record_batch({"file_path": [path], "piece": [number], "csv_text": [text]})

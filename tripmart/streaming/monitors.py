@@ -3,14 +3,13 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmart.functions import clock
 from tripmart.models.staging import stg_trips
 from tripmart.models.trips import station_events
-from tripmart.operators.materialize import checkpoint
 from tripmart.operators.periods import distinct_days
 from tripmart.quality.checks import is_missing
 from tripmart.quality.suite import NULL_LIMITS
@@ -106,12 +105,12 @@ class DrainAlerts(UpsertJob):
         self.alerts = Table(spark, f"{folder}/drain_alerts", DRAIN_ALERTS)
 
     def apply(self, delivery: DataFrame, number: int) -> None:
-        arrived = checkpoint(_events_by_month(delivery))
+        arrived = _events_by_month(delivery)
         months = distinct_days(arrived, "month")
         known = self.events.read_partitions(months).unionByName(arrived)
         self.events.replace_partitions(known.distinct())
-        flows = _sliding_flows(self.events.read_partitions(months))
-        self.alerts.replace_partitions(flows.where(F.col("net_flow") <= -self.min_loss), months)
+        alerts = _drained_windows(self.events.read_partitions(months), self.min_loss)
+        self.alerts.replace_partitions(alerts, clear=months)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("month")
@@ -126,19 +125,31 @@ def _events_by_month(raw_trips: DataFrame) -> DataFrame:
     return events.dropna().withColumn("month", F.explode(months))
 
 
-def _sliding_flows(events: DataFrame) -> DataFrame:
-    sliding = F.window("event_at", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
-    windows = events.groupBy("month", "station_id", sliding).agg(
+def _drained_windows(events: DataFrame, min_loss: int) -> DataFrame:
+    slide, width = SLIDE_MINUTES * 60, WINDOW_MINUTES * 60
+    slot = (F.floor(F.unix_seconds("event_at") / slide) * slide).alias("slot")
+    slots = events.groupBy("month", "station_id", slot).agg(
         F.count_if(~F.col("is_arrival")).alias("departures_cnt"),
         F.count_if("is_arrival").alias("arrivals_cnt"),
     )
-    return windows.where(_utc_month(F.col("window.start")) == F.col("month")).select(
+    # A slot with too few departures around it can be in no alert, so its windows are not built.
+    by_slot = Window.partitionBy("month", "station_id").orderBy("slot")
+    around = F.sum("departures_cnt").over(by_slot.rangeBetween(slide - width, width - slide))
+    busy = slots.withColumn("around", around).where(F.col("around") >= min_loss)
+
+    sliding = F.window(F.timestamp_seconds("slot"), f"{width} seconds", f"{slide} seconds")
+    counts = ("departures_cnt", "arrivals_cnt")
+    windows = busy.groupBy("month", "station_id", sliding).agg(
+        *(F.sum(name).alias(name) for name in counts)
+    )
+    net_flow = F.col("arrivals_cnt") - F.col("departures_cnt")
+    in_own_month = _utc_month(F.col("window.start")) == F.col("month")
+    return windows.where(in_own_month & (net_flow <= -min_loss)).select(
         "station_id",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
-        "departures_cnt",
-        "arrivals_cnt",
-        (F.col("arrivals_cnt") - F.col("departures_cnt")).alias("net_flow"),
+        *counts,
+        net_flow.alias("net_flow"),
         "month",
     )
 
