@@ -205,8 +205,19 @@ def test_clusters_explain_most_of_the_spread(spark, folder, is_realistic):
             distance = np.linalg.norm(profiles[row["station_id"]] - centre)
             assert row["centre_distance"] == pytest.approx(distance)
     if is_realistic:
-        spread = np.var(list(profiles.values()), axis=0).sum() * len(profiles)
-        assert sum(row["centre_distance"] ** 2 for row in result) <= 0.3 * spread
+        points = np.array([profiles[station].ravel() for station in sorted(profiles)])
+        tightest = min(k_means_cost(points, seed) for seed in range(100))
+        cost = sum(row["centre_distance"] ** 2 for row in result)
+        assert cost <= min(1.05 * tightest, 0.5 * points.var(axis=0).sum() * len(points))
+
+
+def k_means_cost(points, seed):
+    centres = np.random.default_rng(seed).choice(points, 4, replace=False)
+    for _ in range(30):
+        squares = ((points[:, None] - centres) ** 2).sum(axis=2)
+        nearest = squares.argmin(axis=1)
+        centres = np.array([points[nearest == cluster].mean(axis=0) for cluster in set(nearest)])
+    return squares.min(axis=1).sum()
 
 
 def test_communities_cover_all_stations_and_beat_chance(spark, folder, is_realistic):

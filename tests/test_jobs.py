@@ -137,6 +137,13 @@ def test_monthly_run_stops_at_a_rejected_month_and_moves_the_calendar(spark, war
     assert values_of(warehouse["dim_date"], "date_day")[-1] == date(2029, 2, 27)
 
 
+def test_a_warehouse_can_start_from_archives_alone(spark, export, tmp_path):
+    assert jobs.run_monthly_trips(spark, export, str(tmp_path)).loaded == {}
+    jobs.run_monthly_trips(spark, export, str(tmp_path), date(2026, 6, 1), month("2026-02"))
+    report = Warehouse(spark, str(tmp_path))["rpt_station_daily"]
+    assert values_of(report, "net_flow") == [-2, -1, 1, 2]
+
+
 @pytest.mark.parametrize("stop_at", [None, "snp_stations", "dim_stations_history"])
 def test_daily_run_advances_history_without_reading_trips(
     spark, export, warehouse, tmp_path, stop_at

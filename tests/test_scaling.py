@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import values_of
 from tests.support.expected import assert_is_right
 from tests.support.samples import frame, trip
+from tripmart.analytics.rebalancing import truck_tours
 from tripmart.models.trips import COPY_PRECEDENCE, latest_copies
 from tripmart.operators.joins import HOT_KEY_SETTING, attach
 from tripmart.operators.materialize import BROADCAST_LIMIT_SETTING, measure
@@ -111,3 +112,18 @@ def test_scratch_space_is_the_shared_folder_and_never_a_local_one_on_a_cluster(s
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+def test_a_hub_that_lacks_thousands_of_bikes_gets_many_trucks(spark):
+    stations = spark.range(2001).selectExpr(
+        "string(id) AS station_id",
+        "40.7 + id % 50 / 1e3 AS station_lat",
+        "-74 + id div 50 / 1e3 AS station_lng",
+        "20 AS capacity",
+        "DATE '2026-01-05' AS date_day",
+        "bigint(if(id = 0, -6001, 3)) AS net_flow",
+    )
+    tours = truck_tours(stations.select("station_id", "date_day", "net_flow"), stations)
+    moved = tours.groupBy("tour_id").agg(F.sum("bikes_dropped_off"), F.sum("unserved_bikes"))
+    _, dropped, unserved = zip(*moved.collect(), strict=True)
+    assert (sum(dropped), max(dropped), sum(unserved)) == (6000, 75, -1)

@@ -25,6 +25,7 @@ from tests.support.stops import stopped_before_publishing
 from tripmart.models.stations import backdated_versions
 from tripmart.operators.history import with_text_bounds
 from tripmart.plans.live import LiveModels
+from tripmart.plans.warehouse import Warehouse
 from tripmart.sources.exports import stream_export
 from tripmart.sources.landing import stream_landed
 from tripmart.streaming.labels import StationLabels
@@ -167,3 +168,10 @@ def test_plain_files_are_picked_up_and_nothing_happens_without_new_ones(spark, t
 def test_a_missing_source_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         stream_landed(spark, str(tmp_path), "station_feeds")
+
+
+def test_the_file_stream_leaves_trips_from_other_loads_alone(spark, tmp_path):
+    raw_trips = Warehouse(spark, str(tmp_path)).raw_table("raw_trips")
+    raw_trips.overwrite(frame(spark, "raw_trips", [trip()]))
+    with pytest.raises(ValueError, match="did not come through this stream"):
+        TripFiles(spark, str(tmp_path))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.analytics import touring
@@ -13,6 +13,7 @@ from tripmart.models.stations import POSITION, working_stations
 from tripmart.operators.combine import union_all
 from tripmart.operators.matching import allocate_greedily
 from tripmart.operators.materialize import checkpoint
+from tripmart.operators.running import running_sum
 from tripmart.operators.spatial import pairs_within
 from tripmart.schemas import DATE, DOUBLE, LONG, STRING, columns
 
@@ -23,13 +24,16 @@ _STOP = columns(station_id=STRING, excess=LONG, x=DOUBLE, y=DOUBLE, z=DOUBLE)
 _VISIT = columns(
     date_day=DATE,
     tour_id=STRING,
-    stop=_STOP,
+    station_id=STRING,
     stop_number=LONG,
     bikes=LONG,
     truck_load=LONG,
     leg_m=LONG,
 )
 
+# Two near points can be parted once along each of three axes, so one of four grids unites them.
+_FURTHER_SHIFTS = (0.25, 0.5, 0.75)
+
 
 def weekly_moves(daily: DataFrame, current: DataFrame, radius_m: int = 1000) -> DataFrame:
     """Each week's moves from stations with a surplus to needy ones nearby, nearest pairs first.
@@ -62,32 +66,36 @@ def truck_tours(
     daily: DataFrame,
     current: DataFrame,
     truck_capacity: int = 25,
-    stations_per_tour: int = 40,
+    bikes_per_tour: int = 75,
     area_widths_m: Sequence[int] = (3_000, 12_000, 48_000),
 ) -> DataFrame:
     """Truck tours that undo each day's net flows at the working stations; one row per stop.
 
-    A tour starts and ends empty, never holds more than `truck_capacity` and serves at most
-    `stations_per_tour` stations. Tours are first planned inside small areas, then in wider ones for
-    what is left. An imbalance that remains even so gets a row without a tour, as `unserved_bikes`.
-    A station's pickups, less its drop-offs, plus that remainder always equal its net flow.
+    A tour starts and ends empty, never holds more than `truck_capacity` and moves at most
+    `bikes_per_tour`. Tours are first planned inside small areas, then in wider ones for what is
+    left, until no surplus lies within a quarter of the greatest width from a shortage. What remains
+    gets a row without a tour, as `unserved_bikes`. A station's pickups, less its drop-offs, plus
+    that remainder always equal its net flow.
     """
+    if min(truck_capacity, bikes_per_tour) < 1:
+        raise ValueError("A truck must be able to carry at least one bike")
     axes = (axis.alias(name) for axis, name in zip(cartesian_m(*POSITION), "xyz", strict=True))
     places = working_stations(current).select("station_id", *axes)
     uneven = daily.where(F.col("net_flow") != 0).withColumnRenamed("net_flow", "excess")
     waiting = uneven.join(places, "station_id").select("date_day", *_STOP.names)
 
-    drive = partial(touring.drive_districts, capacity=truck_capacity)
-    is_visit = F.col("stop_number") > 0
-    visits = []
-    for width in area_widths_m:
-        districts = _districts(waiting, width, stations_per_tour)
-        planned = checkpoint(districts.mapInArrow(drive, _VISIT))
-        visits.append(planned.where(is_visit).withColumn("station_id", F.col("stop.station_id")))
-        remaining = planned.where(~is_visit).select("date_day", "stop.*", "bikes")
-        waiting = remaining.withColumn("excess", F.col("bikes")).drop("bikes")
-
-    return union_all([*visits, waiting]).select(
+    grids = [(width, 0.0) for width in area_widths_m]
+    grids += [(area_widths_m[-1], shift) for shift in _FURTHER_SHIFTS]
+    matched = []
+    for number, (width, shift) in enumerate(grids, start=1):
+        queues = checkpoint(_queue_by_area(waiting, width, shift))
+        matched.append(queues.where(F.col("served") > 0).withColumn("grid", F.lit(str(number))))
+        rest = queues.withColumn("excess", F.col("excess") - _signed(F.col("served")))
+        waiting = rest.where(F.col("excess") != 0).select(waiting.columns)
+
+    drive = partial(touring.order_stops, capacity=truck_capacity)
+    visits = _deal_to_trucks(union_all(matched), bikes_per_tour).mapInArrow(drive, _VISIT)
+    return union_all([visits, waiting]).select(
         "date_day",
         "tour_id",
         "stop_number",
@@ -100,18 +108,48 @@ def truck_tours(
     )
 
 
-def _districts(stops: DataFrame, width_m: int, size: int) -> DataFrame:
-    """Gather each day's stops by area. An area with more than `size` is shared out in strips."""
-    cell = (F.floor(F.col(axis) / width_m).cast("string") for axis in "xyz")
+def _queue_by_area(stops: DataFrame, width_m: int, shift: float) -> DataFrame:
+    """Line up each area's surplus bikes, and its missing ones, along strips that run to and fro.
+
+    A stop's bikes stand in their queue from the position `first`. Both queues are `served` as far
+    as the shorter one goes.
+    """
+    cube = [F.floor(F.col(axis) / width_m + shift) for axis in "xyz"]
+    area = Window.partitionBy("date_day", "cube")
     strip = F.floor(F.col("x") / (width_m / 4))
-    along_strip = F.when(strip % 2 == 0, F.col("z")).otherwise(-F.col("z"))
-    in_area = Window.partitionBy("date_day", "area").orderBy(strip, along_strip, "station_id")
-    numbered = stops.withColumn("area", F.concat_ws(",", *cell)).withColumn(
-        "truck", F.floor((F.row_number().over(in_area) - 1) / size)
+    placed = stops.withColumns(
+        {
+            "cube": F.xxhash64(*cube),
+            "strip": strip,
+            "along": F.col("z") * (1 - 2 * F.pmod(strip, 2)),
+            "surplus": F.greatest("excess", F.lit(0)),
+            "shortage": F.greatest(-F.col("excess"), F.lit(0)),
+        }
+    )
+    surplus_so_far, shortage_so_far = (
+        running_sum(side, ["date_day", "cube"], ["strip", "along", "station_id"])
+        for side in ("surplus", "shortage")
     )
-    tour_id = F.concat_ws("/", "date_day", F.lit(f"{width_m}m"), F.min("station_id"))
-    districts = numbered.groupBy("date_day", "area", "truck").agg(
-        tour_id.alias("tour_id"),
-        F.sort_array(F.collect_list(F.struct(*_STOP.names))).alias("stops"),
+    first = F.when(F.col("excess") > 0, surplus_so_far).otherwise(shortage_so_far) - F.abs("excess")
+    movable = F.least(F.sum("surplus").over(area), F.sum("shortage").over(area))
+    queued = placed.withColumns(
+        {"area": F.min("station_id").over(area), "first": first, "movable": movable}
     )
-    return districts.select("date_day", "tour_id", "stops")
+    served = F.least(F.abs("excess"), F.greatest(F.col("movable") - F.col("first"), F.lit(0)))
+    return queued.select(*stops.columns, "area", "first", served.alias("served"))
+
+
+def _deal_to_trucks(queues: DataFrame, bikes_per_tour: int) -> DataFrame:
+    """Give each truck the same stretch of both queues. A large imbalance gets several trucks."""
+    first, end = F.col("first"), F.col("first") + F.col("served")
+    trucks = F.sequence(F.floor(first / bikes_per_tour), F.floor((end - 1) / bikes_per_tour))
+    start = F.col("truck") * bikes_per_tour
+    share = F.least(end, start + bikes_per_tour) - F.greatest(first, start)
+    tour_id = F.concat_ws("/", "date_day", "grid", "area", (F.col("truck") + 1).cast("string"))
+    dealt = queues.withColumn("truck", F.explode(trucks)).withColumn("excess", _signed(share))
+    stops = F.sort_array(F.collect_list(F.struct(*_STOP.names)))
+    return dealt.groupBy("date_day", tour_id.alias("tour_id")).agg(stops.alias("stops"))
+
+
+def _signed(bikes: Column) -> Column:
+    return F.when(F.col("excess") > 0, bikes).otherwise(-bikes)

@@ -1,4 +1,4 @@
-"""The order in which one truck visits the few stops of a district, for many districts at once.
+"""The order in which a truck visits its few stops, worked out for many trucks at once.
 
 This module imports nothing from the package, so that it can be sent to the executors on its own.
 """
@@ -9,58 +9,50 @@ import numpy as np
 import pyarrow as pa
 
 
-def drive_districts(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    """Turn rows of `date_day`, `tour_id` and a list of `stops` into one row per visit.
+def order_stops(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Turn rows of `date_day`, `tour_id` and `stops`, whose `excess` adds up to 0, into visits.
 
-    A truck starts empty at the largest surplus and always drives to the nearest stop where it can
-    load or unload. It takes no more than the district can absorb, so it also ends empty. Stops that
-    are left with an imbalance come out once more, with that as `bikes` and stop number 0.
+    A truck starts empty at its largest surplus and always drives to the nearest stop where it can
+    load or unload.
     """
-    for batch in batches:
-        if batch.num_rows:
-            yield _drive(batch, capacity)
+    for tours in batches:
+        if tours.num_rows:
+            yield _visits(tours, capacity)
 
 
-def _drive(batch: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
-    sizes = batch["stops"].value_lengths().to_numpy()
-    stops = batch["stops"].flatten()
+def _visits(tours: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
+    sizes = tours["stops"].value_lengths().to_numpy()
+    stops = tours["stops"].flatten()
     present = np.arange(sizes.max()) < sizes[:, None]
 
-    def by_district(values: np.ndarray) -> np.ndarray:
+    def by_truck(field: str) -> np.ndarray:
+        values = stops.field(field).to_numpy()
         grid = np.zeros(present.shape, values.dtype)
         grid[present] = values
         return grid
 
-    places = np.stack([by_district(stops.field(axis).to_numpy()) for axis in "xyz"], axis=-1)
-    excess = by_district(stops.field("excess").to_numpy())
-    to_collect = np.minimum(excess.clip(min=0).sum(axis=1), -excess.clip(max=0).sum(axis=1))
-    load = np.zeros_like(to_collect)
-    here = excess.argmax(axis=1)
-
+    axes, excess = [by_truck(axis) for axis in "xyz"], by_truck("excess")
+    load, here = np.zeros(tours.num_rows, np.int64), excess.argmax(axis=1)
+    trucks = np.arange(tours.num_rows)
     visits = []
-    while (trucks := np.flatnonzero(to_collect + load)).size:
-        room = np.minimum(capacity - load[trucks], to_collect[trucks])
-        possible = excess[trucks].clip(-load[trucks, None], room[:, None])
-        metres = np.linalg.norm(places[trucks] - places[trucks, here[trucks], None], axis=-1)
-        here[trucks] = chosen = np.where(possible != 0, metres, np.inf).argmin(axis=1)
+    while trucks.size:
+        possible = excess[trucks].clip(-load[trucks, None], capacity - load[trucks, None])
+        squares = sum((axis[trucks] - axis[trucks, here[trucks], None]) ** 2 for axis in axes)
+        here[trucks] = chosen = np.where(possible != 0, squares, np.inf).argmin(axis=1)
         each = np.arange(trucks.size)
-        bikes = possible[each, chosen]
+        bikes, leg = possible[each, chosen], np.rint(squares[each, chosen] ** 0.5).astype(np.int64)
         excess[trucks, chosen] -= bikes
         load[trucks] += bikes
-        to_collect[trucks] -= bikes.clip(min=0)
         number = np.full_like(bikes, len(visits) + 1)
-        leg = np.rint(metres[each, chosen]).astype(np.int64)
         visits.append(np.stack([trucks, chosen, number, bikes, load[trucks], leg]))
+        trucks = trucks[excess[trucks].any(axis=1)]
 
-    trucks, unserved = np.nonzero(excess)
-    zeros = np.zeros_like(trucks)
-    visits.append(np.stack([trucks, unserved, zeros, excess[trucks, unserved], zeros, zeros]))
     truck, stop, number, bikes, load_after, leg = np.concatenate(visits, axis=1)
     return pa.record_batch(
         {
-            "date_day": batch["date_day"].take(truck),
-            "tour_id": batch["tour_id"].take(truck),
-            "stop": stops.take((sizes.cumsum() - sizes)[truck] + stop),
+            "date_day": tours["date_day"].take(truck),
+            "tour_id": tours["tour_id"].take(truck),
+            "station_id": stops.field("station_id").take((sizes.cumsum() - sizes)[truck] + stop),
             "stop_number": number,
             "bikes": bikes,
             "truck_load": load_after,

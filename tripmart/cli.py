@@ -51,7 +51,8 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _monthly(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Load newly published months of trips and update all models."""
     today = options.today or datetime.now(ZoneInfo(NETWORK_ZONE)).date()
-    return not jobs.run_monthly_trips(spark, options.landing, options.warehouse, today).rejected
+    folders = (options.landing, options.warehouse)
+    return not jobs.run_monthly_trips(spark, *folders, today, options.first_month).rejected
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -119,6 +120,10 @@ def _deliver(rows: DataFrame, output: str | None) -> bool:
     return True
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmart", description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True)
@@ -134,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--gated", action="store_true", help="stop below models whose checks fail")
     monthly = add("monthly", _monthly, "landing", "warehouse")
     monthly.add_argument("--today", type=date.fromisoformat, help="the calendar ends a year later")
+    monthly.add_argument("--first-month", type=_month, help="where an empty warehouse starts")
     add("daily", _daily, "landing", "warehouse")
     add("reload", _reload, "landing", "warehouse")
     deploy = add("deploy", _deploy, "warehouse")

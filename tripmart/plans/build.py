@@ -37,6 +37,14 @@ class BuildReport:
         """The models with a failing check."""
         return [name for name in self.outcomes if self.status(name) == "failed"]
 
+    def log(self) -> None:
+        """Write what was built, and every failing check, to the log."""
+        for name, outcomes in self.outcomes.items():
+            logger.info("%s %s", "Skipped" if outcomes is None else "Built", name)
+            for _, check, column, failures in sorted(outcomes or []):
+                if failures:
+                    logger.warning("%s: %s(%s) has %d failures", name, check, column, failures)
+
 
 def build_models(
     warehouse: Warehouse,
@@ -81,8 +89,7 @@ def build_models(
                 checked[name] = pool.submit(in_callers_job_group(check), name)
     report = BuildReport({name: outcomes.result() for name, outcomes in checked.items()})
     _store_outcomes(warehouse, report)
-    for name in report.outcomes:
-        logger.info("Model %s: %s", name, report.status(name))
+    report.log()
     return report
 
 

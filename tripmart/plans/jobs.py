@@ -67,12 +67,17 @@ def advance_trip_tables(warehouse: Warehouse, full_refresh: bool = False) -> Non
 
 
 def run_monthly_trips(
-    spark: SparkSession, landing: str, warehouse_folder: str, today: date | None = None
+    spark: SparkSession,
+    landing: str,
+    warehouse_folder: str,
+    today: date | None = None,
+    first_month: date | None = None,
 ) -> LoadReport:
     """Load month after month until the next is unpublished or rejected, and update the models.
 
     Both trip tables advance once per month. The tables that are rebuilt whole follow only at the
     end, since each rebuild would replace the one before. The calendar moves on if `today` is given.
+    A warehouse without trips starts at `first_month`, and needs `today` for its first calendar.
     """
     warehouse = Warehouse(spark, warehouse_folder)
     raw_trips = warehouse.raw_table("raw_trips")
@@ -81,7 +86,7 @@ def run_monthly_trips(
         advance_trip_tables(warehouse)
 
     report = LoadReport({}, {})
-    while month := next_batch_month(raw_trips):
+    while month := next_batch_month(raw_trips) or first_month:
         of_month = archives.where(F.col("archive_name").startswith(f"{month:%Y%m}-"))
         load = loads.load_trip_archives(of_month, raw_trips)
         report = LoadReport(report.loaded | load.loaded, load.rejected)

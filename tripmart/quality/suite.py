@@ -83,8 +83,11 @@ def _foreign_key(model: str, column: str, parent: str, field: str) -> Check:
 
 
 def _few_nulls(model: str, column: str) -> Check:
-    limits = {column: NULL_LIMITS[column]}
-    find = partial(checks.null_proportion, limits=limits, group_by="_batch_month")
+    def find(rows: DataFrame) -> DataFrame:
+        # All these checks ask for the same counts, so Spark takes them only once.
+        over_limit = checks.null_proportion(rows, NULL_LIMITS, "_batch_month")
+        return over_limit.where(F.col("column_name") == column)
+
     return Check(model, "null_proportion", column, violations=find)
 
 

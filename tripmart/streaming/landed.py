@@ -35,7 +35,8 @@ class TripFiles(UpsertJob):
 
     A month stands or falls as a whole, and its files can come in several deliveries. So the files
     are kept, and each touched month is loaded again from all of them. While one of them has a
-    fault, the month holds no rows.
+    fault, the month holds no rows. That would also withdraw a month that came from elsewhere, so
+    the job refuses a warehouse whose trips were loaded before it.
     """
 
     name = "trip_files"
@@ -44,6 +45,8 @@ class TripFiles(UpsertJob):
         super().__init__(spark, folder)
         self.warehouse = Warehouse(spark, folder)
         self.received = Table(spark, f"{folder}/received_trip_files", RECEIVED_FILES)
+        if self.warehouse.raw_table("raw_trips").partitions() and not self.received.version:
+            raise ValueError(f"{folder} holds trips that did not come through this stream")
 
     def apply(self, delivery: DataFrame, number: int) -> None:
         files = trip_files(delivery)
