@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import values_of
 from tests.support.expected import assert_is_right
-from tests.support.samples import frame, trip
-from tripmart.analytics.rebalancing import truck_tours
+from tests.support.samples import frame, listing, trip, write_export
+from tripmart.analytics.rebalancing import truck_tours, weekly_moves
 from tripmart.models.trips import COPY_PRECEDENCE, latest_copies
 from tripmart.operators.joins import HOT_KEY_SETTING, attach
 from tripmart.operators.materialize import BROADCAST_LIMIT_SETTING, measure
@@ -127,3 +128,31 @@ def test_a_hub_that_lacks_thousands_of_bikes_gets_many_trucks(spark):
     moved = tours.groupBy("tour_id").agg(F.sum("bikes_dropped_off"), F.sum("unserved_bikes"))
     _, dropped, unserved = zip(*moved.collect(), strict=True)
     assert (sum(dropped), max(dropped), sum(unserved)) == (6000, 75, -1)
+
+
+def test_stations_that_share_a_position_move_bikes_as_any_others_do(spark, tmp_path):
+    random = Random(6)
+    # Two crowded sites, and two more that lie only ten centimetres apart.
+    latitudes = [40.75, 40.753, 40.756, 40.756001]
+    listings = [listing(f"{number}.01", lat=random.choice(latitudes)) for number in range(60)]
+    ids = [row["short_name"] for row in listings]
+    rides = [
+        trip(str(number), random.choice(["2026-01", "2026-02"]), *random.choices(ids, k=2))
+        for number in range(700)
+    ]
+    folder = write_export(tmp_path, raw_trips=rides, raw_stations=listings)
+    moves = QUERIES["rebalancing_moves"](spark, folder)
+    assert_is_right("rebalancing_moves", moves.toArrow(), folder)
+
+
+def test_a_placeholder_position_does_not_pair_all_its_stations(spark):
+    stations = spark.range(100_000).selectExpr(
+        "string(id) AS station_id",
+        "0d AS station_lat",
+        "0d AS station_lng",
+        "20 AS capacity",
+        "DATE '2026-01-05' AS date_day",
+        "bigint(if(id % 2 = 0, 3, -2)) AS net_flow",
+    )
+    moves = weekly_moves(stations.select("station_id", "date_day", "net_flow"), stations)
+    assert moves.agg(F.sum("bikes_cnt")).first()[0] == 100_000

@@ -11,9 +11,8 @@ from tripmart.analytics import touring
 from tripmart.functions.geo import cartesian_m
 from tripmart.models.stations import POSITION, working_stations
 from tripmart.operators.combine import union_all
-from tripmart.operators.matching import allocate_greedily
+from tripmart.operators.matching import allocate_greedily, pair_queues, queue_up
 from tripmart.operators.materialize import checkpoint
-from tripmart.operators.running import running_sum
 from tripmart.operators.spatial import pairs_within
 from tripmart.schemas import DATE, DOUBLE, LONG, STRING, columns
 
@@ -38,28 +37,58 @@ _FURTHER_SHIFTS = (0.25, 0.5, 0.75)
 def weekly_moves(daily: DataFrame, current: DataFrame, radius_m: int = 1000) -> DataFrame:
     """Each week's moves from stations with a surplus to needy ones nearby, nearest pairs first.
 
-    Neighbours are found once and then reused for every week.
+    Neighbours are found once, between sites, which are the distinct positions. The stations of one
+    site first settle among themselves. So even a placeholder position that a large part of the feed
+    shares does not produce all pairs of its stations.
     """
-    stations = checkpoint(working_stations(current))
-    neighbours = pairs_within(
-        stations.toDF("from_station_id", "from_lat", "from_lng"),
-        stations.toDF("to_station_id", "to_lat", "to_lng"),
-        ("from_lat", "from_lng"),
-        ("to_lat", "to_lng"),
-        radius_m,
+    stations = checkpoint(_with_sites(working_stations(current)))
+    sites = stations.where(F.col("station_id") == F.col("site")).select("site", *POSITION)
+    here, there = ("from_lat", "from_lng"), ("to_lat", "to_lng")
+    near = pairs_within(
+        sites.toDF("site", *here), sites.toDF("to_site", *there), here, there, radius_m
     )
-    nearest_first = ["distance_m", "from_station_id", "to_station_id"]
-    giver, taker = ["week_start_date", "from_station_id"], ["week_start_date", "to_station_id"]
+    neighbours = checkpoint(near.select("site", "to_site", "distance_m"))
 
     by_week = daily.groupBy(F.trunc("date_day", "week").alias("week"), "station_id")
-    balances = checkpoint(by_week.agg(F.sum("net_flow").alias("balance")))
-    surpluses = balances.where(F.col("balance") > 0).toDF(*giver, "supply")
-    needs = balances.where(F.col("balance") < 0).withColumn("balance", -F.col("balance"))
-    pairs = surpluses.join(neighbours.select(nearest_first), "from_station_id").join(
-        needs.toDF(*taker, "demand"), taker
+    balances = by_week.agg(F.sum("net_flow").alias("balance")).join(stations, "station_id")
+    # Sites under half a metre apart tie at distance 0, so their stations cannot go first.
+    tying = neighbours.where((F.col("distance_m") == 0) & (F.col("site") != F.col("to_site")))
+    shared = F.when(F.col("count").isNull(), F.col("site")).otherwise(F.col("station_id"))
+    pooled = balances.join(tying.groupBy("site").count(), "site", "left").withColumn("pool", shared)
+    pool = ["week", "pool"]
+    queues = checkpoint(queue_up(pooled.drop(*POSITION), pool, ["station_id"], "balance"))
+    on_site = pair_queues(queues, pool, "station_id", "balance").withColumn("distance_m", F.lit(0))
+
+    return union_all([on_site, _moves_between_sites(queues, neighbours)]).select(
+        F.col("week").alias("week_start_date"),
+        F.col("giver").alias("from_station_id"),
+        F.col("taker").alias("to_station_id"),
+        F.col("amount").alias("bikes_cnt"),
+        "distance_m",
+    )
+
+
+def _with_sites(stations: DataFrame) -> DataFrame:
+    """Name each station's `site` after the first station at the same position."""
+    sites = stations.groupBy(*POSITION).agg(F.min("station_id").alias("site"))
+    return stations.join(sites, list(POSITION))
+
+
+def _moves_between_sites(queues: DataFrame, neighbours: DataFrame) -> DataFrame:
+    rest = F.col("rest")
+
+    def side(has_rest: Column) -> DataFrame:
+        return queues.where(has_rest).select("week", "site", "station_id", F.abs(rest))
+
+    surpluses = side(rest > 0).toDF("week", "site", "giver", "supply")
+    needs = side(rest < 0).toDF("week", "to_site", "taker", "demand")
+    pairs = surpluses.join(neighbours, "site").join(needs, ["week", "to_site"])
+    return allocate_greedily(
+        pairs.drop("site", "to_site"),
+        giver=["week", "giver"],
+        taker=["week", "taker"],
+        order=["distance_m", "giver", "taker"],
     )
-    moves = allocate_greedily(pairs, giver, taker, nearest_first)
-    return moves.select(*giver, "to_station_id", F.col("amount").alias("bikes_cnt"), "distance_m")
 
 
 def truck_tours(
@@ -90,8 +119,8 @@ def truck_tours(
     for number, (width, shift) in enumerate(grids, start=1):
         queues = checkpoint(_queue_by_area(waiting, width, shift))
         matched.append(queues.where(F.col("served") > 0).withColumn("grid", F.lit(str(number))))
-        rest = queues.withColumn("excess", F.col("excess") - _signed(F.col("served")))
-        waiting = rest.where(F.col("excess") != 0).select(waiting.columns)
+        unserved = queues.where(F.col("rest") != 0).withColumn("excess", F.col("rest"))
+        waiting = unserved.select(waiting.columns)
 
     drive = partial(touring.order_stops, capacity=truck_capacity)
     visits = _deal_to_trucks(union_all(matched), bikes_per_tour).mapInArrow(drive, _VISIT)
@@ -109,34 +138,15 @@ def truck_tours(
 
 
 def _queue_by_area(stops: DataFrame, width_m: int, shift: float) -> DataFrame:
-    """Line up each area's surplus bikes, and its missing ones, along strips that run to and fro.
-
-    A stop's bikes stand in their queue from the position `first`. Both queues are `served` as far
-    as the shorter one goes.
-    """
-    cube = [F.floor(F.col(axis) / width_m + shift) for axis in "xyz"]
-    area = Window.partitionBy("date_day", "cube")
+    """Queue up each area's surplus bikes and its missing ones, along strips that run to and fro."""
+    cube = F.xxhash64(*(F.floor(F.col(axis) / width_m + shift) for axis in "xyz"))
     strip = F.floor(F.col("x") / (width_m / 4))
-    placed = stops.withColumns(
-        {
-            "cube": F.xxhash64(*cube),
-            "strip": strip,
-            "along": F.col("z") * (1 - 2 * F.pmod(strip, 2)),
-            "surplus": F.greatest("excess", F.lit(0)),
-            "shortage": F.greatest(-F.col("excess"), F.lit(0)),
-        }
-    )
-    surplus_so_far, shortage_so_far = (
-        running_sum(side, ["date_day", "cube"], ["strip", "along", "station_id"])
-        for side in ("surplus", "shortage")
-    )
-    first = F.when(F.col("excess") > 0, surplus_so_far).otherwise(shortage_so_far) - F.abs("excess")
-    movable = F.least(F.sum("surplus").over(area), F.sum("shortage").over(area))
-    queued = placed.withColumns(
-        {"area": F.min("station_id").over(area), "first": first, "movable": movable}
-    )
-    served = F.least(F.abs("excess"), F.greatest(F.col("movable") - F.col("first"), F.lit(0)))
-    return queued.select(*stops.columns, "area", "first", served.alias("served"))
+    along = F.col("z") * (1 - 2 * F.pmod(strip, 2))
+    area = ["date_day", "cube"]
+    placed = stops.withColumns({"cube": cube, "strip": strip, "along": along})
+    named = placed.withColumn("area", F.min("station_id").over(Window.partitionBy(area)))
+    queues = queue_up(named, area, ["strip", "along", "station_id"], "excess")
+    return queues.drop("cube", "strip", "along")
 
 
 def _deal_to_trucks(queues: DataFrame, bikes_per_tour: int) -> DataFrame:
@@ -146,10 +156,7 @@ def _deal_to_trucks(queues: DataFrame, bikes_per_tour: int) -> DataFrame:
     start = F.col("truck") * bikes_per_tour
     share = F.least(end, start + bikes_per_tour) - F.greatest(first, start)
     tour_id = F.concat_ws("/", "date_day", "grid", "area", (F.col("truck") + 1).cast("string"))
-    dealt = queues.withColumn("truck", F.explode(trucks)).withColumn("excess", _signed(share))
+    signed = F.when(F.col("excess") > 0, share).otherwise(-share)
+    dealt = queues.withColumn("truck", F.explode(trucks)).withColumn("excess", signed)
     stops = F.sort_array(F.collect_list(F.struct(*_STOP.names)))
     return dealt.groupBy("date_day", tour_id.alias("tour_id")).agg(stops.alias("stops"))
-
-
-def _signed(bikes: Column) -> Column:
-    return F.when(F.col("excess") > 0, bikes).otherwise(-bikes)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.combine import union_all
@@ -44,3 +44,41 @@ def allocate_greedily(
         if not state.metrics["still_open"]:
             return union_all(moves).groupBy(identity).agg(F.sum("amount").alias("amount"))
         pairs = state.rows.where(is_open)
+
+
+def queue_up(rows: DataFrame, keys: Sequence[str], order: Sequence[str], balance: str) -> DataFrame:
+    """Set each group's positive balances against its negative ones, both taken in `order`.
+
+    A row's units stand in the queue of their sign from the position `first`. Both queues are served
+    as far as the shorter one goes: a row has `served` that many units, and its `rest` is left.
+    """
+    own, size = F.col(balance), F.abs(balance)
+    sides = {"_supply": F.greatest(own, F.lit(0)), "_demand": F.greatest(-own, F.lit(0))}
+    supplied, demanded = (running_sum(side, keys, order) for side in sides)
+    shorter = F.least(*(F.sum(side).over(Window.partitionBy(*keys)) for side in sides))
+    queued = rows.withColumns(sides).withColumns(
+        {"first": F.when(own > 0, supplied).otherwise(demanded) - size, "_shorter": shorter}
+    )
+    served = F.least(size, F.greatest(F.col("_shorter") - F.col("first"), F.lit(0)))
+    rest = F.when(own > 0, own - served).otherwise(own + served)
+    return queued.select(*rows.columns, "first", served.alias("served"), rest.alias("rest"))
+
+
+def pair_queues(queues: DataFrame, keys: Sequence[str], member: str, balance: str) -> DataFrame:
+    """Each `giver` and `taker` that face each other in the output of `queue_up`, with the `amount`.
+
+    That is the greedy allocation over all pairs of a group, found without forming those pairs.
+    """
+    ends = queues.where(F.col("served") > 0).withColumn("_end", F.col("first") + F.col("served"))
+    backwards = Window.partitionBy(*keys).orderBy(F.desc("_end"))
+
+    def holder(on_side: Column) -> Column:
+        return F.last(F.when(on_side, F.col(member)), ignorenulls=True).over(backwards)
+
+    stretches = ends.select(
+        *keys,
+        holder(F.col(balance) > 0).alias("giver"),
+        holder(F.col(balance) < 0).alias("taker"),
+        (F.col("_end") - F.lead("_end", default=0).over(backwards)).alias("amount"),
+    )
+    return stretches.where(F.col("amount") > 0)
