@@ -11,6 +11,7 @@ from tests.support.samples import (
     download,
     feed_json,
     fetch,
+    frame,
     landed_file,
     listing,
     month,
@@ -21,7 +22,7 @@ from tests.support.samples import (
 from tests.support.stops import stopped_before_publishing
 from tripmart.operators.history import with_text_bounds
 from tripmart.plans import jobs, queries
-from tripmart.plans.build import check_outcomes
+from tripmart.plans.build import BuildFailed, check_outcomes
 from tripmart.plans.catalog import MODELS, with_downstream
 from tripmart.plans.warehouse import RAW_CONTRACTS, Warehouse
 from tripmart.quality.suite import ALL_CHECKS
@@ -186,6 +187,18 @@ def test_building_again_keeps_history_whose_snapshots_are_gone(spark, warehouse,
     ]
 
 
+def test_a_history_from_elsewhere_is_continued(spark, warehouse, tmp_path):
+    moved = Warehouse(spark, str(tmp_path / "moved"))
+    moved.table("snp_stations").overwrite(warehouse["snp_stations"])
+    snapshots = [listing("too old", "2026-02-01"), listing("1.01", "2026-03-05")]
+    moved.raw_table("raw_stations").overwrite(frame(spark, "raw_stations", snapshots))
+    moved.refresh("snp_stations", full_refresh=True)
+    assert values_of(with_text_bounds(moved["snp_stations"]), "valid_from", "valid_to") == [
+        ("2026-03-01 00:00:00", "2026-03-05 00:00:00"),
+        ("2026-03-01 00:00:00", "9999-12-31 00:00:00"),
+    ]
+
+
 def test_reload_replaces_sound_months_and_keeps_rejected_ones(spark, export, warehouse):
     for _ in range(2):
         report = jobs.reload_months(spark, export, warehouse.folder)
@@ -209,7 +222,7 @@ def test_a_deployment_touches_only_its_models_and_runs_until_it_has_finished(spa
 def test_a_gated_build_writes_nothing_below_a_failing_model(spark, tmp_path):
     backwards = trip("backwards", at="2026-01-10 12:00", until="2026-01-10 10:00")
     export = write_export(tmp_path / "export", raw_trips=[backwards], raw_stations=LISTINGS)
-    with pytest.raises(jobs.BuildFailed, match="trips_enriched") as failure:
+    with pytest.raises(BuildFailed, match="trips_enriched") as failure:
         jobs.build_warehouse(spark, export, str(tmp_path / "gated"), gated=True)
     skipped = {name for name in MODELS if failure.value.report.status(name) == "skipped"}
     assert skipped == {"fct_trips", "fct_station_daily", "rpt_trips_hourly", "rpt_station_daily"}
@@ -218,7 +231,7 @@ def test_a_gated_build_writes_nothing_below_a_failing_model(spark, tmp_path):
 
 def test_a_check_is_left_out_if_a_model_it_needs_was_skipped(spark, tmp_path):
     export = write_export(tmp_path / "export", raw_trips=TRIPS, raw_stations=[listing(capacity=-1)])
-    with pytest.raises(jobs.BuildFailed) as failure:
+    with pytest.raises(BuildFailed) as failure:
         jobs.build_warehouse(spark, export, str(tmp_path / "gated"), gated=True)
     report = failure.value.report
     outcomes = report.outcomes["fct_trips"]

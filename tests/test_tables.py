@@ -15,6 +15,7 @@ from tripmart.schemas import DATE, LONG, STRING, columns
 from tripmart.sources.exports import export_path
 from tripmart.storage.contract import Contract, ContractViolation
 from tripmart.storage.files import Folder
+from tripmart.storage.journal import Journal
 from tripmart.storage.raw import RAW_TRIPS, RawTable
 from tripmart.storage.table import Table
 
@@ -123,3 +124,11 @@ def test_a_record_is_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.create_text("1.json", "other")
     assert folder.read_text("1.json") == "é"
+
+
+def test_a_journal_finds_records_that_another_reader_has_not_seen(spark, tmp_path):
+    early, writer = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
+    for number in range(1, 14):
+        writer.append({"number": number})
+        assert Journal(spark, str(tmp_path)).latest() == {"number": number}
+    assert [record["number"] for record in early.records()] == list(range(1, 14))

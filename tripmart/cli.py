@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.functions.clock import NETWORK_ZONE
 from tripmart.operators.combine import union_all
 from tripmart.plans import jobs
+from tripmart.plans.build import BuildFailed
 from tripmart.plans.catalog import MODELS
 from tripmart.plans.warehouse import Warehouse
 from tripmart.quality import freshness, suite
@@ -35,16 +36,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripmart").setLevel(logging.INFO)
-    return 0 if options.command(start_session(f"tripmart {options.name}"), options) else 1
+    try:
+        return 0 if options.command(start_session(f"tripmart {options.name}"), options) else 1
+    except BuildFailed as failure:
+        logging.getLogger(__name__).error("%s", failure)
+        return 1
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Build all models from the raw tables."""
-    try:
-        jobs.build_warehouse(spark, options.raw, options.warehouse, options.gated)
-    except jobs.BuildFailed as failure:
-        logging.getLogger(__name__).error("%s", failure)
-        return False
+    jobs.build_warehouse(spark, options.raw, options.warehouse, options.gated)
     return True
 
 
@@ -68,7 +69,8 @@ def _reload(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _deploy(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Rebuild changed models and everything downstream of them."""
-    jobs.deploy(spark, options.warehouse, options.release, options.models, options.full_refresh)
+    change = (options.release, options.models)
+    jobs.deploy(spark, options.warehouse, *change, options.full_refresh, options.gated)
     return True
 
 
@@ -136,7 +138,6 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     build = add("build", _build, "raw", "warehouse")
-    build.add_argument("--gated", action="store_true", help="stop below models whose checks fail")
     monthly = add("monthly", _monthly, "landing", "warehouse")
     monthly.add_argument("--today", type=date.fromisoformat, help="the calendar ends a year later")
     monthly.add_argument("--first-month", type=_month, help="where an empty warehouse starts")
@@ -146,6 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     deploy.add_argument("release", help="a name for the change, such as its commit id")
     deploy.add_argument("models", nargs="+", choices=MODELS, metavar="model")
     deploy.add_argument("--full-refresh", action="store_true", help="rebuild from all batches")
+    for building in (build, deploy):
+        building.add_argument("--gated", action="store_true", help="stop below failing checks")
     stream = add("stream", _stream, "landing", "warehouse")
     stream.add_argument("kind", choices=_STREAMS)
     stream.add_argument("--every", help="keep running and look this often, e.g. '5 minutes'")

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import utc_midnight, utc_text
+from tripmart.functions.clock import utc_day, utc_midnight, utc_text
 from tripmart.operators.joins import attach
 from tripmart.operators.literals import literal_rows
 from tripmart.operators.materialize import measure
@@ -85,6 +85,12 @@ def _join_up(spans: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     return marked.where(~F.col("_continues")).withColumn("valid_to", run_end).select(spans.columns)
 
 
+def last_change_day(history: DataFrame) -> date | None:
+    """The UTC day on which a version last began or ended; None for an empty history."""
+    change = F.greatest("valid_from", F.when(~is_open(), F.col("valid_to")))
+    return history.agg(utc_day(F.max(change))).first()[0]
+
+
 def rewind_history(history: DataFrame, day: date) -> DataFrame:
     """The history as it was before the snapshot of `day` and all later ones were applied."""
     instant = utc_midnight(F.lit(day))

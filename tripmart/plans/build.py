@@ -46,6 +46,14 @@ class BuildReport:
                     logger.warning("%s: %s(%s) has %d failures", name, check, column, failures)
 
 
+class BuildFailed(RuntimeError):
+    """A gated build in which some model failed its checks."""
+
+    def __init__(self, report: BuildReport):
+        super().__init__(f"Checks failed on {', '.join(report.failed_models)}")
+        self.report = report
+
+
 def build_models(
     warehouse: Warehouse,
     names: Collection[str],
@@ -57,7 +65,7 @@ def build_models(
 
     A model starts as soon as its inputs are ready, so that small jobs do not leave the cluster
     idle. In a `gated` build it also waits for their checks, and is skipped unless all of them
-    pass. Models that are `already_built` are only checked.
+    pass; the build then ends with `BuildFailed`. Models that are `already_built` are only checked.
     """
     built: dict[str, Future[bool]] = {}
     checked: dict[str, Future[list[Row] | None]] = {}
@@ -90,6 +98,8 @@ def build_models(
     report = BuildReport({name: outcomes.result() for name, outcomes in checked.items()})
     _store_outcomes(warehouse, report)
     report.log()
+    if gated and report.failed_models:
+        raise BuildFailed(report)
     return report
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripmart.models.stations import snp_stations
 from tripmart.models.trips import fct_trips, known_station_ids, trips_deduplicated
 from tripmart.operators.combine import union_all
-from tripmart.operators.history import rewind_history
+from tripmart.operators.history import last_change_day, rewind_history
 from tripmart.operators.periods import distinct_days, rows_since
 from tripmart.schemas import STRING, columns
 from tripmart.session import concurrently
@@ -101,18 +101,19 @@ def advance_history(table: Table, staged: DataFrame, redo_from: date | None = No
     """Apply the snapshot days that the stored history has not seen yet.
 
     With `redo_from`, what that day and later ones did is first taken back, so that a snapshot
-    which was fetched again replaces its earlier changes.
+    which was fetched again replaces its earlier changes. A history that was brought in from
+    elsewhere goes on after its last change.
     """
-    noted = table.notes.get("next_day")
-    next_day = date.fromisoformat(noted) if noted else None
-    earlier = table.read() if next_day else None
-    is_redone = bool(next_day and redo_from and redo_from < next_day)
+    stored = table.read()
+    noted = table.notes.get("applied_through")
+    through = date.fromisoformat(noted) if noted else last_change_day(stored)
+    is_redone = bool(through and redo_from and redo_from <= through)
     if is_redone:
-        next_day, earlier = redo_from, rewind_history(earlier, redo_from)
+        through, stored = redo_from - timedelta(days=1), rewind_history(stored, redo_from)
 
-    pending = rows_since(staged, "_snapshot_date", next_day)
+    pending = staged.where(F.col("_snapshot_date") > through) if through else staged
     days = distinct_days(pending, "_snapshot_date")
     if days or is_redone or not table.version:
-        next_day = days[-1] + timedelta(days=1) if days else next_day
-        notes = {"next_day": next_day and next_day.isoformat()}
-        table.overwrite(snp_stations(pending, earlier, days), notes)
+        through = max(days, default=through)
+        notes = {"applied_through": through and through.isoformat()}
+        table.overwrite(snp_stations(pending, stored, days), notes)

@@ -27,14 +27,6 @@ logger = logging.getLogger(__name__)
 TRIP_TABLES = ("trips_deduplicated", "fct_trips")
 
 
-class BuildFailed(RuntimeError):
-    """A gated build in which some model failed its checks."""
-
-    def __init__(self, report: BuildReport):
-        super().__init__(f"Checks failed on {', '.join(report.failed_models)}")
-        self.report = report
-
-
 def build_warehouse(
     spark: SparkSession, raw_folder: str, warehouse_folder: str, gated: bool = False
 ) -> BuildReport:
@@ -47,8 +39,6 @@ def build_warehouse(
     for name in RAW_CONTRACTS:
         warehouse.raw_table(name).adopt(export_path(raw_folder, name))
     report = build_models(warehouse, MODELS, full_refresh=True, gated=gated)
-    if gated and report.failed_models:
-        raise BuildFailed(report)
     for name in RAW_CONTRACTS:
         warehouse.mark_built(name)
     return report
@@ -139,11 +129,13 @@ def deploy(
     release: str,
     changed_models: Collection[str],
     full_refresh: bool = False,
+    gated: bool = False,
 ) -> BuildReport:
     """Rebuild and check the changed models and everything downstream, once per `release`.
 
     Ask for a `full_refresh` when the rules or columns of an incremental table have changed. A
-    deployment is recorded only when it has finished, so one that was stopped runs again.
+    deployment is recorded only when it has finished, so one that was stopped, or that is `gated`
+    and failed a check, runs again.
     """
     warehouse = Warehouse(spark, warehouse_folder)
     deployments = warehouse.journal("deployments")
@@ -152,6 +144,6 @@ def deploy(
     if record in deployments.records():
         logger.info("Release %s is already deployed", release)
         return BuildReport({})
-    report = build_models(warehouse, names, full_refresh)
+    report = build_models(warehouse, names, full_refresh, gated)
     deployments.append(record)
     return report

@@ -11,7 +11,7 @@ from tripmart.operators.history import with_text_bounds
 from tripmart.operators.literals import literal_rows
 from tripmart.operators.periods import distinct_days
 from tripmart.plans import jobs
-from tripmart.plans.build import BuildReport
+from tripmart.plans.build import BuildFailed, BuildReport
 from tripmart.plans.catalog import MODELS
 from tripmart.plans.incremental import advance_deduplicated
 from tripmart.plans.live import LiveModels
@@ -64,7 +64,7 @@ def build_gated_by_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         folder = scratch_folder(spark, "warehouse")
         try:
             return jobs.build_warehouse(spark, raw_folder, folder, gated=True)
-        except jobs.BuildFailed as failure:
+        except BuildFailed as failure:
             return failure.report
 
     def after_quarantine() -> BuildReport:

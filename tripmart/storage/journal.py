@@ -15,13 +15,19 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._length = sum(name.endswith(".json") for name in self._folder.names())
+        self._length = 0
         self._records: dict[int, Record] = {}
 
     def __len__(self) -> int:
-        while self._folder.has(_file_name(self._length + 1)):
-            self._length += 1
-        return self._length
+        # Probing in growing steps finds the end of a long journal without listing it.
+        length, step = self._length, 1
+        while step:
+            if self._folder.has(_file_name(length + step)):
+                length, step = length + step, step * 2
+            else:
+                step //= 2
+        self._length = length
+        return length
 
     def latest(self) -> Record:
         """The newest record; empty if there is none."""
