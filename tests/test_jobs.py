@@ -207,6 +207,13 @@ def test_reload_replaces_sound_months_and_keeps_rejected_ones(spark, export, war
     assert warehouse.has_unbuilt_load("raw_trips")
 
 
+def test_the_next_monthly_run_finishes_a_stopped_reload(spark, export, warehouse, empty_dir):
+    with stopped_before_publishing("fct_trips"):
+        jobs.reload_months(spark, export, warehouse.folder)
+    jobs.run_monthly_trips(spark, empty_dir, warehouse.folder)
+    assert values_of(warehouse["fct_trips"], "ride_id") == ["a", "moves", "reissued"]
+
+
 def test_a_deployment_touches_only_its_models_and_runs_until_it_has_finished(spark, warehouse):
     before = versions(warehouse)
     release = (spark, warehouse.folder, "v2", ["trips_enriched"], True)

@@ -114,6 +114,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
     return _deliver(QUERIES[options.query](spark, options.data), options.output)
 
 
+def _query_list() -> str:
+    return "\n".join(f"  {name:32}{query.__doc__}" for name, query in QUERIES.items())
+
+
 def _deliver(rows: DataFrame, output: str | None) -> bool:
     if output:
         rows.write.parquet(output)
@@ -157,7 +161,8 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", _sql, "warehouse")
     sql.add_argument("statement")
     query = add("query", _query)
-    query.add_argument("query", choices=QUERIES, metavar="query", help=", ".join(QUERIES))
+    query.epilog, query.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
+    query.add_argument("query", choices=QUERIES, metavar="query", help="one of those below")
     query.add_argument("data", help="folder with the raw tables or deliveries that it reads")
     for reading in (sql, query):
         reading.add_argument("--output", help="write all rows to this new Parquet folder")

@@ -1,6 +1,6 @@
 """Advancing the three tables that are not rebuilt from scratch.
 
-Trip tables are partitioned by the month of the file and not of the trip. A load so touches whole
+Trip tables are partitioned by the month of the file and not of the trip. So a load replaces whole
 partitions, and a run only has to redo the last stored one, whose rides the next file may repeat.
 
 That differs from a full refresh when a repeat skips a month, when an old month is loaded again, or

@@ -50,10 +50,17 @@ def next_batch_month(raw_trips: Table) -> date | None:
     return mark and month_after(mark)
 
 
-def advance_trip_tables(warehouse: Warehouse, full_refresh: bool = False) -> None:
-    """Carry what was loaded into the deduplicated trips, and from there into the trip fact."""
+def advance_trip_tables(warehouse: Warehouse) -> None:
+    """Carry what was loaded into the deduplicated trips, and from there into the trip fact.
+
+    Both are rebuilt from scratch if a reload has asked for that and has not yet finished it.
+    """
+    requests = warehouse.journal("full_refresh")
+    full_refresh = requests.latest().get("is_due", False)
     for name in TRIP_TABLES:
         warehouse.refresh(name, full_refresh)
+    if full_refresh:
+        requests.append({"is_due": False})
 
 
 def run_monthly_trips(
@@ -67,7 +74,7 @@ def run_monthly_trips(
 
     Both trip tables advance once per month. The tables that are rebuilt whole follow only at the
     end, since each rebuild would replace the one before. The calendar moves on if `today` is given.
-    A warehouse without trips starts at `first_month`, and needs `today` for its first calendar.
+    A warehouse without trips starts at `first_month`.
     """
     warehouse = Warehouse(spark, warehouse_folder)
     raw_trips = warehouse.raw_table("raw_trips")
@@ -85,8 +92,11 @@ def run_monthly_trips(
         advance_trip_tables(warehouse)
 
     if warehouse.has_unbuilt_load("raw_trips"):
+        calendar = warehouse.table("dim_date")
         if today:
-            warehouse.table("dim_date").overwrite(dim_date(spark, today))
+            calendar.overwrite(dim_date(spark, today))
+        elif not calendar.version:
+            warehouse.refresh("dim_date")
         build_models(warehouse, MODELS, already_built=(*TRIP_TABLES, "dim_date"))
         warehouse.mark_built("raw_trips")
     return report
@@ -118,8 +128,9 @@ def reload_months(spark: SparkSession, landing: str, warehouse_folder: str) -> L
     """
     warehouse = Warehouse(spark, warehouse_folder)
     files = read_landed(spark, landing, "trip_csv_files")
+    warehouse.journal("full_refresh").append({"is_due": True})
     report = loads.load_trip_csv_files(files, warehouse.raw_table("raw_trips"))
-    advance_trip_tables(warehouse, full_refresh=True)
+    advance_trip_tables(warehouse)
     return report
 
 
