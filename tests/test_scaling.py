@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import values_of
 from tests.support.expected import assert_is_right
-from tests.support.samples import frame, listing, trip, write_export
+from tests.support.samples import frame, listing, month, trip, write_export
 from tripmart.analytics.rebalancing import truck_tours, weekly_moves
 from tripmart.models.trips import COPY_PRECEDENCE, latest_copies
 from tripmart.operators.joins import HOT_KEY_SETTING, attach
@@ -21,6 +21,7 @@ from tripmart.plans.live import LiveModels
 from tripmart.plans.warehouse import Warehouse
 from tripmart.queries import QUERIES
 from tripmart.session import concurrently
+from tripmart.sources.landing import read_archives_of, read_feeds_after
 from tripmart.storage.scratch import scratch_folder, shared_folder
 
 
@@ -156,3 +157,15 @@ def test_a_placeholder_position_does_not_pair_all_its_stations(spark):
     )
     moves = weekly_moves(stations.select("station_id", "date_day", "net_flow"), stations)
     assert moves.agg(F.sum("bikes_cnt")).first()[0] == 100_000
+
+
+def test_recurring_loads_skip_what_landed_earlier(spark, tmp_path, capsys):
+    paths = ("trip_archives/202601-a.zip", "trip_archives/202602-a.zip", "station_feeds/a.json")
+    for path in paths:
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text("never parsed")
+    landing = str(tmp_path)
+    assert len(read_archives_of(spark, landing, month("2026-02")).inputFiles()) == 1
+    assert read_archives_of(spark, landing, month("2026-03")).count() == 0
+    plan = plan_of(read_feeds_after(spark, landing, month("2026-02")), capsys)
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(modificationTime", plan)

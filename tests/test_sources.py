@@ -113,6 +113,7 @@ def test_any_damage_rejects_the_month_and_only_that_month(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path)).raw_table("raw_trips")
     report = loads.load_trip_archives(rows, table, loaded_at=utc("2026-07-01 07:00"))
     assert (report.loaded, len(report.rejected)) == ({month("2026-01"): 50}, 4)
+    assert report.rejected[month("2026-02")].endswith("202602-b.zip")
     assert set(values_of(table.read(), "_source_file", "_batch_month", "_loaded_at")) == {
         ("trips.csv", month("2026-01"), utc("2026-07-01 07:00"))
     }

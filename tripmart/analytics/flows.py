@@ -32,7 +32,8 @@ def rebalancing_candidates(daily: DataFrame, stations: DataFrame, count: int = 2
 def dense_station_days(daily: DataFrame, stations: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every station on every day from the first to the last active calendar day.
 
-    Idle days get zeros, so that charts and averages do not skip them.
+    Idle days get zeros, so that charts and averages do not skip them. Each active day generates
+    the idle ones after it, so the full grid is never shuffled or joined.
     """
     in_calendar = daily.join(calendar, "date_day", "left_semi")
     active = measure(
@@ -41,10 +42,22 @@ def dense_station_days(daily: DataFrame, stations: DataFrame, calendar: DataFram
         last=F.max("date_day"),
     )
     first, last = (F.lit(active.metrics[end]).cast("date") for end in ("first", "last"))
-    period = F.explode(clock.days_through(first, last)).alias("date_day")
-    cells = stations.select("station_id", period)
-    grid = cells.join(active.rows, ["station_id", "date_day"], "left")
-    return grid.withColumn("is_idle", F.col("net_flow").isNull()).fillna(0, _FLOWS)
+    # A row on the eve of the period starts every station off, even one that was never ridden.
+    eves = stations.select("station_id", F.date_sub(first, 1).alias("date_day"))
+    by_day = Window.partitionBy("station_id").orderBy("date_day")
+    next_active = F.coalesce(F.lead("date_day").over(by_day), F.date_add(last, 1))
+    spans = active.rows.unionByName(eves, allowMissingColumns=True).withColumns(
+        {"days": F.datediff(next_active, "date_day"), "eve": F.first("date_day").over(by_day)}
+    )
+    offsets = F.explode(F.sequence(F.lit(0), F.col("days") - 1))
+    is_idle = F.col("offset") > 0
+    grid = spans.where(F.col("eve") < first).withColumn("offset", offsets)
+    return grid.select(
+        "station_id",
+        F.date_add("date_day", "offset").alias("date_day"),
+        *(F.when(is_idle, 0).otherwise(F.col(name)).alias(name) for name in _FLOWS),
+        is_idle.alias("is_idle"),
+    ).where(F.col("date_day") >= first)
 
 
 def rolling_net_flow(daily: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def repair_dst(trips: DataFrame) -> DataFrame:
     """Move the end of a trip an hour later if it precedes the start by less than an hour.
 
     When the clocks go back, an hour happens twice and the source does not say which one it means.
-    A trip from the first 01:50 to the second 01:10 so seems to run backwards. Larger gaps cannot
+    A trip from the first 01:40 to the second 01:05 then seems to run backwards. Larger gaps cannot
     come from that; they stay negative for the checks to find.
     """
     start, end = F.col("started_at"), F.col("ended_at")

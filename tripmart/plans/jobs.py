@@ -8,7 +8,6 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.models.dates import dim_date
 from tripmart.operators.periods import month_after
@@ -18,8 +17,7 @@ from tripmart.plans.catalog import MODELS, with_downstream
 from tripmart.plans.loads import LoadReport
 from tripmart.plans.warehouse import RAW_CONTRACTS, Warehouse
 from tripmart.sources.exports import export_path
-from tripmart.sources.landing import read_landed
-from tripmart.sources.station_feed import snapshot_date
+from tripmart.sources.landing import read_archives_of, read_feeds_after, read_landed
 from tripmart.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -78,14 +76,12 @@ def run_monthly_trips(
     """
     warehouse = Warehouse(spark, warehouse_folder)
     raw_trips = warehouse.raw_table("raw_trips")
-    archives = read_landed(spark, landing, "trip_archives")
     if warehouse.has_unbuilt_load("raw_trips"):
         advance_trip_tables(warehouse)
 
     report = LoadReport({}, {})
     while month := next_batch_month(raw_trips) or first_month:
-        of_month = archives.where(F.col("archive_name").startswith(f"{month:%Y%m}-"))
-        load = loads.load_trip_archives(of_month, raw_trips)
+        load = loads.load_trip_archives(read_archives_of(spark, landing, month), raw_trips)
         report = LoadReport(report.loaded | load.loaded, load.rejected)
         if not load.loaded:
             break
@@ -109,9 +105,7 @@ def run_daily_stations(spark: SparkSession, landing: str, warehouse_folder: str)
     """
     warehouse = Warehouse(spark, warehouse_folder)
     raw_stations = warehouse.raw_table("raw_stations")
-    documents = read_landed(spark, landing, "station_feeds")
-    if mark := raw_stations.high_water_mark():
-        documents = documents.where(snapshot_date() > mark)
+    documents = read_feeds_after(spark, landing, raw_stations.high_water_mark())
     report = loads.load_station_feeds(documents, raw_stations, warehouse.rejected_feeds())
 
     if warehouse.has_unbuilt_load("raw_stations"):

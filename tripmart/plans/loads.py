@@ -64,13 +64,15 @@ def _load_trip_months(
     # A month is validated as a whole before it is written, but should be parsed only once.
     records = checkpoint(records)
     is_trip = F.col("record_number") > 0
-    verdicts = records.groupBy("_batch_month").agg(
-        F.count_if(is_trip).alias("trips"), F.count_if("is_faulty").alias("faults")
+    faulty_file = F.when(F.col("is_faulty"), F.col("file_path")).alias("faulty_file")
+    tallies = records.groupBy("_batch_month", faulty_file).agg(F.count_if(is_trip).alias("trips"))
+    verdicts = tallies.groupBy("_batch_month").agg(
+        F.sum("trips"), F.count("faulty_file"), F.min("faulty_file")
     )
     report = LoadReport({}, {})
-    for month, trips, faults in verdicts.collect():
-        if faults:
-            report.rejected[month] = f"{faults} faulty files or records"
+    for month, trips, faulty_files, example in verdicts.collect():
+        if faulty_files:
+            report.rejected[month] = f"faults in {faulty_files} of its files, first in {example}"
         elif trips:
             report.loaded[month] = trips
 

@@ -23,7 +23,7 @@ TRIP_CSV_FILES = columns(file_id=LONG, file_path=STRING, landed_at=INSTANT, csv_
 TRIP_ARCHIVES = columns(archive_id=LONG, archive_name=STRING, fetched_at=INSTANT, zip_bytes=BINARY)
 STATION_FEEDS = columns(fetch_id=LONG, feed_area=STRING, fetched_at=INSTANT, feed_json=STRING)
 
-# Raw tables. Station ids look like numbers but are text: 5785.10 is not 5785.1.
+# Raw tables. Station ids look like numbers but are text: 1234.10 is not 1234.1.
 
 TRIP_RECORD = columns(
     ride_id=STRING,

@@ -11,9 +11,12 @@ A plain file was delivered at its modification time. A stream sees each path onl
 delivery of a file has to land under another leading folder.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.clock import utc_midnight
 from tripmart.functions.text import base_name
 from tripmart.operators.joins import keep_listed
 from tripmart.operators.materialize import measure
@@ -32,6 +35,22 @@ def read_landed(spark: SparkSession, landing: str, kind: str) -> DataFrame:
     return _as_deliveries(spark.read.load(**_plain_files(landing, kind)), kind)
 
 
+def read_archives_of(spark: SparkSession, landing: str, month: date) -> DataFrame:
+    """The archives of one month, without opening those of the others."""
+    kind, prefix = "trip_archives", f"{month:%Y%m}-"
+    if not Folder(spark, landing).has(kind):
+        return read_export(spark, landing, kind).where(F.col("archive_name").startswith(prefix))
+    return _as_deliveries(spark.read.load(**_plain_files(landing, kind, prefix)), kind)
+
+
+def read_feeds_after(spark: SparkSession, landing: str, day: date | None) -> DataFrame:
+    """The feed documents fetched after a UTC day, or all. The scan skips the older ones."""
+    documents = read_landed(spark, landing, "station_feeds")
+    if day is None:
+        return documents
+    return documents.where(F.col("fetched_at") >= utc_midnight(F.date_add(F.lit(day), 1)))
+
+
 def stream_landed(
     spark: SparkSession, landing: str, kind: str, files_per_delivery: int | None = None
 ) -> DataFrame:
@@ -51,13 +70,13 @@ def latest_deliveries(deliveries: DataFrame, name: str, time: str, number: str)
     return keep_listed(deliveries, measure(latest.select(number)), number)
 
 
-def _plain_files(landing: str, kind: str) -> dict[str, str]:
+def _plain_files(landing: str, kind: str, prefix: str = "") -> dict[str, str]:
     return {
         "path": f"{landing}/{kind}",
         "format": "binaryFile",
         "schema": _BINARY_FILE,
         "recursiveFileLookup": "true",
-        "pathGlobFilter": _SUFFIXES[kind],
+        "pathGlobFilter": prefix + _SUFFIXES[kind],
     }
 
 
