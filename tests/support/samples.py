@@ -76,9 +76,9 @@ def csv_text(trips, header=tuple(schemas.TRIP_RECORD.names), **dialect):
     return text.getvalue()
 
 
-def zipped(members):
+def zipped(members, compression=zipfile.ZIP_DEFLATED):
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", compression) as archive:
         for name, member in members.items():
             archive.writestr(name, member)
     return content.getvalue()

@@ -3,6 +3,7 @@
 import csv
 import json
 import os
+import zipfile
 from datetime import date
 
 from hypothesis import given, settings
@@ -106,13 +107,14 @@ def test_any_damage_rejects_the_month_and_only_that_month(spark, tmp_path):
         "202603": sound[:80] + b"garbled" + sound[87:],
         "202604": zipped({"trips.csv": text.encode() + b"\xff"}),
         "202605": zipped({"inner.zip": b"no archive"}),
+        "202606": zipped({"inner.zip": sound, "lost.csv": text}, zipfile.ZIP_STORED)[:-500],
     }
     archives = [(f"{name}-a.zip", sound) for name in ("202601", *damaged)]
     archives += [(f"{name}-b.zip", content) for name, content in damaged.items()]
     rows = frame(spark, "trip_archives", [download(n, *one) for n, one in enumerate(archives)])
     table = Warehouse(spark, str(tmp_path)).raw_table("raw_trips")
     report = loads.load_trip_archives(rows, table, loaded_at=utc("2026-07-01 07:00"))
-    assert (report.loaded, len(report.rejected)) == ({month("2026-01"): 50}, 4)
+    assert (report.loaded, len(report.rejected)) == ({month("2026-01"): 50}, 5)
     assert report.rejected[month("2026-02")].endswith("202602-b.zip")
     assert set(values_of(table.read(), "_source_file", "_batch_month", "_loaded_at")) == {
         ("trips.csv", month("2026-01"), utc("2026-07-01 07:00"))

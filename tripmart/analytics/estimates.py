@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tripmart.models.trips import ROUTE, docked_trips, start_month, timed_trips
 from tripmart.operators.materialize import measure
+from tripmart.operators.periods import rows_since
 from tripmart.schemas import BINARY, DATE, LONG, columns
 from tripmart.storage.contract import Contract
+from tripmart.storage.table import Table
 
 BATCH_SKETCHES = Contract(
     columns(_batch_month=DATE, rows_cnt=LONG, rides=BINARY, routes=BINARY),
@@ -62,6 +64,12 @@ def batch_sketches(raw_trips: DataFrame) -> DataFrame:
     )
 
 
+def update_sketches(sketches: Table, raw_trips: DataFrame) -> None:
+    """Sketch the last stored batch again, and all newer ones. No older trip is read."""
+    pending = rows_since(raw_trips, "_batch_month", sketches.high_water_mark())
+    sketches.replace_partitions(batch_sketches(pending))
+
+
 def distinct_to_date(sketches: DataFrame) -> DataFrame:
     """Distinct rides and routes of each batch and to date, from one stored row per month."""
     to_date = Window.orderBy("_batch_month").rowsBetween(Window.unboundedPreceding, 0)

@@ -105,6 +105,26 @@ def intraday_swing(enriched: DataFrame) -> DataFrame:
     )
 
 
+def dock_sizing(swings: DataFrame, current: DataFrame, percent: int = 90) -> DataFrame:
+    """How well each working station's present size fits the days of `intraday_swing`.
+
+    If a day's swing from the lowest to the highest balance exceeds the docks, no morning stock gets
+    the station through it without a truck. `docks_advised` would do for `percent` of active days.
+    """
+    docks = current.where(F.col("capacity") > 0).select("station_id", "capacity")
+    swing = (F.col("bikes_needed") + F.col("docks_needed")).alias("swing")
+    station = Window.partitionBy("station_id")
+    position = F.row_number().over(station.orderBy("swing"))
+    days = swings.select("station_id", swing).join(docks, "station_id")
+    ranked = days.withColumn("suffices", position * 100 >= F.count("*").over(station) * percent)
+    return ranked.groupBy("station_id", "capacity").agg(
+        F.count("*").alias("active_days_cnt"),
+        F.count_if(F.col("swing") > F.col("capacity")).alias("truck_days_cnt"),
+        F.min(F.when(F.col("suffices"), F.col("swing"))).alias("docks_advised"),
+        F.max("swing").alias("greatest_swing"),
+    )
+
+
 def hourly_flow_profile(enriched: DataFrame) -> DataFrame:
     """Each station's departures and arrivals in all 24 hours, on weekdays and on weekends."""
     key = ["station_id", "is_weekend"]

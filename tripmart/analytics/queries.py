@@ -53,6 +53,13 @@ def station_intraday_swing(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.intraday_swing(LiveModels(spark, data_dir)["trips_enriched"])
 
 
+def station_dock_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The docks that would get each station through nine days in ten without a truck."""
+    models = LiveModels(spark, data_dir)
+    swings = flows.intraday_swing(models["trips_enriched"])
+    return flows.dock_sizing(swings, models["stations_current"])
+
+
 def station_flow_vs_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's monthly traffic and worst daily loss per dock."""
     models = LiveModels(spark, data_dir)
@@ -224,5 +231,5 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rides and routes per batch and to date, from stored sketches."""
     sketches = Table(spark, scratch_folder(spark, "sketches"), estimates.BATCH_SKETCHES)
-    sketches.replace_partitions(estimates.batch_sketches(LiveModels(spark, data_dir)["raw_trips"]))
+    estimates.update_sketches(sketches, LiveModels(spark, data_dir)["raw_trips"])
     return estimates.distinct_to_date(sketches.read())

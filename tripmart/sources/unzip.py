@@ -22,6 +22,7 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+_MEMBER_SIGNATURE = b"PK\x03\x04"
 _BLANK = b"\r\n" + "\ufeff".encode()
 
 
@@ -42,7 +43,11 @@ def csv_pieces(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[
 
 def _csv_members(content: bytes, name: str, nesting: int) -> Iterator[tuple[str, IO[bytes]]]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for entry in archive.infolist():
+        entries = archive.infolist()
+        # Cut off behind an uncompressed inner zip, an archive opens as if it were that inner one.
+        if content.startswith(_MEMBER_SIGNATURE) and all(entry.header_offset for entry in entries):
+            raise zipfile.BadZipFile(f"{name} does not list its own first member")
+        for entry in entries:
             path = f"{name}/{entry.filename}"
             if "/__MACOSX/" in path:
                 continue
