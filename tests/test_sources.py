@@ -92,6 +92,11 @@ def test_faults_are_numbered_by_record_and_not_by_line(spark):
     assert values_of(faults_of(spark, empty=""), "column_name") == sorted(COLUMNS)
 
 
+def test_a_file_that_is_cut_off_inside_quotes_is_faulty(spark):
+    text = csv_text([trip(), trip()], quoting=csv.QUOTE_ALL).removesuffix('ber"\r\n')
+    assert values_of(faults_of(spark, cut=text), "record_number", "fault") == [(2, "field_count")]
+
+
 def test_a_very_long_field_is_read_whole(spark):
     name = 'a "quoted" line,\n' * 100_000
     file = landed_file(1, "202601/a.csv", csv_text([trip(end_station_name=name)]))

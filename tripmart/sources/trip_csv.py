@@ -18,7 +18,7 @@ from tripmart.sources.landing import latest_deliveries
 
 # RFC 4180: a quoted field can hold commas, line ends and doubled quotes. A record is never empty,
 # which skips blank lines, and the first may follow a byte-order mark. Nothing backtracks.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
+_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?:\A\uFEFF)?+((?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)"
 
 # The accepted spellings. A bare cast would also take dates without a time, offsets and NaN.
@@ -145,7 +145,8 @@ def _text_columns(split: DataFrame) -> DataFrame:
 
 
 def _fields(record: Column) -> Column:
-    delimited = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    # A quote that is never closed swallows the added comma, which leaves the record a field short.
+    delimited = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
     plain = F.split(record, ",")
     return F.when(record.contains('"'), F.transform(delimited, _unquoted)).otherwise(plain)
 
