@@ -14,6 +14,9 @@ from tripmart.storage.scratch import scratch_folder, shared_folder
 BROADCAST_LIMIT_SETTING = "spark.tripmart.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# A row's null flags and its entry in the join's hash table.
+_ROW_OVERHEAD_BYTES = 40
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -78,8 +81,8 @@ def computed_once(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    """A row's size in memory: a word per column, one for null flags, and the text itself."""
-    size = F.lit(8 * (len(rows.schema) + 1)).cast("long")
+    """A row's size once it is broadcast: its overhead, a word per column and the text itself."""
+    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.schema)).cast("long")
     for field in rows.schema:
         if not isinstance(field.dataType, AtomicType):
             raise TypeError(f"Cannot measure the nested column {field.name}")
