@@ -98,7 +98,7 @@ def test_parallel_allocation_equals_going_one_by_one(spark):
 
 def test_roots_of_long_chains(spark):
     chains = spark.range(600).selectExpr("id AS node", "if(id % 300 = 0, id, id - 1) AS parent")
-    assert values_of(graph.tree_roots(chains), "node", "root") == [
+    assert values_of(graph.tree_roots(chains).rows, "node", "root") == [
         (node, node - node % 300) for node in range(600)
     ]
 

@@ -54,10 +54,12 @@ def test_many_repeats_are_resolved_once_and_without_a_broadcast(spark, sample_di
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_a_hot_key_is_spread_over_tasks(spark):
+@pytest.mark.parametrize("partitions", [1, 32])
+def test_a_hot_key_is_spread_over_tasks(spark, partitions):
     spark.conf.set(BROADCAST_LIMIT_SETTING, "1000")
     spark.conf.set(HOT_KEY_SETTING, "10000")
-    facts = spark.range(400_000, numPartitions=32).selectExpr("id % 1 AS key", "uuid() AS payload")
+    numbers = spark.range(400_000, numPartitions=partitions)
+    facts = numbers.selectExpr("id % 1 AS key", "md5(string(id)) AS payload")
     lookup = measure(spark.range(100).selectExpr("id", "id + 10 AS value"))
     joined = attach(facts, lookup, {"key": "id"}, {"value": "value"})
     tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task", "value")

@@ -31,7 +31,8 @@ def service_zones(trips: DataFrame) -> DataFrame:
     chains = attach(partners.rows, partners, {"partner": "node"}, {"partner": "chosen_back"})
     leads_pair = (F.col("chosen_back") == F.col("node")) & (F.col("node") < F.col("partner"))
     parent = F.when(leads_pair, F.col("node")).otherwise(F.coalesce("partner", "node"))
-    zones = _named_groups(graph.tree_roots(chains.select("node", parent.alias("parent"))), "root")
+    roots = graph.tree_roots(chains.select("node", parent.alias("parent")))
+    zones = _named_groups(roots.rows, "root")
     return partners.rows.join(zones, "node").toDF(
         "station_id", "partner_station_id", "zone_id", "zone_stations_cnt"
     )

@@ -15,7 +15,7 @@ from tripmart.models.trips import (
     start_month,
     timed_trips,
 )
-from tripmart.operators.joins import point_in_time_join, with_group_share
+from tripmart.operators.joins import HotKeys, point_in_time_join, with_group_share
 from tripmart.operators.materialize import measure
 from tripmart.operators.ranking import top_per_group
 from tripmart.operators.running import exact_percentiles
@@ -26,9 +26,11 @@ _VERSION_COLUMNS = ("station_version_key", "station_name", "region_id", "capacit
 def with_stations_as_of(trips: DataFrame, history: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """Add the `wanted` columns of both stations as they were then, prefixed `start_` and `end_`."""
     versions = measure(history.select("station_id", "valid_from", "valid_to", *wanted))
+    hubs = HotKeys(trips.select(F.explode(F.array(*ROUTE))), ["started_at", "ended_at"])
     for side, at in (("start", "started_at"), ("end", "ended_at")):
+        station = {f"{side}_station_id": "station_id"}
         take = {name: f"{side}_{name}" for name in wanted}
-        trips = point_in_time_join(trips, versions, {f"{side}_station_id": "station_id"}, at, take)
+        trips = point_in_time_join(trips, versions, station, at, take, hubs)
     return trips
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import attach
-from tripmart.operators.materialize import checkpoint, measure, spill
+from tripmart.operators.materialize import Measured, checkpoint, measure, spill
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def random_walk(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     return final.select("node", share.alias("share"), "out_weight")
 
 
-def tree_roots(parents: DataFrame) -> DataFrame:
+def tree_roots(parents: DataFrame) -> Measured:
     """Each `node` of a forest with its `root`, given its `parent`. A root is its own parent.
 
     Every pass doubles the distance covered, so a chain of a million nodes takes twenty.
@@ -60,7 +60,7 @@ def tree_roots(parents: DataFrame) -> DataFrame:
         following = jumped.select("node", F.col("beyond").alias("root"), moved)
         state = measure(following, spill, moved=F.count_if("moved"))
         if not state.metrics["moved"]:
-            return state.rows.select("node", "root")
+            return state.select("node", "root")
 
 
 def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,27 @@ DEFAULT_HOT_KEY_ROWS = 1_000_000
 _STREAM_SALTS = 32
 
 
+@dataclass
+class HotKeys:
+    """How to split the frequent keys of a shuffled join. One instance can serve several joins.
+
+    `occurrences` has only the key columns, with a row per fact. It is counted once, and only if a
+    join needs it. `spread_by` names the fact columns that tell the rows of one key apart.
+    """
+
+    occurrences: DataFrame
+    spread_by: Sequence[str]
+
+    @cached_property
+    def parts(self) -> DataFrame:
+        """The hash of each key that is too large for one task, with the parts to split it into."""
+        settings = self.occurrences.sparkSession.conf
+        most = int(settings.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        by_key = self.occurrences.groupBy(F.xxhash64(*self.occurrences.columns).alias("_hot"))
+        parts = by_key.agg(F.ceil(F.count("*") / most).alias("_parts"))
+        return measure(parts.where(F.col("_parts") > 1)).hinted
+
+
 def attach(
     facts: DataFrame,
     lookup: Measured,
@@ -23,6 +46,7 @@ def attach(
     how: str = "left",
     where: Column | None = None,
     nulls_match: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join many facts to a lookup that has few rows per key.
 
@@ -31,7 +55,8 @@ def attach(
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
 
     A lookup whose measured size allows it is broadcast, and the facts are not shuffled at all.
-    Otherwise both are shuffled, with the frequent keys salted.
+    Otherwise both are shuffled, with the frequent keys salted. These are found by counting the
+    facts, unless `hot` names a cheaper source.
     """
     hidden = {fact: f"_key_{fact}" for fact in keys}
     side = lookup.rows.select(
@@ -41,7 +66,8 @@ def attach(
     if lookup.fits_broadcast:
         side = F.broadcast(side)
     else:
-        facts, side = _salt_hot_keys(facts, side, hidden)
+        hot = hot or HotKeys(facts.select(*keys), facts.columns)
+        facts, side = _salt_hot_keys(facts, side, hidden, hot)
         hidden["_salt"] = "_copy"
     pairs = [(F.col(fact), F.col(key)) for fact, key in hidden.items()]
     on = [fact.eqNullSafe(key) if nulls_match else fact == key for fact, key in pairs]
@@ -50,25 +76,24 @@ def attach(
 
 
 def _salt_hot_keys(
-    facts: DataFrame, lookup: DataFrame, keys: Mapping[str, str]
+    facts: DataFrame, lookup: DataFrame, keys: Mapping[str, str], hot: HotKeys
 ) -> tuple[DataFrame, DataFrame]:
     """Give each fact a `_salt`, and each lookup row a `_copy` for every salt of its key.
 
-    The keys are counted first, and each is split into as many parts as its size calls for, so that
-    ordinary keys cost nothing extra. Salting by input partition also spreads identical rows.
+    Each key is split into as many parts as its size calls for, so ordinary keys cost nothing extra.
+    The salt does not depend on the order of rows, so a retried task deals them out as before. The
+    input partition is part of it in order to spread identical rows too.
     """
     if facts.isStreaming:
         parts = F.lit(_STREAM_SALTS)
     else:
-        most = int(facts.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        counts = facts.groupBy(F.xxhash64(*keys).alias("_hot")).agg(F.count("*").alias("_rows"))
-        hot = measure(counts.where(F.col("_rows") > most)).hinted
-        facts = facts.join(hot, F.xxhash64(*keys) == F.col("_hot"), "left")
-        lookup = lookup.join(hot, F.xxhash64(*keys.values()) == F.col("_hot"), "left")
-        parts = F.coalesce(F.ceil(F.col("_rows") / most), F.lit(1))
-    salted = facts.withColumn("_salt", F.spark_partition_id() % parts)
+        facts = facts.join(hot.parts, F.xxhash64(*keys) == F.col("_hot"), "left")
+        lookup = lookup.join(hot.parts, F.xxhash64(*keys.values()) == F.col("_hot"), "left")
+        parts = F.coalesce("_parts", F.lit(1))
+    scattered = F.xxhash64(*hot.spread_by, F.spark_partition_id())
+    salted = facts.withColumn("_salt", F.pmod(scattered, parts))
     copied = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.drop("_hot", "_rows"), copied.drop("_hot", "_rows")
+    return salted.drop("_hot", "_parts"), copied.drop("_hot", "_parts")
 
 
 def keep_listed(facts: DataFrame, listed: Measured, key: str) -> DataFrame:
@@ -77,17 +102,22 @@ def keep_listed(facts: DataFrame, listed: Measured, key: str) -> DataFrame:
 
 
 def point_in_time_join(
-    facts: DataFrame, history: Measured, keys: Mapping[str, str], at: str, take: Mapping[str, str]
+    facts: DataFrame,
+    history: Measured,
+    keys: Mapping[str, str],
+    at: str,
+    take: Mapping[str, str],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add to each fact the columns of the version that was valid at the instant `at`.
 
-    `keys` and `take` are as in `attach`. Versions are valid from `valid_from`, inclusive, to
+    `keys`, `take` and `hot` are as in `attach`. Versions are valid from `valid_from`, inclusive, to
     `valid_to`, exclusive. A fact without a version gets nulls, so as long as versions do not
     overlap no fact is lost or doubled.
     """
     with_bounds = {**take, "valid_from": "_from", "valid_to": "_to"}
     valid = (F.col("_from") <= F.col(at)) & (F.col(at) < F.col("_to"))
-    return attach(facts, history, keys, with_bounds, where=valid).drop("_from", "_to")
+    return attach(facts, history, keys, with_bounds, where=valid, hot=hot).drop("_from", "_to")
 
 
 def with_group_share(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from tripmart.storage.scratch import scratch_folder, shared_folder
 
@@ -55,14 +55,17 @@ def spill(rows: DataFrame) -> DataFrame:
     would square in every pass.
     """
     path = scratch_folder(rows.sparkSession, "spill")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def measure(
     rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, **metrics: Column
 ) -> Measured:
-    """Store flat rows, taking their count, size and further aggregates in the same pass."""
+    """Store rows, taking their count, size and further aggregates in the same pass.
+
+    The columns must be plain values or arrays of numbers.
+    """
     observation = Observation()
     wanted = {"_count": F.count("*"), "_bytes": F.sum(_row_bytes(rows)), **metrics}
     stored = store(rows.observe(observation, *(m.alias(name) for name, m in wanted.items())))
@@ -81,11 +84,14 @@ def computed_once(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    """A row's size once it is broadcast: its overhead, a word per column and the text itself."""
+    """A row's size once it is broadcast: its overhead, a word per column and what they point to."""
     size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.schema)).cast("long")
     for field in rows.schema:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"Cannot measure the nested column {field.name}")
-        if isinstance(field.dataType, StringType | BinaryType):
+        kind = field.dataType
+        if isinstance(kind, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            size += 16 + 9 * F.coalesce(F.array_size(field.name), F.lit(0)).cast("long")
+        elif not isinstance(kind, AtomicType):
+            raise TypeError(f"Cannot measure the nested column {field.name}")
     return size

@@ -13,6 +13,10 @@ class Folder:
         self._root = self._to_path(path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def scheme(self) -> str:
+        """The kind of file system, such as `file` or `hdfs`."""
+        return self._system.getUri().getScheme()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._system.exists(self._to_path(self._root, name))
@@ -37,12 +41,16 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all."""
-        draft = self._to_path(self._root, f".draft-{uuid.uuid4().hex}")
-        target = self._to_path(self._root, name)
-        stream = self._system.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._to_path(self._root, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that no other has."""
+        source, target = (self._to_path(self._root, each) for each in (name, new_name))
+        if self._system.exists(target) or not self._system.rename(source, target):
             raise FileExistsError(f"{target} was created by another writer")
