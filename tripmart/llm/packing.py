@@ -5,6 +5,7 @@ have each length, so its size is bounded by the capacity however large the corpu
 look up each piece's place from its length and its rank among the pieces of that length.
 """
 
+import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -29,7 +30,9 @@ from tripmart.operators.running import running_sum
 ID_BYTES = 4
 
 # A task remembers the ids of this many words of up to this many bytes.
-_REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 600_000, 40
+_REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 300_000, 40
+
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+(?P<stop>[.,]?)")
 
 _PIECE = pa.schema(
     {
@@ -162,19 +165,34 @@ class _Encoder(dict):
     """Turns UTF-8 text into the bytes of its token ids, and remembers those of words.
 
     A tokenizer that marks word ends and drops white space encodes each word on its own, so most of
-    a text can be looked up. Any other tokenizer is given whole texts.
+    a text can be looked up. A new word of Latin letters is spelled as the tokenizer spells each
+    letter and goes straight to its model. A tokenizer that fails a probe of this gets whole texts.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        marks_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        probe = b" It's\ta  probe,\n\nof 2 lines. "
-        self._by_word = marks_ends and self._whole(probe) == self._word_by_word(probe)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._model, self._by_word = tokenizer.model, False
+        normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        if normalizer and splitter and getattr(self._model, "end_of_word_suffix", None):
+            self._spelling = {
+                code: splitter.pre_tokenize_str(normalizer.normalize_str(chr(code)))[0][0]
+                for code in range(256)
+                if _LATIN_WORD.fullmatch(chr(code))
+            }
+            letters = "".join(map(chr, self._spelling))
+            probe = f" It's\ta  probe,\n\nof 2 lines. {letters} ".encode()
+            self._by_word = self._whole(probe) == self._word_by_word(probe)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._whole(word)
+        if not (latin := _LATIN_WORD.fullmatch(word.decode())):
+            ids = self._whole(word)
+        elif latin["stop"]:
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            tokens = self._model.tokenize(latin.string.translate(self._spelling))
+            ids = _id_bytes([token.id for token in tokens])
         if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_BYTES:
             self[word] = ids
         return ids
