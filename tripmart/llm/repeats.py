@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.spans import merge_spans
 from tripmart.llm.tables import DOCUMENT_KEY, document_key, text_of, with_decisions
-from tripmart.llm.words import Words, chunks, scramble, sliding
+from tripmart.llm.words import CHUNK_BYTES, Words, scramble, sliding
 from tripmart.operators.materialize import measure, spill
 
 # How many line feeds must lie between two words for a new unit to start.
@@ -26,9 +26,6 @@ _LINE_FEEDS = {"line": 1, "paragraph": 2}
 _PHRASE_WORDS = 8
 _PHRASE_STRIDE = 6
 
-# A task settles the repeats inside this much text by itself.
-_SETTLED_BYTES = 4 << 20
-
 
 @dataclass(frozen=True)
 class RepeatRules:
@@ -105,35 +102,49 @@ def _with_cuts(documents: DataFrame, rules: RepeatRules) -> DataFrame:
 def _units(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa.RecordBatch]:
     """The units of each document.
 
-    Only a chunk's earliest occurrence of a unit needs to meet those of other chunks. The rest are
-    marked at once and given scattered digests, so a line that is everywhere overloads no task.
+    Only a batch's earliest occurrence of a unit needs to meet those of other batches. Later ones
+    that the task notices are marked at once, merged into runs and given scattered digests. So a
+    line that is everywhere overloads no task.
     """
     for batch in batches:
-        ranked = _distinct_by_rank(batch)
-        for first_row, texts in chunks(ranked["text"], _SETTLED_BYTES):
-            words = Words(pc.utf8_lower(texts))
+        frequent = np.zeros(0, np.uint64)
+        for ranked in _chunks_by_rank(batch):
+            words = Words(pc.utf8_lower(ranked["text"]))
             starts, ends = _unit_borders(words, rules)
-            digests = words.span_hashes(starts, ends)
-            is_repeat = np.ones(len(digests), bool)
-            is_repeat[np.unique(digests, return_index=True)[1]] = False
-            digests[is_repeat] = scramble(digests[is_repeat] + starts[is_repeat].astype(np.uint64))
+            hashes = words.span_hashes(starts, ends)
+            digests, earliest, counts = np.unique(hashes, return_index=True, return_counts=True)
+            unsettled = earliest[~np.isin(digests, frequent, assume_unique=True)]
+            frequent = np.union1d(frequent, digests[counts > 2])
+
+            runs = _runs(words, np.delete(starts, unsettled), np.delete(ends, unsettled))
+            scattered = scramble(words.span_hashes(*runs) + runs[0].astype(np.uint64))
+            starts, ends = np.append([starts[unsettled], ends[unsettled]], runs, axis=1)
             owners = words.owners[starts]
             yield pa.record_batch(
                 {
-                    **{name: ranked[name].take(first_row + owners) for name in DOCUMENT_KEY},
-                    "digest": digests.view(np.int64),
+                    **{name: ranked[name].take(owners) for name in DOCUMENT_KEY},
+                    "digest": np.append(hashes[unsettled], scattered).view(np.int64),
                     "start": (starts - words.firsts[owners]).astype(np.int32),
                     "end": (ends - words.firsts[owners]).astype(np.int32),
-                    "is_repeat": is_repeat,
+                    "is_repeat": np.arange(len(starts)) >= len(unsettled),
                 }
             )
 
 
-def _distinct_by_rank(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _chunks_by_rank(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch's distinct documents, earliest first, in chunks of bounded size."""
     keys = pa.table({**{name: batch[name] for name in DOCUMENT_KEY}, "row": np.arange(len(batch))})
     distinct = keys.group_by(list(DOCUMENT_KEY), use_threads=False).aggregate([("row", "min")])
-    in_order = distinct.sort_by([(name, "ascending") for name in DOCUMENT_KEY])
-    return batch.take(in_order["row_min"].to_numpy())
+    rows = distinct.sort_by([(name, "ascending") for name in DOCUMENT_KEY])["row_min"].to_numpy()
+    chunk = np.cumsum(pc.binary_length(batch["text"]).to_numpy()[rows]) // CHUNK_BYTES
+    return map(batch.take, np.split(rows, np.flatnonzero(np.diff(chunk)) + 1))
+
+
+def _runs(words: Words, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the sorted spans of a text that overlap or touch."""
+    reached = np.append(-1, np.maximum.accumulate(ends))[:-1]
+    opening = np.flatnonzero((starts > reached) | (np.diff(words.owners[starts], prepend=-1) > 0))
+    return starts[opening], np.maximum.reduceat(ends, opening)
 
 
 def _unit_borders(words: Words, rules: RepeatRules) -> tuple[np.ndarray, np.ndarray]:
