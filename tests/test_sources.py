@@ -1,11 +1,14 @@
 """Parsing deliveries. The broken files and documents here are made up for the tests."""
 
 import csv
+import io
 import json
 import os
+import re
 import zipfile
 from datetime import date
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -27,6 +30,8 @@ from tripmart import schemas
 from tripmart.plans import loads
 from tripmart.plans.warehouse import Warehouse
 from tripmart.sources import queries
+from tripmart.sources.landing import STREAMED_SCHEMES_SETTING, read_landed
+from tripmart.sources.pieces import RECORD, csv_pieces
 from tripmart.sources.station_feed import parse_station_feeds
 from tripmart.sources.trip_archives import read_archived_records
 from tripmart.sources.trip_csv import read_trip_records, trip_file_faults, trip_files
@@ -70,7 +75,7 @@ def test_only_plain_times_and_decimal_numbers_are_read(spark):
         "2026-02-29 08:15:00",
         "2026-01-05 08:15:00\n",
     ]
-    bad_numbers = ["NaN", "Infinity", "40,7", "40.7d", "0x1p3", " 40.7", "-"]
+    bad_numbers = ["NaN", "Infinity", "40,7", "40.7d", "0x1p3", " 40.7", "-", "1e999", "-1e999"]
     rows = [trip(started_at=text) for text in (*bad_times, "2024-02-29 23:59:59.123456789")]
     rows += [trip(end_lng=text) for text in (*bad_numbers, "-.5", "+7", "1e-05")]
     faults = faults_of(spark, trips=csv_text(rows))
@@ -153,6 +158,7 @@ def test_documents_whose_shape_or_values_do_not_fit_are_rejected(spark):
     ]
     sound = with_stations("[{}]")
     others = ["", "[]", f"[{sound}]", sound + sound, sound + "} and more", sound[:-1]]
+    others += [sound + ', "x": 1', sound + ", 0]", sound + ', "is_whole": true}']
     others.append('{"last_updated": 1e30, ' + sound[1:])
     documents = [*map(with_stations, unfit), *others]
     verdicts = zip(documents, parsed_feeds(spark, *documents), strict=True)
@@ -204,3 +210,62 @@ def test_deliveries_can_be_plain_files(spark, tmp_path):
     assert from_files == [("trips 100%.csv", month("2026-01"))]
     assert from_archives == [("packed.csv", month("2026-02"))]
     assert stations == [("N", date(2026, 3, 1)), ("S", date(2026, 3, 1))]
+
+
+@given(st.text('a,"\r\n\ufeff', max_size=40), st.integers(1, 45))
+def test_pieces_of_any_size_hold_the_records_of_the_whole_file(text, piece_bytes):
+    def records(content):
+        return re.findall(RECORD, content.removeprefix("\ufeff"))
+
+    found = records(text)[:1]
+    for before, piece in csv_pieces(io.BytesIO(text.encode()), piece_bytes):
+        assert (before, records(piece)[:1]) == (len(found[1:]), found[:1])
+        found += records(piece)[1:]
+    assert found == records(text)
+
+
+@pytest.mark.parametrize(("piece_bytes", "streamed"), [(1, "file"), (333, ""), (1 << 22, "file")])
+def test_all_loaders_agree_on_bare_quotes_and_quoted_line_ends(
+    spark, tmp_path, piece_bytes, streamed
+):
+    rides = [trip(str(number), end_station_name="two\nlines") for number in range(20)]
+    text = csv_text([trip("BARE"), *rides, trip(end_lat="?")]).replace("BARE", 'Pier 5" dock')
+    (tmp_path / "trip_csv_files" / "202601").mkdir(parents=True)
+    (tmp_path / "trip_csv_files" / "202601" / "a.csv").write_bytes(text.encode())
+    spark.conf.set(STREAMED_SCHEMES_SETTING, streamed)
+    try:
+        plain = trip_files(read_landed(spark, str(tmp_path), "trip_csv_files"))
+    finally:
+        spark.conf.unset(STREAMED_SCHEMES_SETTING)
+    packed = trip_files(frame(spark, "trip_csv_files", [landed_file(1, "202601/a.csv", text)]))
+    archive = frame(spark, "trip_archives", [download(1, "202601-a.zip", zipped({"a.csv": text}))])
+
+    expected = rows_of(read_trip_records(packed).drop("file_path"))
+    assert [row["record_number"] for row in expected if row["is_faulty"]] == [22]
+    assert values_of(plain, "csv_text") == [None if streamed else text]
+    for read, rows in ((read_trip_records, plain), (read_archived_records, archive)):
+        assert_same_rows(rows_of(read(rows, piece_bytes).drop("file_path")), expected)
+
+
+def test_escaped_keys_and_whole_numbers_in_any_spelling_are_read(spark):
+    listed = r'[{"region\u005Fid": 71, "capacity": 20.0}, {"capacity": 2e1}, {"capacity": null}]'
+    [parsed] = parsed_feeds(spark, with_stations(listed))
+    found = [(station["region_id"], station["capacity"]) for station in parsed["stations"]]
+    assert found == [("71", 20), (None, 20), (None, None)]
+
+
+def test_only_a_delivery_folder_may_stand_before_the_month(spark, tmp_path):
+    for lead in ("delivery=7", "monday", "000001/x", "260305x"):
+        (folder := tmp_path / "trip_csv_files" / lead / "202601").mkdir(parents=True)
+        (folder / "a.csv").write_text(csv_text([trip(lead)]))
+    table = Warehouse(spark, str(tmp_path)).raw_table("raw_trips")
+    report = loads.load_trip_csv_files(read_landed(spark, str(tmp_path), "trip_csv_files"), table)
+    assert (values_of(table.read(), "ride_id"), report.ignored_files) == (["delivery=7"], 3)
+
+
+def test_a_month_without_records_is_reported_and_keeps_its_rows(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path)).raw_table("raw_trips")
+    for rides in ([trip()], []):
+        files = frame(spark, "trip_csv_files", [landed_file(1, "202601/a.csv", csv_text(rides))])
+        report = loads.load_trip_csv_files(files, table)
+        assert (report.loaded, table.read().count()) == ({month("2026-01"): len(rides)}, 1)

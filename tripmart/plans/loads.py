@@ -2,15 +2,16 @@
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripmart import schemas
-from tripmart.functions.text import base_name
+from tripmart.functions.text import base_name, leading_month
 from tripmart.operators.materialize import checkpoint
+from tripmart.session import concurrently
 from tripmart.sources import station_feed
 from tripmart.sources.trip_archives import read_archived_records
 from tripmart.sources.trip_csv import latest_trip_files, read_trip_records
@@ -28,6 +29,7 @@ class LoadReport:
 
     loaded: dict[date, int]
     rejected: dict[date, str]
+    ignored_files: int = 0
 
     def log(self, table: Table) -> None:
         """Write one line per partition to the log."""
@@ -38,59 +40,80 @@ class LoadReport:
 
 
 def load_trip_csv_files(
-    deliveries: DataFrame,
-    raw_trips: Table,
-    loaded_at: datetime | None = None,
-    clear: Collection[date] = (),
+    deliveries: DataFrame, raw_trips: Table, loaded_at: datetime | None = None
 ) -> LoadReport:
-    """Load landed CSV files by month.
-
-    A single fault rejects its whole month, which keeps the rows it had unless it is in `clear`.
-    """
-    records = read_trip_records(latest_trip_files(deliveries))
-    return _load_trip_months(records, raw_trips, loaded_at, clear)
+    """Load landed CSV files by month. A single fault rejects its whole month."""
+    records, ignored = concurrently(
+        deliveries.sparkSession,
+        lambda: read_trip_records(latest_trip_files(deliveries)),
+        lambda: report_misplaced_files(deliveries),
+    )
+    return replace(load_trip_records(records, raw_trips, loaded_at), ignored_files=ignored)
 
 
 def load_trip_archives(
     archives: DataFrame, raw_trips: Table, loaded_at: datetime | None = None
 ) -> LoadReport:
     """Load zip archives by month. A damaged archive or a single fault rejects its whole month."""
-    return _load_trip_months(read_archived_records(archives), raw_trips, loaded_at, ())
+    return load_trip_records(read_archived_records(archives), raw_trips, loaded_at)
+
+
+def report_misplaced_files(deliveries: DataFrame) -> int:
+    """Log and count the CSV files that no load reads, as their path does not start with a month."""
+    path = F.col("file_path")
+    misplaced = deliveries.where(path.endswith(".csv") & leading_month(path, "/").isNull())
+    count, example = misplaced.agg(F.count("*"), F.min(path)).first()
+    if count:
+        logger.warning("Ignored %d files outside a month's folder, such as %s", count, example)
+    return count
 
 
-def _load_trip_months(
-    records: DataFrame, raw_trips: Table, loaded_at: datetime | None, clear: Collection[date]
+def load_trip_records(
+    records: DataFrame,
+    raw_trips: Table,
+    loaded_at: datetime | None = None,
+    clear: Collection[date] = (),
 ) -> LoadReport:
-    # A month is validated as a whole before it is written, but should be parsed only once.
-    records = checkpoint(records)
-    is_trip = F.col("record_number") > 0
-    faulty_file = F.when(F.col("is_faulty"), F.col("file_path")).alias("faulty_file")
-    tallies = records.groupBy("_batch_month", faulty_file).agg(F.count_if(is_trip).alias("trips"))
-    verdicts = tallies.groupBy("_batch_month").agg(
-        F.sum("trips"), F.count("faulty_file"), F.min("faulty_file")
+    """Write parsed records once, and publish the months that turn out to have no fault.
+
+    A rejected month keeps the rows it had, and so does one whose files have no record, which is
+    reported with 0 rows. Months in `clear` lose theirs in both cases.
+    """
+    report, seen = LoadReport({}, {}), Observation()
+    is_faulty, is_trip = F.col("is_faulty"), F.col("record_number") > 0
+    observed = records.observe(seen, F.collect_set("_batch_month").alias("months"))
+    # A fault is written as a row with its file's whole path and no load time, and never published.
+    rows = add_lineage(observed.where(is_trip | is_faulty), loaded_at).withColumns(
+        {
+            "_source_file": F.when(is_faulty, F.col("file_path")).otherwise(F.col("_source_file")),
+            "_loaded_at": F.when(~is_faulty, F.col("_loaded_at")),
+        }
     )
-    report = LoadReport({}, {})
-    for month, trips, faulty_files, example in verdicts.collect():
-        if faulty_files:
-            report.rejected[month] = f"faults in {faulty_files} of its files, first in {example}"
-        elif trips:
-            report.loaded[month] = trips
-
-    if report.loaded or clear:
-        accepted = records.where(is_trip & F.col("_batch_month").isin(list(report.loaded)))
-        raw_trips.replace_partitions(add_lineage(accepted, loaded_at), clear, rebalance=False)
+
+    def sound_months(written: DataFrame) -> Collection[date]:
+        faulty_file = F.when(F.isnull("_loaded_at"), F.col("_source_file"))
+        verdicts = written.groupBy("_batch_month").agg(
+            F.count("*"), F.count(faulty_file), F.min(faulty_file)
+        )
+        for month, trips, faults, example in verdicts.collect():
+            if faults:
+                report.rejected[month] = f"{faults} faults, the first in {example}"
+            else:
+                report.loaded[month] = trips
+        return list(report.loaded)
+
+    raw_rows = rows.select(schemas.RAW_TRIPS.names)
+    raw_trips.replace_partitions(raw_rows, clear, rebalance=False, audit=sound_months)
+    for month in set(seen.get.get("months") or ()) - report.rejected.keys():
+        report.loaded.setdefault(month, 0)
     report.log(raw_trips)
     return report
 
 
 def add_lineage(records: DataFrame, loaded_at: datetime | None) -> DataFrame:
-    """Make raw rows of parsed trip records: each says from which file it came, and when."""
-    return records.select(
-        *schemas.TRIP_RECORD.names,
-        base_name(F.col("file_path")).alias("_source_file"),
-        "_batch_month",
-        _load_time(loaded_at).alias("_loaded_at"),
-    )
+    """Let each parsed trip record say from which file it came, and when."""
+    lineage = {"_source_file": base_name(F.col("file_path")), "_loaded_at": _load_time(loaded_at)}
+    return records.withColumns(lineage)
 
 
 def load_station_feeds(

@@ -3,12 +3,12 @@
 Each kind of delivery lies there either as plain files or, where there are very many small ones,
 packed into a Parquet table with one row per file. Both read as the same rows.
 
-    trip_csv_files/[any folders/]YYYYMM/**/*.csv    or    trip_csv_files.parquet
+    trip_csv_files/[delivery=<n>/]YYYYMM/**/*.csv   or    trip_csv_files.parquet
     trip_archives/**/YYYYMM-*.zip                   or    trip_archives.parquet
     station_feeds/<area>/**/*.json                  or    station_feeds.parquet
 
 A plain file was delivered at its modification time. A stream sees each path only once, so a second
-delivery of a file has to land under another leading folder.
+delivery of a file has to land under a `delivery=` folder of its own.
 """
 
 from datetime import date
@@ -24,6 +24,10 @@ from tripmart.operators.ranking import keep_latest
 from tripmart.sources.exports import EXPORT_SCHEMAS, file_stream, read_export, stream_export
 from tripmart.storage.files import Folder
 
+# The file systems that the executors' PyArrow can reach, such as "file,hdfs,s3a". Trip files there
+# are read piece by piece. Elsewhere Spark reads each as one value, which can have 2 GiB at most.
+STREAMED_SCHEMES_SETTING = "spark.tripmart.streamedSchemes"
+
 _SUFFIXES = {"trip_csv_files": "*.csv", "trip_archives": "*.zip", "station_feeds": "*.json"}
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -32,7 +36,7 @@ def read_landed(spark: SparkSession, landing: str, kind: str) -> DataFrame:
     """All deliveries of one kind: `trip_csv_files`, `trip_archives` or `station_feeds`."""
     if not Folder(spark, landing).has(kind):
         return read_export(spark, landing, kind)
-    return _as_deliveries(spark.read.load(**_plain_files(landing, kind)), kind)
+    return _as_deliveries(spark.read.load(**_plain_files(landing, kind)), landing, kind)
 
 
 def read_archives_of(spark: SparkSession, landing: str, month: date) -> DataFrame:
@@ -40,7 +44,7 @@ def read_archives_of(spark: SparkSession, landing: str, month: date) -> DataFram
     kind, prefix = "trip_archives", f"{month:%Y%m}-"
     if not Folder(spark, landing).has(kind):
         return read_export(spark, landing, kind).where(F.col("archive_name").startswith(prefix))
-    return _as_deliveries(spark.read.load(**_plain_files(landing, kind, prefix)), kind)
+    return _as_deliveries(spark.read.load(**_plain_files(landing, kind, prefix)), landing, kind)
 
 
 def read_feeds_after(spark: SparkSession, landing: str, day: date | None) -> DataFrame:
@@ -58,7 +62,7 @@ def stream_landed(
     if not Folder(spark, landing).has(kind):
         return stream_export(spark, landing, kind, files_per_delivery)
     files = file_stream(spark, files_per_delivery).load(**_plain_files(landing, kind))
-    return _as_deliveries(files, kind)
+    return _as_deliveries(files, landing, kind)
 
 
 def latest_deliveries(deliveries: DataFrame, name: str, time: str, number: str) -> DataFrame:
@@ -70,6 +74,23 @@ def latest_deliveries(deliveries: DataFrame, name: str, time: str, number: str)
     return keep_listed(deliveries, measure(latest.select(number)), number)
 
 
+def is_packed(deliveries: DataFrame) -> bool:
+    """Whether these deliveries come from a Parquet table and not from plain files."""
+    return "uri" not in deliveries.columns
+
+
+def location(deliveries: DataFrame) -> Column:
+    """Where to open each delivery that does not bring its content along."""
+    return F.lit(None).cast("string") if is_packed(deliveries) else F.col("uri")
+
+
+def file_access(spark: SparkSession, folder: str) -> list[Column]:
+    """The `content` and `uri` of the folder's binary files. The first is null if tasks can read."""
+    streamed = spark.conf.get(STREAMED_SCHEMES_SETTING, "file").split(",")
+    content = F.lit(None) if Folder(spark, folder).scheme() in streamed else F.col("content")
+    return [content.cast("binary").alias("content"), F.col("_metadata.file_path").alias("uri")]
+
+
 def _plain_files(landing: str, kind: str, prefix: str = "") -> dict[str, str]:
     return {
         "path": f"{landing}/{kind}",
@@ -80,17 +101,26 @@ def _plain_files(landing: str, kind: str, prefix: str = "") -> dict[str, str]:
     }
 
 
-def _as_deliveries(files: DataFrame, kind: str) -> DataFrame:
-    """Give plain files the four columns of their packed form: number, name, time and content."""
+def _as_deliveries(files: DataFrame, landing: str, kind: str) -> DataFrame:
+    """Give plain files the four columns of their packed form: number, name, time and content.
+
+    Trip files and archives can be large, so they get a `uri` too; see `file_access`.
+    """
     schema = EXPORT_SCHEMAS[kind]
     name = _delivery_name(F.substring_index("path", f"/{kind}/", -1), kind)
-    content = F.col("content").cast(schema[-1].dataType)
-    return files.select(F.xxhash64("path"), name, "modificationTime", content).toDF(*schema.names)
+    is_small = kind == "station_feeds"
+    content, *uri = [F.col("content")] if is_small else file_access(files.sparkSession, landing)
+    packed = (
+        F.xxhash64("path"), name, F.col("modificationTime"), content.cast(schema[-1].dataType)
+    )
+    return files.select(
+        *(value.alias(to) for value, to in zip(packed, schema.names, strict=True)), *uri
+    )
 
 
 def _delivery_name(relative_path: Column, kind: str) -> Column:
     if kind == "trip_csv_files":
-        return F.regexp_extract(relative_path, r"(?:^|/)([0-9]{6}/.*)", 1)
+        return F.regexp_replace(relative_path, "^delivery=[^/]*/", "")
     if kind == "trip_archives":
         return base_name(relative_path)
     return F.substring_index(relative_path, "/", 1)

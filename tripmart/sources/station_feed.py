@@ -16,21 +16,24 @@ FETCH = columns(
 _TEXT_FIELDS = [field.name for field in schemas.STATION_LISTING if field.dataType == STRING]
 
 # A text field that holds a bare number. It is quoted before parsing, which would drop its zeros.
-_NUMBER_AS_TEXT = (
-    rf'("(?:{"|".join(_TEXT_FIELDS)})"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+# Any letter of the field's name may be written as an escape.
+_TEXT_KEY = "|".join(
+    "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in _TEXT_FIELDS
 )
+_NUMBER_AS_TEXT = rf'("(?:{_TEXT_KEY})"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
-# Spark reads any value into a string, even an object, so text fields are read as variants.
+# Spark reads any value into a string, even an object, and not 20.0 into a whole number. So such
+# fields are read as variants. A value must have its column's JSON type: "20" is no capacity.
 _LISTING = columns(
     **{
-        field.name: T.VariantType() if field.name in _TEXT_FIELDS else field.dataType
+        field.name: T.VariantType() if field.dataType in (STRING, LONG) else field.dataType
         for field in schemas.STATION_LISTING
     }
 )
 _FEED = columns(last_updated=DOUBLE, data=columns(stations=T.ArrayType(_LISTING)))
 
-# Spark stops after the first JSON value. Parsing a document inside an envelope that ends with a
-# marker shows whether anything follows it.
+# Spark stops after the first JSON value. So a document is parsed inside an object that ends with a
+# marker, and is also counted, untouched, inside an array. Nothing that follows it fits into both.
 _ENVELOPE = columns(feed=_FEED, is_whole=BOOLEAN, _malformed=STRING)
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_malformed",
@@ -59,8 +62,10 @@ def parse_station_feeds(documents: DataFrame) -> DataFrame:
         "parsed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON)
     )
     stations, updated = F.col("parsed.feed.data.stations"), F.col("parsed.feed.last_updated")
+    in_array = F.concat(F.lit("["), "feed_json", F.lit(", 0]"))
+    is_one_value = F.json_array_length(in_array).eqNullSafe(2)
     problem = (
-        F.when(F.col("parsed._malformed").isNotNull(), "malformed")
+        F.when(F.col("parsed._malformed").isNotNull() | ~is_one_value, "malformed")
         .when(F.col("parsed.is_whole").isNull() | ~updated.between(*_EPOCH_RANGE), "malformed")
         .when(stations.isNull(), "no_station_list")
         .when(~F.forall(stations, _is_listing), "malformed")
@@ -92,4 +97,8 @@ def _is_listing(station: Column) -> Column:
     fits = station.isNotNull()
     for name in _TEXT_FIELDS:
         fits &= F.coalesce(F.schema_of_variant(station[name]).isin("STRING", "VOID"), F.lit(True))
-    return fits
+    capacity = station["capacity"]
+    kind = F.coalesce(F.schema_of_variant(capacity), F.lit("VOID"))
+    is_whole = capacity.try_cast("long") == capacity.try_cast("decimal(38, 19)")
+    is_count = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") & is_whole.eqNullSafe(True)
+    return fits & ((kind == "VOID") | is_count)

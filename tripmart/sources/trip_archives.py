@@ -2,19 +2,13 @@
 
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.text import leading_month
-from tripmart.sources import unzip
-from tripmart.sources.landing import latest_deliveries
-from tripmart.sources.trip_csv import split_records, spread_by_month, type_records
-
-PIECE_BYTES = 4 * 1024 * 1024
-
-# Executors get the module's code with the task, so the package need not be installed on them.
-cloudpickle.register_pickle_by_value(unzip)
+from tripmart.sources.landing import latest_deliveries, location
+from tripmart.sources.pieces import PIECE_BYTES, PIECE_COLUMNS, archive_pieces
+from tripmart.sources.trip_csv import split_pieces, type_records
 
 
 def read_archived_records(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -27,10 +21,6 @@ def read_archived_records(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -
     """
     monthly = archives.where(leading_month(F.col("archive_name"), "-").isNotNull())
     latest = latest_deliveries(monthly, "archive_name", "fetched_at", "archive_id")
-    pieces = latest.select("archive_name", "zip_bytes").mapInArrow(
-        partial(unzip.csv_pieces, piece_bytes=piece_bytes),
-        "file_path string, piece long, csv_text string",
-    )
-    dated = pieces.withColumn("_batch_month", leading_month(F.col("file_path"), "-"))
-    spread = spread_by_month(dated, F.xxhash64("file_path", "piece"))
-    return type_records(split_records(spread))
+    inflate = partial(archive_pieces, piece_bytes=piece_bytes)
+    listed = latest.select("archive_name", "zip_bytes", location(latest))
+    return type_records(split_pieces(listed.mapInArrow(inflate, PIECE_COLUMNS), "-"))

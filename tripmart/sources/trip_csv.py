@@ -5,7 +5,8 @@ These files differ in column order, and a fault has to be traced to its record.
 into records and fields with built-in string functions, and each file is read by its own header.
 """
 
-from functools import reduce
+import math
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +15,11 @@ from pyspark.sql.types import StructField
 
 from tripmart import schemas
 from tripmart.functions.text import leading_month
-from tripmart.sources.landing import latest_deliveries
+from tripmart.sources.landing import is_packed, latest_deliveries, location
+from tripmart.sources.pieces import FIELD, PIECE_BYTES, PIECE_COLUMNS, RECORD, file_pieces
 
-# RFC 4180: a quoted field can hold commas, line ends and doubled quotes. A record is never empty,
-# which skips blank lines, and the first may follow a byte-order mark. Nothing backtracks.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?:\A\uFEFF)?+((?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)"
+# The first record may follow a byte-order mark.
+_RECORD = rf"(?:\A\uFEFF)?+({RECORD})"
 
 # The accepted spellings. A bare cast would also take dates without a time, offsets and NaN.
 _SPELLINGS = {
@@ -46,21 +46,29 @@ def latest_trip_files(deliveries: DataFrame) -> DataFrame:
     return latest_deliveries(trip_files(deliveries), "file_path", "landed_at", "file_id")
 
 
-def read_trip_records(files: DataFrame) -> DataFrame:
-    """Parse files given as `_batch_month`, `file_path` and `csv_text`, as `type_records` describes.
+def read_trip_records(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Parse the output of `trip_files` into the rows that `type_records` describes.
 
-    Only finding the record ends is sequential. The rest of a huge file's work is spread out.
+    Only finding the record ends is sequential. The rest of a huge file's work is spread out. Plain
+    files are read in pieces of about `piece_bytes`, so none has to fit in memory.
     """
-    return type_records(_spread_records(files))
+    return type_records(_spread_records(files, piece_bytes))
 
 
-def spread_by_month(rows: DataFrame, lane: Column) -> DataFrame:
+def split_pieces(pieces: DataFrame, after_month: str) -> DataFrame:
+    """Spread pieces over tasks and cut them into records. Paths start with a month and a sign."""
+    dated = pieces.withColumn("_batch_month", leading_month(F.col("file_path"), after_month))
+    spread = _spread_by_month(dated, F.xxhash64("file_path", "records_before"))
+    return _split_records(spread, F.col("records_before"))
+
+
+def _spread_by_month(rows: DataFrame, lane: Column) -> DataFrame:
     """Share out each month over tasks by the number `lane`, keeping the months mostly apart."""
     laned = rows.withColumn("_lane", F.pmod(lane, F.lit(_LANES_PER_MONTH)))
     return laned.hint("rebalance", "_batch_month", "_lane").drop("_lane")
 
 
-def split_records(files: DataFrame) -> DataFrame:
+def _split_records(files: DataFrame, records_before: Column) -> DataFrame:
     """Cut files into the text of their records, each with what its header says about the layout."""
     with_header = files.withColumn("_header", _fields(F.regexp_extract("csv_text", _RECORD, 1)))
     positions = [F.array_position("_header", name) - 1 for name in schemas.TRIP_RECORD.names]
@@ -68,14 +76,20 @@ def split_records(files: DataFrame) -> DataFrame:
         {"_positions": F.array(positions).cast("array<int>"), "_width": F.size("_header")}
     )
     texts = F.posexplode_outer(F.regexp_extract_all("csv_text", F.lit(_RECORD)))
-    records = laid_out.select(
-        "_batch_month", "file_path", "_positions", "_width", texts.alias("record_number", "_text")
+    number = F.zeroifnull("_number").cast("long")
+    records = laid_out.select("*", texts.alias("_number", "_text"))
+    return records.where((number > 0) | (records_before == 0)).select(
+        "_batch_month",
+        "file_path",
+        "_positions",
+        "_width",
+        (number + records_before).alias("record_number"),
+        "_text",
     )
-    return records.withColumn("record_number", F.zeroifnull("record_number").cast("long"))
 
 
 def type_records(split: DataFrame) -> DataFrame:
-    """Turn the output of `split_records` into typed trip records.
+    """Turn the texts of records into typed trip records.
 
     Beside the trip columns and the file's two, a row has `is_faulty` and its `record_number`. Every
     file also yields a row numbered 0, which stands for its header and is no trip.
@@ -130,8 +144,12 @@ def trip_file_faults(files: DataFrame) -> DataFrame:
     return _text_columns(_spread_records(files)).select("file_path", "record_number", found)
 
 
-def _spread_records(files: DataFrame) -> DataFrame:
-    return spread_by_month(split_records(files), F.col("record_number"))
+def _spread_records(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    if is_packed(files):
+        return _spread_by_month(_split_records(files, F.lit(0)), F.col("record_number"))
+    cut = partial(file_pieces, piece_bytes=piece_bytes)
+    listed = files.select("file_path", "csv_text", location(files))
+    return split_pieces(listed.mapInArrow(cut, PIECE_COLUMNS), "/")
 
 
 def _text_columns(split: DataFrame) -> DataFrame:
@@ -146,7 +164,7 @@ def _text_columns(split: DataFrame) -> DataFrame:
 
 def _fields(record: Column) -> Column:
     # A quote that is never closed swallows the added comma, which leaves the record a field short.
-    delimited = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    delimited = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({FIELD}),"))
     plain = F.split(record, ",")
     return F.when(record.contains('"'), F.transform(delimited, _unquoted)).otherwise(plain)
 
@@ -158,7 +176,10 @@ def _unquoted(field: Column) -> Column:
 
 def _typed(field: StructField) -> Column:
     text = F.col(field.name)
-    return F.when(text.rlike(_SPELLINGS[field.dataType]), text.try_cast(field.dataType))
+    value = F.when(text.rlike(_SPELLINGS[field.dataType]), text.try_cast(field.dataType))
+    if field.dataType == schemas.DOUBLE:
+        return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+    return value
 
 
 def _is_header() -> Column:

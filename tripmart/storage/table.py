@@ -13,7 +13,7 @@ or refused write changes nothing. Nothing is ever deleted here; see `Table.unuse
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -81,18 +81,25 @@ class Table:
     def replace_partitions(
         self,
         rows: DataFrame,
-        clear: Iterable[date] = (),
+        clear: Collection[date] = (),
         notes: Record | None = None,
         rebalance: bool = True,
+        audit: Callable[[DataFrame], Collection[date]] | None = None,
     ) -> int:
         """Replace the partitions that occur in `rows` and return the number of rows written.
 
         Partitions in `clear` are replaced even if no row is left for them. Rows whose columns
         differ from the stored ones are refused. Pass `rebalance=False` to save a shuffle when the
-        rows are already grouped by partition.
+        rows are already grouped by partition. An `audit` gets the rows as they were written and
+        returns the partitions that may be published; the others stay as they were.
         """
         require_same_columns(rows.schema, self.schema)
         folders, count = self._write(rows, rebalance)
+        if audit:
+            sound = audit(self._scan(folders))
+            folders = [folder for folder in folders if partition_of(folder) in sound]
+            if not folders and not clear:
+                return count
         replaced = {*clear, *map(partition_of, folders)}
         kept = [folder for day, folder in self.partition_folders().items() if day not in replaced]
         self._publish(kept + folders, notes)

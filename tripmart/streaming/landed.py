@@ -1,5 +1,7 @@
 """Streams of landing files that feed a warehouse folder, in place of the scheduled loads."""
 
+import logging
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,21 +11,25 @@ from tripmart import schemas
 from tripmart.functions.text import is_padded_id
 from tripmart.models.trips import fct_trips, known_station_ids, station_id_uses, trips_deduplicated
 from tripmart.operators.combine import union_all
+from tripmart.operators.joins import attach
 from tripmart.operators.materialize import checkpoint, measure
 from tripmart.operators.periods import distinct_days, rows_since
 from tripmart.operators.ranking import keep_latest
 from tripmart.plans.incremental import advance_history, replace_since
-from tripmart.plans.loads import load_station_feeds, load_trip_csv_files
+from tripmart.plans.loads import load_station_feeds, load_trip_records, report_misplaced_files
 from tripmart.plans.warehouse import Warehouse
-from tripmart.schemas import DATE, columns
+from tripmart.schemas import DATE, STRING, columns
 from tripmart.sources.station_feed import snapshot_date
-from tripmart.sources.trip_csv import trip_files
+from tripmart.sources.trip_csv import latest_trip_files, read_trip_records
 from tripmart.storage.contract import Contract
 from tripmart.storage.table import Table
 from tripmart.streaming.job import UpsertJob
 
+logger = logging.getLogger(__name__)
+
 RECEIVED_FILES = Contract(
-    columns(*schemas.TRIP_CSV_FILES, _batch_month=DATE), partition_by="_batch_month"
+    columns(*schemas.TRIP_CSV_FILES[:-1], parsed_in=STRING, _batch_month=DATE),
+    partition_by="_batch_month",
 )
 RECEIVED_FEEDS = Contract(
     columns(*schemas.STATION_FEEDS, _snapshot_date=DATE), partition_by="_snapshot_date"
@@ -33,10 +39,10 @@ RECEIVED_FEEDS = Contract(
 class TripFiles(UpsertJob):
     """Keeps the raw trips, the deduplicated trips and the trip fact equal to a fresh build.
 
-    A month stands or falls as a whole, and its files can come in several deliveries. So the files
-    are kept, and each touched month is loaded again from all of them. While one of them has a
-    fault, the month holds no rows. That would also withdraw a month that came from elsewhere, so
-    the job refuses a warehouse whose trips were loaded before it.
+    A month stands or falls as a whole, and its files can come in several deliveries. So each file
+    is parsed once, its records are kept, and a touched month is put together again from those.
+    While one of its files has a fault, it holds no rows. That would also withdraw a month that came
+    from elsewhere, so the job refuses a warehouse whose trips were loaded before it.
     """
 
     name = "trip_files"
@@ -45,19 +51,20 @@ class TripFiles(UpsertJob):
         super().__init__(spark, folder)
         self.warehouse = Warehouse(spark, folder)
         self.received = Table(spark, f"{folder}/received_trip_files", RECEIVED_FILES)
+        self.parsed = f"{folder}/parsed_trip_files"
         if self.warehouse.raw_table("raw_trips").partitions() and not self.received.version:
             raise ValueError(f"{folder} holds trips that did not come through this stream")
 
     def apply(self, delivery: DataFrame, number: int) -> None:
-        files = trip_files(delivery)
+        report_misplaced_files(delivery)
+        files = latest_trip_files(delivery)
         months = distinct_days(files, "_batch_month")
         if not months:
             return
-        known = self.received.read_partitions(months).unionByName(files)
-        counting = keep_latest(known, ["file_path"], ["landed_at", "file_id"])
-        self.received.replace_partitions(counting)
+        if self.received.notes.get("delivery") != number:
+            self._receive(files, months, number)
         raw_trips = self.warehouse.raw_table("raw_trips")
-        load_trip_csv_files(self.received.read_partitions(months), raw_trips, clear=months)
+        load_trip_records(self._counting_records(months), raw_trips, clear=months)
         since = self._update_deduplicated(months[0], number)
         enriched = rows_since(self.warehouse["trips_enriched"], "_batch_month", since)
         replace_since(self.warehouse.table("fct_trips"), fct_trips(enriched), since)
@@ -65,6 +72,26 @@ class TripFiles(UpsertJob):
     def result(self) -> DataFrame:
         return self.warehouse["fct_trips"]
 
+    def _receive(self, files: DataFrame, months: list[date], number: int) -> None:
+        """Parse new files into a folder of their own, and note which file counts for each path."""
+        folder = f"delivery-{uuid.uuid4().hex}"
+        by_month = read_trip_records(files).write.partitionBy("_batch_month")
+        by_month.parquet(f"{self.parsed}/parsed_in={folder}")
+        listed = files.withColumn("parsed_in", F.lit(folder)).select(RECEIVED_FILES.schema.names)
+        known = self.received.read_partitions(months).unionByName(listed)
+        counting = keep_latest(known, ["file_path"], ["landed_at", "file_id"])
+        self.received.replace_partitions(counting, notes={"delivery": number})
+
+    def _counting_records(self, months: list[date]) -> DataFrame:
+        """The parsed records of the files that count in these months."""
+        counting = measure(self.received.read_partitions(months), at=F.collect_set("parsed_in"))
+        folders = (f"{self.parsed}/parsed_in={name}" for name in counting.metrics["at"])
+        stored = self.spark.read.option("basePath", self.parsed).parquet(*folders)
+        same = {name: name for name in ("file_path", "parsed_in")}
+        return attach(
+            stored.where(F.col("_batch_month").isin(months)), counting, same, {}, "left_semi"
+        )
+
     def _update_deduplicated(self, first_touched: date, number: int) -> date | None:
         """Rewrite what the delivery made stale; return from which month on, or None for all.
 
@@ -111,6 +138,8 @@ class StationFeeds(UpsertJob):
 
     A day's snapshot is made of all its areas, which can come in several deliveries. So the
     documents are kept, each touched day is loaded again, and the history is redone from that day.
+    A day that was loaded in another way lacks its other areas' documents, so it is refused with a
+    warning; the daily job can load it again.
     """
 
     name = "station_feeds"
@@ -122,9 +151,10 @@ class StationFeeds(UpsertJob):
 
     def apply(self, delivery: DataFrame, number: int) -> None:
         documents = delivery.withColumn("_snapshot_date", snapshot_date())
-        days = distinct_days(documents, "_snapshot_date")
+        days = self._own_days(distinct_days(documents, "_snapshot_date"))
         if not days:
             return
+        documents = documents.where(F.col("_snapshot_date").isin(days))
         known = self.received.read_partitions(days).unionByName(documents)
         self.received.replace_partitions(known.dropDuplicates(["fetch_id"]))
         warehouse = self.warehouse
@@ -138,3 +168,10 @@ class StationFeeds(UpsertJob):
 
     def result(self) -> DataFrame:
         return self.warehouse["snp_stations"]
+
+    def _own_days(self, days: list[date]) -> list[date]:
+        loaded = set(self.warehouse.raw_table("raw_stations").partitions())
+        foreign = loaded.difference(self.received.partitions())
+        for day in sorted(foreign.intersection(days)):
+            logger.warning("Refused the feeds of %s, which did not come through this stream", day)
+        return [day for day in days if day not in foreign]
