@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import clock
+from tripmart.models.stations import StationSource, with_station_columns
 from tripmart.models.trips import station_events
 from tripmart.operators.joins import point_in_time_join
 from tripmart.operators.materialize import measure
@@ -16,17 +17,18 @@ from tripmart.operators.running import balance_extremes, running_sum
 _FLOWS = ("departures_cnt", "arrivals_cnt", "net_flow")
 
 
-def rebalancing_candidates(daily: DataFrame, stations: DataFrame, count: int = 20) -> DataFrame:
+def rebalancing_candidates(daily: DataFrame, stations: StationSource, count: int = 20) -> DataFrame:
     """The `count` stations that lost the most bikes overall, worst first."""
     totals = daily.groupBy("station_id").agg(
         *(F.sum(name).alias(name) for name in _FLOWS),
         F.count_if(F.col("net_flow") < 0).alias("losing_days_cnt"),
     )
-    losers = totals.where(F.col("net_flow") < 0).join(stations, "station_id", "left")
     worst_first = ("net_flow", "station_id")
     rank = F.row_number().over(Window.orderBy(*worst_first)).cast("long").alias("loss_rank")
-    worst = losers.orderBy(*worst_first).limit(count)
-    return worst.select(rank, "station_id", "station_name", "capacity", *_FLOWS, "losing_days_cnt")
+    worst = totals.where(F.col("net_flow") < 0).orderBy(*worst_first).limit(count)
+    wanted = ("station_name", "capacity")
+    described = with_station_columns(worst.select(rank, "*"), stations, wanted)
+    return described.select("loss_rank", "station_id", *wanted, *_FLOWS, "losing_days_cnt")
 
 
 def dense_station_days(daily: DataFrame, stations: DataFrame, calendar: DataFrame) -> DataFrame:

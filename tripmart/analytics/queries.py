@@ -27,7 +27,7 @@ from tripmart.storage.table import Table
 def rebalancing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty stations that lose the most bikes."""
     models = LiveModels(spark, data_dir)
-    return flows.rebalancing_candidates(models["fct_station_daily"], models["dim_stations"])
+    return flows.rebalancing_candidates(models["fct_station_daily"], models.stations_among)
 
 
 def dense_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def route_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten most ridden routes, for members and for casual riders."""
     models = LiveModels(spark, data_dir)
-    return routes.top_routes(models["fct_trips"], models["dim_stations"])
+    return routes.top_routes(models["fct_trips"], models.stations_among)
 
 
 def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.models.stations import StationSource, with_station_columns
 from tripmart.models.trips import (
     ELECTRIC,
     RIDER_TYPES,
@@ -91,7 +92,7 @@ def route_imbalance(trips: DataFrame) -> DataFrame:
     return with_group_share(losses, ["from_station_id"], "net_bikes", "loss_share")
 
 
-def top_routes(trips: DataFrame, stations: DataFrame, count: int = 10) -> DataFrame:
+def top_routes(trips: DataFrame, stations: StationSource, count: int = 10) -> DataFrame:
     """The `count` most ridden routes of each month and rider type, with current station names."""
     ranked_by = ["month_start_date", "rider_type"]
     eligible = docked_trips(trips).where(
@@ -101,10 +102,7 @@ def top_routes(trips: DataFrame, stations: DataFrame, count: int = 10) -> DataFr
         F.count("*").alias("trips_cnt")
     )
     top = top_per_group(routes, ranked_by, [F.desc("trips_cnt"), *ROUTE], count, "route_rank")
-    for side in ("start", "end"):
-        names = stations.select("station_id", "station_name")
-        of_side = names.toDF(f"{side}_station_id", f"{side}_station_name")
-        top = top.join(of_side, f"{side}_station_id", "left")
+    top = with_station_columns(top, stations, ["station_name"], ("start_", "end_"))
     return top.select(
         *ranked_by, "route_rank", *ROUTE, "start_station_name", "end_station_name", "trips_cnt"
     )

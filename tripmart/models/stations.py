@@ -1,6 +1,6 @@
 """Stations as the feed lists them, as trips show them, and the two dimensions made of both."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,8 @@ from tripmart.functions.clock import utc_text
 from tripmart.functions.geo import is_on_globe
 from tripmart.models.trips import station_events
 from tripmart.operators import history
+from tripmart.operators.joins import keep_listed
+from tripmart.operators.materialize import Measured, measure
 from tripmart.operators.periods import distinct_days, latest_snapshot
 from tripmart.operators.ranking import keep_latest
 
@@ -22,6 +24,9 @@ POSITION = ("station_lat", "station_lng")
 # What both the feed and the trips know about a station.
 _DESCRIPTION = ("station_name", *POSITION)
 
+# The station dimension, or a function that derives its rows for a list of ids.
+StationSource = DataFrame | Callable[[Measured], DataFrame]
+
 
 def daily_listings(staged: DataFrame) -> DataFrame:
     """One row per station and snapshot day. Of a station listed twice, the greater row counts."""
@@ -41,8 +46,11 @@ def working_stations(current: DataFrame) -> DataFrame:
     return usable.select("station_id", *POSITION)
 
 
-def stations_from_trips(trips: DataFrame) -> DataFrame:
-    """Every station seen in trips, as its latest event describes it, with its span of activity."""
+def stations_from_trips(trips: DataFrame, only: Measured | None = None) -> DataFrame:
+    """Every station seen in trips, as its latest event describes it, with its span of activity.
+
+    `only` narrows this to a list of ids.
+    """
     events = station_events(
         trips,
         station_name=("start_station_name", "end_station_name"),
@@ -50,6 +58,8 @@ def stations_from_trips(trips: DataFrame) -> DataFrame:
         station_lng=("start_lng", "end_lng"),
         event_at=("started_at", "ended_at"),
     )
+    if only is not None:
+        events = keep_listed(events, only, "station_id")
     # An aggregate, unlike a window, reduces a busy station inside each task before the shuffle.
     newest_first = F.struct(
         F.col("event_at").isNull().alias("is_undated"),
@@ -88,6 +98,21 @@ def backdated_versions(versions: DataFrame) -> DataFrame:
     return history.backdate_first_versions(versions, "station_id")
 
 
+def with_station_columns(
+    rows: DataFrame, stations: StationSource, wanted: Sequence[str], prefixes: Sequence[str] = ("",)
+) -> DataFrame:
+    """Add columns of `dim_stations` to a short report, for each prefix of `station_id` in it."""
+    report = measure(rows)
+    if callable(stations):
+        named = F.explode(F.array(*(f"{prefix}station_id" for prefix in prefixes)))
+        stations = stations(report.select(named.alias("station_id")))
+    rows, described = report.rows, stations.select("station_id", *wanted)
+    for prefix in prefixes:
+        renamed = described.toDF(*(prefix + name for name in described.columns))
+        rows = rows.join(renamed, f"{prefix}station_id", "left")
+    return rows
+
+
 def dim_stations(current: DataFrame, from_trips: DataFrame) -> DataFrame:
     """Every station that is listed now or was ever ridden. Trips fill the feed's gaps."""
     listed = current.withColumn("is_in_gbfs", F.lit(True))

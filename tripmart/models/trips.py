@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tripmart import schemas
 from tripmart.functions import clock, geo, text
-from tripmart.operators.joins import attach
-from tripmart.operators.materialize import Measured, computed_once, measure
-from tripmart.operators.ranking import keep_latest_of_rare_repeats
+from tripmart.operators.joins import HotKeys, attach
+from tripmart.operators.materialize import Measured, computed_once, measure, spill
+from tripmart.operators.ranking import keep_latest
 from tripmart.session import concurrently
 
 # The valid rider and bike types, as the source spells them.
@@ -43,19 +43,38 @@ def trips_deduplicated(staged: DataFrame, known_before: DataFrame | None = None)
     Records without a ride id are left out. Every staged record counts as evidence for a station
     id, even a discarded one. `known_before` adds the `known_station_ids` of other trips.
     """
-    known = known_station_ids(staged)
+    return deduplicate(staged, known_before)[0]
+
+
+def deduplicate(staged: DataFrame, known_before: DataFrame | None) -> tuple[DataFrame, int]:
+    """The rows of `trips_deduplicated`, and the number of records that have no ride id.
+
+    The records are read twice: once to rank the copies of each ride, whose winners are stored, and
+    once for their three ids alone. The few rides with a short station id are stored apart, so that
+    only they go through the joins that repair it.
+    """
+    start_is_short, end_is_short = (text.is_short_id(F.col(column)) for column in ROUTE)
+    is_suspect = F.coalesce(start_is_short | end_is_short, F.lit(False))
+    latest = latest_copies(staged).withColumn("is_suspect", is_suspect)
+    uses = station_id_uses(staged, "ride_id").groupBy("station_id")
+    census = uses.agg(F.count("*").alias("uses"), F.count_if(F.isnull("ride_id")).alias("lacking"))
     if known_before is not None:
-        known = known.unionByName(known_before).distinct()
-    latest, lookup = concurrently(
-        staged.sparkSession, lambda: latest_copies(staged), lambda: measure(known)
+        earlier = known_before.select(F.col("padded_id").alias("station_id"))
+        both = census.unionByName(earlier, allowMissingColumns=True).groupBy("station_id")
+        census = both.agg(*(F.sum(name).alias(name) for name in ("uses", "lacking")))
+    rides, ids = concurrently(
+        staged.sparkSession,
+        lambda: spill(latest, "is_suspect"),
+        lambda: measure(census, lacking=F.sum("lacking")),
     )
-    return repair_station_ids(latest, lookup)
+    repaired = repair_station_ids(rides.where("is_suspect"), ids)
+    rows = rides.where("NOT is_suspect").unionByName(repaired).drop("is_suspect")
+    return rows, (ids.metrics["lacking"] or 0) // len(ROUTE)
 
 
 def latest_copies(staged: DataFrame) -> DataFrame:
     """The winning copy of every ride that has an id."""
-    rides = staged.where(F.col("ride_id").isNotNull())
-    return keep_latest_of_rare_repeats(rides, ["ride_id"], COPY_PRECEDENCE)
+    return keep_latest(staged.where(F.col("ride_id").isNotNull()), ["ride_id"], COPY_PRECEDENCE)
 
 
 def station_id_uses(trips: DataFrame, *keep: str) -> DataFrame:
@@ -70,19 +89,16 @@ def known_station_ids(trips: DataFrame) -> DataFrame:
     return known.select(text.unpadded(station_id).alias("short_id"), station_id.alias("padded_id"))
 
 
-def repair_station_ids(trips: DataFrame, known: Measured) -> DataFrame:
-    """Pad a short station id only if its padded twin is known, since some ids truly are short."""
-    if known.fits_broadcast:
-        return _pad_known_ids(trips, known)
-    # Only the few trips that have a short id go through the two shuffles.
-    start_is_short, end_is_short = (text.is_short_id(F.col(column)) for column in ROUTE)
-    suspect = F.coalesce(start_is_short | end_is_short, F.lit(False))
-    return trips.where(~suspect).unionByName(_pad_known_ids(trips.where(suspect), known))
-
+def repair_station_ids(trips: DataFrame, ids: Measured) -> DataFrame:
+    """Pad a short station id only if its padded twin is known, since some ids truly are short.
 
-def _pad_known_ids(trips: DataFrame, known: Measured) -> DataFrame:
+    `ids` has every known `station_id` with its number of `uses`.
+    """
+    padded = ids.where(text.is_padded_id(F.col("station_id")))
+    twins = padded.select(text.unpadded(F.col("station_id")).alias("short_id"), "station_id")
+    hubs = HotKeys(ids.rows.select("station_id", "uses"), ["ride_id"], times="uses")
     for column in ROUTE:
-        trips = attach(trips, known, {column: "short_id"}, {"padded_id": "_padded"})
+        trips = attach(trips, twins, {column: "short_id"}, {"station_id": "_padded"}, hot=hubs)
         trips = trips.withColumn(column, F.coalesce("_padded", column)).drop("_padded")
     return trips
 

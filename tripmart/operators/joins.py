@@ -21,20 +21,22 @@ _STREAM_SALTS = 32
 class HotKeys:
     """How to split the frequent keys of a shuffled join. One instance can serve several joins.
 
-    `occurrences` has only the key columns, with a row per fact. It is counted once, and only if a
-    join needs it. `spread_by` names the fact columns that tell the rows of one key apart.
+    `occurrences` has the key columns, with a row per fact or per `times` facts. It is counted once,
+    and only if a join needs it. `spread_by` names the columns that tell one key's facts apart.
     """
 
     occurrences: DataFrame
     spread_by: Sequence[str]
+    times: str | None = None
 
     @cached_property
     def parts(self) -> DataFrame:
         """The hash of each key that is too large for one task, with the parts to split it into."""
         settings = self.occurrences.sparkSession.conf
         most = int(settings.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        by_key = self.occurrences.groupBy(F.xxhash64(*self.occurrences.columns).alias("_hot"))
-        parts = by_key.agg(F.ceil(F.count("*") / most).alias("_parts"))
+        key = F.xxhash64(*(name for name in self.occurrences.columns if name != self.times))
+        size = F.sum(self.times) if self.times else F.count("*")
+        parts = self.occurrences.groupBy(key.alias("_hot")).agg(F.ceil(size / most).alias("_parts"))
         return measure(parts.where(F.col("_parts") > 1)).hinted
 
 

@@ -47,15 +47,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spill(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet.
+def spill(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, with a folder for each value of `partition_by`.
 
     This costs a little more, and in return readers skip the columns they do not need and the
     optimizer knows the true size. A checkpoint keeps its old estimate, which a loop of self-joins
     would square in every pass.
     """
     path = scratch_folder(rows.sparkSession, "spill")
-    rows.write.parquet(path, compression="zstd")
+    rows.write.parquet(path, partitionBy=partition_by or None, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.materialize import checkpoint, measure, spill
-
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -25,27 +23,3 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """The greatest row of each key, compared by the columns in `order` with nulls lowest."""
     descending = [F.desc_nulls_last(column) for column in order]
     return top_per_group(rows, keys, descending, 1, "_rank").drop("_rank")
-
-
-def keep_latest_of_rare_repeats(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The result of `keep_latest`, found with less work when most keys occur only once.
-
-    A first pass shuffles just a hash of each key to find those that repeat. If these are few
-    enough to broadcast, only their rows are shuffled and ranked. All others pass straight through,
-    so later steps read no more columns of them than they need. Keys that merely share a hash are
-    still ranked apart. With too many repeats, all rows are ranked in one shuffle, and the result is
-    stored so that no later step has to repeat it.
-    """
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("_repeated")).count()
-    repeated = measure(counts.where(F.col("count") > 1).select("_repeated"))
-    if repeated.count == 0:
-        return rows
-    if not repeated.fits_broadcast:
-        return spill(keep_latest(rows, keys, order))
-    repeats = key_hash == F.col("_repeated")
-    contested = rows.join(repeated.hinted, repeats, "left_semi")
-    winners = checkpoint(keep_latest(contested, keys, order))
-    return rows.join(repeated.hinted, repeats, "left_anti").unionByName(winners)

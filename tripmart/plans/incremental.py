@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.models.stations import snp_stations
-from tripmart.models.trips import fct_trips, known_station_ids, trips_deduplicated
+from tripmart.models.trips import deduplicate, fct_trips, known_station_ids
 from tripmart.operators.combine import union_all
 from tripmart.operators.history import last_change_day, rewind_history
 from tripmart.operators.periods import distinct_days, rows_since
@@ -46,10 +46,9 @@ def advance_deduplicated(table: Table, staged: DataFrame, full_refresh: bool = F
     mark = None if full_refresh else table.high_water_mark()
     scope = rows_since(staged, "_batch_month", mark)
     stored_ids = _StoredStationIds(table, mark)
-    rows, without_id, _ = concurrently(
+    (rows, without_id), _ = concurrently(
         table.spark,
-        lambda: trips_deduplicated(scope, stored_ids.read() if mark else None),
-        scope.where(F.col("ride_id").isNull()).count,
+        lambda: deduplicate(scope, stored_ids.read() if mark else None),
         stored_ids.remember_settled,
     )
     count = replace_since(table, rows, mark, {"rows_without_ride_id": without_id})

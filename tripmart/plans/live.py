@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators.materialize import spill
+from tripmart.models.stations import dim_stations, stations_from_trips
+from tripmart.operators.joins import keep_listed
+from tripmart.operators.materialize import Measured, spill
 from tripmart.plans.catalog import MODELS
 from tripmart.plans.warehouse import scratch_warehouse
 from tripmart.session import concurrently
@@ -30,6 +32,11 @@ class LiveModels:
         steps = (lambda rows=self[name]: spill(rows) for name in names)
         self._rows.update(zip(names, concurrently(self.spark, *steps), strict=True))
 
+    def stations_among(self, ids: Measured) -> DataFrame:
+        """The rows of `dim_stations` for the listed ids, without describing any other station."""
+        current = keep_listed(self["stations_current"], ids, "station_id")
+        return dim_stations(current, stations_from_trips(self["trips_deduplicated"], ids))
+
     def published(self, name: str) -> DataFrame:
         """Store just this model under its contract, in a scratch warehouse, and read it back."""
         table = scratch_warehouse(self.spark).table(name)
