@@ -82,18 +82,28 @@ def test_neighbours_are_found_at_the_poles_and_the_date_line(spark):
 
 def test_parallel_allocation_equals_going_one_by_one(spark):
     random = Random(3)
-    supply, demand = ([random.choice([1, 2, 5, 40]) for _ in range(60)] for _ in range(2))
-    links = {(random.randrange(60), random.randrange(60)) for _ in range(500)}
-    pairs = sorted((random.randrange(8), g, t, supply[g], demand[t]) for g, t in sorted(links))
+    sites = [random.randrange(40) for _ in range(120)]
+    left = [random.choice([1, 2, 5, 40]) * random.choice([1, -1]) for _ in sites]
+    links = {(a, b): random.randrange(4) for a in range(40) for b in range(a - 3, a + 4)}
+    members = [(0, site, member, left[member]) for member, site in enumerate(sites)]
+    pairs = [(g, t) for g in range(120) for t in range(120) if left[g] > 0 > left[t]]
+    turns = [(links[sites[g], sites[t]], g, t) for g, t in pairs if (sites[g], sites[t]) in links]
     expected = []
-    for rank, giver, taker, _, _ in pairs:
-        if amount := min(supply[giver], demand[taker]):
-            supply[giver] -= amount
-            demand[taker] -= amount
-            expected.append((rank, giver, taker, amount))
-    rows = tuples(spark, "rank long, giver long, taker long, supply long, demand long", pairs)
-    result = allocate_greedily(rows, ["giver"], ["taker"], ["rank", "giver", "taker"])
-    assert values_of(result, *result.columns) == expected
+    for distance, giver, taker in sorted(turns):
+        if amount := min(left[giver], -left[taker]):
+            left[giver] -= amount
+            left[taker] += amount
+            expected.append((distance, giver, taker, amount))
+    rows = tuples(spark, "group long, site long, member long, balance long", members)
+    ways = tuples(
+        spark, "a long, b long, distance long", [(*way, far) for way, far in links.items()]
+    )
+    result = allocate_greedily(
+        rows.withColumn("site", F.array("site")),
+        ways.selectExpr("array(a) AS site", "array(b) AS to_site", "distance"),
+        lambda number: F.floor((F.col("site")[0] + 8 * number) / 16),
+    )
+    assert values_of(result, "distance", "giver", "taker", "amount") == expected
 
 
 def test_roots_of_long_chains(spark):

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import values_of
 from tests.support.expected import assert_is_right
-from tests.support.samples import frame, listing, month, trip, write_export
+from tests.support.metrics import counted_rows
+from tests.support.samples import exported_rows, frame, listing, month, trip, write_export
 from tripmart.analytics.rebalancing import truck_tours, weekly_moves
-from tripmart.models.trips import COPY_PRECEDENCE, latest_copies
+from tripmart.models.trips import COPY_PRECEDENCE
 from tripmart.operators.joins import HOT_KEY_SETTING, attach
 from tripmart.operators.materialize import BROADCAST_LIMIT_SETTING, measure
 from tripmart.operators.ranking import keep_latest
+from tripmart.plans.catalog import MODELS
 from tripmart.plans.jobs import advance_trip_tables
 from tripmart.plans.live import LiveModels
 from tripmart.plans.warehouse import Warehouse
@@ -36,7 +38,10 @@ def operators(plan):
 
 def test_the_station_day_fact_is_one_narrow_scan_and_one_shuffle(spark, sample_dir, capsys):
     plan = plan_of(LiveModels(spark, sample_dir)["fct_station_daily"], capsys)
-    assert (operators(plan)["Scan parquet"], operators(plan)["Exchange"]) == (1, 1)
+    # The rides are stored in two parts, with and without a short id. Each is scanned once.
+    parts = re.findall(r"PartitionFilters:.*, (NOT )?is_suspect", plan)
+    assert (sorted(parts), operators(plan)["Scan parquet"]) == (["", "NOT "], 2)
+    assert operators(plan)["Exchange"] == 1
     assert not re.search(r"ReadSchema:.*(station_name|_lat)", plan)
 
 
@@ -47,10 +52,18 @@ def test_copies_of_a_ride_are_thinned_out_before_the_shuffle(spark, sample_dir,
     assert len(re.findall(r"hashpartitioning\(ride_id", plan)) == 1
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-def test_many_repeats_are_resolved_once_and_without_a_broadcast(spark, sample_dir, capsys):
-    plan = plan_of(latest_copies(LiveModels(spark, sample_dir)["stg_trips"]), capsys)
-    assert (operators(plan)["Exchange"], operators(plan)["BroadcastExchange"]) == (0, 0)
+@pytest.mark.parametrize("may_broadcast", [True, False])
+@pytest.mark.parametrize(
+    ("name", "passes"), [("trips_deduplicated", 4), ("fct_trips", 4), ("trips_station_as_of", 7)]
+)
+def test_trips_are_read_only_a_few_times(spark, request, sample_dir, name, passes, may_broadcast):
+    if not may_broadcast:
+        request.getfixturevalue("without_broadcasts")
+    with counted_rows(spark) as rows:
+        result = QUERIES[name](spark, sample_dir)
+        if name not in MODELS:
+            result.write.format("noop").mode("overwrite").save()
+    assert 2 < rows["read"] / len(exported_rows(sample_dir, "raw_trips")) <= passes + 0.1
 
 
 @pytest.mark.usefixtures("without_broadcasts")
@@ -80,6 +93,10 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir):
         "rebalancing_zones",
         "ride_time_to_charging",
         "load_trip_archives",
+        "rebalancing_candidates",
+        "trips_deduplicated_incremental",
+        "fct_trips_incremental",
+        "monthly_trips_job",
     )
     steps = (lambda name=name: QUERIES[name](spark, awkward_dir).toArrow() for name in names)
     for name, result in zip(names, concurrently(spark, *steps), strict=True):
@@ -148,17 +165,33 @@ def test_stations_that_share_a_position_move_bikes_as_any_others_do(spark, tmp_p
     assert_is_right("rebalancing_moves", moves.toArrow(), folder)
 
 
-def test_a_placeholder_position_does_not_pair_all_its_stations(spark):
-    stations = spark.range(100_000).selectExpr(
+@pytest.mark.parametrize(
+    "latitude",
+    ["0d", "if(id = 0, 1e-6, 0d)", "id % 2 * 1e-3"],
+    ids=["one site", "one station beside it", "two sites"],
+)
+def test_a_placeholder_position_does_not_pair_all_its_stations(spark, latitude):
+    moves = moves_between(spark, 100_000, latitude, "if(id % 2 = 0, 3, -2)")
+    assert moves.agg(F.sum("bikes_cnt")).first()[0] == 100_000
+
+
+def test_a_long_chain_of_dependent_moves_takes_few_passes(spark):
+    ever_further_apart = "40 + id * 0.002 + id * id * 0.00001"
+    moves = moves_between(spark, 200, ever_further_apart, "if(id = 0, 1, if(id % 2 = 0, 2, -2))")
+    assert values_of(moves, "bikes_cnt") == [1] * 199
+    assert len({file.rpartition("/")[0] for file in moves.inputFiles()}) <= 6
+
+
+def moves_between(spark, count, latitude, net_flow):
+    stations = spark.range(count).selectExpr(
         "string(id) AS station_id",
-        "0d AS station_lat",
+        f"double({latitude}) AS station_lat",
         "0d AS station_lng",
         "20 AS capacity",
         "DATE '2026-01-05' AS date_day",
-        "bigint(if(id % 2 = 0, 3, -2)) AS net_flow",
+        f"bigint({net_flow}) AS net_flow",
     )
-    moves = weekly_moves(stations.select("station_id", "date_day", "net_flow"), stations)
-    assert moves.agg(F.sum("bikes_cnt")).first()[0] == 100_000
+    return weekly_moves(stations.select("station_id", "date_day", "net_flow"), stations)
 
 
 def test_recurring_loads_skip_what_landed_earlier(spark, tmp_path, capsys):

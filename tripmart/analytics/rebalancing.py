@@ -11,8 +11,8 @@ from tripmart.analytics import touring
 from tripmart.functions.geo import cartesian_m
 from tripmart.models.stations import POSITION, working_stations
 from tripmart.operators.combine import union_all
-from tripmart.operators.matching import allocate_greedily, pair_queues, queue_up
-from tripmart.operators.materialize import checkpoint
+from tripmart.operators.matching import allocate_greedily, queue_up
+from tripmart.operators.materialize import checkpoint, spill
 from tripmart.operators.spatial import pairs_within
 from tripmart.schemas import DATE, DOUBLE, LONG, STRING, columns
 
@@ -33,61 +33,37 @@ _VISIT = columns(
 # Two near points can be parted once along each of three axes, so one of four grids unites them.
 _FURTHER_SHIFTS = (0.25, 0.5, 0.75)
 
+# The widths of the areas in which moves are settled, pass by pass, in multiples of the radius.
+_AREA_RADII = (16, 32, 64, 128)
+
 
 def weekly_moves(daily: DataFrame, current: DataFrame, radius_m: int = 1000) -> DataFrame:
     """Each week's moves from stations with a surplus to needy ones nearby, nearest pairs first.
 
-    Neighbours are found once, between sites, which are the distinct positions. The stations of one
-    site first settle among themselves. So even a placeholder position that a large part of the feed
-    shares does not produce all pairs of its stations.
+    Neighbours are found once, between sites, which are the distinct positions. So even placeholder
+    positions that a large part of the feed shares do not produce all pairs of their stations.
     """
-    stations = checkpoint(_with_sites(working_stations(current)))
-    sites = stations.where(F.col("station_id") == F.col("site")).select("site", *POSITION)
+    position = F.array(*(F.col(axis) + 0.0 for axis in POSITION))
+    stations = checkpoint(working_stations(current).withColumn("site", position))
+    sites = stations.select("site", *POSITION).distinct()
     here, there = ("from_lat", "from_lng"), ("to_lat", "to_lng")
     near = pairs_within(
         sites.toDF("site", *here), sites.toDF("to_site", *there), here, there, radius_m
     )
-    neighbours = checkpoint(near.select("site", "to_site", "distance_m"))
-
-    by_week = daily.groupBy(F.trunc("date_day", "week").alias("week"), "station_id")
-    balances = by_week.agg(F.sum("net_flow").alias("balance")).join(stations, "station_id")
-    # Sites under half a metre apart tie at distance 0, so their stations cannot go first.
-    tying = neighbours.where((F.col("distance_m") == 0) & (F.col("site") != F.col("to_site")))
-    shared = F.when(F.col("count").isNull(), F.col("site")).otherwise(F.col("station_id"))
-    pooled = balances.join(tying.groupBy("site").count(), "site", "left").withColumn("pool", shared)
-    pool = ["week", "pool"]
-    queues = checkpoint(queue_up(pooled.drop(*POSITION), pool, ["station_id"], "balance"))
-    on_site = pair_queues(queues, pool, "station_id", "balance").withColumn("distance_m", F.lit(0))
-
-    return union_all([on_site, _moves_between_sites(queues, neighbours)]).select(
-        F.col("week").alias("week_start_date"),
-        F.col("giver").alias("from_station_id"),
-        F.col("taker").alias("to_station_id"),
-        F.col("amount").alias("bikes_cnt"),
-        "distance_m",
-    )
-
+    links = spill(near.select("site", "to_site", F.col("distance_m").alias("distance")))
 
-def _with_sites(stations: DataFrame) -> DataFrame:
-    """Name each station's `site` after the first station at the same position."""
-    sites = stations.groupBy(*POSITION).agg(F.min("station_id").alias("site"))
-    return stations.join(sites, list(POSITION))
+    def area_in_pass(number: int) -> Column:
+        # Few stations are left after each pass, so the areas can grow.
+        width = _AREA_RADII[min(number, len(_AREA_RADII) - 1)] * (radius_m + 1)
+        shift = (0.0, *_FURTHER_SHIFTS)[number % 4]
+        axes = cartesian_m(F.col("site")[0], F.col("site")[1])
+        return F.xxhash64(*(F.floor(axis / width + shift) for axis in axes))
 
-
-def _moves_between_sites(queues: DataFrame, neighbours: DataFrame) -> DataFrame:
-    rest = F.col("rest")
-
-    def side(has_rest: Column) -> DataFrame:
-        return queues.where(has_rest).select("week", "site", "station_id", F.abs(rest))
-
-    surpluses = side(rest > 0).toDF("week", "site", "giver", "supply")
-    needs = side(rest < 0).toDF("week", "to_site", "taker", "demand")
-    pairs = surpluses.join(neighbours, "site").join(needs, ["week", "to_site"])
-    return allocate_greedily(
-        pairs.drop("site", "to_site"),
-        giver=["week", "giver"],
-        taker=["week", "taker"],
-        order=["distance_m", "giver", "taker"],
+    by_week = daily.groupBy(F.trunc("date_day", "week").alias("group"), "station_id")
+    balances = by_week.agg(F.sum("net_flow").alias("balance")).join(stations, "station_id")
+    members = balances.withColumnRenamed("station_id", "member")
+    return allocate_greedily(members, links, area_in_pass).toDF(
+        "week_start_date", "from_station_id", "to_station_id", "bikes_cnt", "distance_m"
     )
 
 

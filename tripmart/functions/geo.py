@@ -27,7 +27,7 @@ def is_on_globe(lat: str, lng: str) -> Column:
     return F.col(lat).between(-90, 90) & F.col(lng).between(-180, 180)
 
 
-def cartesian_m(lat: str, lng: str) -> list[Column]:
+def cartesian_m(lat: Column | str, lng: Column | str) -> list[Column]:
     """The position as x, y and z, in metres from the Earth's centre."""
     radius = EARTH_RADIUS_KM * 1000
     from_axis = F.cos(F.radians(lat)) * radius

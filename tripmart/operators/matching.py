@@ -1,49 +1,58 @@
 """Greedy allocation of supply to demand, computed in parallel."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripmart.operators.combine import union_all
-from tripmart.operators.materialize import measure
+from tripmart.operators.materialize import measure, spill
 from tripmart.operators.running import running_sum
+from tripmart.operators.settling import settle
+from tripmart.schemas import LONG, columns
 
 
 def allocate_greedily(
-    pairs: DataFrame, giver: Sequence[str], taker: Sequence[str], order: Sequence[str]
+    members: DataFrame, links: DataFrame, area_in_pass: Callable[[int], Column]
 ) -> DataFrame:
-    """The pairs that move something, with the `amount`, if each in `order` moves all that it can.
+    """Each `giver` and `taker` that move an `amount`, if every pair in turn moves all that it can.
 
-    `giver` and `taker` are the key columns of the two sides, and every pair carries its giver's
-    `supply` and its taker's `demand`. `order` must tell apart any two pairs that share a side.
+    A `member` of a `group` has a `balance`, positive if it gives, and a `site`, which is an array
+    of coordinates. Links lead from a `site` over a `distance` to a `to_site`. The members of linked
+    sites form the pairs, whose turns go by distance, then by giver, then by taker.
 
-    The result is exactly that of going through the pairs one by one. In each pass, a pair assumes
-    that all earlier pairs at its two ends take as much as they could, and moves what would still be
-    left. The first open pair at both of its ends always qualifies, so the passes come to an end.
+    The result is exactly that of going through the pairs one by one, but they are never formed.
+    `area_in_pass` deals the sites into areas, each of which settles what is certain. The rest waits
+    for a pass with other borders, so every link must lie inside an area again and again.
     """
-    identity = [name for name in pairs.columns if name not in ("supply", "demand")]
-    supply, demand, most = F.col("supply"), F.col("demand"), F.col("_most")
-    spare_supply = supply - (running_sum("_most", giver, order) - most)
-    spare_demand = demand - (running_sum("_most", taker, order) - most)
-    is_open = (supply > 0) & (demand > 0)
-
-    moves = []
-    while True:
-        settled = (
-            pairs.withColumn("_most", F.least(supply, demand))
-            .withColumn("_spare", spare_supply)
-            .withColumn("amount", F.greatest(F.least("_spare", spare_demand), F.lit(0)))
-            .withColumn("demand", demand - F.sum("amount").over(Window.partitionBy(*taker)))
-            .where((F.col("amount") > 0) | (demand > 0))
-            .withColumn("supply", supply - F.sum("amount").over(Window.partitionBy(*giver)))
-            .where((F.col("amount") > 0) | (supply > 0))
-        )
-        state = measure(settled.drop("_most", "_spare"), still_open=F.count_if(is_open))
-        moves.append(state.rows.where(F.col("amount") > 0))
-        if not state.metrics["still_open"]:
-            return union_all(moves).groupBy(identity).agg(F.sum("amount").alias("amount"))
-        pairs = state.rows.where(is_open)
+    members = members.select("group", "site", "member", "balance").where("balance != 0")
+    kinds = {field.name: field.dataType for field in members.schema.toNullable()}
+    outcome = columns(**kinds, taker=kinds["member"], amount=LONG, distance=LONG)
+    as_table, is_move = to_arrow_schema(outcome), F.isnotnull("taker")
+    waiting, moves = spill(members), []
+    for number in count():
+        placed = waiting.withColumn("area", area_in_pass(number))
+        by_area = _open_links(placed, links).groupBy("link_group", "link_area")
+        settled = placed.groupBy("group", "area").cogroup(by_area)
+        rows = settled.applyInArrow(lambda own, linked: settle(own, linked, as_table), outcome)
+        state = measure(rows, spill, waiting=F.count_if(~is_move))
+        moves.append(state.rows.where(is_move))
+        if not state.metrics["waiting"]:
+            giver = F.col("member").alias("giver")
+            return union_all(moves).select("group", giver, "taker", "amount", "distance")
+        waiting = state.rows.where(~is_move).select(members.columns)
+
+
+def _open_links(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """The links from a site with givers to one with takers, once for the area of either end."""
+    sides = placed.groupBy("group", "site", "area", (F.col("balance") > 0).alias("gives"))
+    firsts = sides.agg(F.min("member"))
+    givers = firsts.where("gives").drop("gives").toDF("link_group", "site", "here", "giver")
+    takers = firsts.where("NOT gives").drop("gives").toDF("link_group", "to_site", "there", "taker")
+    joined = givers.join(links, "site").join(takers, ["link_group", "to_site"])
+    return joined.withColumn("link_area", F.explode(F.array_distinct(F.array("here", "there"))))
 
 
 def queue_up(rows: DataFrame, keys: Sequence[str], order: Sequence[str], balance: str) -> DataFrame:
@@ -62,23 +71,3 @@ def queue_up(rows: DataFrame, keys: Sequence[str], order: Sequence[str], balance
     served = F.least(size, F.greatest(F.col("_shorter") - F.col("first"), F.lit(0)))
     rest = F.when(own > 0, own - served).otherwise(own + served)
     return queued.select(*rows.columns, "first", served.alias("served"), rest.alias("rest"))
-
-
-def pair_queues(queues: DataFrame, keys: Sequence[str], member: str, balance: str) -> DataFrame:
-    """Each `giver` and `taker` that face each other in the output of `queue_up`, with the `amount`.
-
-    That is the greedy allocation over all pairs of a group, found without forming those pairs.
-    """
-    ends = queues.where(F.col("served") > 0).withColumn("_end", F.col("first") + F.col("served"))
-    backwards = Window.partitionBy(*keys).orderBy(F.desc("_end"))
-
-    def holder(on_side: Column) -> Column:
-        return F.last(F.when(on_side, F.col(member)), ignorenulls=True).over(backwards)
-
-    stretches = ends.select(
-        *keys,
-        holder(F.col(balance) > 0).alias("giver"),
-        holder(F.col(balance) < 0).alias("taker"),
-        (F.col("_end") - F.lead("_end", default=0).over(backwards)).alias("amount"),
-    )
-    return stretches.where(F.col("amount") > 0)
