@@ -1,5 +1,6 @@
 """Streams must end with the batch result, however their input is split, stopped and replayed."""
 
+from datetime import date
 from pathlib import Path
 from random import Random
 
@@ -8,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from tests.support.compare import values_of
 from tests.support.expected import assert_is_right
+from tests.support.metrics import counted_rows
 from tests.support.samples import (
     add_to_export,
     csv_text,
@@ -17,7 +19,6 @@ from tests.support.samples import (
     frame,
     landed_file,
     listing,
-    month,
     trip,
     utc,
 )
@@ -90,13 +91,13 @@ def test_a_correction_moves_a_ride_to_another_hour_and_a_late_old_copy_does_not(
         [trip("r", "2025-12")],
     ]
     job.apply(frame(spark, "raw_trips", deliveries[0]), 0)
-    untouched = job.rides.read_partitions([month("2025-11")]).inputFiles()
+    untouched = job.rides.read_partitions([date(2025, 11, 10)]).inputFiles()
     for number in (1, 1, 2, 2):
         job.apply(frame(spark, "raw_trips", deliveries[number]), number)
     totals = values_of(job.result(), "hour_of_day", "trips_cnt", "duration_minutes_under_24h_sum")
     assert totals == [(8, 1, 15.0), (9, 1, 10.0)]
-    assert job.rides.partitions() == [month("2025-11"), month("2026-02")]
-    assert set(untouched) <= set(job.rides.read().inputFiles())
+    assert job.rides.partitions() == [date(2025, 11, 10), date(2026, 1, 10)]
+    assert untouched and set(untouched) <= set(job.rides.read().inputFiles())
 
 
 def test_an_arrival_in_the_next_month_withdraws_the_alerts_that_it_falls_into(spark, tmp_path):
@@ -158,8 +159,8 @@ def test_plain_files_are_picked_up_and_nothing_happens_without_new_ones(spark, t
         return stream_landed(spark, str(tmp_path), "trip_csv_files")
 
     job = TripFiles(spark, str(tmp_path / "job"))
-    assert land_and_catch_up("monday/202601/a b.csv", "first") == ["first"]
-    assert land_and_catch_up("tuesday/202601/a b.csv", "second") == ["second"]
+    assert land_and_catch_up("delivery=1/202601/a b.csv", "first") == ["first"]
+    assert land_and_catch_up("delivery=2/202601/a b.csv", "second") == ["second"]
     version = job.warehouse.table("fct_trips").version
     job.catch_up(stream())
     assert job.warehouse.table("fct_trips").version == version
@@ -175,3 +176,46 @@ def test_the_file_stream_leaves_trips_from_other_loads_alone(spark, tmp_path):
     raw_trips.overwrite(frame(spark, "raw_trips", [trip()]))
     with pytest.raises(ValueError, match="did not come through this stream"):
         TripFiles(spark, str(tmp_path))
+
+
+def test_the_feed_stream_leaves_days_from_other_loads_alone(spark, tmp_path, caplog):
+    job = StationFeeds(spark, str(tmp_path))
+    both_areas = frame(spark, "raw_stations", [listing("N"), listing("S")])
+    job.warehouse.raw_table("raw_stations").overwrite(both_areas)
+    job.warehouse.refresh("snp_stations")
+    fetches = [
+        fetch(1, "2026-03-01 09:00", feed_json([listing("N")])),
+        fetch(2, "2026-03-02 06:00", feed_json([listing("N"), listing("S"), listing("new")])),
+    ]
+    job.apply(frame(spark, "station_feeds", fetches), 0)
+    versions = values_of(with_text_bounds(job.result()), "station_id", "_snapshot_date", "valid_to")
+    assert [(name, day.day, end[:4]) for name, day, end in versions] == [
+        ("N", 1, "9999"),
+        ("S", 1, "9999"),
+        ("new", 2, "9999"),
+    ]
+    assert "Refused the feeds of 2026-03-01" in caplog.text
+
+
+@pytest.mark.parametrize("job_type", [LatestTrips, HourlyDemand, DrainAlerts])
+def test_one_more_ride_rewrites_only_its_own_day(spark, tmp_path, job_type):
+    def ride(number):
+        day = f"2026-01-{number % 28 + 1:02}"
+        return trip(str(number), at=f"{day} 08:00", until=f"{day} 08:15")
+
+    job = job_type(spark, str(tmp_path))
+    job.apply(frame(spark, "raw_trips", map(ride, range(280))), 0)
+    with counted_rows(spark) as rows:
+        job.apply(frame(spark, "raw_trips", [ride(280)]), 1)
+    assert 10 < rows["written"] < 30
+
+
+def test_a_plain_file_is_parsed_only_once(spark, tmp_path):
+    job = TripFiles(spark, str(tmp_path / "job"))
+    (folder := tmp_path / "trip_csv_files" / "202601").mkdir(parents=True)
+    for name in "ab":
+        (folder / f"{name}.csv").write_text(csv_text([trip(name)]))
+        result = job.catch_up(stream_landed(spark, str(tmp_path), "trip_csv_files"))
+        # Deliberately corrupted, so that parsing it again would reject the month.
+        (folder / f"{name}.csv").write_text("unreadable")
+    assert values_of(result, "ride_id") == ["a", "b"]

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -33,8 +33,8 @@ BATCH_QUALITY = Contract(
     )
 )
 STATION_EVENTS = Contract(
-    columns(ride_id=STRING, station_id=STRING, event_at=INSTANT, is_arrival=BOOLEAN, month=DATE),
-    partition_by="month",
+    columns(ride_id=STRING, station_id=STRING, event_at=INSTANT, is_arrival=BOOLEAN, day=DATE),
+    partition_by="day",
 )
 DRAIN_ALERTS = Contract(
     columns(
@@ -44,9 +44,9 @@ DRAIN_ALERTS = Contract(
         departures_cnt=LONG,
         arrivals_cnt=LONG,
         net_flow=LONG,
-        month=DATE,
+        day=DATE,
     ),
-    partition_by="month",
+    partition_by="day",
 )
 
 
@@ -92,8 +92,8 @@ def batch_quality(raw_trips: DataFrame) -> DataFrame:
 class DrainAlerts(UpsertJob):
     """Keeps an alert for every sliding hour in which a station lost at least `min_loss` bikes.
 
-    Events and alerts are both stored by the UTC month in which their windows start. A delivery
-    recomputes just the months that it touches, which also withdraws alerts that no longer hold.
+    Events and alerts are both stored by the UTC day on which their windows start. A delivery
+    recomputes just the days that it touches, which also withdraws alerts that no longer hold.
     """
 
     name = "drain_alerts"
@@ -105,54 +105,50 @@ class DrainAlerts(UpsertJob):
         self.alerts = Table(spark, f"{folder}/drain_alerts", DRAIN_ALERTS)
 
     def apply(self, delivery: DataFrame, number: int) -> None:
-        arrived = _events_by_month(delivery)
-        months = distinct_days(arrived, "month")
-        known = self.events.read_partitions(months).unionByName(arrived)
+        arrived = _events_by_day(delivery)
+        days = distinct_days(arrived, "day")
+        known = self.events.read_partitions(days).unionByName(arrived)
         self.events.replace_partitions(known.distinct())
-        alerts = _drained_windows(self.events.read_partitions(months), self.min_loss)
-        self.alerts.replace_partitions(alerts, clear=months)
+        alerts = _drained_windows(self.events.read_partitions(days), self.min_loss)
+        self.alerts.replace_partitions(alerts, clear=days)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("month")
+        return self.alerts.read().drop("day")
 
 
-def _events_by_month(raw_trips: DataFrame) -> DataFrame:
-    """Each complete event, under every month in which one of its windows starts."""
+def _events_by_day(raw_trips: DataFrame) -> DataFrame:
+    """Each complete event, under every day on which one of its windows starts."""
     events = station_events(stg_trips(raw_trips), "ride_id", event_at=("started_at", "ended_at"))
     at = F.col("event_at")
     earliest = clock.plus_seconds(at, (SLIDE_MINUTES - WINDOW_MINUTES) * 60)
-    months = F.array_distinct(F.array(_utc_month(earliest), _utc_month(at)))
-    return events.dropna().withColumn("month", F.explode(months))
+    days = F.array_distinct(F.array(clock.utc_day(earliest), clock.utc_day(at)))
+    return events.dropna().withColumn("day", F.explode(days))
 
 
 def _drained_windows(events: DataFrame, min_loss: int) -> DataFrame:
     slide, width = SLIDE_MINUTES * 60, WINDOW_MINUTES * 60
     slot = (F.floor(F.unix_seconds("event_at") / slide) * slide).alias("slot")
-    slots = events.groupBy("month", "station_id", slot).agg(
+    slots = events.groupBy("day", "station_id", slot).agg(
         F.count_if(~F.col("is_arrival")).alias("departures_cnt"),
         F.count_if("is_arrival").alias("arrivals_cnt"),
     )
     # A slot with too few departures around it can be in no alert, so its windows are not built.
-    by_slot = Window.partitionBy("month", "station_id").orderBy("slot")
+    by_slot = Window.partitionBy("day", "station_id").orderBy("slot")
     around = F.sum("departures_cnt").over(by_slot.rangeBetween(slide - width, width - slide))
     busy = slots.withColumn("around", around).where(F.col("around") >= min_loss)
 
     sliding = F.window(F.timestamp_seconds("slot"), f"{width} seconds", f"{slide} seconds")
     counts = ("departures_cnt", "arrivals_cnt")
-    windows = busy.groupBy("month", "station_id", sliding).agg(
+    windows = busy.groupBy("day", "station_id", sliding).agg(
         *(F.sum(name).alias(name) for name in counts)
     )
     net_flow = F.col("arrivals_cnt") - F.col("departures_cnt")
-    in_own_month = _utc_month(F.col("window.start")) == F.col("month")
-    return windows.where(in_own_month & (net_flow <= -min_loss)).select(
+    in_own_day = clock.utc_day(F.col("window.start")) == F.col("day")
+    return windows.where(in_own_day & (net_flow <= -min_loss)).select(
         "station_id",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         *counts,
         net_flow.alias("net_flow"),
-        "month",
+        "day",
     )
-
-
-def _utc_month(instant: Column) -> Column:
-    return F.trunc(clock.utc_day(instant), "month")

@@ -10,9 +10,9 @@ from tripmart.models.reports import DEMAND_GRAIN, hourly_demand
 from tripmart.models.staging import stg_trips
 from tripmart.models.trips import latest_copies, trips_enriched
 from tripmart.operators.combine import union_all
-from tripmart.operators.materialize import measure
+from tripmart.operators.materialize import Measured, checkpoint, measure, spill
 from tripmart.operators.periods import distinct_days
-from tripmart.schemas import RPT_TRIPS_HOURLY, STAGED_TRIPS, columns
+from tripmart.schemas import DATE, RPT_TRIPS_HOURLY, STAGED_TRIPS, columns
 from tripmart.storage.contract import Contract
 from tripmart.storage.table import Table
 from tripmart.streaming.job import UpsertJob
@@ -20,24 +20,30 @@ from tripmart.streaming.job import UpsertJob
 _MINUTES = "duration_minutes_under_24h_sum"
 _COUNTS = ("trips_cnt", "trips_under_24h_cnt")
 
-LATEST_TRIPS = Contract(STAGED_TRIPS, ("ride_id",), partition_by="_batch_month")
+# Rides are stored under the day on which they start, or without a start under that of their batch.
+LATEST_TRIPS = Contract(columns(*STAGED_TRIPS, day=DATE), ("ride_id",), partition_by="day")
 HOURLY_DEMAND = Contract(
     columns(*(RPT_TRIPS_HOURLY[name] for name in (*DEMAND_GRAIN, *_COUNTS, _MINUTES))),
     not_null=("date_day",),
+    partition_by="date_day",
 )
 
 
 @dataclass(frozen=True)
 class _Upsert:
-    """The batches that a delivery can change, with their rides before and after it."""
+    """A delivery's ride `ids`, their stored copies, their winning ones, and the days of both."""
 
-    months: list[date]
+    ids: Measured
     before: DataFrame
     after: DataFrame
+    days: list[date]
 
 
 class LatestTrips(UpsertJob):
-    """Keeps the winning copy of every ride, in whatever order the copies arrive."""
+    """Keeps the winning copy of every ride, in whatever order the copies arrive.
+
+    A delivery looks through the stored ids, but reads and rewrites only the days that it touches.
+    """
 
     name = "latest_trips"
 
@@ -46,22 +52,35 @@ class LatestTrips(UpsertJob):
         self.rides = Table(spark, f"{folder}/{self.name}/rides", LATEST_TRIPS)
 
     def apply(self, delivery: DataFrame, number: int) -> None:
-        upsert = self._plan(delivery)
-        self.rides.replace_partitions(upsert.after, clear=upsert.months)
+        self._store(self._plan(delivery))
 
     def result(self) -> DataFrame:
-        return self.rides.read()
+        return self.rides.read().drop("day")
 
     def _plan(self, delivery: DataFrame) -> _Upsert:
-        """Find the batches with a stored rival by their ids alone, and read only those in full."""
-        touched = delivery.select("_batch_month")
-        if self.rides.partitions():
-            arrived = measure(delivery.select("ride_id").distinct())
-            rivals = self.rides.read().join(arrived.hinted, "ride_id", "left_semi")
-            touched = touched.unionByName(rivals.select("_batch_month"))
-        months = distinct_days(touched, "_batch_month")
-        before = self.rides.read_partitions(months)
-        return _Upsert(months, before, latest_copies(before.unionByName(stg_trips(delivery))))
+        day = F.coalesce(F.to_date("started_at_local"), "_batch_month")
+        newest = latest_copies(stg_trips(delivery)).withColumn("day", day)
+        summary = {
+            "days": F.collect_set("day"), "least": F.min("ride_id"), "most": F.max("ride_id")
+        }
+        arrived = measure(newest, spill, **summary)
+        ids = measure(arrived.rows.select("ride_id"))
+        in_range = F.col("ride_id").between(arrived.metrics["least"], arrived.metrics["most"])
+
+        def rivals(stored: DataFrame) -> DataFrame:
+            return stored.where(in_range).join(ids.hinted, "ride_id", "left_semi")
+
+        contested = distinct_days(rivals(self.rides.read()), "day")
+        before, after = rivals(self.rides.read_partitions(contested)), arrived.rows
+        if contested:
+            before = checkpoint(before)
+            after = checkpoint(latest_copies(before.unionByName(after)))
+        return _Upsert(ids, before, after, sorted({*contested, *(arrived.metrics["days"] or ())}))
+
+    def _store(self, upsert: _Upsert) -> None:
+        stored = self.rides.read_partitions(upsert.days)
+        others = stored.join(upsert.ids.hinted, "ride_id", "left_anti")
+        self.rides.replace_partitions(others.unionByName(upsert.after), clear=upsert.days)
 
 
 class HourlyDemand(LatestTrips):
@@ -78,15 +97,17 @@ class HourlyDemand(LatestTrips):
         # The totals go first, while the rides still show what to take back. If the job stops
         # between the two writes, the noted number keeps the replay from being added again.
         if self.demand.notes.get("delivery") != number:
-            self.demand.overwrite(self._adjusted(upsert), notes={"delivery": number})
-        self.rides.replace_partitions(upsert.after, clear=upsert.months)
+            self.demand.replace_partitions(
+                self._adjusted(upsert), upsert.days, {"delivery": number}
+            )
+        self._store(upsert)
 
     def result(self) -> DataFrame:
         return self.demand.read()
 
     def _adjusted(self, upsert: _Upsert) -> DataFrame:
         parts = (
-            (self.demand.read(), 1),
+            (self.demand.read_partitions(upsert.days), 1),
             (hourly_demand(trips_enriched(upsert.before)), -1),
             (hourly_demand(trips_enriched(upsert.after)), 1),
         )
