@@ -1,12 +1,12 @@
-"""Nothing about the held-out month may leak into its own predictions."""
+"""What the models may learn from: all real history, and nothing about the held-out month."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of, values_of
-from tests.support.samples import frame, trip
+from tests.support.samples import frame, trip, tuples
 from tripmart.learning import forecasts, trip_models
 from tripmart.models.staging import stg_trips
 from tripmart.models.trips import trips_enriched
@@ -55,3 +55,37 @@ def test_a_forecast_ignores_its_own_month(models):
     )
     assert true
     assert_same_rows(inflated, true)
+
+
+@pytest.mark.parametrize(
+    "days_back",
+    [range(1, 15), range(1, 32), range(1, 57), [*range(1, 10), *range(40, 99)], range(60, 99)],
+    ids=["two weeks", "a month", "eight weeks", "a month is missing", "only older history"],
+)
+def test_steady_demand_is_forecast_from_any_history(spark, days_back):
+    def usual(day):
+        return 60 if day.weekday() >= 5 else 100
+
+    days = [NEWEST - timedelta(days=back) for back in days_back]
+    rows = [(day, 8, "member", usual(day)) for day in days] + [(date(2024, 5, 5), 8, "member", 1)]
+    hourly = tuples(
+        spark, "date_day date, hour_of_day long, rider_type string, trips_cnt long", rows
+    )
+    for row in rows_of(forecasts.forecast_hourly_demand(hourly, NEWEST)):
+        is_ridden = (row["hour_of_day"], row["rider_type"]) == (8, "member")
+        assert row["predicted_trips"] == pytest.approx(is_ridden * usual(row["date_day"]), rel=0.01)
+
+
+def test_one_kind_of_rider_and_one_duration_are_predicted_as_they_are(spark, tmp_path):
+    rides = frame(spark, "raw_trips", [trip("old", "2026-01"), trip("new", "2026-02")])
+    trips = trips_enriched(stg_trips(rides))
+    riders = trip_models.predict_rider_types(trips, str(tmp_path / "riders"))
+    durations = trip_models.predict_durations(trips, str(tmp_path / "durations"))
+    assert values_of(riders, "casual_probability") == [0]
+    assert values_of(durations, "predicted_minutes") == pytest.approx([15])
+
+
+def test_a_fit_that_is_cut_short_says_so(models, tmp_path, caplog):
+    labelled = models["fct_trips"].where("rider_type IN ('member', 'casual')")
+    trip_models.fit_rider_model(labelled, str(tmp_path / "model"), most_steps=1)
+    assert "had not converged" in caplog.text

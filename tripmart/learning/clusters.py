@@ -1,5 +1,6 @@
 """Kinds of stations, told apart by when their bikes leave and arrive on weekdays."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -13,6 +14,8 @@ from tripmart.session import concurrently
 from tripmart.storage.contract import Contract
 from tripmart.storage.table import Table
 
+logger = logging.getLogger(__name__)
+
 # First and last hour of each part of the day. All other hours are the night.
 DAY_PARTS = {"morning": (6, 9), "midday": (10, 15), "evening": (16, 19)}
 
@@ -44,14 +47,19 @@ def weekday_rhythms(hourly_profile: DataFrame, min_events: int = 50) -> DataFram
     return rhythms.where(F.col("events_cnt") >= min_events)
 
 
-def cluster_stations(rhythms: DataFrame, centres: Table, clusters: int = 4) -> DataFrame:
-    """Assign each station a `cluster_id` by k-means, and store the clusters' centres."""
+def cluster_stations(
+    rhythms: DataFrame, centres: Table, clusters: int = 4, most_steps: int = 1000
+) -> DataFrame:
+    """Assign each station a `cluster_id` by k-means, and store the clusters' centres.
+
+    The fit runs until the centres settle. After `most_steps` it stops with a warning.
+    """
     stations = checkpoint(rhythms)
     # MLlib fails when it is asked for a single cluster, or for more than there are distinct points.
     possible = min(clusters, stations.select(*_SHARES).distinct().count())
     if possible > 1:
         points = stations.withColumn("features", array_to_vector(F.array(*_SHARES)))
-        labelled = _best_k_means(points, possible).transform(points)
+        labelled = _best_k_means(points, possible, most_steps).transform(points)
     else:
         labelled = stations.withColumn("prediction", F.lit(0))
     assigned = labelled.withColumn("cluster_id", F.col("prediction").cast("long"))
@@ -68,8 +76,12 @@ def cluster_stations(rhythms: DataFrame, centres: Table, clusters: int = 4) -> D
     )
 
 
-def _best_k_means(points: DataFrame, clusters: int, starts: int = 5) -> KMeansModel:
+def _best_k_means(
+    points: DataFrame, clusters: int, most_steps: int, starts: int = 5
+) -> KMeansModel:
     """The tightest of several fits, since one alone can settle in a poor local optimum."""
-    fits = (partial(KMeans(k=clusters, seed=seed).fit, points) for seed in range(starts))
-    models = concurrently(points.sparkSession, *fits)
+    estimators = (KMeans(k=clusters, seed=seed, maxIter=most_steps) for seed in range(starts))
+    models = concurrently(points.sparkSession, *(partial(each.fit, points) for each in estimators))
+    if any(model.summary.numIter >= most_steps for model in models):
+        logger.warning("The station clusters had not settled after %d steps", most_steps)
     return min(models, key=lambda model: round(model.summary.trainingCost, 9))

@@ -1,23 +1,31 @@
-"""Month-ahead forecasts from the eight weeks before.
+"""Month-ahead forecasts from all earlier days, of which the recent ones weigh most.
 
 A single station or hour has too few trips to show its own trend, but its share of the network is
-stable. So each series keeps its mean for weekdays and for weekends, and all of them are scaled by
-where the network as a whole is heading.
+stable. So each series keeps its share on weekdays and on weekends, and all of them are scaled by
+where the network as a whole is heading. A day's weight halves every `half_life_days`.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import days_through, hours_of_day, is_weekend
 from tripmart.models.trips import RIDER_TYPES
-from tripmart.operators.materialize import measure
+from tripmart.operators.materialize import checkpoint
 from tripmart.schemas import DATE, DOUBLE, LONG, STRING, columns
 from tripmart.storage.contract import Contract
 
-HISTORY_WEEKS = 8
+# A station that was idle for longer than this gets no forecast.
+IN_USE_DAYS = 56
+
+# Growth is the last so many covered days over as many before them.
+_TREND_DAYS = 28
+
+# A day with at most this share of a typical day's trips counts as not covered.
+_STRAY_SHARE = 0.05
 
 STATION_FORECAST = Contract(
     columns(
@@ -38,13 +46,17 @@ DEMAND_FORECAST = Contract(
 )
 
 
-def forecast_station_flows(daily: DataFrame, month: date | None) -> DataFrame:
+def forecast_station_flows(
+    daily: DataFrame, month: date | None, half_life_days: float = 28
+) -> DataFrame:
     """Predicted and true departures and arrivals on each day of `month`, for stations in use."""
     measures = {"departures_cnt": "predicted_departures", "arrivals_cnt": "predicted_arrivals"}
-    return _forecast(daily, ["station_id"], measures, month)
+    return _forecast(daily, ["station_id"], measures, month, half_life_days)
 
 
-def forecast_hourly_demand(hourly: DataFrame, month: date | None) -> DataFrame:
+def forecast_hourly_demand(
+    hourly: DataFrame, month: date | None, half_life_days: float = 28
+) -> DataFrame:
     """Predicted and true trips of members and casual riders in each hour of `month`."""
     keys = ["hour_of_day", "rider_type"]
     known = hourly.where(F.col("rider_type").isin(*RIDER_TYPES))
@@ -53,7 +65,8 @@ def forecast_hourly_demand(hourly: DataFrame, month: date | None) -> DataFrame:
         F.explode(hours_of_day()).alias("hour_of_day"),
         F.explode(F.lit(list(RIDER_TYPES))).alias("rider_type"),
     )
-    return _forecast(counts, keys, {"trips_cnt": "predicted_trips"}, month, every_series)
+    measures = {"trips_cnt": "predicted_trips"}
+    return _forecast(counts, keys, measures, month, half_life_days, every_series)
 
 
 def _forecast(
@@ -61,49 +74,73 @@ def _forecast(
     keys: Sequence[str],
     measures: Mapping[str, str],
     month: date | None,
+    half_life_days: float,
     series: DataFrame | None = None,
 ) -> DataFrame:
-    """Forecast daily counts for the given `series`, or else for those that have a history."""
+    """Forecast daily counts for the given `series`, or else for those that are still in use."""
     start = F.lit(month and month.replace(day=1)).cast("date")
-    day, days_back = F.col("date_day"), F.datediff(start, "date_day")
-    half = HISTORY_WEEKS * 7 // 2
-    volume = sum(map(F.col, measures))
-    relevant = counts.where(day.between(F.date_sub(start, 2 * half), F.last_day(start)))
-    known = measure(
-        relevant.select(*keys, day, *measures),
-        earlier=F.sum(F.when(days_back > half, volume)),
-        recent=F.sum(F.when(days_back.between(1, half), volume)),
+    day = F.col("date_day")
+    known = checkpoint(counts.where(day <= F.last_day(start)).select(*keys, day, *measures))
+    past = known.where(day < start)
+    network = _covered(dict(past.groupBy(day).agg(F.sum(sum(map(F.col, measures)))).collect()))
+    level = _coming_level(network)
+    weight = F.pow(0.5, F.datediff(F.lit(max(network, default=None)), day) / half_life_days)
+
+    def expected(name: str, weekend: bool) -> Column:
+        days = _of_kind(network, weekend)
+        # The series' weighted share of the network, times the network's coming daily volume.
+        volume = sum(network[each] * 0.5 ** (_age(network, each) / half_life_days) for each in days)
+        own = F.sum(F.when(day.isin(days), F.col(name) * weight))
+        return F.try_divide(own, F.lit(volume)) * (level * _mean_volume(network, weekend))
+
+    history = past.groupBy(*keys).agg(
+        F.max(day).alias("last_day"),
+        *(F.array(expected(n, False), expected(n, True)).alias(to) for n, to in measures.items()),
     )
-    level = _coming_level(known.metrics["earlier"] or 0, known.metrics["recent"] or 0)
-
-    def mean(name: str, weekend: bool) -> Column:
-        total = F.sum(F.when(is_weekend(day) == weekend, F.col(name)))
-        return total / (HISTORY_WEEKS * (2 if weekend else 5))
-
-    def predicted(name: str) -> Column:
-        return F.zeroifnull(F.col(name)[is_weekend(day).cast("int")]) * level
-
-    history = known.rows.where(day < start).groupBy(*keys)
-    means = history.agg(
-        *(F.array(mean(name, False), mean(name, True)).alias(to) for name, to in measures.items())
-    )
-    if series is not None:
-        means = series.join(means, list(keys), "left")
-    grid = means.withColumn("date_day", F.explode(days_through(start, F.last_day(start))))
-    return grid.join(known.rows.where(day >= start), [*keys, "date_day"], "left").select(
+    if series is None:
+        wanted = history.where(F.datediff(start, "last_day") <= IN_USE_DAYS)
+    else:
+        wanted = series.join(history, list(keys), "left")
+    grid = wanted.withColumn("date_day", F.explode(days_through(start, F.last_day(start))))
+    kind = is_weekend(day).cast("int")
+    return grid.join(known.where(day >= start), [*keys, "date_day"], "left").select(
         *keys,
         day,
         *(F.zeroifnull(name).alias(name) for name in measures),
-        *(predicted(name).alias(name) for name in measures.values()),
+        *(F.zeroifnull(F.col(name)[kind]).alias(name) for name in measures.values()),
     )
 
 
-def _coming_level(earlier: int, recent: int) -> float:
-    """The network's expected volume relative to its mean over both halves of the history.
+def _covered(volumes: dict[date, int]) -> dict[date, int]:
+    """The network's volume on the days that the data covers, in order.
+
+    A day without trips was not delivered, and neither was one that has only the strays of other
+    deliveries. Neither says anything about demand.
+    """
+    typical = sum(volume**2 for volume in volumes.values()) / max(sum(volumes.values()), 1)
+    return {day: volumes[day] for day in sorted(volumes) if volumes[day] > _STRAY_SHARE * typical}
+
+
+def _age(network: dict[date, int], day: date) -> int:
+    return (next(reversed(network)) - day).days
+
+
+def _of_kind(network: dict[date, int], weekend: bool) -> list[date]:
+    """The covered weekend days or weekdays, or all days if there is none of the kind yet."""
+    return [day for day in network if (day.weekday() >= 5) == weekend] or list(network)
+
+
+def _mean_volume(network: dict[date, int], weekend: bool) -> float:
+    return fmean([network[day] for day in _of_kind(network, weekend)] or [0])
+
+
+def _coming_level(network: dict[date, int]) -> float:
+    """The network's expected daily volume, relative to its mean on that kind of day.
 
     Half of the last growth is expected to continue, within bounds, as seasons turn.
     """
-    if not recent:
-        return 0.0
-    growth = min(max(recent / earlier, 0.5), 2.0) if earlier else 1.0
-    return recent * growth**0.5 / ((earlier + recent) / 2)
+    means = [_mean_volume(network, weekend) for weekend in (False, True)]
+    rates = [volume / means[day.weekday() >= 5] for day, volume in network.items()]
+    recent, earlier = rates[-_TREND_DAYS:] or [0], rates[-2 * _TREND_DAYS : -_TREND_DAYS]
+    growth = fmean(recent) / fmean(earlier) if len(earlier) >= 7 else 1.0
+    return fmean(recent) * min(max(growth, 0.5), 2.0) ** 0.5

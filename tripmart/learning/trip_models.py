@@ -4,6 +4,11 @@ Features are column expressions that are finite for every trip, so no row is eve
 missing or unseen value.
 """
 
+import json
+import logging
+import math
+
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -13,10 +18,18 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import MINUTES_PER_DAY, is_weekend
 from tripmart.models.trips import CASUAL, ELECTRIC, RIDER_TYPES, timed_trips
 from tripmart.operators.materialize import measure, spill
+from tripmart.storage.files import Folder
+
+logger = logging.getLogger(__name__)
 
 # A longer straight line comes from a bad position, not from a ride.
 LONGEST_RIDE_KM = 50
 
+# What is predicted as long as there are no trips to learn from.
+USUAL_MINUTES = 10
+
+_CONSTANT = "constant.json"
+
 _INPUTS = (
     "ride_id",
     "rider_type",
@@ -45,15 +58,18 @@ def fit_duration_model(trips: DataFrame, model_path: str) -> None:
 
     Ride times have a long tail. On the log scale the fit aims at their median, not their mean.
     """
-    examples = _examples(trips, _duration_features(), F.log("duration_minutes"), priors=(2.0, 2.5))
-    LinearRegression(solver="normal", regParam=1e-4).fit(examples).save(model_path)
+    estimator = LinearRegression(solver="normal", regParam=1e-4)
+    _fit(estimator, trips, _duration_features(), F.log("duration_minutes"), model_path)
 
 
 def score_durations(trips: DataFrame, model_path: str) -> DataFrame:
     """Add `predicted_minutes` from a saved model. Nothing about the trip's end time is used."""
-    model = LinearRegressionModel.load(model_path)
-    scored = model.transform(trips.withColumn("features", _vector(_duration_features())))
-    minutes = _clamped(F.exp("prediction"), 1 / 60, MINUTES_PER_DAY)
+    scored, log_minutes = trips, _constant(trips, model_path, untrained=math.log(USUAL_MINUTES))
+    if log_minutes is None:
+        model = LinearRegressionModel.load(model_path)
+        scored = model.transform(trips.withColumn("features", _vector(_duration_features())))
+        log_minutes = F.col("prediction")
+    minutes = _clamped(F.exp(log_minutes), 1 / 60, MINUTES_PER_DAY)
     return scored.select(*trips.columns, minutes.alias("predicted_minutes"))
 
 
@@ -66,18 +82,25 @@ def predict_rider_types(trips: DataFrame, model_path: str) -> DataFrame:
     return scored.select("ride_id", "rider_type", "casual_probability")
 
 
-def fit_rider_model(labelled: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression that tells casual riders from members, and save it."""
+def fit_rider_model(labelled: DataFrame, model_path: str, most_steps: int = 1000) -> None:
+    """Fit a logistic regression that tells casual riders from members, and save it.
+
+    The fit runs until it converges. If that takes more than `most_steps`, it stops with a warning.
+    """
     is_casual = (F.col("rider_type") == CASUAL).cast("double")
-    examples = _examples(labelled, _rider_features(), is_casual, priors=(0.0, 1.0))
-    LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4).fit(examples).save(model_path)
+    estimator = LogisticRegression(maxIter=most_steps, regParam=1e-4, tol=1e-4)
+    model = _fit(estimator, labelled, _rider_features(), is_casual, model_path)
+    if model and model.summary.totalIterations >= most_steps:
+        logger.warning("The rider model had not converged after %d steps", most_steps)
 
 
 def score_rider_types(trips: DataFrame, model_path: str) -> DataFrame:
     """Add `casual_probability` from a saved model."""
-    model = LogisticRegressionModel.load(model_path)
-    scored = model.transform(trips.withColumn("features", _vector(_rider_features())))
-    probability = vector_to_array(F.col("probability"))[1]
+    scored, probability = trips, _constant(trips, model_path, untrained=0.5)
+    if probability is None:
+        model = LogisticRegressionModel.load(model_path)
+        scored = model.transform(trips.withColumn("features", _vector(_rider_features())))
+        probability = vector_to_array(F.col("probability"))[1]
     return scored.select(*trips.columns, probability.alias("casual_probability"))
 
 
@@ -123,14 +146,25 @@ def _split(trips: DataFrame) -> tuple[DataFrame, Column]:
     return inputs.rows, F.col("_batch_month") == F.lit(inputs.metrics["newest"])
 
 
-def _examples(
-    trips: DataFrame, features: list[Column], label: Column, priors: tuple[float, float]
-) -> DataFrame:
-    """Training rows, with two featureless ones that give a neutral model if there are no trips."""
-    neutral = trips.sparkSession.range(0, 1, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), len(features))), F.explode(F.lit(list(priors)))
-    )
-    return trips.select(_vector(features).alias("features"), label.alias("label")).union(neutral)
+def _fit(
+    estimator: Estimator, trips: DataFrame, features: list[Column], label: Column, model_path: str
+) -> Model | None:
+    """Fit and save a model. If the labels do not differ, save their one value, if any, instead."""
+    least, greatest = trips.agg(F.min(label), F.max(label)).first()
+    if least == greatest:
+        Folder(trips.sparkSession, model_path).create_text(_CONSTANT, json.dumps(least))
+        return None
+    model = estimator.fit(trips.select(_vector(features).alias("features"), label.alias("label")))
+    model.save(model_path)
+    return model
+
+
+def _constant(trips: DataFrame, model_path: str, untrained: float) -> Column | None:
+    """The label that was saved in place of a model, or `untrained` if there were no trips."""
+    folder = Folder(trips.sparkSession, model_path)
+    if not folder.has(_CONSTANT):
+        return None
+    return F.coalesce(F.lit(json.loads(folder.read_text(_CONSTANT))), F.lit(untrained))
 
 
 def _vector(features: list[Column]) -> Column:
