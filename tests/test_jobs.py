@@ -7,6 +7,7 @@ import pytest
 
 from tests.support.compare import rows_of, sql_rows, values_of
 from tests.support.samples import (
+    add_to_export,
     csv_text,
     download,
     feed_json,
@@ -226,6 +227,40 @@ def test_a_deployment_touches_only_its_models_and_runs_until_it_has_finished(spa
     assert jobs.deploy(*release).outcomes == {}
 
 
+def test_a_rollback_is_built_again(spark, warehouse):
+    for release in ("v1", "v2", "v1"):
+        assert jobs.deploy(spark, warehouse.folder, release, ["rpt_trips_hourly"]).outcomes
+
+
+def test_a_refetch_takes_in_an_area_that_came_after_the_run(spark, warehouse, tmp_path):
+    north = fetch(1, "2026-03-02 06:00", feed_json([listing("1.01")]))
+    south = fetch(2, "2026-03-02 09:00", feed_json([listing("2.02")]), "south")
+    landing = write_export(tmp_path / "landing", station_feeds=[north])
+    jobs.run_daily_stations(spark, landing, warehouse.folder)
+    assert values_of(warehouse["dim_stations_history"], "is_current") == [False, True]
+    add_to_export(landing, "station_feeds", [south])
+    with stopped_before_publishing("snp_stations"):
+        jobs.run_daily_stations(spark, landing, warehouse.folder, refetch=True)
+    jobs.run_daily_stations(spark, landing, warehouse.folder)
+    assert values_of(warehouse["dim_stations_history"], "is_current") == [True, True]
+
+
+def test_gated_runs_stop_at_failing_checks_and_can_be_finished_later(spark, warehouse, tmp_path):
+    stray = csv_text([trip("stray", "2026-02", member_casual="unheard of")])
+    landing = write_export(
+        tmp_path / "landing",
+        trip_archives=[download(1, "202602-a.zip", zipped({"a.csv": stray}))],
+        station_feeds=[fetch(1, "2026-03-02 06:00", feed_json([listing(capacity=-1)]))],
+    )
+    before = versions(warehouse)
+    for run, model in ((jobs.run_monthly_trips, "trips"), (jobs.run_daily_stations, "stations")):
+        with pytest.raises(BuildFailed, match=f"stg_{model}"):
+            run(spark, landing, warehouse.folder, gated=True)
+    assert rewritten(warehouse, before) == set()
+    jobs.run_monthly_trips(spark, landing, warehouse.folder)
+    assert "stray" in values_of(warehouse["fct_trips"], "ride_id")
+
+
 def test_a_gated_build_writes_nothing_below_a_failing_model(spark, tmp_path):
     backwards = trip("backwards", at="2026-01-10 12:00", until="2026-01-10 10:00")
     export = write_export(tmp_path / "export", raw_trips=[backwards], raw_stations=LISTINGS)

@@ -53,12 +53,14 @@ def _monthly(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Load newly published months of trips and update all models."""
     today = options.today or datetime.now(ZoneInfo(NETWORK_ZONE)).date()
     folders = (options.landing, options.warehouse)
-    return not jobs.run_monthly_trips(spark, *folders, today, options.first_month).rejected
+    report = jobs.run_monthly_trips(spark, *folders, today, options.first_month, options.gated)
+    return not report.rejected
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Load new station feeds and advance the station history."""
-    report = jobs.run_daily_stations(spark, options.landing, options.warehouse)
+    folders = (options.landing, options.warehouse)
+    report = jobs.run_daily_stations(spark, *folders, options.refetch, options.gated)
     return report.rejected.keys() <= report.loaded.keys()
 
 
@@ -145,13 +147,14 @@ def _parser() -> argparse.ArgumentParser:
     monthly = add("monthly", _monthly, "landing", "warehouse")
     monthly.add_argument("--today", type=date.fromisoformat, help="the calendar ends a year later")
     monthly.add_argument("--first-month", type=_month, help="where an empty warehouse starts")
-    add("daily", _daily, "landing", "warehouse")
+    daily = add("daily", _daily, "landing", "warehouse")
+    daily.add_argument("--refetch", action="store_true", help="load the last day again too")
     add("reload", _reload, "landing", "warehouse")
     deploy = add("deploy", _deploy, "warehouse")
     deploy.add_argument("release", help="a name for the change, such as its commit id")
     deploy.add_argument("models", nargs="+", choices=MODELS, metavar="model")
     deploy.add_argument("--full-refresh", action="store_true", help="rebuild from all batches")
-    for building in (build, deploy):
+    for building in (build, monthly, daily, deploy):
         building.add_argument("--gated", action="store_true", help="stop below failing checks")
     stream = add("stream", _stream, "landing", "warehouse")
     stream.add_argument("kind", choices=_STREAMS)

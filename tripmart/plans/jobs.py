@@ -5,15 +5,17 @@ Each can be stopped at any moment and started again. They expect to run one at a
 
 import logging
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.models.dates import dim_date
 from tripmart.operators.periods import month_after
 from tripmart.plans import loads
 from tripmart.plans.build import BuildReport, build_models
 from tripmart.plans.catalog import MODELS, with_downstream
+from tripmart.plans.incremental import advance_history
 from tripmart.plans.loads import LoadReport
 from tripmart.plans.warehouse import RAW_CONTRACTS, Warehouse
 from tripmart.sources.exports import export_path
@@ -23,6 +25,7 @@ from tripmart.storage.table import Table
 logger = logging.getLogger(__name__)
 
 TRIP_TABLES = ("trips_deduplicated", "fct_trips")
+_BEFORE_TRIP_FACT = ("stg_trips", "trips_deduplicated", "trips_enriched")
 
 
 def build_warehouse(
@@ -48,15 +51,18 @@ def next_batch_month(raw_trips: Table) -> date | None:
     return mark and month_after(mark)
 
 
-def advance_trip_tables(warehouse: Warehouse) -> None:
+def advance_trip_tables(warehouse: Warehouse, gated: bool = False) -> None:
     """Carry what was loaded into the deduplicated trips, and from there into the trip fact.
 
     Both are rebuilt from scratch if a reload has asked for that and has not yet finished it.
     """
     requests = warehouse.journal("full_refresh")
     full_refresh = requests.latest().get("is_due", False)
-    for name in TRIP_TABLES:
-        warehouse.refresh(name, full_refresh)
+    if gated:
+        build_models(warehouse, _BEFORE_TRIP_FACT, full_refresh, gated)
+    else:
+        warehouse.refresh("trips_deduplicated", full_refresh)
+    warehouse.refresh("fct_trips", full_refresh)
     if full_refresh:
         requests.append({"is_due": False})
 
@@ -67,25 +73,27 @@ def run_monthly_trips(
     warehouse_folder: str,
     today: date | None = None,
     first_month: date | None = None,
+    gated: bool = False,
 ) -> LoadReport:
     """Load month after month until the next is unpublished or rejected, and update the models.
 
     Both trip tables advance once per month. The tables that are rebuilt whole follow only at the
     end, since each rebuild would replace the one before. The calendar moves on if `today` is given.
-    A warehouse without trips starts at `first_month`.
+    A warehouse without trips starts at `first_month`. `gated` is as in `build_warehouse`; the next
+    run then tries again.
     """
     warehouse = Warehouse(spark, warehouse_folder)
     raw_trips = warehouse.raw_table("raw_trips")
     if warehouse.has_unbuilt_load("raw_trips"):
-        advance_trip_tables(warehouse)
+        advance_trip_tables(warehouse, gated)
 
     report = LoadReport({}, {})
     while month := next_batch_month(raw_trips) or first_month:
         load = loads.load_trip_archives(read_archives_of(spark, landing, month), raw_trips)
         report = LoadReport(report.loaded | load.loaded, load.rejected)
-        if not load.loaded:
+        if not load.loaded.get(month):
             break
-        advance_trip_tables(warehouse)
+        advance_trip_tables(warehouse, gated)
 
     if warehouse.has_unbuilt_load("raw_trips"):
         calendar = warehouse.table("dim_date")
@@ -93,23 +101,41 @@ def run_monthly_trips(
             calendar.overwrite(dim_date(spark, today))
         elif not calendar.version:
             warehouse.refresh("dim_date")
-        build_models(warehouse, MODELS, already_built=(*TRIP_TABLES, "dim_date"))
+        build_models(warehouse, MODELS, gated=gated, already_built=(*TRIP_TABLES, "dim_date"))
         warehouse.mark_built("raw_trips")
     return report
 
 
-def run_daily_stations(spark: SparkSession, landing: str, warehouse_folder: str) -> LoadReport:
+def run_daily_stations(
+    spark: SparkSession,
+    landing: str,
+    warehouse_folder: str,
+    refetch: bool = False,
+    gated: bool = False,
+) -> LoadReport:
     """Load the feeds of all days after the last one loaded, and update what depends on stations.
 
+    With `refetch`, the last day is loaded again too and its changes to the history are redone. That
+    takes in areas which were fetched after an earlier run. `gated` is as in `build_warehouse`.
+
     No trip is read: the dimensions and the report reuse what is already stored about trips.
     """
     warehouse = Warehouse(spark, warehouse_folder)
-    raw_stations = warehouse.raw_table("raw_stations")
-    documents = read_feeds_after(spark, landing, raw_stations.high_water_mark())
+    raw_stations, refetches = warehouse.raw_table("raw_stations"), warehouse.journal("refetch")
+    settled = raw_stations.high_water_mark()
+    if refetch and settled:
+        refetches.append({"day": refetches.latest().get("day") or settled.isoformat()})
+        settled -= timedelta(days=1)
+    documents = read_feeds_after(spark, landing, settled)
     report = loads.load_station_feeds(documents, raw_stations, warehouse.rejected_feeds())
 
     if warehouse.has_unbuilt_load("raw_stations"):
-        build_models(warehouse, with_downstream(["stg_stations"]))
+        if noted := refetches.latest().get("day"):
+            history, day = warehouse.table("snp_stations"), date.fromisoformat(noted)
+            earlier = warehouse["stg_stations"].where(F.col("_snapshot_date") < day)
+            advance_history(history, earlier, redo_from=day)
+            refetches.append({"day": None})
+        build_models(warehouse, with_downstream(["stg_stations"]), gated=gated)
         warehouse.mark_built("raw_stations")
     return report
 
@@ -136,17 +162,17 @@ def deploy(
     full_refresh: bool = False,
     gated: bool = False,
 ) -> BuildReport:
-    """Rebuild and check the changed models and everything downstream, once per `release`.
+    """Rebuild and check the changed models and everything downstream, unless just deployed.
 
     Ask for a `full_refresh` when the rules or columns of an incremental table have changed. A
     deployment is recorded only when it has finished, so one that was stopped, or that is `gated`
-    and failed a check, runs again.
+    and failed a check, runs again. So does an older `release`, which is how to roll back.
     """
     warehouse = Warehouse(spark, warehouse_folder)
     deployments = warehouse.journal("deployments")
     names = with_downstream(changed_models)
     record = {"release": release, "models": names, "full_refresh": full_refresh}
-    if record in deployments.records():
+    if record == deployments.latest():
         logger.info("Release %s is already deployed", release)
         return BuildReport({})
     report = build_models(warehouse, names, full_refresh, gated)
