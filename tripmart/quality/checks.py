@@ -32,9 +32,20 @@ def accepted_range(rows: DataFrame, column: str, minimum: float) -> DataFrame:
     return rows.where(is_below(column, minimum))
 
 
-def accepted_values(rows: DataFrame, column: str, values: Collection[str]) -> DataFrame:
-    """The non-null values outside the list, each with its `rows_cnt`."""
-    return _counted(rows.where(~F.col(column).isin(*values)), [column])
+def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The `rows_cnt` of each value of each column, in one scan. The other columns are null."""
+    by_value = rows.groupingSets([[name] for name in names], *names)
+    return by_value.agg(F.count("*").alias("rows_cnt"))
+
+
+def accepted_values(
+    rows: DataFrame, column: str, values: Collection[str], times: str | None = None
+) -> DataFrame:
+    """The non-null values outside the list, each with its `rows_cnt`.
+
+    `times` names a column that says for how many rows each one stands.
+    """
+    return _counted(rows.where(~F.col(column).isin(*values)), [column], times)
 
 
 def unique(rows: DataFrame, column: str) -> DataFrame:
@@ -47,12 +58,15 @@ def unique_combination(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return _counted(rows, key).where(F.col("rows_cnt") > 1)
 
 
-def relationships(child: DataFrame, parent: DataFrame, column: str, field: str) -> DataFrame:
+def relationships(
+    child: DataFrame, parent: DataFrame, column: str, field: str, times: str | None = None
+) -> DataFrame:
     """The non-null values of the child's `column` that the parent's `field` lacks, with `rows_cnt`.
 
     The child is first reduced to its distinct values, so the join is small and has no hot key.
+    `times` is as in `accepted_values`.
     """
-    values = _counted(child.where(F.col(column).isNotNull()), [column])
+    values = _counted(child.where(F.col(column).isNotNull()), [column], times)
     return values.join(parent.select(F.col(field).alias(column)), column, "left_anti")
 
 
@@ -129,5 +143,5 @@ def reconciles(report: DataFrame, fact: DataFrame, measure: str | None = None) -
     return compare_totals(report, fact, measure).where(~F.col("is_reconciled"))
 
 
-def _counted(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(F.count("*").alias("rows_cnt"))
+def _counted(rows: DataFrame, key: Sequence[str], times: str | None = None) -> DataFrame:
+    return rows.groupBy(*key).agg((F.sum(times) if times else F.count("*")).alias("rows_cnt"))

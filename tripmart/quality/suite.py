@@ -12,6 +12,7 @@ from tripmart.models.reports import DEMAND_GRAIN
 from tripmart.models.trips import BIKE_TYPES, CLASSIC, RIDER_TYPES
 from tripmart.operators.combine import union_all
 from tripmart.operators.literals import literal_rows
+from tripmart.operators.materialize import checkpoint
 from tripmart.quality import checks
 from tripmart.schemas import LONG, STRING, columns
 
@@ -40,7 +41,8 @@ class Check:
 
     A rule that a row breaks on its own says when a row `offends`. Any other has a function for its
     `violations`, which gets the model's rows and then those of the models it `needs`. A violation
-    is one failure, or as many as its column `weight` says.
+    is one failure, or as many as its column `weight` says. A rule that is `about_values` of its
+    column gets their counts in place of the rows.
     """
 
     model: str
@@ -50,6 +52,7 @@ class Check:
     violations: Callable[..., DataFrame] | None = None
     needs: tuple[str, ...] = ()
     weight: str | None = None
+    about_values: bool = False
 
 
 def _not_null(model: str, *names: str, where: str | None = None) -> list[Check]:
@@ -63,8 +66,8 @@ def _not_negative(model: str, column: str) -> Check:
 
 
 def _one_of(model: str, column: str, values: Collection[str]) -> Check:
-    find = partial(checks.accepted_values, column=column, values=values)
-    return Check(model, "accepted_values", column, violations=find)
+    find = partial(checks.accepted_values, column=column, values=values, times="rows_cnt")
+    return Check(model, "accepted_values", column, violations=find, about_values=True)
 
 
 def _primary_key(model: str, column: str) -> list[Check]:
@@ -78,8 +81,10 @@ def _grain(model: str, *key: str) -> Check:
 
 
 def _foreign_key(model: str, column: str, parent: str, field: str) -> Check:
-    find = partial(checks.relationships, column=column, field=field)
-    return Check(model, "relationships", column, None, find, needs=(parent,), weight="rows_cnt")
+    find = partial(checks.relationships, column=column, field=field, times="rows_cnt")
+    return Check(
+        model, "relationships", column, None, find, (parent,), "rows_cnt", about_values=True
+    )
 
 
 def _few_nulls(model: str, column: str) -> Check:
@@ -158,9 +163,16 @@ def checks_of(model: str) -> list[Check]:
 def run_checks(selected: Sequence[Check], models: Models) -> DataFrame:
     """One row of `OUTCOME` per check, passing ones included.
 
-    All single-row rules of a model are counted in the same scan.
+    All single-row rules of a model are counted in one scan, and all the values that its other
+    rules ask about in another.
     """
     read = cache(models.__getitem__)
+
+    @cache
+    def counted_values(model: str) -> DataFrame:
+        names = {check.column for check in selected if check.about_values and check.model == model}
+        return checkpoint(checks.value_counts(read(model), sorted(names)))
+
     passes = [(check.model, check.name, check.column, 0) for check in selected]
     failures = [literal_rows(models.spark, passes, OUTCOME)]
     row_rules: dict[str, list[Column]] = {}
@@ -169,7 +181,8 @@ def run_checks(selected: Sequence[Check], models: Models) -> DataFrame:
             counted = F.struct(*_outcome(check, F.count_if(check.offends())))
             row_rules.setdefault(check.model, []).append(counted)
         else:
-            found = check.violations(read(check.model), *map(read, check.needs))
+            rows = counted_values(check.model) if check.about_values else read(check.model)
+            found = check.violations(rows, *map(read, check.needs))
             weight = F.col(check.weight) if check.weight else F.lit(1)
             failures.append(found.select(_outcome(check, weight)))
     for model, counted in row_rules.items():
