@@ -11,8 +11,10 @@ import numpy as np
 import pytest
 
 from tests.support.by_hand import metres, working_places
-from tests.support.compare import rows_of, sql_rows
+from tests.support.compare import rows_of, sql_rows, values_of
 from tests.support.samples import exported_rows
+from tests.support.yardsticks import louvain_modularity, spanning_tree_metres
+from tripmart.analytics import estimates
 from tripmart.analytics import queries as analytics
 from tripmart.learning import queries as learning
 from tripmart.models.trips import ROUTE
@@ -87,6 +89,19 @@ def test_heavy_routes_are_all_found_and_no_light_one(spark, folder):
         assert abs(row["trips_est"] - trips[route]) * 2000 <= total
 
 
+def test_sketches_keep_their_bounds_far_beyond_what_they_can_hold(spark):
+    rare = spark.range(400_000).selectExpr("string(id % 10)", "string(id)")
+    # Route n has 2n + 1 trips, from 1 to 1,599. A thousandth of all trips is 1,040.
+    common = spark.range(640_000).selectExpr("'hub'", "string(floor(sqrt(id * 7919 % 640000)))")
+    trips = rare.union(common).toDF(*ROUTE).repartition(4)
+    for row in rows_of(estimates.station_reach(trips)):
+        destinations = 800 if row["start_station_id"] == "hub" else 40_000
+        assert row["destinations_est"] == pytest.approx(destinations, rel=0.03)
+    found = values_of(estimates.heavy_routes(trips), *ROUTE, "trips_est")
+    assert set(range(520, 800)) <= {int(end) for _, end, _ in found} <= set(range(260, 800))
+    assert all(start == "hub" and abs(count - 2 * int(end)) < 520 for start, end, count in found)
+
+
 def test_distinct_counts_merge_across_batches(spark, folder):
     batches = grouped(exported_rows(folder, "raw_trips"), lambda row: row["_batch_month"])
     estimates = rows_of(analytics.approx_distinct_by_batch(spark, folder))
@@ -220,12 +235,13 @@ def k_means_cost(points, seed):
     return squares.min(axis=1).sum()
 
 
-def test_communities_cover_all_stations_and_beat_chance(spark, folder, is_realistic):
+def test_communities_cover_all_stations_and_match_a_sequential_run(spark, folder, is_realistic):
     members = rows_of(analytics.station_communities(spark, folder))
     result = {row["station_id"]: row for row in members}
     community = {row["station_id"]: row["community_id"] for row in members}
     ends, inside = Counter(), Counter()
-    for origin, destination, trips in (row.values() for row in sql_rows("route_counts", folder)):
+    routes = [tuple(row.values()) for row in sql_rows("route_counts", folder)]
+    for origin, destination, trips in routes:
         for station in (origin, destination):
             ends[station] += trips
             inside[station] += trips * (community[origin] == community[destination])
@@ -240,7 +256,7 @@ def test_communities_cover_all_stations_and_beat_chance(spark, folder, is_realis
             assert result[station]["internal_share"] == pytest.approx(internal_share)
         modularity += sum(map(inside.get, members)) / ends.total()
         modularity -= (sum(map(ends.get, members)) / ends.total()) ** 2
-    assert modularity > 0.05 if is_realistic else modularity >= 0
+    assert modularity >= (0.95 * louvain_modularity(routes) if is_realistic else 0)
 
 
 def test_truck_tours_can_be_driven_and_account_for_every_bike(spark, folder, is_realistic):
@@ -276,5 +292,12 @@ def test_truck_tours_can_be_driven_and_account_for_every_bike(spark, folder, is_
         legs = [stop["leg_m"] for stops in tours.values() for stop in stops[1:]]
         any_two = [metres(here, there) for here in places.values() for there in places.values()]
         assert statistics.fmean(legs) < 0.6 * statistics.fmean(any_two)
+        shortest = [
+            spanning_tree_metres([places[stop["station_id"]] for stop in stops])
+            for stops in tours.values()
+        ]
+        assert sum(legs) < 1.6 * sum(shortest)
+        for stops, least in zip(tours.values(), shortest, strict=True):
+            assert sum(stop["leg_m"] for stop in stops[1:]) <= 4 * least + len(stops)
         for left in grouped(unserved, lambda stop: stop["date_day"]).values():
             assert len({stop["unserved_bikes"] > 0 for stop in left}) == 1

@@ -1,11 +1,14 @@
 """Community detection by raising modularity, after the Louvain method (Blondel et al., 2008).
 
 Nodes move to the neighbouring community that raises modularity most. When that stops paying, each
-community becomes a node and the same is done again. Here all nodes move at once, as joins and
-aggregations. Modularity discounts what a node's size alone explains, so a hub that is linked to
-everything does not pull the whole graph into one community, as it would with label propagation.
+community becomes a node and the same is done again. At the end, single nodes may move once more.
+
+Here all nodes move at once, as joins and aggregations. Modularity discounts what a node's size
+alone explains, so a hub that is linked to everything does not pull the whole graph into one
+community, as it would with label propagation.
 """
 
+import logging
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -15,25 +18,28 @@ from tripmart.operators.graph import both_ways
 from tripmart.operators.joins import attach
 from tripmart.operators.materialize import Measured, measure, spill
 
-# A sweep that raises modularity, which is at most 1, by less than this ends a level.
-LEAST_GAIN = 0.002
+logger = logging.getLogger(__name__)
 
 
-def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
-    """Each `node` of the weighted edges with its `community`, named after one of its nodes.
+def find_communities(
+    edges: DataFrame, resolution: float = 1.0, least_gain: float = 1e-4
+) -> DataFrame:
+    """Each `node` of the weighted edges with its `community`, a label that its members share.
 
-    Direction is ignored. A `resolution` above 1 favours smaller communities.
+    Direction is ignored. A `resolution` above 1 favours smaller communities. Nodes move until two
+    sweeps in a row raise modularity, which is at most 1, by no more than `least_gain`. Every level
+    logs where it stopped.
     """
-    graph = _merged(both_ways(edges))
+    whole = graph = _merged(both_ways(edges))
     members = None
     while True:
-        labels, has_improved = _move_nodes(graph, resolution)
-        if members is None:
-            members = labels.rows.select("node", "community")
-        else:
-            members = _relabel(members, labels, "community")
+        degrees = graph.rows.groupBy("source").agg(F.sum("weight")).toDF("node", "degree")
+        alone = degrees.withColumn("community", F.col("node"))
+        labels, has_improved = _move_nodes(graph, alone, resolution, least_gain)
+        members = labels.rows if members is None else _relabel(members, labels, "community")
         if not has_improved:
-            return members
+            refined, _ = _move_nodes(whole, members, resolution, least_gain)
+            return refined.rows.select("node", "community")
         graph = _merged(_relabel(_relabel(graph.rows, labels, "source"), labels, "target"))
 
 
@@ -47,19 +53,22 @@ def _relabel(rows: DataFrame, labels: Measured, column: str) -> DataFrame:
     return joined.withColumn(column, F.col("_label")).drop("_label")
 
 
-def _move_nodes(graph: Measured, resolution: float) -> tuple[Measured, bool]:
-    """The best labels that sweeps find, and whether they beat leaving every node alone."""
-    degrees = graph.rows.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    first = best = labels = measure(degrees.withColumn("community", F.col("node")), spill)
-    best_modularity = float("-inf")
+def _move_nodes(
+    graph: Measured, start: DataFrame, resolution: float, least_gain: float
+) -> tuple[Measured, bool]:
+    """The best labels that sweeps find, and whether they beat those at the start."""
+    first = best = labels = measure(start, spill)
+    best_modularity, idle = float("-inf"), 0
     for number in count():
         following = _sweep(graph, labels, resolution, number)
         modularity = following.metrics["modularity_before"] or 0
         gain = modularity - best_modularity
         if gain > 0:
             best, best_modularity = labels, modularity
-        # Either of two sweeps in a row may be the one that allows a move, so try at least two.
-        if gain < LEAST_GAIN and number >= 2:
+        # Either of two sweeps in a row may be the one that allows a move.
+        idle = idle + 1 if gain <= least_gain else 0
+        if idle == 2:
+            logger.info("Stopped at modularity %.4f after a last gain of %.1e", modularity, gain)
             return best, best is not first
         labels = following
 
