@@ -13,6 +13,7 @@ from tests.llm.corpus import bag, prose, sql_rows, table
 from tests.support.compare import assert_same_rows, rows_of
 from tripmart.llm import plain_sql, queries
 from tripmart.llm.warc import archived_pages, read_archives, write_archives
+from tripmart.sources.landing import STREAMED_SCHEMES_SETTING
 
 
 def record(body, length=None, extra="", kind="WARC-Type: resource\r\n"):
@@ -66,7 +67,7 @@ def test_any_zstandard_decoder_with_the_dictionary_reads_what_is_written(spark,
         zstandard.decompress(archive[8 + size :])
 
 
-@pytest.mark.parametrize("streamed", [["file"], []])
+@pytest.mark.parametrize("streamed", ["file", ""])
 def test_each_fault_is_reported_and_the_next_record_is_still_read(spark, tmp_path, streamed):
     samples = [record(prose(number, 50).encode()) for number in range(200)]
     dictionary = zstandard.train_dictionary(2000, samples)
@@ -91,7 +92,11 @@ def test_each_fault_is_reported_and_the_next_record_is_still_read(spark, tmp_pat
     (tmp_path / "a.warc.zst").write_bytes(skippable(0x184D2A5D, dictionary.as_bytes()) + frames)
     (tmp_path / "b.warc.zst").write_bytes(zstandard.compress(record(b"no dictionary")))
     (tmp_path / "c.warc.zst").write_bytes(b"")
-    records = read_archives(spark, str(tmp_path), streamed, most_record_bytes=100_000)
+    spark.conf.set(STREAMED_SCHEMES_SETTING, streamed)
+    try:
+        records = read_archives(spark, str(tmp_path), most_record_bytes=100_000)
+    finally:
+        spark.conf.unset(STREAMED_SCHEMES_SETTING)
     found = [
         row["fault"] or row["payload"] for row in rows_of(records.orderBy("archive", "offset"))
     ]

@@ -1,18 +1,16 @@
 """Reading and writing web archives that are compressed with Zstandard, one frame per record."""
 
-import io
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
 from string import punctuation
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -30,6 +28,8 @@ from tripmart.llm.warc_frames import (
 from tripmart.llm.words import chunks
 from tripmart.operators.joins import HotKeys, attach
 from tripmart.operators.materialize import measure, spill
+from tripmart.sources.landing import file_access
+from tripmart.sources.pieces import open_delivery
 from tripmart.storage.files import Folder
 
 SUFFIX = ".warc.zst"
@@ -55,27 +55,18 @@ _RECORD = pa.schema(
 )
 
 
-def read_archives(
-    spark: SparkSession,
-    path: str,
-    streamed_schemes: Iterable[str] = ("file",),
-    most_record_bytes: int = 1 << 30,
-) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, most_record_bytes: int = 1 << 30) -> DataFrame:
     """The records of all `.warc.zst` files under a path, by `archive` and `offset` of their frame.
 
     A record has its `headers` by lower-case name and its `payload`, which for HTTP is the body. If
     its frame cannot be decoded, a mandatory header is missing, or a length or digest is wrong, it
     has a `fault` instead, and the records after it are still read.
 
-    Archives on file systems in `streamed_schemes` are read piece by piece through PyArrow and can
-    have any size; add `hdfs`, `s3a` or `gs` if the executors' PyArrow can reach them. All others
-    come through Spark's own reader, which holds a file whole and stops at 2 GiB.
+    Archives are read piece by piece and can have any size if the executors can open them; see
+    `sources.landing.STREAMED_SCHEMES_SETTING`.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.option("pathGlobFilter", f"*{SUFFIX}").load(path)
-    is_streamed = Folder(spark, path).scheme() in streamed_schemes
-    content = F.lit(None).cast("binary") if is_streamed else F.col("content")
-    listed = files.select(F.col("_metadata.file_path").alias("uri"), content.alias("content"))
+    listed = reader.load(path, pathGlobFilter=f"*{SUFFIX}").select(file_access(spark, path))
     read = partial(_read_files, most_bytes=most_record_bytes)
     return listed.mapInArrow(read, from_arrow_schema(_RECORD))
 
@@ -143,9 +134,9 @@ def archived_pages(records: DataFrame) -> DataFrame:
 
 def _read_files(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for uri, content in chain.from_iterable(zip(*batch.columns, strict=True) for batch in batches):
+    for content, uri in chain.from_iterable(zip(*batch.columns, strict=True) for batch in batches):
         archive = uri.as_py()
-        with io.BufferedReader(_open(archive, content), _BATCH_BYTES) as stream:
+        with open_delivery(content, archive) as stream:
             for offset, frame in read_frames(stream, most_bytes):
                 rows.append({"archive": archive, "offset": offset, **_fields_or_fault(frame)})
                 size += len(archive) + (0 if isinstance(frame, Fault) else len(frame))
@@ -155,15 +146,6 @@ def _read_files(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[
     yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
 
-def _open(uri: str, content: pa.Scalar) -> pa.NativeFile:
-    if content.is_valid:
-        return pa.BufferReader(content.as_buffer())
-    parts = urlsplit(uri)
-    scheme = "s3" if parts.scheme == "s3a" else parts.scheme
-    system, path = FileSystem.from_uri(f"{scheme}://{parts.netloc}{parts.path}")
-    return system.open_input_file(path)
-
-
 def _fields_or_fault(frame: bytes | Fault) -> dict:
     if isinstance(frame, Fault):
         return {"fault": str(frame)}
