@@ -32,7 +32,7 @@ ID_BYTES = 4
 # A task remembers the ids of this many words of up to this many bytes.
 _REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 300_000, 40
 
-_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+(?P<stop>[.,]?)")
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+(?P<marks>[!-/:-@]*)")
 
 _PIECE = pa.schema(
     {
@@ -182,14 +182,14 @@ class _Encoder(dict):
                 if _LATIN_WORD.fullmatch(chr(code))
             }
             letters = "".join(map(chr, self._spelling))
-            probe = f" It's\ta  probe,\n\nof 2 lines. {letters} ".encode()
+            probe = f" It's\ta  probe,\n\nof 2 lines?! {letters} ".encode()
             self._by_word = self._whole(probe) == self._word_by_word(probe)
 
     def __missing__(self, word: bytes) -> bytes:
         if not (latin := _LATIN_WORD.fullmatch(word.decode())):
             ids = self._whole(word)
-        elif latin["stop"]:
-            ids = self[word[:-1]] + self[word[-1:]]
+        elif marks := len(latin["marks"]):
+            ids = self[word[:-marks]] + self[word[-marks:]]
         else:
             tokens = self._model.tokenize(latin.string.translate(self._spelling))
             ids = _id_bytes([token.id for token in tokens])
