@@ -113,7 +113,7 @@ def _units(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa
             starts, ends = _unit_borders(words, rules)
             hashes = words.span_hashes(starts, ends)
             digests, earliest, counts = np.unique(hashes, return_index=True, return_counts=True)
-            unsettled = earliest[~np.isin(digests, frequent, assume_unique=True)]
+            unsettled = np.sort(earliest[~np.isin(digests, frequent, assume_unique=True)])
             frequent = np.union1d(frequent, digests[counts > 2])
 
             runs = _runs(words, np.delete(starts, unsettled), np.delete(ends, unsettled))
