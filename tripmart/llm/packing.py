@@ -78,7 +78,7 @@ def pack_documents(
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     cut = partial(_pieces, definition=definition, end_id=end_id, capacity=capacity)
-    texts = documents.select("doc_id", text_of().alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     schema = ", ".join(f"{name} {'binary' if name == 'ids' else 'long'}" for name in _PIECE.names)
     pieces = spill(texts.mapInArrow(cut, schema))
 

@@ -31,7 +31,7 @@ def text_of(column: Column | str = "text") -> Column:
 
 def document_key() -> list[Column]:
     """The columns of `DOCUMENT_KEY`, computed from a document."""
-    return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
+    return [F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")]
 
 
 def join_documents(left: DataFrame, right: DataFrame) -> DataFrame:
