@@ -120,11 +120,6 @@ def _node_entropies(outlined: DataFrame, layouts: DataFrame) -> Measured:
     """
     pages = F.col("pages")
     styles = layouts.groupBy("site", "node", "zone", "style").agg(F.sum(pages).alias("pages"))
-    nodes = styles.groupBy("site", "node", "zone").agg(
-        F.sum(pages).alias("pages"),
-        F.count("style").alias("styles"),
-        (F.sum(pages * F.log(pages)) / F.sum(pages)).alias("sameness"),
-    )
     blocks = F.expr(
         """transform(filter(blocks, block -> block.is_first), block -> named_struct(
             'node', nodes[block.position].node,
@@ -133,16 +128,17 @@ def _node_entropies(outlined: DataFrame, layouts: DataFrame) -> Measured:
     )
     features = outlined.select(F.inline(blocks)).groupBy("node", "digest", "size").count()
     weight = F.col("size") * F.col("count")
-    spread = F.sum(weight * F.log("count")) / F.sum(weight)
-    texts = features.groupBy("node").agg(spread.alias("spread"))
-    roots = layouts.where("position = 0").groupBy("site").agg(F.sum(pages).alias("pages"))
-    nodes = attach(
-        nodes.join(texts, "node", "left"),
-        measure(roots, spill),
-        {"site": "site"},
-        {"pages": "site_pages"},
-        hot=HotKeys(layouts.select("site"), ["node"]),
+    evidence = styles.unionByName(features, allowMissingColumns=True)
+    nodes = evidence.groupBy("node").agg(
+        *(F.max(name).alias(name) for name in ("site", "zone")),
+        F.sum(pages).alias("pages"),
+        F.count("style").alias("styles"),
+        (F.sum(pages * F.log(pages)) / F.sum(pages)).alias("sameness"),
+        (F.sum(weight * F.log("count")) / F.sum(weight)).alias("spread"),
     )
+    sites = measure(layouts.where("position = 0").groupBy("site").agg(F.sum(pages).alias("pages")))
+    large = HotKeys(layouts.select("site"), ["node"])
+    nodes = attach(nodes, sites, {"site": "site"}, {"pages": "site_pages"}, hot=large)
     own = (
         F.when(F.col("zone") == FURNITURE, 0.0)
         .when(F.isnotnull("zone"), 1 - F.col("spread") / F.log1p("site_pages"))
