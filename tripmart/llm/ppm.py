@@ -28,7 +28,7 @@ _SYMBOLS = 256
 # A context and the byte after it are one positive long, the oldest byte highest.
 _HIGHEST_ORDER = 6
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 
 
 def score_documents(

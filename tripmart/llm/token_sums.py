@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,7 +93,7 @@ def _sum_frequent(tokenization: Tokenization, model: DataFrame, looked_up: int)
         sums = np.zeros((len(names), len(texts)))
         rare, rare_counts = [], np.zeros(len(texts), np.int64)
         for rows, tokens in tokenization.split(texts):
-            found = pc.index_in(tokens, value_set=known["token"]).fill_null(-1).to_numpy()
+            found = known.index.get_indexer(tokens.to_numpy(zero_copy_only=False))
             sums += [np.bincount(rows, column[found], len(texts)) for column in values]
             missing = np.flatnonzero(found < 0)
             rare.append(tokens.take(missing))
@@ -104,11 +104,11 @@ def _sum_frequent(tokenization: Tokenization, model: DataFrame, looked_up: int)
     return sum_frequent("text")
 
 
-def _most_used(model: DataFrame, most: int) -> pa.Table:
+def _most_used(model: DataFrame, most: int) -> pd.DataFrame:
     """Up to `most` rows, chosen from a histogram of their uses rather than by a sort."""
     short = model.where(F.octet_length(F.col("token").cast("string")) <= _LOOKED_UP_TOKEN_BYTES)
     band = F.floor(8 * F.log2("uses"))
     bands = sorted(short.groupBy(band).count().collect(), reverse=True)
     totals = accumulate(count for _, count in bands)
     chosen = [value for (value, _), total in zip(bands, totals, strict=True) if total <= most]
-    return short.where(band.isin(chosen)).drop("uses").toArrow().combine_chunks()
+    return short.where(band.isin(chosen)).drop("uses").toArrow().to_pandas().set_index("token")
