@@ -31,6 +31,10 @@ SINGLE_PAGES = {
     f"<form id=page><nav>x</nav><div class=sidebar-layout>{STORY}</div></form>": TOLD,
     f"<nav><a href=/>never closed</a><main>{STORY}</main>": TOLD,
     "<nav>x</nav><article></article><footer>y</footer>": "",
+    f"<div class=c1>Hello</div><div class=c2>{STORY}</div><div class=c3><p>Nice post!": TOLD,
+    f"<div class=part>{STORY}</div><div class=part><p>The end.": f"{TOLD}\n\nThe end.",
+    f"<section><div>{STORY}</div></section><section>The end.": f"{TOLD}\n\nThe end.",
+    f"<div>{STORY}</div><p>The end.": f"{TOLD}\n\nThe end.",
     "<div>" * 3000 + STORY: TOLD,
 }
 

@@ -14,8 +14,9 @@ from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
-# What the markup says about a content node: around the article, nothing, or part of the article.
-FURNITURE, UNMARKED, ARTICLE = range(3)
+# What the markup says about a content node: that it lies around the article, nothing, that it has
+# the headline, or that it is part of the article.
+FURNITURE, UNMARKED, HEADLINE, ARTICLE = range(4)
 
 _TAG = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?"""
@@ -81,6 +82,8 @@ class _Element:
     chars: int = 0
     link_chars: int = 0
     has_headline: bool = False
+    # Whether a section or a box of the same class follows.
+    is_continued: bool = False
     # About the whole branch: its text outside links, and which of h1, article and main it holds.
     branch_chars: int = 0
     landmarks: set = field(default_factory=set)
@@ -211,6 +214,8 @@ class _Reader:
         kind = values["role"] if values.get("role") in ("main", "article") else tag
         look = (kind, re.sub(r"\d+", "", names[0]) if names else "", is_marked)
         if tag in _LAYOUT:
+            if look in earlier and (tag == "section" or look[1] in names):
+                parent.children[(*look, earlier[look])].is_continued = True
             earlier[look] = min(earlier.get(look, 0) + 1, _DISTINCT_BOXES)
             look = (*look, earlier[look])
         if look not in parent.children:
@@ -260,6 +265,7 @@ def _zones(root: _Element, use_markup: bool) -> dict[_Element, int]:
     if not use_markup:
         return zones
     free = [element for element in elements if element not in furniture]
+    continued = {element for element in free if element.is_continued}
     article = _landmark(free, "article")
     inside = article or _landmark(free, "main") or set(free)
     for element in free:
@@ -268,6 +274,8 @@ def _zones(root: _Element, use_markup: bool) -> dict[_Element, int]:
             zones[element] = FURNITURE
         elif element in article:
             zones[element] = ARTICLE
+        elif element.has_headline and not {element, element.parent} & continued:
+            zones[element] = HEADLINE
     return zones
 
 

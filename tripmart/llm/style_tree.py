@@ -11,13 +11,14 @@ a tree is done once per layout, a distinct outline of a page, and takes one shuf
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tripmart.llm.markup import ARTICLE, FURNITURE, outline
+from tripmart.llm.markup import ARTICLE, FURNITURE, HEADLINE, outline
 from tripmart.llm.tables import text_of
 from tripmart.llm.words import chunks
 from tripmart.operators.joins import HotKeys, attach
@@ -26,6 +27,9 @@ from tripmart.operators.materialize import Measured, measure, spill
 # Each style of an element shifts this much less of its importance to its descendants.
 _ATTENUATION = 0.9
 
+# A node that has this bar on most of its pages is noise however much it varies.
+_OUT_OF_REACH = 1.5
+
 _HOST = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 _NODE = pa.struct(dict.fromkeys(("node", "parent", "style", "chars", "zone"), pa.int64()))
@@ -59,7 +63,8 @@ def extract_main_text(
     must reach `threshold`. Content inside it, and whole branches beside it, must reach
     `lenient_threshold`. Adverts and reader comments vary as much as articles do, and a site with
     one page shows no template. So with `use_markup`, content that tags, roles, class names or its
-    links mark as furniture has no importance.
+    links mark as furniture has no importance, and boxes beside the one that has both the headline
+    and most of the text go too.
 
     Every row gives one row, whatever its id, and repeated rows count as further pages. A null or
     textless page gives an empty text. A page without a host is a site of its own.
@@ -181,20 +186,54 @@ def _weigh_layout(nodes: list[dict], strict: float, lenient: float) -> list[dict
             parent["last"] = max(parent["last"], node["last"])
 
     main = max(nodes, key=lambda node: (node["is_content"], node["own"] ** 2 * node["chars"]))
-    holder = nodes[main["parent"]]
-    articles = [node["position"] for node in nodes if node is main or node["zone"] == ARTICLE]
-    spared = set()
-    for position in articles:
-        while position >= 0 and position not in spared:
-            spared.add(position)
-            position = nodes[position]["parent"]
-    spared.update(range(holder["position"], holder["last"] + 1))
-    for node in nodes:
-        inside, beside = (lenient, strict) if node["is_content"] else (0.0, lenient)
-        node["bar"] = main["importance"] * (inside if node["position"] in spared else beside)
+    for node, share in zip(nodes, _bars(nodes, main, strict, lenient), strict=True):
+        node["bar"] = share * main["importance"]
     return nodes
 
 
+def _bars(nodes: list[dict], main: dict, strict: float, lenient: float) -> Iterator[float]:
+    """The share of the main content's importance that each node must reach."""
+    article = set()
+    for node in [main, *(node for node in nodes if node["zone"] == ARTICLE)]:
+        article.update(list(takewhile(lambda at: at not in article, _upwards(nodes, node))))
+    article.update(_branch(nodes[main["parent"]]))
+    story = _story(nodes, main)
+    above_story = set(_upwards(nodes, story))
+    for node in nodes:
+        if node["position"] in article:
+            yield lenient if node["is_content"] else 0.0
+        elif not node["is_content"]:
+            yield lenient
+        elif node["position"] in _branch(story) or node["parent"] in above_story:
+            yield strict
+        else:
+            yield _OUT_OF_REACH
+
+
+def _story(nodes: list[dict], main: dict) -> dict:
+    """The lowest element with a headline, the main content and most of the important text."""
+    weights = (node["is_content"] * node["importance"] * node["chars"] for node in nodes)
+    text = [0, *accumulate(weights)]
+    headlines = [0, *accumulate(node["zone"] == HEADLINE for node in nodes)]
+    for first in _upwards(nodes, main):
+        after = nodes[first]["last"] + 1
+        is_most = 2 * (text[after] - text[first]) > text[-1]
+        if is_most and headlines[after] > headlines[first] and not nodes[first]["is_content"]:
+            return nodes[first]
+    return nodes[0]
+
+
+def _upwards(nodes: list[dict], node: dict) -> Iterator[int]:
+    position = node["position"]
+    while position >= 0:
+        yield position
+        position = nodes[position]["parent"]
+
+
+def _branch(node: dict) -> range:
+    return range(node["position"], node["last"] + 1)
+
+
 def _style_tree(weighed: DataFrame) -> DataFrame:
     """Each `node` of every site with its mean `importance`, and whether it `is_noise`.
 
