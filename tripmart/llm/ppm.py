@@ -28,8 +28,6 @@ _SYMBOLS = 256
 # A context and the byte after it are one positive long, the oldest byte highest.
 _HIGHEST_ORDER = 6
 
-_CHUNK_BYTES = 2 << 20
-
 
 def score_documents(
     documents: DataFrame, is_training: Column, order: int = 4, looked_up: int = 1 << 18
@@ -112,28 +110,28 @@ def _last_bytes(count: int) -> Column:
     return F.col("token").bitwiseAND(_SYMBOLS**count - 1)
 
 
-def _normalised(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+def _normalised(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     """Chunks of row numbers and their texts, lower-cased and with single spaces between words."""
-    for first_row, chunk in chunks(texts.cast(pa.large_binary()), _CHUNK_BYTES):
+    for first_row, chunk in chunks(texts.cast(pa.large_binary()), chunk_bytes):
         plain = [b" ".join(text.lower().split()) for text in chunk.to_pylist()]
         yield np.arange(first_row, first_row + len(plain), dtype=np.int32), plain
 
 
-def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    for rows, plain in _normalised(texts):
+def _words(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    for rows, plain in _normalised(texts, chunk_bytes):
         ended = pa.array([text + b" " + _BORDER if text else _BORDER for text in plain])
         words = pc.split_pattern(ended, " ")
         yield np.repeat(rows, words.value_lengths()), words.flatten()
 
 
-def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    for rows, plain in _normalised(texts):
+def _grams(texts: pa.Array, chunk_bytes: int, order: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    for rows, plain in _normalised(texts, chunk_bytes):
         sizes = np.array([len(text) + 1 for text in plain])
         stream = bytes(7) + _BORDER.join(plain) + _BORDER
         ending_at = np.ndarray(len(stream) - 7, ">i8", stream, strides=(1,))
         owners, firsts = np.repeat(rows, sizes), np.cumsum(sizes) - sizes
-        for start in range(0, len(owners), 2 * _CHUNK_BYTES):
-            grams = ending_at[start : start + 2 * _CHUNK_BYTES] & _SYMBOLS ** (order + 1) - 1
+        for start in range(0, len(owners), 2 * chunk_bytes):
+            grams = ending_at[start : start + 2 * chunk_bytes] & _SYMBOLS ** (order + 1) - 1
             for nth in range(order):
                 at = firsts[sizes > nth] + nth - start
                 before_text = _SYMBOLS ** (order + 1) - _SYMBOLS ** (nth + 1)

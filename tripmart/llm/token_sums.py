@@ -20,15 +20,19 @@ from tripmart.operators.materialize import spill
 # Longer tokens are always joined, which bounds the size of what is broadcast.
 _LOOKED_UP_TOKEN_BYTES = 64
 
+# Larger chunks leave fewer counts to merge, and smaller ones need less memory.
+_COUNTED_BYTES, _SUMMED_BYTES = 1 << 20, 1 << 18
+
 
 @dataclass(frozen=True)
 class Tokenization:
     """A way to split texts into tokens of one Spark type.
 
-    `split` yields bounded chunks in the order of the rows: each token's row, and the tokens.
+    `split` takes texts and about how many bytes to work on at once. It yields chunks in the order
+    of the rows: each token's row, and the tokens.
     """
 
-    split: Callable[[pa.Array], Iterator[tuple[np.ndarray, pa.Array]]]
+    split: Callable[[pa.Array, int], Iterator[tuple[np.ndarray, pa.Array]]]
     token_type: str
 
 
@@ -38,7 +42,7 @@ def count_tokens(texts: DataFrame, tokenization: Tokenization) -> DataFrame:
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             is_training = batch["is_training"].to_numpy(zero_copy_only=False)
-            for rows, tokens in tokenization.split(batch["text"]):
+            for rows, tokens in tokenization.split(batch["text"], _COUNTED_BYTES):
                 coded = tokens.dictionary_encode()
                 codes = coded.indices.to_numpy()
                 uses = np.bincount(codes)
@@ -92,7 +96,7 @@ def _sum_frequent(tokenization: Tokenization, model: DataFrame, looked_up: int)
         values = [np.append(known[name].to_numpy(), 0.0) for name in names]
         sums = np.zeros((len(names), len(texts)))
         rare, rare_counts = [], np.zeros(len(texts), np.int64)
-        for rows, tokens in tokenization.split(texts):
+        for rows, tokens in tokenization.split(texts, _SUMMED_BYTES):
             found = known.index.get_indexer(tokens.to_numpy(zero_copy_only=False))
             sums += [np.bincount(rows, column[found], len(texts)) for column in values]
             missing = np.flatnonzero(found < 0)
