@@ -84,8 +84,13 @@ def station_id_uses(trips: DataFrame, *keep: str) -> DataFrame:
 
 def known_station_ids(trips: DataFrame) -> DataFrame:
     """Every id with a trailing zero that trips use (`padded_id`), beside its `short_id`."""
+    return padded_twins(station_id_uses(trips))
+
+
+def padded_twins(ids: DataFrame) -> DataFrame:
+    """The same for any rows with a `station_id`."""
     station_id = F.col("station_id")
-    known = station_id_uses(trips).where(text.is_padded_id(station_id)).distinct()
+    known = ids.select(station_id).where(text.is_padded_id(station_id)).distinct()
     return known.select(text.unpadded(station_id).alias("short_id"), station_id.alias("padded_id"))
 
 

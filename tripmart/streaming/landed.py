@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tripmart import schemas
 from tripmart.functions.text import is_padded_id
-from tripmart.models.trips import fct_trips, known_station_ids, station_id_uses, trips_deduplicated
+from tripmart.models.trips import fct_trips, padded_twins, station_id_uses, trips_deduplicated
 from tripmart.operators.combine import union_all
 from tripmart.operators.joins import attach
-from tripmart.operators.materialize import checkpoint, measure
+from tripmart.operators.materialize import measure
 from tripmart.operators.periods import distinct_days, rows_since
 from tripmart.operators.ranking import keep_latest
 from tripmart.plans.incremental import advance_history, replace_since
@@ -31,6 +31,7 @@ RECEIVED_FILES = Contract(
     columns(*schemas.TRIP_CSV_FILES[:-1], parsed_in=STRING, _batch_month=DATE),
     partition_by="_batch_month",
 )
+STATION_IDS = Contract(columns(station_id=STRING, _batch_month=DATE), partition_by="_batch_month")
 RECEIVED_FEEDS = Contract(
     columns(*schemas.STATION_FEEDS, _snapshot_date=DATE), partition_by="_snapshot_date"
 )
@@ -52,6 +53,9 @@ class TripFiles(UpsertJob):
         self.warehouse = Warehouse(spark, folder)
         self.received = Table(spark, f"{folder}/received_trip_files", RECEIVED_FILES)
         self.parsed = f"{folder}/parsed_trip_files"
+        # Each month's station ids before and after deduplication, which spare rereading old trips.
+        self.delivered_ids = Table(spark, f"{folder}/delivered_station_ids", STATION_IDS)
+        self.stored_ids = Table(spark, f"{folder}/stored_station_ids", STATION_IDS)
         if self.warehouse.raw_table("raw_trips").partitions() and not self.received.version:
             raise ValueError(f"{folder} holds trips that did not come through this stream")
 
@@ -65,8 +69,11 @@ class TripFiles(UpsertJob):
             self._receive(files, months, number)
         raw_trips = self.warehouse.raw_table("raw_trips")
         load_trip_records(self._counting_records(months), raw_trips, clear=months)
+        touched = self.warehouse["stg_trips"].where(F.col("_batch_month").isin(months))
+        self.delivered_ids.replace_partitions(_ids_by_month(touched), clear=months)
         since = self._update_deduplicated(months[0], number)
         enriched = rows_since(self.warehouse["trips_enriched"], "_batch_month", since)
+        replace_since(self.stored_ids, _ids_by_month(enriched), since)
         replace_since(self.warehouse.table("fct_trips"), fct_trips(enriched), since)
 
     def result(self) -> DataFrame:
@@ -101,36 +108,37 @@ class TripFiles(UpsertJob):
         if table.notes.get("delivery") == number:
             return table.notes["since"] and date.fromisoformat(table.notes["since"])
         mark = table.high_water_mark()
-        since = older_ids = None
+        since = known = None
         if mark and first_touched >= mark:
-            since = first_stale_month(staged, table.read(), first_touched)
-            older_ids = known_station_ids(staged.where(F.col("_batch_month") < since))
-        rides = trips_deduplicated(rows_since(staged, "_batch_month", since), older_ids)
+            known = padded_twins(self.delivered_ids.read())
+            restated = _months_with_outdated_ids(self.stored_ids.read(), known)
+            sharing = _months_sharing_rides(staged, table.read(), first_touched)
+            since = min([first_touched, *distinct_days(restated.union(sharing), "_batch_month")])
+        rides = trips_deduplicated(rows_since(staged, "_batch_month", since), known)
         replace_since(table, rides, since, {"delivery": number, "since": since and str(since)})
         return since
 
 
-def first_stale_month(staged: DataFrame, stored: DataFrame, changed: date) -> date:
-    """The first `stored` batch that is out of date after the batches from `changed` on changed.
+def _ids_by_month(trips: DataFrame) -> DataFrame:
+    return station_id_uses(trips, "_batch_month").distinct()
 
-    An older batch is stale if it shares a ride with the changed ones, as they are now or were
-    before, or if one of its station ids has gained or lost the evidence for its trailing zero.
-    Only id columns are read.
-    """
+
+def _months_sharing_rides(staged: DataFrame, stored: DataFrame, changed: date) -> DataFrame:
+    """The older batches with a ride of those from `changed` on, as these are now or were before."""
     is_older = F.col("_batch_month") < changed
     contested = union_all(trips.where(~is_older).select("ride_id") for trips in (staged, stored))
     rides = measure(contested.distinct())
-    sharing = staged.where(is_older).join(rides.hinted, "ride_id", "left_semi")
+    return staged.where(is_older).join(rides.hinted, "ride_id", "left_semi").select("_batch_month")
+
 
-    known = checkpoint(known_station_ids(staged))
-    used = checkpoint(station_id_uses(stored.where(is_older), "_batch_month").distinct())
+def _months_with_outdated_ids(used: DataFrame, known: DataFrame) -> DataFrame:
+    """The batches with a station id that has gained or lost the evidence for its trailing zero."""
     station_id = F.col("station_id")
     now_repairable = used.join(known, station_id == F.col("short_id"), "left_semi")
     no_longer_known = used.where(is_padded_id(station_id)).join(
         known, station_id == F.col("padded_id"), "left_anti"
     )
-    stale = (rows.select("_batch_month") for rows in (sharing, now_repairable, no_longer_known))
-    return min([changed, *distinct_days(union_all(stale), "_batch_month")])
+    return now_repairable.union(no_longer_known).select("_batch_month")
 
 
 class StationFeeds(UpsertJob):
