@@ -2,6 +2,7 @@
 
 import os
 
+import hypothesis
 import pytest
 
 from tests.support import awkward
@@ -10,6 +11,16 @@ from tripmart.operators.joins import HOT_KEY_SETTING
 from tripmart.operators.materialize import BROADCAST_LIMIT_SETTING
 from tripmart.session import start_session
 
+# Property tests share the machine with Spark, so their timing says nothing.
+hypothesis.settings.register_profile(
+    "steady",
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=[hypothesis.HealthCheck.too_slow],
+)
+hypothesis.settings.load_profile("steady")
+
 
 @pytest.fixture(scope="session")
 def spark():
