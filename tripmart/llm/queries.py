@@ -123,13 +123,15 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
-def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, and give each piece a checksum in place of its ids.
-
-    The tokenizer's folder defaults to the environment variable `TOKENIZER_DIR`.
-    """
+def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents. The tokenizer's folder defaults to the variable `TOKENIZER_DIR`."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = packing.pack_documents(documents, file, END_ID, SEQUENCE_TOKENS)
+    return packing.pack_documents(documents, file, END_ID, SEQUENCE_TOKENS)
+
+
+def packing_manifest(documents: DataFrame) -> DataFrame:
+    """The `packed_pieces`, each with a checksum in place of its ids."""
+    pieces = packed_pieces(documents)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
