@@ -5,11 +5,14 @@ the last return rows with the columns they were given, including any beyond thos
 Null text counts as empty, ids may be null or repeated, and no documents in give no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.llm import decontamination, quality, queries, repeats, simhash
+from tripmart.llm import decontamination, packing, quality, queries, repeats, simhash
 from tripmart.llm.tables import read_table
 from tripmart.operators.materialize import spill
+from tripmart.session import start_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +52,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder."""
+    """Apply all stages to the folder's documents, and return where each piece was placed."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str, pad_id: int = 0) -> None:
+    """Do the same, but write the padded token sequences themselves to a new Parquet folder."""
+    pieces = queries.packed_pieces(_apply(spark, sf_dir, STAGES[:-1]))
+    packing.assemble_sequences(pieces, pad_id, queries.SEQUENCE_TOKENS).write.parquet(output)
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
+    """Each stage's result is written to the shared folder as Parquet, and the next reads that."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = spill(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args()
+    write_sequences(start_session("corpus pipeline"), options.data, options.output)
