@@ -56,8 +56,13 @@ def test_every_stage_takes_odd_rows_and_keeps_all_columns(spark, sample_dir, row
     assert packed.where("start = 0").count() == len(rows)
 
 
-def test_the_whole_run_packs_good_documents_and_no_junk(spark, sample_dir):
-    packed = {doc_id for (doc_id,) in bag(corpus_pipeline.run(spark, sample_dir), "doc_id")}
+def test_the_whole_run_packs_good_documents_and_no_junk(spark, sample_dir, tmp_path):
+    pieces = list(bag(corpus_pipeline.run(spark, sample_dir), "doc_id", "length").elements())
+    packed = {doc_id for doc_id, _ in pieces}
     labels = sample(sample_dir, "labels", "doc_id", "quality")
     kept = Counter(label for doc_id, label in labels if doc_id in packed)
     assert kept[0] == 0 and kept[1] > 0.8 * sum(label for _, label in labels)
+
+    corpus_pipeline.write_sequences(spark, sample_dir, f"{tmp_path}/sequences")
+    written = spark.read.parquet(f"{tmp_path}/sequences").selectExpr("explode(piece_lengths)")
+    assert bag(written, "*") == Counter((length,) for _, length in pieces)
