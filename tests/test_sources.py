@@ -147,12 +147,14 @@ def test_documents_whose_shape_or_values_do_not_fit_are_rejected(spark):
         "[null]",
         "[7]",
         "[[]]",
-        '[{"capacity": "20"}]',
+        '[{"capacity": "20.5"}]',
+        '[{"capacity": true}]',
+        '[{"lat": "NaN"}]',
         '[{"capacity": 2.5}]',
         '[{"capacity": 99999999999999999999}]',
         '[{"lat": "north"}]',
         '[{"lat": NaN}]',
-        '[{"is_charging": 1}]',
+        '[{"is_charging": 2}]',
         '[{"name": {"en": "Elm St"}}]',
         "[{'name': 'Elm St'}]",
     ]
@@ -254,6 +256,12 @@ def test_escaped_keys_and_whole_numbers_in_any_spelling_are_read(spark):
     assert found == [("71", 20), (None, 20), (None, None)]
 
 
+def test_values_that_convert_without_loss_fit(spark):
+    listed = '[{"capacity": "20", "is_charging": 1, "lat": "40.5"}]'
+    [station] = parsed_feeds(spark, with_stations(listed))[0]["stations"]
+    assert (station["capacity"], station["is_charging"], station["lat"]) == (20, True, 40.5)
+
+
 def test_only_a_delivery_folder_may_stand_before_the_month(spark, tmp_path):
     for lead in ("delivery=7", "monday", "000001/x", "260305x"):
         (folder := tmp_path / "trip_csv_files" / lead / "202601").mkdir(parents=True)

@@ -1,5 +1,7 @@
 """Station feed documents in the GBFS `station_information` format."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,14 +24,9 @@ _TEXT_KEY = "|".join(
 )
 _NUMBER_AS_TEXT = rf'("(?:{_TEXT_KEY})"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
-# Spark reads any value into a string, even an object, and not 20.0 into a whole number. So such
-# fields are read as variants. A value must have its column's JSON type: "20" is no capacity.
-_LISTING = columns(
-    **{
-        field.name: T.VariantType() if field.dataType in (STRING, LONG) else field.dataType
-        for field in schemas.STATION_LISTING
-    }
-)
+# Spark reads any value into a string, even an object, but not 20.0 or "20" into a whole number. So
+# the fields are read as variants, and fit their column if they convert to it without loss.
+_LISTING = columns(**dict.fromkeys(schemas.STATION_LISTING.names, T.VariantType()))
 _FEED = columns(last_updated=DOUBLE, data=columns(stations=T.ArrayType(_LISTING)))
 
 # Spark stops after the first JSON value. So a document is parsed inside an object that ends with a
@@ -68,17 +65,18 @@ def parse_station_feeds(documents: DataFrame) -> DataFrame:
         F.when(F.col("parsed._malformed").isNotNull() | ~is_one_value, "malformed")
         .when(F.col("parsed.is_whole").isNull() | ~updated.between(*_EPOCH_RANGE), "malformed")
         .when(stations.isNull(), "no_station_list")
-        .when(~F.forall(stations, _is_listing), "malformed")
+        .when(F.exists("listings", F.isnull), "malformed")
     )
     readable = F.col("problem").isNull()
-    return parsed.withColumn("problem", problem).select(
+    typed = parsed.withColumn("listings", F.transform(stations, _listing))
+    return typed.withColumn("problem", problem).select(
         "fetch_id",
         "feed_area",
         "fetched_at",
         snapshot_date().alias("_snapshot_date"),
         "problem",
         F.when(readable, F.timestamp_seconds(updated)).alias("_feed_last_updated"),
-        F.when(readable, stations.cast(T.ArrayType(schemas.STATION_LISTING))).alias("stations"),
+        F.when(readable, F.col("listings")).alias("stations"),
     )
 
 
@@ -93,12 +91,29 @@ def flatten_station_feeds(parsed: DataFrame) -> DataFrame:
     return parsed.select(F.inline("stations"), "_feed_last_updated", "_snapshot_date")
 
 
-def _is_listing(station: Column) -> Column:
-    fits = station.isNotNull()
-    for name in _TEXT_FIELDS:
-        fits &= F.coalesce(F.schema_of_variant(station[name]).isin("STRING", "VOID"), F.lit(True))
-    capacity = station["capacity"]
-    kind = F.coalesce(F.schema_of_variant(capacity), F.lit("VOID"))
-    is_whole = capacity.try_cast("long") == capacity.try_cast("decimal(38, 19)")
-    is_count = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") & is_whole.eqNullSafe(True)
-    return fits & ((kind == "VOID") | is_count)
+def _listing(station: Column) -> Column:
+    """The station with typed values, or null if it is no object or a value does not fit."""
+    fields = schemas.STATION_LISTING
+    typed = F.struct(*(_convert(station[f.name], f.dataType).alias(f.name) for f in fields))
+
+    def if_all_fit(values: Column) -> Column:
+        fits = station.isNotNull()
+        for name in fields.names:
+            given = station[name]
+            fits &= values[name].isNotNull() | given.isNull() | F.is_variant_null(given)
+        return F.when(fits, values)
+
+    return F.transform(F.array(typed), if_all_fit)[0]
+
+
+def _convert(value: Column, kind: T.DataType) -> Column:
+    """The variant as a value of this type, or null if that would lose anything."""
+    text = value.try_cast("string")
+    if kind == STRING:
+        return F.when(F.schema_of_variant(value) == "STRING", text)
+    if kind == BOOLEAN:
+        return F.when(F.lower(text).isin("true", "false", "1", "0"), text.try_cast(kind))
+    if kind == LONG:
+        number = text.try_cast("decimal(38, 19)")
+        return F.when(number % 1 == 0, number.try_cast(kind))
+    return F.when(F.abs(text.try_cast(kind)) < math.inf, text.try_cast(kind))
