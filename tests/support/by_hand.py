@@ -51,7 +51,7 @@ def trip_archive_audit(folder):
     return _named(rows, names)
 
 
-def load_station_feeds(folder):
+def load_station_feeds(folder, has_landed=bool):
     return [
         {name: station.get(name) for name in schemas.STATION_LISTING.names}
         | {
@@ -59,7 +59,7 @@ def load_station_feeds(folder):
             "_feed_last_updated": datetime.fromtimestamp(row["updated"], UTC),
             "_snapshot_date": row["day"],
         }
-        for row in _read_feeds(folder)[0]
+        for row in _read_feeds(folder, has_landed)[0]
         for station in row["stations"]
     ]
 
@@ -91,13 +91,28 @@ def stream_station_feeds(folder):
     return sql_rows("snp_stations", raw_stations=load_station_feeds(folder))
 
 
-def daily_stations_job(folder):
+def daily_stations_job(folder, has_landed=bool):
     loaded = exported_rows(folder, "raw_stations")
     last_day = max((row["_snapshot_date"] for row in loaded), default=date.min)
-    added = [row for row in load_station_feeds(folder) if row["_snapshot_date"] > last_day]
+    fetched = load_station_feeds(folder, has_landed)
+    added = [row for row in fetched if row["_snapshot_date"] > last_day]
     return sql_rows("dim_stations_history", folder, raw_stations=loaded + added)
 
 
+def station_day_rerun(folder):
+    def latest_day_first(row):
+        return -row["day"].toordinal(), row["fetched_at"], row["fetch_id"]
+
+    first = min(_readable_feeds(folder)[0], key=latest_day_first, default=None)
+    early = daily_stations_job(folder, lambda row: row["day"] < first["day"] or row == first)
+    # As text, two NaNs are equal.
+    before, after = (
+        {repr(row): row for row in rows} for rows in (early, daily_stations_job(folder))
+    )
+    gone = [{"side": "before", **before[text]} for text in before.keys() - after.keys()]
+    return gone + [{"side": "after", **after[text]} for text in after.keys() - before.keys()]
+
+
 def reload_months_full_refresh(folder):
     reissued = load_trip_csv_files(folder)
     months = _months(reissued)
@@ -300,8 +315,14 @@ def _unpacked_archives(folder):
             yield month, row["archive_name"], files
 
 
-def _read_feeds(folder):
+def _read_feeds(folder, has_landed=bool):
     """The documents that count, and the number of unreadable ones per area and day."""
+    readable, rejected = _readable_feeds(folder)
+    landed = list(filter(has_landed, readable))
+    return _last_of_each(landed, ["feed_area", "day"], ["fetched_at", "fetch_id"]), rejected
+
+
+def _readable_feeds(folder):
     readable, rejected = [], Counter()
     for row in exported_rows(folder, "station_feeds"):
         row["day"] = row["fetched_at"].date()
@@ -311,7 +332,7 @@ def _read_feeds(folder):
             readable.append(row)
         except (ValueError, KeyError):
             rejected[row["feed_area"], row["day"]] += 1
-    return _last_of_each(readable, ["feed_area", "day"], ["fetched_at", "fetch_id"]), rejected
+    return readable, rejected
 
 
 def _accepted_trips(files):

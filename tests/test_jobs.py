@@ -21,10 +21,12 @@ from tests.support.samples import (
     zipped,
 )
 from tests.support.stops import stopped_before_publishing
+from tripmart.models.trips import latest_copies
 from tripmart.operators.history import with_text_bounds
 from tripmart.plans import jobs, queries
 from tripmart.plans.build import BuildFailed, check_outcomes
 from tripmart.plans.catalog import MODELS, with_downstream
+from tripmart.plans.trial import try_changes
 from tripmart.plans.warehouse import RAW_CONTRACTS, Warehouse
 from tripmart.quality.suite import ALL_CHECKS
 
@@ -302,3 +304,56 @@ def test_quarantine_lets_a_gated_build_past_staging(spark, awkward_dir):
         ("quarantined", "trips_enriched"): 1,
         ("quarantined", "dim_stations"): 1,
     }
+
+
+def test_a_rerun_reopens_the_versions_of_a_late_area(spark, tmp_path):
+    fetches = [
+        fetch(1, "2026-03-02 05:00", "<html>"),
+        fetch(2, "2026-03-02 06:00", feed_json([listing("1.01")])),
+        fetch(3, "2026-03-02 09:00", feed_json([listing("2.02")]), "south"),
+    ]
+    folder = write_export(tmp_path, raw_stations=LISTINGS, station_feeds=fetches)
+    corrected = queries.station_day_rerun(spark, folder)
+    assert values_of(corrected, "side", "station_id", "valid_to") == [
+        ("after", "2.02", "9999-12-31 00:00:00"),
+        ("before", "2.02", "2026-03-02 00:00:00"),
+    ]
+
+
+def test_skipped_models_keep_their_rows_and_catch_up_once_the_data_is_mended(spark, tmp_path):
+    backwards = trip("backwards", at="2026-02-10 12:00", until="2026-02-10 10:00")
+    text = csv_text([trip("new", "2026-02"), backwards])
+    listed = feed_json([*LISTINGS, listing("3.03"), listing("4.04", capacity=-1)])
+    folder = write_export(
+        tmp_path,
+        raw_trips=[*TRIPS, trip("unclean", member_casual=None)],
+        raw_stations=LISTINGS,
+        trip_archives=[download(1, "202602-a.zip", zipped({"a.csv": text}))],
+        station_feeds=[fetch(1, "2026-03-02 06:00", listed)],
+    )
+    runs = {row[:2]: row[2:] for row in queries.scheduled_runs_gated(spark, folder).collect()}
+    assert len(runs) == 2 * 6 + 2 * 14
+    assert runs[1, "stg_stations"] == runs[3, "trips_enriched"] == ("failed", 1, None)
+    assert [runs[n, "snp_stations"] for n in (1, 2)] == [("skipped", None, 2), ("passed", 0, 3)]
+    assert [runs[n, "trips_deduplicated"][2] for n in (3, 4)] == [5, 4]
+    assert [runs[n, "fct_trips"] for n in (3, 4)] == [("skipped", None, 3), ("passed", 0, 4)]
+
+
+def test_a_trial_counts_what_would_change_and_leaves_nothing_behind(spark, tmp_path):
+    rides = [trip("short", start="7.7"), trip("long", start="7.70")]
+    export = write_export(tmp_path / "export", raw_trips=rides, raw_stations=LISTINGS)
+    jobs.build_warehouse(spark, export, production := str(tmp_path / "production"))
+    files, changes = set(tmp_path.rglob("*")), {"trips_deduplicated": latest_copies}
+    effects = {row[0]: row[1:] for row in try_changes(spark, changes, production, export).collect()}
+    assert len(effects) == 9 and set(tmp_path.rglob("*")) == files
+    assert effects["trips_deduplicated"] == (0, 0, 1, 1, 1, 1)
+    assert effects["fct_station_daily"] == (1, 0, 1, 1, 0, 0)
+    assert effects["rpt_trips_hourly"] == (0, 0, 0, 1, 0, 0)
+    with pytest.raises(ValueError, match="outside the production folder"):
+        try_changes(spark, changes, production, f"{production}/trials")
+
+
+def test_gated_runs_and_trials_on_empty_tables(spark, empty_dir):
+    assert queries.scheduled_runs_gated(spark, empty_dir).isEmpty()
+    effects = queries.trial_build_diff(spark, empty_dir).drop("model_name")
+    assert values_of(effects, *effects.columns) == [(0,) * 6] * 9

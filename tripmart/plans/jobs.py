@@ -4,7 +4,8 @@ Each can be stopped at any moment and started again. They expect to run one at a
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
@@ -25,7 +26,6 @@ from tripmart.storage.table import Table
 logger = logging.getLogger(__name__)
 
 TRIP_TABLES = ("trips_deduplicated", "fct_trips")
-_BEFORE_TRIP_FACT = ("stg_trips", "trips_deduplicated", "trips_enriched")
 
 
 def build_warehouse(
@@ -51,22 +51,47 @@ def next_batch_month(raw_trips: Table) -> date | None:
     return mark and month_after(mark)
 
 
-def advance_trip_tables(warehouse: Warehouse, gated: bool = False) -> None:
+def advance_trip_tables(warehouse: Warehouse) -> None:
     """Carry what was loaded into the deduplicated trips, and from there into the trip fact.
 
     Both are rebuilt from scratch if a reload has asked for that and has not yet finished it.
     """
+    with _due_full_refresh(warehouse) as full_refresh:
+        for name in TRIP_TABLES:
+            warehouse.refresh(name, full_refresh)
+
+
+def update_trip_models(warehouse: Warehouse, gated: bool = False) -> BuildReport:
+    """Advance both trip tables, rebuild all other models but the calendar, and check them all."""
+    with _due_full_refresh(warehouse) as full_refresh:
+        report = build_models(warehouse, MODELS, full_refresh, gated, already_built=["dim_date"])
+    warehouse.mark_built("raw_trips")
+    return report
+
+
+def update_station_models(warehouse: Warehouse, gated: bool = False) -> BuildReport:
+    """Advance the station history, and rebuild and check what depends on the station feed."""
+    report = build_models(warehouse, with_downstream(["stg_stations"]), gated=gated)
+    warehouse.mark_built("raw_stations")
+    return report
+
+
+@contextmanager
+def _due_full_refresh(warehouse: Warehouse) -> Iterator[bool]:
     requests = warehouse.journal("full_refresh")
-    full_refresh = requests.latest().get("is_due", False)
-    if gated:
-        build_models(warehouse, _BEFORE_TRIP_FACT, full_refresh, gated)
-    else:
-        warehouse.refresh("trips_deduplicated", full_refresh)
-    warehouse.refresh("fct_trips", full_refresh)
-    if full_refresh:
+    yield (is_due := requests.latest().get("is_due", False))
+    if is_due:
         requests.append({"is_due": False})
 
 
+def _extend_calendar(warehouse: Warehouse, today: date | None) -> None:
+    calendar = warehouse.table("dim_date")
+    if today:
+        calendar.overwrite(dim_date(warehouse.spark, today))
+    elif not calendar.version:
+        warehouse.refresh("dim_date")
+
+
 def run_monthly_trips(
     spark: SparkSession,
     landing: str,
@@ -79,29 +104,32 @@ def run_monthly_trips(
 
     Both trip tables advance once per month. The tables that are rebuilt whole follow only at the
     end, since each rebuild would replace the one before. The calendar moves on if `today` is given.
-    A warehouse without trips starts at `first_month`. `gated` is as in `build_warehouse`; the next
-    run then tries again.
+    A warehouse without trips starts at `first_month`. A `gated` run builds and checks all models
+    for each month, and stops as `build_warehouse` does. The next run then tries again.
     """
     warehouse = Warehouse(spark, warehouse_folder)
     raw_trips = warehouse.raw_table("raw_trips")
-    if warehouse.has_unbuilt_load("raw_trips"):
-        advance_trip_tables(warehouse, gated)
 
+    def advance() -> None:
+        if gated:
+            _extend_calendar(warehouse, today)
+            update_trip_models(warehouse, gated)
+        else:
+            advance_trip_tables(warehouse)
+
+    if warehouse.has_unbuilt_load("raw_trips"):
+        advance()
     report = LoadReport({}, {})
     while month := next_batch_month(raw_trips) or first_month:
         load = loads.load_trip_archives(read_archives_of(spark, landing, month), raw_trips)
         report = LoadReport(report.loaded | load.loaded, load.rejected)
         if not load.loaded.get(month):
             break
-        advance_trip_tables(warehouse, gated)
+        advance()
 
     if warehouse.has_unbuilt_load("raw_trips"):
-        calendar = warehouse.table("dim_date")
-        if today:
-            calendar.overwrite(dim_date(spark, today))
-        elif not calendar.version:
-            warehouse.refresh("dim_date")
-        build_models(warehouse, MODELS, gated=gated, already_built=(*TRIP_TABLES, "dim_date"))
+        _extend_calendar(warehouse, today)
+        build_models(warehouse, MODELS, already_built=(*TRIP_TABLES, "dim_date"))
         warehouse.mark_built("raw_trips")
     return report
 
@@ -135,8 +163,7 @@ def run_daily_stations(
             earlier = warehouse["stg_stations"].where(F.col("_snapshot_date") < day)
             advance_history(history, earlier, redo_from=day)
             refetches.append({"day": None})
-        build_models(warehouse, with_downstream(["stg_stations"]), gated=gated)
-        warehouse.mark_built("raw_stations")
+        update_station_models(warehouse, gated)
     return report
 
 

@@ -1,28 +1,36 @@
 """Trial runs of the jobs: each works on a data folder and a scratch warehouse."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.models.stations import merge_current_stations
+from tripmart.models.trips import latest_copies
+from tripmart.operators.combine import union_all
 from tripmart.operators.history import with_text_bounds
 from tripmart.operators.literals import literal_rows
 from tripmart.operators.periods import distinct_days
-from tripmart.plans import jobs
+from tripmart.plans import jobs, loads
 from tripmart.plans.build import BuildFailed, BuildReport
 from tripmart.plans.catalog import MODELS
 from tripmart.plans.incremental import advance_deduplicated
 from tripmart.plans.live import LiveModels
+from tripmart.plans.trial import try_changes
 from tripmart.plans.warehouse import RAW_CONTRACTS, Warehouse, scratch_warehouse
-from tripmart.quality.quarantine import quarantine
+from tripmart.quality.quarantine import clean_rows, quarantine
 from tripmart.schemas import LONG, STRING, columns
 from tripmart.session import concurrently
-from tripmart.sources.exports import read_export
+from tripmart.sources.exports import export_path, read_export
+from tripmart.sources.landing import read_archives_of, read_feeds_after
+from tripmart.sources.station_feed import parse_station_feeds, snapshot_date
 from tripmart.storage.scratch import scratch_folder
 
 _MODEL_STATUS = columns(run_name=STRING, model_name=STRING, status=STRING, failed_checks_cnt=LONG)
+_RUN_STATUS = columns(
+    run_number=LONG, model_name=STRING, status=STRING, failed_checks_cnt=LONG, rows_cnt=LONG
+)
 
 
 def warehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +90,55 @@ def build_gated_by_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, statuses, _MODEL_STATUS)
 
 
+def scheduled_runs_gated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far gated daily and monthly runs get on new data as delivered, and once it is mended."""
+    cleaned = scratch_folder(spark, "clean")
+    for name in RAW_CONTRACTS:
+        rows = clean_rows(read_export(spark, data_dir, name), name)
+        rows.write.parquet(export_path(cleaned, name))
+    warehouse = _built_warehouse(spark, cleaned)
+
+    raw = warehouse.raw_table("raw_stations")
+    feeds = read_feeds_after(spark, data_dir, raw.high_water_mark())
+    load = loads.load_station_feeds(feeds, raw, warehouse.rejected_feeds())
+    statuses = _as_loaded_then_mended(
+        warehouse, "raw_stations", load, jobs.update_station_models, 1
+    )
+
+    raw = warehouse.raw_table("raw_trips")
+    if month := jobs.next_batch_month(raw):
+        load = loads.load_trip_archives(read_archives_of(spark, data_dir, month), raw)
+        statuses += _as_loaded_then_mended(warehouse, "raw_trips", load, jobs.update_trip_models, 3)
+    return literal_rows(spark, statuses, _RUN_STATUS)
+
+
+def station_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station versions that a rerun corrects if the last day was loaded from one document."""
+    warehouse = _built_warehouse(spark, data_dir)
+    raw_stations = warehouse.raw_table("raw_stations")
+    documents = read_feeds_after(spark, data_dir, raw_stations.high_water_mark())
+    readable = parse_station_feeds(documents).where(F.isnull("problem"))
+    in_order = readable.orderBy(F.desc("_snapshot_date"), "fetched_at", "fetch_id")
+    before = after = warehouse["dim_stations_history"]
+    if first := in_order.select("_snapshot_date", "fetch_id").first():
+        (today, fetch_id), landing = first, scratch_folder(spark, "landing")
+        early = documents.where((snapshot_date() < today) | (F.col("fetch_id") == fetch_id))
+        early.write.parquet(export_path(landing, "station_feeds"))
+        load = jobs.run_daily_stations(spark, landing, warehouse.folder)
+        before = warehouse["dim_stations_history"]
+        jobs.run_daily_stations(spark, data_dir, warehouse.folder, refetch=load.loaded[today] > 0)
+        after = warehouse["dim_stations_history"]
+    sides = {"before": before.exceptAll(after), "after": after.exceptAll(before)}
+    labelled = (rows.select(F.lit(side).alias("side"), "*") for side, rows in sides.items())
+    return with_text_bounds(union_all(labelled))
+
+
+def trial_build_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and checks that would change if station ids were no longer repaired."""
+    folders = (_built_warehouse(spark, data_dir).folder, scratch_folder(spark, "trials"))
+    return try_changes(spark, {"trips_deduplicated": latest_copies}, *folders)
+
+
 def reload_months_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip fact after the months among the landed CSV files have replaced the loaded ones."""
     warehouse = scratch_warehouse(spark)
@@ -125,6 +182,35 @@ def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _as_loaded_then_mended(
+    warehouse: Warehouse,
+    raw_name: str,
+    load: loads.LoadReport,
+    update: Callable[..., BuildReport],
+    number: int,
+) -> list[tuple]:
+    """Rows of `_RUN_STATUS` for a gated run after the load, and for one on its clean rows."""
+
+    def gated_run(run_number: int) -> list[tuple]:
+        try:
+            report = update(warehouse, gated=True)
+        except BuildFailed as failure:
+            report = failure.report
+        stored = [name for name in report.outcomes if MODELS[name].contract]
+        counts = concurrently(warehouse.spark, *(warehouse[name].count for name in stored))
+        sizes = dict(zip(stored, counts, strict=True))
+        return [
+            (run_number, name, report.status(name), report.failed_checks(name), sizes.get(name))
+            for name in report.outcomes
+        ]
+
+    if not (partitions := [partition for partition, count in load.loaded.items() if count]):
+        return []
+    as_loaded, raw = gated_run(number), warehouse.raw_table(raw_name)
+    raw.replace_partitions(clean_rows(raw.read_partitions(partitions), raw_name), clear=partitions)
+    return as_loaded + gated_run(number + 1)
+
+
 def _through_each(staged: DataFrame, months: Iterable[date]) -> Iterator[DataFrame]:
     """The staged trips as they stood after each of these batches had been loaded."""
     return (staged.where(F.col("_batch_month") <= month) for month in months)

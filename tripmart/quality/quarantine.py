@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.text import labels_that_apply
 from tripmart.models.trips import BIKE_TYPES, CLASSIC, RIDER_TYPES
+from tripmart.models.staging import local_to_utc, repair_dst
 from tripmart.operators.joins import attach
 from tripmart.operators.materialize import measure
 from tripmart.quality.checks import is_below, is_missing, unique_combination
@@ -45,6 +46,16 @@ def judge_stations(raw_stations: DataFrame) -> DataFrame:
 _JUDGES = {"raw_trips": judge_trips, "raw_stations": judge_stations}
 
 
+def clean_rows(raw: DataFrame, name: str) -> DataFrame:
+    """The rows of the raw table `name` that pass its rules, less trips that run backwards."""
+    passing = _JUDGES[name](raw).where(F.col("reasons") == "").drop("reasons")
+    if name != "raw_trips":
+        return passing
+    records = passing.withColumn("record", F.struct(*raw.columns))
+    timed = repair_dst(local_to_utc(records, ["started_at", "ended_at"]))
+    return timed.where(F.col("ended_at") >= F.col("started_at")).select("record.*")
+
+
 def quarantine(raw: DataFrame, name: str, target: str) -> DataFrame:
     """Split the raw table `name` into the new export folder `target`; return the failing rows.
 

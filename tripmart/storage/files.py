@@ -1,6 +1,8 @@
 """Small file operations on whatever file system Spark itself reads: local, HDFS or object store."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +51,21 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    @contextmanager
+    def temporary_child(self, label: str) -> Iterator[str]:
+        """The path of a new folder in this one. That folder alone is deleted afterwards."""
+        child = self._to_path(self._root, f"{label}-{uuid.uuid4().hex}")
+        self._system.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._system.delete(child, True)
+
+    def lies_in(self, other: "Folder") -> bool:
+        """Whether this is the other folder or one below it."""
+        own, others = (each._system.makeQualified(each._root).toString() for each in (self, other))
+        return f"{own}/".startswith(f"{others}/")
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that no other has."""
         source, target = (self._to_path(self._root, each) for each in (name, new_name))
