@@ -5,6 +5,7 @@ towards a multiple of the identity. See Friedman, "Regularized Discriminant Anal
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,17 +54,24 @@ class QualityModel:
 
     def score(self, statistics: Column) -> Column:
         """The probability of label 1, given the `text_statistics`."""
+        return self._posterior(statistics, _as_matrix)
+
+    def score_text(self, text: Column) -> Column:
+        """The same from the text itself, in one step."""
+        return self._posterior(text, _statistics_of)
+
+    def _posterior(self, column: Column, to_points: Callable[[pa.Array], np.ndarray]) -> Column:
         if not self.classes:
             return F.lit(self.base_rate)
         poor, good = self.classes
 
         @F.arrow_udf("double")
-        def quality(rows: pa.Array) -> pa.Array:
-            points = _as_matrix(rows)
+        def quality(values: pa.Array) -> pa.Array:
+            points = to_points(values)
             log_odds = good.log_weight(points) - poor.log_weight(points)
             return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
-        return quality(statistics)
+        return quality(column)
 
 
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -72,7 +80,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     The score depends on the whole text and nothing else, so repeated texts score alike and rows
     without an id are scored too. An empty or null text has all statistics at zero.
     """
-    described = spill(_describe(documents))
+    described = _describe(documents)
     model = fit_quality_model(described, labels)
     return described.select("doc_id", model.score(F.col("statistics")).alias("score"))
 
@@ -83,7 +91,7 @@ def keep_good(documents: DataFrame, labels: DataFrame, threshold: float) -> Data
     The texts are read a second time, which is cheaper than shuffling them to their scores.
     """
     model = fit_quality_model(_describe(documents), labels)
-    return documents.where(model.score(text_statistics(text_of())) >= threshold)
+    return documents.where(model.score_text(text_of()) >= threshold)
 
 
 def fit_quality_model(
@@ -127,15 +135,20 @@ def text_statistics(text: Column) -> Column:
 
     @F.arrow_udf("array<float>")
     def statistics(texts: pa.Array) -> pa.Array:
-        rows = np.vstack([_statistics(Words(chunk)) for _, chunk in chunks(texts)])
-        lists = pa.FixedSizeListArray.from_arrays(rows.astype(np.float32).ravel(), rows.shape[1])
+        rows = _statistics_of(texts)
+        lists = pa.FixedSizeListArray.from_arrays(rows.ravel(), rows.shape[1])
         return lists.cast(pa.list_(pa.float32()))
 
     return statistics(text)
 
 
 def _describe(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", text_statistics(text_of()).alias("statistics"))
+    """Each document's statistics. They are stored, so that no task needs two Python workers."""
+    return spill(documents.select("doc_id", text_statistics(text_of()).alias("statistics")))
+
+
+def _statistics_of(texts: pa.Array) -> np.ndarray:
+    return np.vstack([_statistics(Words(chunk)) for _, chunk in chunks(texts)], dtype=np.float32)
 
 
 def _statistics(words: Words) -> np.ndarray:
