@@ -112,7 +112,7 @@ def _convert(value: Column, kind: T.DataType) -> Column:
     if kind == STRING:
         return F.when(F.schema_of_variant(value) == "STRING", text)
     if kind == BOOLEAN:
-        return F.when(F.lower(text).isin("true", "false", "1", "0"), text.try_cast(kind))
+        return F.when(text.rlike(r"(?i)^(true|false|1|0)\z"), text.try_cast(kind))
     if kind == LONG:
         number = text.try_cast("decimal(38, 19)")
         return F.when(number % 1 == 0, number.try_cast(kind))
