@@ -68,6 +68,20 @@ def test_nulls_ties_and_repeats_and_that_plain_text_is_left_alone(spark):
     assert (found["escaped_turns"], len(found["loss_spans"])) == (2, 2)
 
 
+def test_the_parts_of_a_long_conversation_spell_the_whole(spark):
+    rows = [(1, turn, "assistant", f"é {turn}") for turn in range(-50, 950)]
+    rows += [(1, None, "assistant", "<|im_end|>"), (1, 100, "user", None)]
+    turns = table(spark, "conversations", rows)
+    loss = loss_texts(F.col("formatted"), F.col("loss_spans"))
+    (whole,) = rows_of(format_conversations(turns).withColumn("loss", loss))
+    in_parts = format_conversations(turns, part_turns=100).withColumn("loss", loss)
+    parts = rows_of(in_parts.orderBy(F.asc_nulls_last("part")))
+    assert [part["part"] for part in parts] == [*range(-1, 10), None]
+    assert all(part["round_trips"] for part in parts)
+    assert "".join(part["formatted"] for part in parts) == whole["formatted"]
+    assert [text for part in parts for text in part["loss"]] == whole["loss"]
+
+
 def test_the_parser_refuses_what_the_grammar_does_not_allow(spark):
     texts = ["x<|im_start|>a\nb<|im_end|>\n", "<|im_start|>a<|im_end|>\n", "<|im_start|>a\nb"]
     parsed = spark.range(1).select(*(ChatTemplate().parse(F.lit(text)) for text in texts))

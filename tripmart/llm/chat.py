@@ -96,6 +96,7 @@ def format_conversations(
     conversations: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     trained_roles: Sequence[str] = ("assistant",),
+    part_turns: int | None = None,
 ) -> DataFrame:
     """Each `conv_id` with its `formatted` text, its `loss_spans`, and whether it `round_trips`.
 
@@ -106,6 +107,10 @@ def format_conversations(
     Turns are ordered by `turn`, with null last, then by role and text. Repeated rows are all kept.
     A null role or text is empty, and rows without an id form one conversation. Turns are escaped
     where they are read, and only the joining of one conversation's text falls to a single task.
+
+    Where one conversation may be too long for that, give `part_turns`. There is then a row for each
+    `part`, the turn number divided by that, and spans count from the part's start. The parts in
+    order, with null last, spell the whole conversation.
     """
     role, text = text_of("role"), text_of()
     escaped = conversations.select(
@@ -115,9 +120,13 @@ def format_conversations(
         F.xxhash64(role, text).alias("source_hash"),
         template.escape(role, text).alias("escaped"),
     ).select("conv_id", "turn", "is_trained", "source_hash", "escaped.*")
+    key = ["conv_id"]
+    if part_turns:
+        escaped = escaped.withColumn("part", F.floor(F.col("turn") / part_turns))
+        key.append("part")
 
     role, text = F.col("role"), F.col("text")
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), role, text)
+    in_order = Window.partitionBy(key).orderBy(F.asc_nulls_last("turn"), role, text)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
 
     def span(size: Callable[[Column], Column], prefix: str) -> list[Column]:
@@ -131,7 +140,7 @@ def format_conversations(
     was_escaped = F.xxhash64(role, text) != F.col("source_hash")
     joined = (
         escaped.withColumn("place", place)
-        .groupBy("conv_id")
+        .groupBy(key)
         .agg(F.sort_array(turns).alias("turns"), F.count_if(was_escaped).alias("escaped_turns"))
         .withColumn("formatted", F.array_join("turns.rendered", ""))
     )
@@ -139,7 +148,7 @@ def format_conversations(
         template.parse(F.col("formatted")), lambda turn: F.xxhash64(turn["role"], turn["text"])
     )
     return joined.select(
-        "conv_id",
+        *key,
         "formatted",
         F.filter("turns", lambda turn: turn["is_trained"])["place"].alias("loss_spans"),
         recovered.eqNullSafe(F.col("turns.source_hash")).alias("round_trips"),
