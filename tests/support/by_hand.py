@@ -14,11 +14,20 @@ from collections import Counter, defaultdict
 from datetime import UTC, date, datetime, timedelta
 
 from tests.support.compare import sql_rows
+from tests.support.plain_warehouse import (
+    INPUTS,
+    PlainWarehouse,
+    as_text,
+    below,
+    clean,
+    without_quarantined,
+)
 from tests.support.samples import exported_rows, trip
 from tripmart import schemas
 
 _TRIP_COLUMNS = schemas.TRIP_RECORD.names
 _ROUTE = ("start_station_id", "end_station_id")
+_RAW_TABLES = ("raw_trips", "raw_stations")
 
 
 def load_trip_csv_files(folder):
@@ -113,6 +122,62 @@ def station_day_rerun(folder):
     return gone + [{"side": "after", **after[text]} for text in after.keys() - before.keys()]
 
 
+def build_gated_by_checks(folder):
+    delivered = {name: exported_rows(folder, name) for name in _RAW_TABLES}
+    passing = {name: without_quarantined(name, rows) for name, rows in delivered.items()}
+    rows = [
+        (run_name, model, *outcome)
+        for run_name, raw in {"as_delivered": delivered, "quarantined": passing}.items()
+        for model, outcome in PlainWarehouse(**raw).run_gated(INPUTS).items()
+    ]
+    return _named(rows, "run_name model_name status failed_checks_cnt")
+
+
+def scheduled_runs_gated(folder):
+    raw = {name: clean(name, exported_rows(folder, name)) for name in _RAW_TABLES}
+    last_day = max((row["_snapshot_date"] for row in raw["raw_stations"]), default=date.min)
+    days = [row for row in load_station_feeds(folder) if row["_snapshot_date"] > last_day]
+    due = [(last + timedelta(days=31)).replace(day=1) for last in _months(raw["raw_trips"])[-1:]]
+    month = [row for row in load_trip_archives(folder) if row["_batch_month"] in due]
+
+    warehouse, rows = PlainWarehouse(**raw), []
+    jobs = [(1, "raw_stations", days, below("stg_stations")), (3, "raw_trips", month, INPUTS)]
+    for first_run, name, loaded, models in jobs:
+        for number, added in enumerate([loaded, clean(name, loaded)] if loaded else [], first_run):
+            warehouse.load(name, raw[name] + added)
+            for model, outcome in warehouse.run_gated(models).items():
+                rows.append((number, model, *outcome, warehouse.stored_rows(model)))
+    return _named(rows, "run_number model_name status failed_checks_cnt rows_cnt")
+
+
+def trial_build_diff(folder):
+    keys = {
+        **dict.fromkeys(("trips_deduplicated", "trips_enriched", "fct_trips"), "ride_id"),
+        **dict.fromkeys(("stations_from_trips", "dim_stations"), "station_id"),
+        **dict.fromkeys(("fct_station_daily", "rpt_station_daily"), "station_id date_day"),
+        "dim_stations_history": "station_id valid_from",
+        "rpt_trips_hourly": "date_day hour_of_day rider_type rideable_type",
+    }
+    raw = {name: exported_rows(folder, name) for name in _RAW_TABLES}
+    production, trial, rows = PlainWarehouse(**raw), PlainWarehouse(**raw), []
+    for model in below("trips_deduplicated"):
+        trial.rebuild(model, "latest_copies" if model == "trips_deduplicated" else None)
+    for model, key in keys.items():
+        old, new = (
+            {as_text(row, key.split()): as_text(row, row) for row in warehouse.rows(model)}
+            for warehouse in (production, trial)
+        )
+        same = Counter(old[both] == new[both] for both in old.keys() & new.keys())
+        counts = (len(new.keys() - old), len(old.keys() - new), same[False], same[True])
+        failing = trial.failing_checks(model)
+        rows.append((model, *counts, len(failing), len(failing - production.failing_checks(model))))
+    return _named(
+        rows,
+        "model_name added_cnt removed_cnt changed_cnt unchanged_cnt"
+        " failed_checks_cnt newly_failed_checks_cnt",
+    )
+
+
 def reload_months_full_refresh(folder):
     reissued = load_trip_csv_files(folder)
     months = _months(reissued)

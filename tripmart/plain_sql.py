@@ -5,6 +5,7 @@ exported tables and from other definitions.
 """
 
 import re
+from collections.abc import Collection
 from functools import cache
 from pathlib import Path
 
@@ -16,9 +17,13 @@ def names() -> list[str]:
     return sorted(_definitions())
 
 
-def statement(name: str) -> str:
-    """The definition as one statement, with everything that it selects from as a WITH clause."""
-    parts = [f"{part} AS MATERIALIZED (\n{_definitions()[part]})" for part in _with_sources(name)]
+def statement(name: str, stored: Collection[str] = ()) -> str:
+    """The definition as one statement, with everything that it selects from as a WITH clause.
+
+    Definitions that are `stored` are left out, so that tables of their names are read.
+    """
+    needed = _with_sources(name, _definitions().keys() - stored)
+    parts = [f"{part} AS MATERIALIZED (\n{_definitions()[part]})" for part in needed]
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
 
@@ -28,7 +33,7 @@ def _definitions() -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
-def _with_sources(name: str) -> list[str]:
-    sources = (found for found in _SOURCE.findall(_definitions()[name]) if found in _definitions())
-    earlier = (part for source in sources for part in _with_sources(source))
+def _with_sources(name: str, derived: Collection[str]) -> list[str]:
+    sources = (found for found in _SOURCE.findall(_definitions()[name]) if found in derived)
+    earlier = (part for source in sources for part in _with_sources(source, derived))
     return list(dict.fromkeys([*earlier, name]))
