@@ -21,6 +21,7 @@ from tripmart.plans.catalog import MODELS
 from tripmart.plans.jobs import advance_trip_tables
 from tripmart.plans.live import LiveModels
 from tripmart.plans.warehouse import Warehouse
+from tripmart.quality.suite import checks_of, run_checks
 from tripmart.queries import QUERIES
 from tripmart.session import concurrently
 from tripmart.sources.landing import read_archives_of, read_feeds_after
@@ -66,6 +67,17 @@ def test_trips_are_read_only_a_few_times(spark, request, sample_dir, name, passe
     assert 2 < rows["read"] / len(exported_rows(sample_dir, "raw_trips")) <= passes + 0.1
 
 
+def test_a_key_without_nulls_is_checked_from_file_statistics_alone(spark, tmp_path):
+    export = write_export(tmp_path, raw_trips=[trip("a"), trip("b")])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.raw_table("raw_trips").adopt(f"{export}/raw_trips.parquet")
+    advance_trip_tables(warehouse)
+    row_rules = [check for check in checks_of("fct_trips") if check.offends]
+    with counted_rows(spark) as rows:
+        assert values_of(run_checks(row_rules, warehouse), "failures_cnt") == [0]
+    assert (rows["read"], warehouse["fct_trips"].count()) == (0, 2)
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("partitions", [1, 32])
 def test_a_hot_key_is_spread_over_tasks(spark, partitions):

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, partial, reduce
+from operator import or_
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -175,21 +176,26 @@ def run_checks(selected: Sequence[Check], models: Models) -> DataFrame:
 
     passes = [(check.model, check.name, check.column, 0) for check in selected]
     failures = [literal_rows(models.spark, passes, OUTCOME)]
-    row_rules: dict[str, list[Column]] = {}
+    row_rules: dict[str, list[Check]] = {}
     for check in selected:
         if check.offends:
-            counted = F.struct(*_outcome(check, F.count_if(check.offends())))
-            row_rules.setdefault(check.model, []).append(counted)
+            row_rules.setdefault(check.model, []).append(check)
         else:
             rows = counted_values(check.model) if check.about_values else read(check.model)
             found = check.violations(rows, *map(read, check.needs))
             weight = F.col(check.weight) if check.weight else F.lit(1)
             failures.append(found.select(_outcome(check, weight)))
-    for model, counted in row_rules.items():
-        failures.append(read(model).agg(F.array(counted).alias("all")).select(F.inline("all")))
+    failures += [_count_offenders(read(model), rules) for model, rules in row_rules.items()]
     return union_all(failures).groupBy(*_LABEL).agg(F.sum("failures_cnt").alias("failures_cnt"))
 
 
+def _count_offenders(rows: DataFrame, rules: Sequence[Check]) -> DataFrame:
+    """The outcomes of single-row rules. The filter lets Parquet skip row groups that are clean."""
+    offenders = rows.where(reduce(or_, (rule.offends() for rule in rules)))
+    counted = [F.struct(*_outcome(rule, F.count_if(rule.offends()))) for rule in rules]
+    return offenders.agg(F.array(counted).alias("all")).select(F.inline("all"))
+
+
 def _outcome(check: Check, failures: Column) -> list[Column]:
     label = zip(_LABEL, (check.model, check.name, check.column), strict=True)
     return [*(F.lit(value).alias(name) for name, value in label), failures.alias("failures_cnt")]
