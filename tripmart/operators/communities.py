@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.graph import both_ways
-from tripmart.operators.joins import attach
+from tripmart.operators.joins import HotKeys, attach
 from tripmart.operators.materialize import Measured, measure, spill
 
 logger = logging.getLogger(__name__)
@@ -98,7 +98,8 @@ def _sweep(graph: Measured, labels: Measured, resolution: float, number: int) ->
 def _options(graph: Measured, labels: Measured) -> DataFrame:
     """Each node with its `own` community and every neighbouring one as an `option`.
 
-    A row has the weight that the node has `linked` to the option, and the option's `volume`.
+    A row has the weight that the node has `linked` to the option, and the option's `volume`. A
+    community with a large volume is an option for many nodes, so its rows are split by that.
     """
     beside = attach(graph.rows, labels, {"target": "node"}, {"community": "option"})
     staying = labels.rows.select("node", "community").toDF("source", "option")
@@ -112,6 +113,7 @@ def _options(graph: Measured, labels: Measured) -> DataFrame:
         )
     )
     communities = labels.rows.groupBy(F.col("community").alias("option"))
-    volumes = communities.agg(F.sum("degree").alias("volume"))
+    volumes = measure(communities.agg(F.sum("degree").alias("volume")), spill)
+    giants = HotKeys(volumes.rows, ["source"], times="volume")
     own = attach(links, labels, {"source": "node"}, {"community": "own", "degree": "degree"})
-    return own.join(volumes, "option")
+    return attach(own, volumes, {"option": "option"}, {"volume": "volume"}, hot=giants)
