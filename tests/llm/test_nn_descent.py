@@ -54,6 +54,24 @@ def test_descent_and_larger_lists_make_up_for_poor_seeds(spark):
     assert found.first()["audited_recall"] >= 0.99
 
 
+def test_links_at_the_very_threshold_are_decided_in_double_precision(spark):
+    random, rows = np.random.default_rng(8), []
+
+    def add(angles, label):
+        plane = np.linalg.qr(random.normal(size=(32, 2)))[0].T
+        for angle in angles:
+            rows.append((len(rows), ([np.cos(angle), np.sin(angle)] @ plane).tolist(), label))
+
+    for miss in np.linspace(-2e-5, 2e-5, 40):
+        add([0, np.arccos(0.98) + miss], 0)
+        add([0, 0.1, np.arccos(0.98) + miss], 0)
+    # Two crowds whose nearest members are just linked, and two whose nearest are just not.
+    for label, miss in ((1, -2e-6), (2, 2e-6)):
+        spread = 4e-4 * np.arange(80)
+        add([*-spread, *(np.arccos(0.98) + miss + spread)], label)
+    assert bag(embedding_classes(table(spark, "embeddings", rows)), *COLUMNS) == brute_force(rows)
+
+
 def test_the_audit_reports_a_search_that_finds_nothing(spark):
     copies = table(spark, "embeddings", [(1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0)])
     with pytest.warns(UserWarning, match="only 0.0%"):

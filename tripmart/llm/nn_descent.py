@@ -21,11 +21,21 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components, unite, with_classes
 from tripmart.llm.crowds import count_links
-from tripmart.llm.vectors import cosine, has_direction, linked_rows, unit_matrix
+from tripmart.llm.vectors import (
+    cosine,
+    half_precision,
+    half_precision_matrix,
+    has_direction,
+    linked_rows,
+    unit_matrix,
+)
 from tripmart.llm.words import as_lists
 from tripmart.operators.joins import attach
 from tripmart.operators.materialize import Measured, computed_once, measure, spill
 
+# Half precision turns a unit vector by at most 2^-11, so it changes an angle by less than this.
+_ROUNDING_ANGLE = 1e-3
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -53,6 +63,13 @@ class Descent:
         """The least cosine of a neighbour."""
         return math.cos(min(self.reach * math.acos(self.threshold), math.pi))
 
+    @property
+    def doubtful(self) -> tuple[float, float]:
+        """The cosines between which vectors in half precision cannot tell whether they link."""
+        angle = math.acos(self.threshold)
+        wider, narrower = angle + _ROUNDING_ANGLE, angle - _ROUNDING_ANGLE
+        return math.cos(wider) if wider < math.pi else -2, math.cos(narrower) if narrower > 0 else 2
+
 
 def embedding_classes(embeddings: DataFrame, search: Descent = Descent()) -> DataFrame:
     """Each `vec_id` with its `n_links` and the smallest id that it can reach, its `component_id`.
@@ -91,9 +108,17 @@ def _search(nodes: Measured, search: Descent) -> tuple[Measured, DataFrame, floa
     expected = _brute_force(nodes.rows, search)
     graph, projections = None, range(_projections_needed(nodes.count, search))
     for _ in range(search.attempts):
-        seeds = spill(_seed(nodes.rows, projections, search))
-        graph = _descend(nodes.rows, seeds if graph is None else seeds.unionByName(graph), search)
-        components, links = _threshold_links(nodes.rows, graph, search)
+        seeds = measure(
+            _seed(nodes.rows, projections, search), spill, doubts=F.count_if("is_doubtful")
+        )
+        entries = seeds.rows
+        if graph is not None:
+            entries = entries.unionByName(graph.withColumn("is_doubtful", F.lit(False)))
+        involved = _involved(nodes.rows, entries)
+        if seeds.metrics["doubts"]:
+            entries = _settle_doubts(involved, entries, search)
+        graph = _descend(involved, entries.drop("is_doubtful"), search)
+        components, links = _threshold_links(involved, graph, search)
         found = F.least(F.lit(1), F.zeroifnull("links") / F.col("expected"))
         audited = expected.join(links, "node", "left")
         recall = audited.agg(F.coalesce(F.avg(found), F.lit(1.0))).first()[0]
@@ -117,10 +142,12 @@ def _seed(nodes: DataFrame, projections: range, search: Descent) -> DataFrame:
     """Compare vectors that lie close together when sorted by their sides of random hyperplanes.
 
     Ranges of that order are even, however many vectors have one label or lie on the same sides.
+    Vectors are shuffled once per projection, so they travel in half precision. An entry that this
+    could put on the wrong side of the threshold `is_doubtful`.
     """
 
-    @F.arrow_udf("array<long>")
-    def sides(vectors: pa.Array) -> pa.Array:
+    @F.arrow_udf("codes array<long>, rounded binary")
+    def sketch(vectors: pa.Array) -> pa.Array:
         sizes = vectors.value_lengths().to_numpy()
         codes = np.zeros((len(vectors), len(projections)), np.int64)
         for size in np.unique(sizes):
@@ -128,14 +155,16 @@ def _seed(nodes: DataFrame, projections: range, search: Descent) -> DataFrame:
             for column, seed in enumerate(projections):
                 above = matrix @ np.random.default_rng(seed).standard_normal((size, 64)) > 0
                 codes[sizes == size, column] = np.packbits(above).view(">i8")
-        return as_lists(pa.array(codes.ravel()), np.full(len(vectors), len(projections)))
+        sides = as_lists(pa.array(codes.ravel()), np.full(len(vectors), len(projections)))
+        return pa.StructArray.from_arrays([sides, half_precision(vectors)], ["codes", "rounded"])
 
     order = ("projection", "group", "code", "digest_1")
-    coded = nodes.select("*", F.posexplode(sides("embedding")).alias("projection", "code"))
-    ranges = coded.select(*order, "node", "embedding").repartitionByRange(*order)
+    sketched = nodes.withColumn("sketch", sketch("embedding"))
+    coded = sketched.select("*", F.posexplode("sketch.codes").alias("projection", "code"))
+    ranges = coded.select(*order, "node", "sketch.rounded").repartitionByRange(*order)
+    flags = "is_bridge boolean, is_crowded boolean, is_doubtful boolean"
     return ranges.sortWithinPartitions(*order).mapInArrow(
-        partial(_seed_blocks, search=search),
-        "node long, other long, cosine double, is_bridge boolean, is_crowded boolean",
+        partial(_seed_blocks, search=search), f"node long, other long, cosine double, {flags}"
     )
 
 
@@ -152,26 +181,59 @@ def _seed_block(block: pa.RecordBatch, search: Descent) -> pa.RecordBatch:
     """Each vector's nearest neighbours in a block, and a bridge to the first that it can reach.
 
     Bridges keep two dense groups connected although each fills its members' lists. A vector with
-    more links than any list holds is crowded and gets its bridge only.
+    more links than any list holds is crowded and gets bridges only. A cosine that is too close to
+    call is null and joins nothing yet: each vector offers its best such link to another group as a
+    doubtful bridge.
     """
-    vectors, own = unit_matrix(block["embedding"]), np.arange(len(block))
+    vectors, own = half_precision_matrix(block["rounded"]), np.arange(len(block))
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, -np.inf)
-    is_link = cosines >= search.threshold
+    possible, certain = search.doubtful
+    is_link, best = cosines >= certain, cosines.max(axis=1)
     roots = unite(own.copy(), *np.nonzero(is_link))
     is_crowded = is_link.sum(axis=1) >= search.most_neighbours
 
-    listed = np.flatnonzero((cosines.max(axis=1) >= search.horizon) & ~is_crowded)
+    def entries(left: np.ndarray, right: np.ndarray, is_bridge: bool) -> pa.RecordBatch:
+        ids, found = block["node"].to_numpy(), cosines[left, right]
+        is_borderline = (found >= possible) & (found < certain)
+        columns = {
+            "node": ids[left],
+            "other": ids[right],
+            "cosine": pa.array(found, mask=is_borderline),
+            "is_bridge": np.full(len(left), is_bridge),
+            "is_crowded": is_bridge & (is_crowded[left] | is_crowded[right]),
+            "is_doubtful": roots[left] != roots[right] if is_bridge else is_borderline,
+        }
+        wanted = is_bridge | (found >= min(search.horizon, possible))
+        return pa.record_batch(columns).filter(wanted & (left != right))
+
+    listed = np.flatnonzero((best >= min(search.horizon, possible)) & ~is_crowded)
     nearest = np.argsort(-cosines[listed], axis=1)[:, : search.neighbours]
-    left = np.append(own, np.repeat(listed, nearest.shape[1]))
-    right = np.append(roots, nearest)
-    is_bridge = np.arange(len(left)) < len(own)
-    ids = block["node"].to_numpy()
-    edges = {"node": ids[left], "other": ids[right], "cosine": cosines[left, right]}
-    wanted = (left != right) & (is_bridge | (edges["cosine"] >= search.horizon))
-    touches_crowd = is_crowded[left] | is_crowded[right]
-    flags = {"is_bridge": is_bridge, "is_crowded": is_bridge & touches_crowd}
-    return pa.record_batch({**edges, **flags}).filter(wanted)
+    close = np.flatnonzero(best >= possible)
+    outside = np.where(roots[close, None] == roots, -np.inf, cosines[close])
+    offers = outside.max(axis=1) >= possible
+    return pa.concat_batches(
+        [
+            entries(np.repeat(listed, nearest.shape[1]), nearest.ravel(), is_bridge=False),
+            entries(own, roots, is_bridge=True),
+            entries(close[offers], outside[offers].argmax(axis=1), is_bridge=True),
+        ]
+    )
+
+
+def _involved(nodes: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The nodes that have any entry. No step reaches the others, so no pass need shuffle them."""
+    ends = seeds.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    return spill(nodes.join(ends, "node", "left_semi").select("node", "embedding", "copies"))
+
+
+def _settle_doubts(nodes: DataFrame, seeds: DataFrame, search: Descent) -> DataFrame:
+    """Give doubtful entries their exact cosine, and drop the bridges that prove to be no links."""
+    doubtful = seeds.where("is_doubtful").drop("cosine")
+    asked = doubtful.groupBy("node").agg(F.collect_set("other").alias("others"))
+    exact = spill(doubtful.join(_compare(nodes, asked), ["node", "other"]))
+    upheld = exact.where(~F.col("is_bridge") | (F.col("cosine") >= search.threshold))
+    return seeds.where(~F.col("is_doubtful")).unionByName(upheld)
 
 
 def _descend(nodes: DataFrame, seeds: DataFrame, search: Descent) -> DataFrame:

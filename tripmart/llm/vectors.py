@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmart.llm.words import as_lists
+from tripmart.llm.words import as_lists, text_bytes
 
 # Similarities are computed for this many rows of a matrix at a time.
 _ROWS_AT_ONCE = 256
@@ -47,6 +47,20 @@ def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return _unit_values(whole)[0].reshape(len(vectors), -1)
 
 
+def half_precision(vectors: pa.Array) -> pa.Array:
+    """Each vector scaled to length 1, as a string of two bytes per component."""
+    values, _, starts = _unit_values(vectors)
+    offsets = 2 * np.append(starts, len(values)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.astype("<f2"))]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(vectors), buffers)
+
+
+def half_precision_matrix(vectors: pa.Array) -> np.ndarray:
+    """Like `unit_matrix`, for vectors that `half_precision` has packed."""
+    matrix = text_bytes(vectors)[0].view("<f2").astype(np.float64).reshape(len(vectors), -1)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def linked_rows(
     left: np.ndarray, right: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
