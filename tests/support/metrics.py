@@ -1,4 +1,4 @@
-"""Counting the rows that Spark reads from and writes to storage."""
+"""Counting the rows that Spark reads from storage, writes to it and shuffles."""
 
 import uuid
 from collections import Counter
@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 @contextmanager
 def counted_rows(spark):
-    """Yield a counter that has the rows `read` and `written` by the block once it has ended."""
+    """Yield a counter that has the block's rows `read`, `written` and `shuffled` once it ends."""
     context, group, rows = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -22,3 +22,4 @@ def counted_rows(spark):
         if tracker.getStageInfo(number):
             stage = scheduler.statusStore().lastStageAttempt(number)
             rows.update(read=stage.inputRecords(), written=stage.outputRecords())
+            rows.update(shuffled=stage.shuffleWriteRecords())
