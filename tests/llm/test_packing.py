@@ -3,6 +3,7 @@ import os
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import pytest
@@ -12,8 +13,10 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import odd_documents, sample, table
 from tests.support.compare import rows_of
-from tripmart.llm import queries
+from tests.support.metrics import counted_rows
+from tripmart.llm import packing, queries
 from tripmart.llm.packing import assemble_sequences, fullest_window, pack_documents, plan_slots
+from tripmart.operators.materialize import BROADCAST_LIMIT_SETTING, spill
 
 
 def tokenizer_file(name=queries.TOKENIZER):
@@ -95,5 +98,27 @@ def test_copies_that_cannot_be_combined_are_cut_only_if_asked(
     assert len(filled_without_gaps(pieces, 100)) == 500 * share_of_sequences
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_few_pieces_are_shuffled_when_only_a_row_per_partition_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_POOLED_TOKENS", 100_000)
+    spark.conf.set(BROADCAST_LIMIT_SETTING, str(3 * 72))
+    random = Random(1)
+    sizes = [int(random.lognormvariate(4.5, 1)) for _ in range(9000)]
+    documents = spill(table(spark, "documents", list(enumerate("a " * size for size in sizes))))
+    with counted_rows(spark) as rows:
+        pieces = rows_of(pack_documents(documents, tokenizer_file(), 1, capacity=256))
+    filled = filled_without_gaps(pieces, 256)
+    assert sum(filled) == sum(sizes) + len(sizes) > 0.999 * 256 * len(filled)
+    assert 0 < rows["shuffled"] < len(pieces) / 10
+
+
+def test_leftovers_of_different_partitions_complete_each_other(spark):
+    documents = spark.range(200, numPartitions=2).selectExpr(
+        "id AS doc_id", "repeat('a ', if(id < 100, 69, 29)) AS text"
+    )
+    pieces = rows_of(pack_documents(documents, tokenizer_file(), 1, capacity=100))
+    assert (len(pieces), filled_without_gaps(pieces, 100)) == (200, [100] * 100)
+
+
 def test_no_documents(spark):
     assert pack_documents(table(spark, "documents", []), tokenizer_file(), 1).isEmpty()

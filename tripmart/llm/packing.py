@@ -1,15 +1,17 @@
 """Packing tokenised documents into sequences of a fixed capacity by minimum bin slack.
 
-Documents are cut into pieces no longer than a sequence. The plan depends only on how many pieces
-have each length, so its size is bounded by the capacity however large the corpus is. Executors then
-look up each piece's place from its length and its rank among the pieces of that length.
+Documents are cut into pieces no longer than a sequence. Each task first fills as many sequences
+exactly as its own pieces allow, and those tokens are never shuffled. One plan then covers what all
+tasks have left. It depends only on how many pieces have each length, so its size is bounded by the
+capacity however large the corpus is, and a piece finds its place in it by its length and its rank.
 """
 
 import re
 from bisect import bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import islice
 from pathlib import Path
 from struct import pack
 from typing import NamedTuple
@@ -18,6 +20,7 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from tripmart.llm.tables import text_of
@@ -34,11 +37,26 @@ _REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 300_000, 40
 
 _LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+(?P<marks>[!-/:-@]*)")
 
-_PIECE = pa.schema(
-    {
-        **dict.fromkeys(("doc_id", "doc_tokens", "start", "length", "part", "rank"), pa.int64()),
-        "ids": pa.binary(),
-    }
+# A task combines pieces of this many tokens at a time, and hands on this many pieces at a time.
+_POOLED_TOKENS, _BATCH_PIECES = 1 << 22, 256
+
+# Apart from its ids, a pooled piece takes about as much memory as this many of them.
+_PIECE_OVERHEAD_TOKENS = 64
+
+
+class _Piece(NamedTuple):
+    doc_id: int | None
+    doc_tokens: int
+    start: int
+    length: int
+    ids: bytes
+
+
+# A piece has a `position` among the tokens that its `part` of the input has placed. If it is left
+# over, it has a `rank` among that part's leftovers of its length instead.
+_SORTED_PIECE = pa.schema(
+    (name, pa.binary() if name == "ids" else pa.int64())
+    for name in (*_Piece._fields, "position", "rank", "part")
 )
 
 
@@ -72,28 +90,34 @@ def pack_documents(
     cannot be combined that well are cut once more; with 1, no piece is.
 
     A null or empty text is the end token alone. Every row is packed, also with a null or repeated
-    id. Pieces of equal length take their places in input order. `tokenizer_file` is a JSON file of
-    the `tokenizers` library, needed only where the job is submitted.
+    id. Places depend on the order and the partitions of the input. `tokenizer_file` is a JSON file
+    of the `tokenizers` library, needed only where the job is submitted.
     """
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    cut = partial(_pieces, definition=definition, end_id=end_id, capacity=capacity)
+    pack_part = partial(_pack_part, definition=definition, end_id=end_id, capacity=capacity)
     texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    schema = ", ".join(f"{name} {'binary' if name == 'ids' else 'long'}" for name in _PIECE.names)
-    pieces = spill(texts.mapInArrow(cut, schema))
-
-    by_part = pieces.groupBy("length", "part").count()
-    earlier = running_sum("count", ["length"], ["part"]) - F.col("count")
-    counts = measure(by_part.withColumn("earlier", earlier), spill)
-    stock = dict(counts.rows.groupBy("length").sum("count").collect())
-    plan = plan_slots(stock, capacity, int(max_padding * capacity))
-    as_table = pa.schema(dict.fromkeys(Slots._fields, pa.int64()))
-    slots = spark.createDataFrame(pa.Table.from_pylist([row._asdict() for row in plan], as_table))
+    pieces = spill(texts.mapInArrow(pack_part, from_arrow_schema(_SORTED_PIECE)))
+
+    # Leftovers of each length form a queue through all parts. Queue 0 is that of the placed tokens.
+    is_placed = F.isnotnull("position")
+    pieces = pieces.withColumn("queue", F.when(is_placed, 0).otherwise(F.col("length")))
+    size = F.sum(F.when(is_placed, F.col("length")).otherwise(1)).alias("size")
+    earlier = running_sum("size", ["queue"], ["part"]) - F.col("size")
+    queues = spill(pieces.groupBy("queue", "part").agg(size).withColumn("earlier", earlier))
+    stock = dict(queues.groupBy("queue").sum("size").collect())
+    placed_tokens = stock.pop(0, 0)
+    plan = plan_slots(stock, capacity, int(max_padding * capacity), placed_tokens)
+
+    def counted_through(column: str, own_queues: str) -> DataFrame:
+        offsets, same = measure(queues.where(own_queues)), {"queue": "queue", "part": "part"}
+        rows = pieces.where(F.isnotnull(column))
+        common = HotKeys(rows.select(*same), [column])
+        joined = attach(rows, offsets, same, {"earlier": "earlier"}, hot=common)
+        return joined.select(*_Piece._fields, (F.col(column) + F.col("earlier")).alias(column))
 
-    same = {"length": "length", "part": "part"}
-    common = HotKeys(pieces.select(*same), ["rank"])
-    ranked = attach(pieces, counts, same, {"earlier": "earlier"}, hot=common)
-    return _place(ranked.withColumn("rank", F.col("rank") + F.col("earlier")), slots, capacity)
+    leftovers = _follow_plan(counted_through("rank", "queue > 0"), plan)
+    return _cut_at_ends(counted_through("position", "queue = 0").unionByName(leftovers), capacity)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
@@ -105,35 +129,47 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     return sequences.select("sequence_id", padded, F.col("pieces.length").alias("piece_lengths"))
 
 
-def plan_slots(counts: Mapping[int, int], capacity: int, max_slack: int) -> list[Slots]:
-    """Plan the places of all pieces, given how many there are of each length.
+def plan_slots(
+    counts: Mapping[int, int], capacity: int, max_slack: int, position: int = 0
+) -> list[Slots]:
+    """Plan the places of all pieces from `position` on, given how many there are of each length.
+
+    Pieces that would leave more than `max_slack` tokens of a sequence unused come last, end to end.
+    """
+    plan, placed = [], Counter()
+    for window, times in filled_windows(counts, capacity, max_slack):
+        at = position
+        for length, abreast in sorted(window.items(), reverse=True):
+            plan.append(Slots(length, placed[length], times * abreast, at, abreast, capacity))
+            at += abreast * length
+            placed[length] += times * abreast
+        position += times * capacity
+    for length, left in sorted((Counter(counts) - placed).items(), reverse=True):
+        plan.append(Slots(length, placed[length], left, position, 1, length))
+        position += left * length
+    return plan
+
+
+def filled_windows(
+    counts: Mapping[int, int], capacity: int, max_slack: int
+) -> Iterator[tuple[Counter, int]]:
+    """Combinations of lengths that leave at most `max_slack` unused, and how often to take each.
 
     The longest piece left is completed as closely to the capacity as possible, and that combination
-    is repeated while its lengths last. Pieces that would leave more than `max_slack` tokens unused
-    come last, end to end.
+    is repeated while its lengths last. A length that cannot be completed well enough is left out.
     """
     stock, lengths = dict(counts), sorted(counts)
-    plan, misfits, position = [], [], 0
     while lengths:
         window = fullest_window(stock, lengths, capacity)
         if capacity - sum(window.elements()) > max_slack:
-            misfits.append(lengths.pop())
+            lengths.pop()
             continue
         times = min(stock[length] // abreast for length, abreast in window.items())
-        at = position
-        for length, abreast in sorted(window.items(), reverse=True):
-            placed = counts[length] - stock[length]
-            plan.append(Slots(length, placed, times * abreast, at, abreast, capacity))
-            at += abreast * length
+        yield window, times
+        for length, abreast in window.items():
             stock[length] -= times * abreast
             if not stock[length]:
                 del lengths[bisect_right(lengths, length) - 1]
-        position += times * capacity
-    for length in misfits:
-        left = stock[length]
-        plan.append(Slots(length, counts[length] - left, left, position, 1, length))
-        position += left * length
-    return plan
 
 
 def fullest_window(stock: Mapping[int, int], lengths: Sequence[int], capacity: int) -> Counter:
@@ -211,33 +247,74 @@ def _id_bytes(ids: Sequence[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-def _pieces(
+def _pack_part(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    """Cut a partition's documents into pieces, and rank those of each length."""
-    encoder, end = _Encoder(definition.value), _id_bytes([end_id])
-    part, seen = TaskContext.get().partitionId(), Counter()
+    pieces = _pieces(batches, _Encoder(definition.value), end_id, capacity)
+    rows, part = _fill_exactly(pieces, capacity), TaskContext.get().partitionId()
+    while some := [(*piece, *place, part) for piece, *place in islice(rows, _BATCH_PIECES)]:
+        yield pa.record_batch(list(zip(*some, strict=True)), _SORTED_PIECE)
+
+
+def _pieces(
+    batches: Iterator[pa.RecordBatch], encoder: _Encoder, end_id: int, capacity: int
+) -> Iterator[_Piece]:
+    end = _id_bytes([end_id])
     for batch in batches:
         for first_row, texts in chunks(batch["text"].cast(pa.large_binary())):
-            doc_ids, rows = batch["doc_id"].slice(first_row, len(texts)).to_pylist(), []
+            doc_ids = batch["doc_id"].slice(first_row, len(texts)).to_pylist()
             for doc_id, text in zip(doc_ids, texts.to_pylist(), strict=True):
                 ids = encoder.encode(text) + end
                 tokens = len(ids) // ID_BYTES
                 for start in range(0, tokens, capacity):
-                    length = min(capacity, tokens - start)
-                    own = ids[start * ID_BYTES : (start + length) * ID_BYTES]
-                    rows.append((doc_id, tokens, start, length, part, seen[length], own))
-                    seen[length] += 1
-            yield pa.record_batch(list(zip(*rows, strict=True)), _PIECE)
+                    own = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
+                    yield _Piece(doc_id, tokens, start, len(own) // ID_BYTES, own)
+
+
+def _fill_exactly(
+    pieces: Iterator[_Piece], capacity: int
+) -> Iterator[tuple[_Piece, int | None, int | None]]:
+    """Each piece with its position in sequences that have no slack, or else with its rank."""
+    position, ranks = 0, Counter()
+    for pool in _pools(pieces, capacity):
+        counts = {length: len(some) for length, some in pool.items()}
+        for window, times in filled_windows(counts, capacity, max_slack=0):
+            for length in times * list(window.elements()):
+                yield pool[length].pop(), position, None
+                position += length
+        for length, leftovers in pool.items():
+            for piece in leftovers:
+                yield piece, None, ranks[length]
+                ranks[length] += 1
+
+
+def _pools(pieces: Iterator[_Piece], capacity: int) -> Iterator[dict[int, list[_Piece]]]:
+    """Bounded numbers of pieces by length. One that fills a sequence alone need not wait."""
+    pool, tokens = defaultdict(list), 0
+    for piece in pieces:
+        if piece.length == capacity:
+            yield {capacity: [piece]}
+            continue
+        pool[piece.length].append(piece)
+        tokens += piece.length + _PIECE_OVERHEAD_TOKENS
+        if tokens >= _POOLED_TOKENS:
+            yield pool
+            pool, tokens = defaultdict(list), 0
+    yield pool
 
 
-def _place(pieces: DataFrame, slots: DataFrame, capacity: int) -> DataFrame:
-    """Put ranked pieces in their slots, and cut those that run over the end of a sequence."""
-    numbered = pieces.join(F.broadcast(slots), "length").withColumn(
-        "nth", F.col("rank") - F.col("first_rank")
-    )
-    position = F.expr("position + nth div abreast * stride + nth % abreast * length")
-    placed = numbered.where("nth >= 0 AND nth < pieces").withColumn("position", position)
+def _follow_plan(ranked: DataFrame, plan: list[Slots]) -> DataFrame:
+    """Replace each piece's `rank` by the `position` that the plan has for it."""
+    as_table = pa.schema(dict.fromkeys(Slots._fields, pa.int64()))
+    slots = pa.Table.from_pylist([row._asdict() for row in plan], as_table)
+    offered = ranked.join(F.broadcast(ranked.sparkSession.createDataFrame(slots)), "length")
+    numbered = offered.withColumn("nth", F.col("rank") - F.col("first_rank"))
+    position = F.expr("position + nth div abreast * stride + nth % abreast * length AS position")
+    return numbered.where("nth >= 0 AND nth < pieces").select(*_Piece._fields, position)
+
+
+def _cut_at_ends(placed: DataFrame, capacity: int) -> DataFrame:
+    """Turn positions into sequences and offsets, and cut the pieces that run over an end."""
     fitting = F.least("length", capacity - F.col("position") % capacity)
     halves = F.array(
         F.struct(F.lit(0).cast("long").alias("skipped"), fitting.alias("taken")),
