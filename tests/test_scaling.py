@@ -15,6 +15,7 @@ from tests.support.samples import exported_rows, frame, listing, month, trip, wr
 from tripmart.analytics.rebalancing import truck_tours, weekly_moves
 from tripmart.models.trips import COPY_PRECEDENCE
 from tripmart.operators.joins import HOT_KEY_SETTING, attach
+from tripmart.operators.matching import queue_up
 from tripmart.operators.materialize import BROADCAST_LIMIT_SETTING, measure
 from tripmart.operators.ranking import keep_latest
 from tripmart.plans.catalog import MODELS
@@ -162,6 +163,24 @@ def test_a_hub_that_lacks_thousands_of_bikes_gets_many_trucks(spark):
     assert (sum(dropped), max(dropped), sum(unserved)) == (6000, 75, -1)
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_queues_that_are_summed_in_slices_equal_those_of_one_pass(spark):
+    random = Random(3)
+    rows = [(n % 2, random.randrange(9), n, random.choice([-4, -1, 2, 5])) for n in range(300)]
+    lengths, firsts = Counter(), {}
+    for group, _, member, balance in sorted(rows):
+        firsts[member] = lengths[group, balance > 0]
+        lengths[group, balance > 0] += abs(balance)
+    expected = []
+    for group, _, member, balance in rows:
+        within_reach = max(lengths[group, balance < 0] - firsts[member], 0)
+        expected.append((member, group, firsts[member], min(abs(balance), within_reach)))
+
+    members = spark.createDataFrame(rows, ["group", "slice", "member", "balance"])
+    queues = queue_up(members, ["group"], ["slice"], "member", "balance")
+    assert sorted(values_of(queues, "member", "leader", "first", "served")) == expected
+
+
 def test_stations_that_share_a_position_move_bikes_as_any_others_do(spark, tmp_path):
     random = Random(6)
     # Two crowded sites, and two more that lie only ten centimetres apart.

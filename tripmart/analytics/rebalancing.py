@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.analytics import touring
@@ -36,6 +36,9 @@ _FURTHER_SHIFTS = (0.25, 0.5, 0.75)
 # The widths of the areas in which moves are settled, pass by pass, in multiples of the radius.
 _AREA_RADII = (16, 32, 64, 128)
 
+# An area's queues advance in this many steps per strip, and each step's stations form these lots.
+_STRIP_STEPS, _STEP_LOTS = 256, 32
+
 
 def weekly_moves(daily: DataFrame, current: DataFrame, radius_m: int = 1000) -> DataFrame:
     """Each week's moves from stations with a surplus to needy ones nearby, nearest pairs first.
@@ -87,13 +90,13 @@ def truck_tours(
     axes = (axis.alias(name) for axis, name in zip(cartesian_m(*POSITION), "xyz", strict=True))
     places = working_stations(current).select("station_id", *axes)
     uneven = daily.where(F.col("net_flow") != 0).withColumnRenamed("net_flow", "excess")
-    waiting = uneven.join(places, "station_id").select("date_day", *_STOP.names)
+    waiting = checkpoint(uneven.join(places, "station_id").select("date_day", *_STOP.names))
 
     grids = [(width, 0.0) for width in area_widths_m]
     grids += [(area_widths_m[-1], shift) for shift in _FURTHER_SHIFTS]
     matched = []
     for number, (width, shift) in enumerate(grids, start=1):
-        queues = checkpoint(_queue_by_area(waiting, width, shift))
+        queues = spill(_queue_by_area(waiting, width, shift))
         matched.append(queues.where(F.col("served") > 0).withColumn("grid", F.lit(str(number))))
         unserved = queues.where(F.col("rest") != 0).withColumn("excess", F.col("rest"))
         waiting = unserved.select(waiting.columns)
@@ -117,12 +120,11 @@ def _queue_by_area(stops: DataFrame, width_m: int, shift: float) -> DataFrame:
     """Queue up each area's surplus bikes and its missing ones, along strips that run to and fro."""
     cube = F.xxhash64(*(F.floor(F.col(axis) / width_m + shift) for axis in "xyz"))
     strip = F.floor(F.col("x") / (width_m / 4))
-    along = F.col("z") * (1 - 2 * F.pmod(strip, 2))
-    area = ["date_day", "cube"]
-    placed = stops.withColumns({"cube": cube, "strip": strip, "along": along})
-    named = placed.withColumn("area", F.min("station_id").over(Window.partitionBy(area)))
-    queues = queue_up(named, area, ["strip", "along", "station_id"], "excess")
-    return queues.drop("cube", "strip", "along")
+    step = F.floor(F.col("z") / (width_m / _STRIP_STEPS)) * (1 - 2 * F.pmod(strip, 2))
+    slices = {"strip": strip, "step": step, "lot": F.pmod(F.xxhash64("station_id"), _STEP_LOTS)}
+    placed = stops.withColumns({"cube": cube, **slices})
+    queues = queue_up(placed, ["date_day", "cube"], list(slices), "station_id", "excess")
+    return queues.drop("cube", *slices).withColumnRenamed("leader", "area")
 
 
 def _deal_to_trucks(queues: DataFrame, bikes_per_tour: int) -> DataFrame:

@@ -55,19 +55,34 @@ def _open_links(placed: DataFrame, links: DataFrame) -> DataFrame:
     return joined.withColumn("link_area", F.explode(F.array_distinct(F.array("here", "there"))))
 
 
-def queue_up(rows: DataFrame, keys: Sequence[str], order: Sequence[str], balance: str) -> DataFrame:
-    """Set each group's positive balances against its negative ones, both taken in `order`.
+def queue_up(
+    rows: DataFrame, keys: Sequence[str], slices: Sequence[str], member: str, balance: str
+) -> DataFrame:
+    """Set each group's positive balances against its negative ones, by `slices` and then `member`.
 
     A row's units stand in the queue of their sign from the position `first`. Both queues are served
-    as far as the shorter one goes: a row has `served` that many units, and its `rest` is left.
+    as far as the shorter one goes: a row has `served` that many units, and its `rest` is left. Its
+    group's smallest member is the `leader`.
+
+    No task sees a whole group. Each slice is summed on its own, and only the sums are chained.
     """
-    own, size = F.col(balance), F.abs(balance)
+    own, size, in_slice = F.col(balance), F.abs(balance), [*keys, *slices]
     sides = {"_supply": F.greatest(own, F.lit(0)), "_demand": F.greatest(-own, F.lit(0))}
-    supplied, demanded = (running_sum(side, keys, order) for side in sides)
-    shorter = F.least(*(F.sum(side).over(Window.partitionBy(*keys)) for side in sides))
-    queued = rows.withColumns(sides).withColumns(
-        {"first": F.when(own > 0, supplied).otherwise(demanded) - size, "_shorter": shorter}
+    sided, group = rows.withColumns(sides), Window.partitionBy(*keys)
+    sums = sided.groupBy(in_slice).agg(
+        F.min(member).alias("leader"), *(F.sum(side).alias(side) for side in sides)
+    )
+    chained = sums.select(
+        *in_slice,
+        F.min("leader").over(group).alias("leader"),
+        F.least(*(F.sum(side).over(group) for side in sides)).alias("_shorter"),
+        *((running_sum(side, keys, slices) - F.col(side)).alias(f"{side}_ahead") for side in sides),
+    )
+    supplied, demanded = (
+        F.col(f"{side}_ahead") + running_sum(side, in_slice, [member]) for side in sides
     )
+    first = F.when(own > 0, supplied).otherwise(demanded) - size
+    queued = sided.join(chained, in_slice).withColumn("first", first)
     served = F.least(size, F.greatest(F.col("_shorter") - F.col("first"), F.lit(0)))
-    rest = F.when(own > 0, own - served).otherwise(own + served)
-    return queued.select(*rows.columns, "first", served.alias("served"), rest.alias("rest"))
+    rest = F.when(own > 0, own - served).otherwise(own + served).alias("rest")
+    return queued.select(*rows.columns, "leader", "first", served.alias("served"), rest)
