@@ -1,4 +1,5 @@
 import math
+import os
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -36,10 +37,10 @@ def sequential_scores(rows, is_training, order):
     def log_probability(gram):
         excluded, escapes = set(), 1.0
         for seen in filter(None, (trie.get(gram[start:-1]) for start in range(order + 1))):
-            total = sum(seen[symbol] for symbol in seen.keys() - excluded) + len(seen)
+            total = sum(seen[symbol] - 0.5 for symbol in seen.keys() - excluded) + len(seen) / 2
             if gram[-1] in seen:
-                return math.log10(escapes * seen[gram[-1]] / total)
-            escapes, excluded = escapes * len(seen) / total, excluded | seen.keys()
+                return math.log10(escapes * (seen[gram[-1]] - 0.5) / total)
+            escapes, excluded = escapes * len(seen) / 2 / total, excluded | seen.keys()
         return math.log10(escapes / (256 - len(excluded)))
 
     learnt = tokens.total()
@@ -64,12 +65,19 @@ def test_the_query_equals_the_sequential_algorithm(spark, sample_dir):
     rows = sample(sample_dir, "documents", "doc_id", "text")
     expected = [
         {**row, "held_out": not is_training(row["doc_id"])}
-        for row in sequential_scores(rows, is_training, 4)
+        for row in sequential_scores(rows, is_training, 5)
     ]
     found = queries.language_model_scores(spark, sample_dir).drop("bits_per_byte")
     assert_same_rows(rows_of(found), expected)
 
 
+def test_the_model_predicts_held_out_text_better_than_single_words_do(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    held_out = queries.language_model_scores(spark, folder).where("held_out")
+    score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert base_score < score < 0
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(("order", "looked_up", "below"), [(2, 50, 910), (6, 0, 910), (0, 9, 0)])
 def test_odd_rows_score_alike_however_much_is_joined(spark, order, looked_up, below):

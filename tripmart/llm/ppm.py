@@ -1,9 +1,10 @@
 """Scoring documents by prediction by partial matching over bytes, beside a unigram baseline.
 
 The model is a trie of byte contexts, kept as one table per depth. A byte is predicted by the
-longest context that has seen it. Each longer context is left through an escape whose count is the
-number of distinct bytes that it has seen (method C), and those bytes are then excluded from the
-shorter contexts. See Moffat, "Implementing the PPM Data Compression Scheme".
+longest context that has seen it. Each longer context is left through an escape, to which every
+distinct byte that it has seen gives up half a count (method D), and those bytes are then excluded
+from the shorter contexts. See Moffat, "Implementing the PPM Data Compression Scheme", and Howard,
+"The Design and Analysis of Efficient Lossless Data Compression Systems".
 """
 
 import math
@@ -30,7 +31,7 @@ _HIGHEST_ORDER = 6
 
 
 def score_documents(
-    documents: DataFrame, is_training: Column, order: int = 4, looked_up: int = 1 << 18
+    documents: DataFrame, is_training: Column, order: int = 5, looked_up: int = 1 << 19
 ) -> DataFrame:
     """Score every document by models of all the documents for which `is_training` is true.
 
@@ -93,13 +94,13 @@ def log_probabilities(grams: DataFrame, order: int) -> DataFrame:
             nodes = nodes.withColumns({"weight": F.lit(1.0), "total": F.lit(_SYMBOLS)})
         else:
             nodes = nodes.join(shorter, _last_bytes(depth) == F.col("suffix"))
-        visits, escapes = F.sum(count).over(context), F.count_if(is_seen).over(context)
+        visits, escapes = F.sum(count).over(context), F.count_if(is_seen).over(context) / 2
         excluded = F.sum(F.when(is_seen, F.col("weight"))).over(context)
         escaped = escapes * F.col("weight") / (F.col("total") - excluded)
         nodes = nodes.withColumns(
             {
-                "weight": F.when(is_seen, count).otherwise(F.coalesce(escaped, "weight")),
-                "total": F.when(visits > 0, visits + escapes).otherwise(F.col("total")),
+                "weight": F.when(is_seen, count - 0.5).otherwise(F.coalesce(escaped, "weight")),
+                "total": F.when(visits > 0, visits).otherwise(F.col("total")),
             }
         )
         shorter = nodes.select(F.col("token").alias("suffix"), "weight", "total")
