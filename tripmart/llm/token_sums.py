@@ -61,7 +61,8 @@ def sum_over_tokens(
     """Replace each row's `text` by the sums of the models' values over its tokens.
 
     A model has every `token` of the texts with its `uses`, and numeric values, whose names the sums
-    take. At most `looked_up` tokens of each model are broadcast.
+    take. At most `looked_up` tokens of each model are broadcast, or half as many if they are byte
+    strings, which take more of a task's memory than numbers.
     """
     kept = [name for name in texts.columns if name != "text"]
     partial_sums = [
@@ -87,7 +88,8 @@ def _value_names(model: DataFrame) -> list[str]:
 def _sum_frequent(tokenization: Tokenization, model: DataFrame, looked_up: int) -> Column:
     """A struct of a text's sums over its frequent tokens, and its `rare` tokens."""
     names = _value_names(model)
-    frequent = model.sparkSession.sparkContext.broadcast(_most_used(model, looked_up))
+    most = looked_up // 2 if tokenization.token_type == "binary" else looked_up
+    frequent = model.sparkSession.sparkContext.broadcast(_most_used(model, most))
     fields = [*(f"{name} double" for name in names), f"rare array<{tokenization.token_type}>"]
 
     @F.arrow_udf(", ".join(fields))
