@@ -15,6 +15,42 @@ def cut_out(text, spans):
     return text
 
 
+def later_lines(rows):
+    """For each document, where the words of the lines that came earlier start."""
+    seen, later = set(), {}
+    for doc_id, text in sorted(rows):
+        later[doc_id] = set()
+        for line in re.finditer(r".+", text):
+            if (unit := tuple(line[0].lower().split())) in seen:
+                later[doc_id] |= word_starts(text, *line.span())
+            seen.add(unit)
+    return later
+
+
+def word_starts(text, start, end):
+    return {start + word.start() for word in re.finditer(r"\S+", text[start:end])}
+
+
+def test_the_query_removes_every_line_that_a_sequential_pass_removes(spark, sample_dir):
+    originals = dict(sample(sample_dir, "documents", "doc_id", "text"))
+    left = later_lines(originals.items())
+    assert any(left.values())
+    for row in rows_of(queries.repeats_removed(spark, sample_dir)):
+        for span in row["removed_spans"]:
+            left[row["doc_id"]] -= word_starts(originals[row["doc_id"]], **span)
+    assert not any(left.values())
+
+
+def test_short_lines_and_short_copies_go_but_stock_phrases_stay(spark):
+    stock = prose("stock", 20).split()
+    rows = [(1, f"Hello\none {' '.join(stock)}"), (2, f"two {' '.join(stock)}\nHELLO")]
+    rows.append((3, rows[0][1]))
+    # These lines are new, although their words came earlier inside a longer line.
+    new = [(10 + at, " ".join(stock[at : at + 8])) for at in range(13)]
+    kept = bag(without_repeats(table(spark, "documents", rows + new)), "doc_id", "text")
+    assert kept == Counter([rows[0], (2, f"two {' '.join(stock)}"), *new])
+
+
 def test_every_repeated_line_goes_as_in_a_sequential_pass(spark, sample_dir):
     rows = sorted(sample(sample_dir, "documents", "doc_id", "text"))
     seen, expected = set(), {}
@@ -34,14 +70,15 @@ def test_the_query_leaves_no_long_repeat_and_cuts_only_repeats(spark, sample_dir
     found = sorted(rows_of(queries.repeats_removed(spark, sample_dir)), key=lambda r: r["doc_id"])
     assert [row["doc_id"] for row in found] == sorted(originals)
     corpus_words = Counter(" ".join(originals.values()).lower().split())
-    passages = set()
+    passages, lines = set(), later_lines(originals.items())
     for row in found:
         original = originals[row["doc_id"]]
         assert cut_out(original, row["removed_spans"]) == row["text"]
         assert row["removed_chars"] == len(original) - len(row["text"])
         for span in row["removed_spans"]:
             removed = original[span["start"] : span["end"]].lower().split()
-            assert len(removed) >= 40 and all(corpus_words[word] > 1 for word in removed)
+            assert len(removed) >= 40 or word_starts(original, **span) <= lines[row["doc_id"]]
+            assert removed and all(corpus_words[word] > 1 for word in removed)
         words = row["text"].split()
         own = {tuple(words[at : at + 50]) for at in range(len(words) - 49)}
         assert not own & passages

@@ -31,13 +31,13 @@ _PHRASE_STRIDE = 6
 class RepeatRules:
     """What counts as a repeat.
 
-    `unit` is `line` or `paragraph`. Adjacent repeated units go only if they have `min_words` words
-    together, which spares headings and stock phrases; 1 removes every repeated unit.
+    `unit` is `line` or `paragraph`. Every later occurrence of a whole one goes, however short.
 
     A passage that was pasted into the middle of a line changes that line's digest. With `phrases`,
-    short runs of words are therefore units too. Their own hashes decide where they start, so all
-    copies of a passage are cut alike, and at most five words at either end escape. The defaults
-    thus catch every repeated passage of 50 words.
+    short runs of words are therefore units too. They go only where adjacent repeats have
+    `min_words` words together, which spares stock phrases. Their own hashes decide where they
+    start, so all copies of a passage are cut alike, and at most five words at either end escape.
+    The defaults thus catch every repeated passage of 50 words.
     """
 
     unit: str = "line"
@@ -83,12 +83,17 @@ def repeated_spans(documents: DataFrame, rules: RepeatRules) -> DataFrame:
     texts = documents.select(*document_key(), text_of().alias("text"))
     units = texts.mapInArrow(
         partial(_units, rules=rules),
-        "doc_id long, text_hash long, digest long, start int, end int, is_repeat boolean",
+        "doc_id long, text_hash long, digest long, start int, end int, "
+        "is_whole boolean, is_repeat boolean",
     )
-    order = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "start")
+    same = Window.partitionBy("digest", "is_whole")
+    order = same.orderBy(F.asc_nulls_last("doc_id"), "text_hash", "start")
     ranked = units.withColumn("is_repeat", F.col("is_repeat") | (F.rank().over(order) > 1))
-    runs = merge_spans(ranked.where("is_repeat").select(*DOCUMENT_KEY, "start", "end").distinct())
-    return runs.where(F.col("end") - F.col("start") >= rules.min_words)
+    wholes = F.collect_list(F.when(F.col("is_whole"), F.struct("start", "end"))).alias("wholes")
+    runs = merge_spans(ranked.where("is_repeat"), wholes)
+    is_long = F.col("end") - F.col("start") >= rules.min_words
+    spans = F.when(is_long, F.array(F.struct("start", "end"))).otherwise(F.col("wholes"))
+    return merge_spans(runs.select(*DOCUMENT_KEY, F.inline(spans)))
 
 
 def _with_cuts(documents: DataFrame, rules: RepeatRules) -> DataFrame:
@@ -100,35 +105,36 @@ def _with_cuts(documents: DataFrame, rules: RepeatRules) -> DataFrame:
 
 
 def _units(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa.RecordBatch]:
-    """The units of each document.
+    """The units of each document. A line or paragraph `is_whole`, a phrase is not.
 
     Only a batch's earliest occurrence of a unit needs to meet those of other batches. Later ones
     that the task notices are marked at once, merged into runs and given scattered digests. So a
     line that is everywhere overloads no task.
     """
     for batch in batches:
-        frequent = np.zeros(0, np.uint64)
+        frequent = dict.fromkeys((True, False), np.zeros(0, np.uint64))
         for ranked in _chunks_by_rank(batch):
             words = Words(pc.utf8_lower(ranked["text"]))
-            starts, ends = _unit_borders(words, rules)
-            hashes = words.span_hashes(starts, ends)
-            digests, earliest, counts = np.unique(hashes, return_index=True, return_counts=True)
-            unsettled = np.sort(earliest[~np.isin(digests, frequent, assume_unique=True)])
-            frequent = np.union1d(frequent, digests[counts > 2])
-
-            runs = _runs(words, np.delete(starts, unsettled), np.delete(ends, unsettled))
-            scattered = scramble(words.span_hashes(*runs) + runs[0].astype(np.uint64))
-            starts, ends = np.append([starts[unsettled], ends[unsettled]], runs, axis=1)
-            owners = words.owners[starts]
-            yield pa.record_batch(
-                {
-                    **{name: ranked[name].take(owners) for name in DOCUMENT_KEY},
-                    "digest": np.append(hashes[unsettled], scattered).view(np.int64),
-                    "start": (starts - words.firsts[owners]).astype(np.int32),
-                    "end": (ends - words.firsts[owners]).astype(np.int32),
-                    "is_repeat": np.arange(len(starts)) >= len(unsettled),
-                }
-            )
+            for is_whole, starts, ends in _unit_borders(words, rules):
+                hashes, known = words.span_hashes(starts, ends), frequent[is_whole]
+                digests, earliest, counts = np.unique(hashes, return_index=True, return_counts=True)
+                unsettled = np.sort(earliest[~np.isin(digests, known, assume_unique=True)])
+                frequent[is_whole] = np.union1d(known, digests[counts > 2])
+
+                runs = _runs(words, np.delete(starts, unsettled), np.delete(ends, unsettled))
+                scattered = scramble(words.span_hashes(*runs) + runs[0].astype(np.uint64))
+                starts, ends = np.append([starts[unsettled], ends[unsettled]], runs, axis=1)
+                owners = words.owners[starts]
+                yield pa.record_batch(
+                    {
+                        **{name: ranked[name].take(owners) for name in DOCUMENT_KEY},
+                        "digest": np.append(hashes[unsettled], scattered).view(np.int64),
+                        "start": (starts - words.firsts[owners]).astype(np.int32),
+                        "end": (ends - words.firsts[owners]).astype(np.int32),
+                        "is_whole": np.full(len(starts), is_whole),
+                        "is_repeat": np.arange(len(starts)) >= len(unsettled),
+                    }
+                )
 
 
 def _chunks_by_rank(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -147,18 +153,18 @@ def _runs(words: Words, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarra
     return starts[opening], np.maximum.reduceat(ends, opening)
 
 
-def _unit_borders(words: Words, rules: RepeatRules) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of every unit and the word after its last, in the order of the text."""
+def _unit_borders(
+    words: Words, rules: RepeatRules
+) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    """For each kind of unit: whether it is whole, the first words, and those after the last."""
     next_words = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
     opens = np.bincount(next_words, minlength=len(words) + 1) >= _LINE_FEEDS[rules.unit]
     opens[words.firsts] = True
     borders = np.flatnonzero(opens)
-    spans = borders[:-1] << 32 | borders[1:]
+    yield True, borders[:-1], borders[1:]
     if rules.phrases:
         starts = _phrase_starts(words)
-        spans = np.sort(np.append(spans, starts << 32 | starts + _PHRASE_WORDS))
-        spans = spans[np.diff(spans, prepend=-1) > 0]
-    return np.divmod(spans, 1 << 32)
+        yield False, starts, starts + _PHRASE_WORDS
 
 
 def _phrase_starts(words: Words) -> np.ndarray:
