@@ -72,6 +72,28 @@ def test_links_at_the_very_threshold_are_decided_in_double_precision(spark):
     assert bag(embedding_classes(table(spark, "embeddings", rows)), *COLUMNS) == brute_force(rows)
 
 
+def test_a_single_link_joins_groups_of_thousands(spark):
+    random, size, step = np.random.default_rng(3), 3000, np.arccos(0.98) - 1e-4
+
+    def group(angle, count):
+        """The first vector lies on a circle, and the others lie around it, off its plane."""
+        offsets = random.normal(size=(count, 62))
+        offsets *= 0.06 / np.linalg.norm(offsets, axis=1, keepdims=True)
+        offsets[0] = 0
+        return np.hstack([np.tile([np.cos(angle), np.sin(angle)], (count, 1)), offsets])
+
+    # Only their first vectors link two groups and a loner. The last group is just too far away.
+    groups = [group(0, size), group(step, size), group(-step, 1), group(2 * step + 2e-4, 500)]
+    vectors = np.vstack([*groups, random.normal(size=(2000, 64))]).tolist()
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors)]
+    links = [size + 1, *[size - 1] * (size - 1), size, *[size - 1] * (size - 1), 1]
+    expected = Counter((number, count, 0) for number, count in enumerate(links))
+    expected.update((len(links) + number, 499, len(links)) for number in range(500))
+    expected.update((number, 0, number) for number in range(len(links) + 500, len(rows)))
+    found = bag(embedding_classes(table(spark, "embeddings", rows)), *COLUMNS)
+    assert ((found - expected).total(), found.total()) == (0, len(rows))
+
+
 def test_the_audit_reports_a_search_that_finds_nothing(spark):
     copies = table(spark, "embeddings", [(1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0)])
     with pytest.warns(UserWarning, match="only 0.0%"):

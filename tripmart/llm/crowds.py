@@ -1,11 +1,15 @@
-"""Exact link counts inside groups of vectors that are too dense for neighbour lists.
+"""Exact links of groups of vectors that are too dense for neighbour lists.
 
 Vectors within half the link angle of their group's centre, the core, are all linked with each other
 and need only be counted. The others, the rim, are compared with the whole group in tiles of bounded
 size that are spread over tasks. Only counts leave a task, never pairs.
+
+A vector outside a group can link with it only within the group's radius plus the link angle of its
+centre. Those are compared with the whole group in tiles too, and a task names each class it links.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.vectors import cosine, direction, linked_rows, unit_matrix
 from tripmart.operators.joins import HotKeys, attach
-from tripmart.operators.materialize import measure, spill
+from tripmart.operators.materialize import Measured, measure, spill
 
-# The core ends this much short of its exact border, which covers rounding.
+# Borders lie this much to the safe side of their exact place, which covers rounding.
 _MARGIN = 1e-9
 
 
@@ -56,6 +60,103 @@ def count_links(members: DataFrame, threshold: float, tile_rows: int) -> DataFra
     return compared.union(in_core).groupBy("node").agg(F.sum("links").alias("links"))
 
 
+def outward_links(
+    vectors: DataFrame, crowds: Measured, threshold: float, tile_rows: int
+) -> DataFrame:
+    """The root of a crowd, as `node`, with that of each `other` class that it is linked with.
+
+    Vectors have a `node`, the `root` of their class, an `embedding` and the `group` within which
+    they can link. `crowds` lists the `root` of each dense class.
+    """
+    root, large = {"root": "root"}, HotKeys(vectors.select("root"), ["node"])
+    marked = attach(vectors, crowds, root, {"root": "crowd"}, hot=large)
+    marked = spill(marked.withColumn("is_crowded", F.isnotnull("crowd")))
+    members = marked.where("is_crowded")
+    visitors = _tile_pairs(
+        _reaches(members, threshold),
+        marked.drop("crowd"),
+        "group",
+        tile_rows,
+        _within_reach,
+        f"node long, root long, embedding {dict(vectors.dtypes)['embedding']}, crowd long",
+    )
+    return _tile_pairs(
+        members.select(*visitors.columns),
+        spill(visitors),
+        "crowd",
+        tile_rows,
+        lambda own, others: _linked_classes(own, others, threshold),
+        "node long, other long",
+    )
+
+
+def _reaches(members: DataFrame, threshold: float) -> DataFrame:
+    """Each crowd's centre, with the `least` cosine to it of a vector that links with a member."""
+    centres, large = measure(_centres(members), spill), HotKeys(members.select("root"), ["node"])
+    centred = attach(members, centres, {"root": "root"}, {"centre": "centre"}, hot=large)
+    radius = F.acos(F.greatest(F.min("cosine") - _MARGIN, F.lit(-1.0)))
+    least = F.cos(F.least(radius + math.acos(threshold), F.lit(math.pi))) - _MARGIN
+    return spill(
+        centred.withColumn("cosine", cosine("embedding", "centre"))
+        .groupBy("group", F.col("root").alias("node"))
+        .agg(F.first("centre").alias("centre"), least.alias("least"))
+    )
+
+
+def _tile_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    tile_rows: int,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Compare every tile of the left nodes with every tile of the right ones of the same `key`."""
+    sides = left.withColumn("is_left", F.lit(True)).unionByName(
+        right.withColumn("is_left", F.lit(False)), allowMissingColumns=True
+    )
+    sizes = sides.groupBy(key).agg(
+        F.ceil(F.count_if("is_left") / tile_rows).alias("left_tiles"),
+        F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("right_tiles"),
+    )
+    shared = measure(sizes.where("left_tiles > 0 AND right_tiles > 0"), spill)
+    take, large = {name: name for name in sizes.columns[1:]}, HotKeys(sides.select(key), ["node"])
+    dealt = attach(sides, shared, {key: key}, take, "inner", hot=large).selectExpr(
+        *sides.columns,
+        "pmod(hash(node), if(is_left, left_tiles, right_tiles)) AS tile",
+        "explode(sequence(0, if(is_left, right_tiles, left_tiles) - 1)) AS partner",
+    )
+    pairs = dealt.selectExpr(
+        *sides.columns,
+        "if(is_left, tile, partner) AS left_tile",
+        "if(is_left, partner, tile) AS right_tile",
+    )
+
+    def compare_sides(tiles: pa.Table) -> pa.Table:
+        return compare(tiles.filter(tiles["is_left"]), tiles.filter(pc.invert(tiles["is_left"])))
+
+    return pairs.groupBy(key, "left_tile", "right_tile").applyInArrow(compare_sides, schema)
+
+
+def _within_reach(reaches: pa.Table, vectors: pa.Table) -> pa.Table:
+    """Vectors with each `crowd` that they may link with. Of two crowds, one visits the other."""
+    units, centres = unit_matrix(vectors["embedding"]), unit_matrix(reaches["centre"])
+    rows, columns = np.hstack(list(linked_rows(units, centres, reaches["least"].to_numpy())))
+    crowds = reaches["node"].to_numpy()[columns]
+    visits = ~vectors["is_crowded"].to_numpy()[rows] | (vectors["root"].to_numpy()[rows] > crowds)
+    visitors = vectors.select(["node", "root", "embedding"]).take(rows[visits])
+    return visitors.append_column("crowd", pa.array(crowds[visits]))
+
+
+def _linked_classes(members: pa.Table, visitors: pa.Table, threshold: float) -> pa.Table:
+    is_linked = np.zeros(len(visitors), bool)
+    outside, inside = unit_matrix(visitors["embedding"]), unit_matrix(members["embedding"])
+    for rows, _ in linked_rows(outside, inside, threshold):
+        is_linked[rows] = True
+    others = np.unique(visitors["root"].to_numpy()[is_linked])
+    return pa.table({"node": np.full(len(others), members["crowd"][0].as_py()), "other": others})
+
+
 def _centres(members: DataFrame) -> DataFrame:
     """A direction for each `root`: that of the sum of its members, if they do not cancel out."""
     parts = members.select(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components, unite, with_classes
-from tripmart.llm.crowds import count_links
+from tripmart.llm.crowds import count_links, outward_links
 from tripmart.llm.vectors import (
     cosine,
     half_precision,
@@ -43,8 +43,8 @@ class Descent:
 
     # The least cosine of a link.
     threshold: float = 0.98
-    # The first size of a list, and the largest. A class with a full list of that size is counted
-    # exactly in another way, so neither limits the links of a vector.
+    # The first size of a list, and the largest. A class with a full list of that size is compared
+    # exactly with itself and with all vectors near it, so neither limits the links of a vector.
     neighbours: int = 8
     most_neighbours: int = 64
     # Vectors more than this many link angles apart are no neighbours, as they lead to no links.
@@ -118,7 +118,7 @@ def _search(nodes: Measured, search: Descent) -> tuple[Measured, DataFrame, floa
         if seeds.metrics["doubts"]:
             entries = _settle_doubts(involved, entries, search)
         graph = _descend(involved, entries.drop("is_doubtful"), search)
-        components, links = _threshold_links(involved, graph, search)
+        components, links = _threshold_links(nodes.rows, involved, graph, search)
         found = F.least(F.lit(1), F.zeroifnull("links") / F.col("expected"))
         audited = expected.join(links, "node", "left")
         recall = audited.agg(F.coalesce(F.avg(found), F.lit(1.0))).first()[0]
@@ -310,20 +310,27 @@ def _compare(nodes: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _threshold_links(
-    nodes: DataFrame, graph: DataFrame, search: Descent
+    nodes: DataFrame, involved: DataFrame, graph: DataFrame, search: Descent
 ) -> tuple[Measured, DataFrame]:
-    """Keep the entries that are links. Classes with a crowded node are counted exactly."""
+    """Keep the entries that are links. Classes with a crowded node get their links exactly."""
     is_link = (F.col("cosine") >= search.threshold) & ~F.col("is_bridge")
     edges = graph.where(is_link | F.col("is_bridge")).select("node", "other")
     components = connected_components(measure(edges, spill))
 
-    same, root = {"node": "node"}, {"root": "root"}
-    crowded = attach(graph.where("is_crowded").select("node"), components, same, root)
-    crowds = measure(crowded.select("root").distinct(), spill)
-    weights = nodes.select(F.col("node").alias("other"), "copies")
+    crowds = _crowds(graph, components)
+    weights = involved.select(F.col("node").alias("other"), "copies")
     listed = graph.where(is_link).join(weights, "other")
     links = listed.groupBy("node").agg(F.sum("copies").alias("links"))
     if crowds.count:
+        root = {"root": "root"}
+        classed = attach(nodes, components, {"node": "node"}, root).select(
+            "node", F.coalesce("root", "node").alias("root"), "group", "embedding"
+        )
+        joins = measure(outward_links(classed, crowds, search.threshold, search.tile_rows), spill)
+        if joins.count:
+            edges = joins.rows.union(components.rows.select("node", "root"))
+            components = connected_components(measure(edges, spill))
+            crowds = _crowds(graph, components)
         members = attach(components.rows, crowds, root, {}, "left_semi").join(nodes, "node")
         members = spill(members.select("node", "root", "embedding", "copies"))
         counted = count_links(members, search.threshold, search.tile_rows)
@@ -331,6 +338,13 @@ def _threshold_links(
     return components, spill(links)
 
 
+def _crowds(graph: DataFrame, components: Measured) -> Measured:
+    """The `root` of each class that has a crowded node."""
+    crowded = graph.where("is_crowded").select("node")
+    classed = attach(crowded, components, {"node": "node"}, {"root": "root"})
+    return measure(classed.select("root").distinct(), spill)
+
+
 def _brute_force(nodes: DataFrame, search: Descent) -> DataFrame:
     """The `expected` number of links of each sampled `node` that has any."""
     sample = nodes.orderBy("digest_2").limit(search.audit_rows).toArrow()

@@ -62,7 +62,7 @@ def half_precision_matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def linked_rows(
-    left: np.ndarray, right: np.ndarray, threshold: float
+    left: np.ndarray, right: np.ndarray, threshold: float | np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers of all pairs of unit vectors that reach the threshold, in bounded batches."""
     for start in range(0, len(left), _ROWS_AT_ONCE):
