@@ -99,6 +99,22 @@ def test_a_passage_pasted_into_lines_stays_only_in_the_first_document(spark):
         assert re.sub(r"wört\d+ ", "", found[doc_id]) == re.sub(r"wört\d+ ", "", text)
 
 
+def test_a_pasted_passage_goes_from_its_first_word_to_its_last(spark):
+    rows, expected = [], Counter()
+    for size in range(36, 60):
+        passage = prose(f"passage {size}", size)
+        # Parts of the passage near both ends come earliest, without the words beyond them.
+        words = passage.split()
+        parts = " ".join([*words[1:14], f"between{size}", *words[-14:-1]])
+        first, later = (f"{side}{size} {passage} {size}{side}" for side in "ab")
+        rest = f"b{size} {size}b" if size >= 40 else later
+        for text, left in ((parts, parts), (first, first), (later, rest)):
+            expected[len(rows), left] += 1
+            rows.append((len(rows), text))
+    found = bag(remove_repeats(table(spark, "documents", rows)), "doc_id", "text")
+    assert found == expected
+
+
 def test_paragraphs_match_whatever_their_case_and_line_breaks(spark):
     rows = [(1, "Ça va\nbien\n\nfirst"), (2, "😀 own\n\nçA  VA bien\r\n\r\nlast"), (3, "ça va\n\nx")]
     rules = RepeatRules("paragraph", min_words=1, phrases=False)

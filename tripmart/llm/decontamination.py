@@ -93,9 +93,9 @@ def _search(
     fingerprints = measure(windows.rows.select("fingerprint").distinct(), spill)
 
     # The filter keeps nearly all of a clean corpus's fingerprints from ever leaving their task.
-    cells = _bloom_filter(fingerprints)
+    cells = bloom_filter(fingerprints)
     sizes = windows.metrics["sizes"] or [window_words]
-    of_documents = _winnow(sizes, gram_words, lambda _, __, found: _may_hold(cells.value, found))
+    of_documents = _winnow(sizes, gram_words, lambda _, __, found: may_hold(cells.value, found))
     winnowed = documents.select(*document_key(), of_documents.alias("winnowed"))
     winnowed = spill(winnowed.select(*DOCUMENT_KEY, "winnowed.*"))
 
@@ -155,7 +155,7 @@ def _windows(stretches: DataFrame) -> DataFrame:
     return windows.withColumns({"start": start, "end": start + size}).drop("words", "shift")
 
 
-def _bloom_filter(fingerprints: Measured) -> Broadcast:
+def bloom_filter(fingerprints: Measured) -> Broadcast:
     count = min(2 << fingerprints.count.bit_length(), _MOST_FILTER_CELLS)
     cell = F.shiftright("fingerprint", _CELL_SHIFT).bitwiseAND(count - 1)
     bits = " | ".join(f"shiftleft(1L, int(fingerprint >> {shift} & 63))" for shift in _BIT_SHIFTS)
@@ -165,7 +165,7 @@ def _bloom_filter(fingerprints: Measured) -> Broadcast:
     return fingerprints.rows.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
 
 
-def _may_hold(cells: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+def may_hold(cells: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     cell = cells.take((fingerprints >> _CELL_SHIFT & len(cells) - 1).view(np.int64))
     bits = [cell >> (fingerprints >> shift & 63) for shift in _BIT_SHIFTS]
     return np.bitwise_and.reduce(bits) & 1 == 1

@@ -11,12 +11,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.llm.decontamination import bloom_filter, may_hold
 from tripmart.llm.spans import merge_spans
 from tripmart.llm.tables import DOCUMENT_KEY, document_key, text_of, with_decisions
-from tripmart.llm.words import CHUNK_BYTES, Words, scramble, sliding
+from tripmart.llm.words import CHUNK_BYTES, Words, chunks, scramble, sliding
+from tripmart.operators.joins import attach
 from tripmart.operators.materialize import measure, spill
 
 # How many line feeds must lie between two words for a new unit to start.
@@ -26,6 +29,8 @@ _LINE_FEEDS = {"line": 1, "paragraph": 2}
 _PHRASE_WORDS = 8
 _PHRASE_STRIDE = 6
 
+_PLACED_PHRASE = "doc_id long, text_hash long, fingerprint long, start int"
+
 
 @dataclass(frozen=True)
 class RepeatRules:
@@ -36,8 +41,8 @@ class RepeatRules:
     A passage that was pasted into the middle of a line changes that line's digest. With `phrases`,
     short runs of words are therefore units too. They go only where adjacent repeats have
     `min_words` words together, which spares stock phrases. Their own hashes decide where they
-    start, so all copies of a passage are cut alike, and at most five words at either end escape.
-    The defaults thus catch every repeated passage of 50 words.
+    start, and each run of them is then extended word by word at both ends. The defaults thus
+    remove every repeated passage of 40 words from its first word to its last.
     """
 
     unit: str = "line"
@@ -91,15 +96,43 @@ def repeated_spans(documents: DataFrame, rules: RepeatRules) -> DataFrame:
     ranked = units.withColumn("is_repeat", F.col("is_repeat") | (F.rank().over(order) > 1))
     wholes = F.collect_list(F.when(F.col("is_whole"), F.struct("start", "end"))).alias("wholes")
     runs = merge_spans(ranked.where("is_repeat"), wholes)
-    is_long = F.col("end") - F.col("start") >= rules.min_words
-    spans = F.when(is_long, F.array(F.struct("start", "end"))).otherwise(F.col("wholes"))
-    return merge_spans(runs.select(*DOCUMENT_KEY, F.inline(spans)))
+    length = F.col("end") - F.col("start")
+    may_be_long = length >= rules.min_words - 2 * (_PHRASE_STRIDE - 1)
+    runs = spill(runs.where(may_be_long | (F.array_size("wholes") > 0)))
+    passages = runs.where(may_be_long).drop("wholes")
+    if rules.phrases:
+        passages = merge_spans(passages.unionByName(_repeated_edges(documents, texts, passages)))
+    lines = runs.select(*DOCUMENT_KEY, F.inline("wholes"))
+    return merge_spans(passages.where(length >= rules.min_words).unionByName(lines))
 
 
-def _with_cuts(documents: DataFrame, rules: RepeatRules) -> DataFrame:
+def _repeated_edges(documents: DataFrame, texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The spans of the phrases that stick out of a run and came earlier in the corpus.
+
+    A passage sticks out by less than a stride, or its run would hold another phrase. The edges are
+    looked up in all texts, since a run's outermost phrase may first occur apart from the passage.
+    """
+    affected = _with_borders(documents, runs).where(F.isnotnull("borders"))
+    bordered = affected.select(*DOCUMENT_KEY, "borders", text_of("document.text").alias("text"))
+    edges = spill(bordered.mapInArrow(_edge_phrases, _PLACED_PHRASE))
+    same = {"fingerprint": "fingerprint"}
+    wanted = measure(edges.select(*same).distinct(), spill)
+    found = texts.mapInArrow(partial(_find_phrases, cells=bloom_filter(wanted)), _PLACED_PHRASE)
+    place = F.struct(F.isnull("doc_id").alias("is_last"), *DOCUMENT_KEY, "start")
+    firsts = found.groupBy(*same).agg(F.min(place).alias("first")).select(*same, "first.*")
+    take = {name: f"first_{name}" for name in firsts.columns[1:]}
+    first = F.struct(*(F.col(taken).alias(name) for name, taken in take.items()))
+    later = attach(edges, measure(firsts, spill), same, take, "left_semi", where=first < place)
+    return later.select(*DOCUMENT_KEY, "start", (F.col("start") + _PHRASE_WORDS).alias("end"))
+
+
+def _with_borders(documents: DataFrame, spans: DataFrame) -> DataFrame:
     borders = F.sort_array(F.flatten(F.collect_list(F.array("start", "end")))).alias("borders")
-    decisions = repeated_spans(documents, rules).groupBy(*DOCUMENT_KEY).agg(borders)
-    judged = with_decisions(documents, measure(decisions, spill))
+    return with_decisions(documents, measure(spans.groupBy(*DOCUMENT_KEY).agg(borders), spill))
+
+
+def _with_cuts(documents: DataFrame, rules: RepeatRules) -> DataFrame:
+    judged = _with_borders(documents, repeated_spans(documents, rules))
     affected = F.when(F.isnotnull("borders"), text_of("document.text"))
     return judged.withColumn("cut", F.explode(F.array(_cut(affected, F.col("borders")))))
 
@@ -178,6 +211,47 @@ def _phrase_starts(words: Words) -> np.ndarray:
     return np.flatnonzero(hashes == around)
 
 
+def _edge_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The phrases that reach less than a stride beyond the `borders` of a document's runs."""
+    steps = np.arange(1, _PHRASE_STRIDE)
+    for batch in batches:
+        for first_row, texts in chunks(batch["text"]):
+            rows, words = batch.slice(first_row, len(texts)), Words(pc.utf8_lower(texts))
+            runs = rows["borders"].flatten().to_numpy().reshape(-1, 2)
+            counts = rows["borders"].value_lengths().to_numpy() // 2
+            owners = np.repeat(np.arange(len(rows)), counts)[:, None]
+            starts = np.hstack([runs[:, :1] - steps, runs[:, 1:] - _PHRASE_WORDS + steps])
+            fits = (starts >= 0) & (starts + _PHRASE_WORDS <= words.counts[owners])
+            starts = (starts + words.firsts[owners])[fits]
+            fingerprints = scramble(words.span_hashes(starts, starts + _PHRASE_WORDS))
+            yield _placed_phrases(rows, words, fingerprints, starts)
+
+
+def _find_phrases(batches: Iterator[pa.RecordBatch], cells: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Each chunk's earliest occurrence of every phrase that the Bloom filter may hold."""
+    for batch in batches:
+        for ranked in _chunks_by_rank(batch):
+            words = Words(pc.utf8_lower(ranked["text"]))
+            hashes = scramble(words.gram_hashes(_PHRASE_WORDS))
+            fits = words.remaining[: len(hashes)] >= _PHRASE_WORDS
+            starts = np.flatnonzero(fits & may_hold(cells.value, hashes))
+            fingerprints, earliest = np.unique(hashes[starts], return_index=True)
+            yield _placed_phrases(ranked, words, fingerprints, starts[earliest])
+
+
+def _placed_phrases(
+    rows: pa.RecordBatch, words: Words, fingerprints: np.ndarray, starts: np.ndarray
+) -> pa.RecordBatch:
+    owners = words.owners[starts]
+    return pa.record_batch(
+        {
+            **{name: rows[name].take(owners) for name in DOCUMENT_KEY},
+            "fingerprint": fingerprints.view(np.int64),
+            "start": (starts - words.firsts[owners]).astype(np.int32),
+        }
+    )
+
+
 def _cut(text: Column, borders: Column) -> Column:
     span = pa.struct({"start": pa.int64(), "end": pa.int64()})
     result = pa.struct({"text": pa.string(), "spans": pa.list_(span)})
