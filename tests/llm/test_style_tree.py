@@ -78,6 +78,29 @@ def test_the_tree_alone_finds_a_template_that_no_markup_gives_away(spark):
     assert texts_of(spark, rows, use_markup=False) == expected
 
 
+def test_template_boxes_go_however_many_look_like_the_article_box(spark):
+    rows, expected = [], {}
+    for place in (2, 5, 8, 70):
+        for _ in range(10):
+            number, boxes = len(rows), [prose(f"box {box}", 6) for box in range(place + 3)]
+            boxes[place] = expected[number] = prose(number, 60)
+            page = "".join(f"<div class=c{box}>{text}</div>" for box, text in enumerate(boxes))
+            rows.append((number, f"http://site{place}.example/{number}", page))
+    assert texts_of(spark, rows) == expected
+
+
+def test_an_article_of_many_boxes_and_table_rows_stays_whole(spark):
+    rows, expected = [], {}
+    for number in range(10):
+        title, *blocks = [prose(f"{number} {part}", 12) for part in range(30 + number)]
+        boxes = "".join(f"<div>{text}</div>" for text in blocks[:15])
+        cells = "".join(f"<tr><td>{text}" for text in blocks[15:])
+        page = f"<div class=top>Welcome</div><div><h1>{title}</h1>{boxes}<table>{cells}</table>"
+        rows.append((number, f"http://boxes.example/{number}", page))
+        expected[number] = "\n\n".join([title, *blocks])
+    assert texts_of(spark, rows) == expected
+
+
 def test_copies_of_a_page_do_not_turn_its_article_into_template(spark):
     copy = f"<nav>x</nav><div>{STORY}<ul><li>An item</ul></div>"
     rows = [(number, "http://copies.example/", copy) for number in range(50)]

@@ -42,8 +42,8 @@ _CONTAINERS = set(
 )
 _BLOCKS = _RUNNING | _AROUND | _CONTAINERS
 
-# Boxes that lay out a page. The first few siblings that look alike are told apart by their order.
-_LAYOUT, _DISTINCT_BOXES = set("div section table tr td ul".split()), 6
+# Boxes that lay out a page. Siblings that look alike are told apart by their order.
+_LAYOUT = set("div section table tr td ul".split())
 
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
@@ -216,7 +216,7 @@ class _Reader:
         if tag in _LAYOUT:
             if look in earlier and (tag == "section" or look[1] in names):
                 parent.children[(*look, earlier[look])].is_continued = True
-            earlier[look] = min(earlier.get(look, 0) + 1, _DISTINCT_BOXES)
+            earlier[look] = earlier.get(look, 0) + 1
             look = (*look, earlier[look])
         if look not in parent.children:
             parent.children[look] = _Element(_key(str(look), parent.key), kind, parent, is_marked)
