@@ -7,7 +7,10 @@ from contextlib import contextmanager
 
 @contextmanager
 def counted_rows(spark):
-    """Yield a counter that has the block's rows `read`, `written` and `shuffled` once it ends."""
+    """Yield a counter that has the block's rows `read`, `written` and `shuffled` once it ends.
+
+    It also has the `shuffled_bytes`, and the `moved_bytes` that were shuffled, spilled or written.
+    """
     context, group, rows = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -23,3 +26,6 @@ def counted_rows(spark):
             stage = scheduler.statusStore().lastStageAttempt(number)
             rows.update(read=stage.inputRecords(), written=stage.outputRecords())
             rows.update(shuffled=stage.shuffleWriteRecords())
+            stored = stage.diskBytesSpilled() + stage.outputBytes()
+            rows.update(shuffled_bytes=stage.shuffleWriteBytes())
+            rows.update(moved_bytes=stage.shuffleWriteBytes() + stored)

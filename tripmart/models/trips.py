@@ -8,6 +8,7 @@ from tripmart.functions import clock, geo, text
 from tripmart.operators.joins import HotKeys, attach
 from tripmart.operators.materialize import Measured, computed_once, measure, spill
 from tripmart.operators.ranking import keep_latest
+from tripmart.operators.sieve import Sieve, repeated_hashes, short_hash
 from tripmart.session import concurrently
 
 # The valid rider and bike types, as the source spells them.
@@ -37,43 +38,89 @@ COPY_PRECEDENCE = (
 )
 
 
-def trips_deduplicated(staged: DataFrame, known_before: DataFrame | None = None) -> DataFrame:
+def trips_deduplicated(
+    staged: DataFrame, known_before: DataFrame | None = None, read_once: bool = False
+) -> DataFrame:
     """One row per ride: its latest copy, with lost trailing zeros restored in both station ids.
 
     Records without a ride id are left out. Every staged record counts as evidence for a station
     id, even a discarded one. `known_before` adds the `known_station_ids` of other trips.
+    `read_once` is as in `deduplicate`.
     """
-    return deduplicate(staged, known_before)[0]
+    return deduplicate(staged, known_before, read_once)[0]
 
 
-def deduplicate(staged: DataFrame, known_before: DataFrame | None) -> tuple[DataFrame, int]:
+def deduplicate(
+    staged: DataFrame, known_before: DataFrame | None, read_once: bool = False
+) -> tuple[DataFrame, int]:
     """The rows of `trips_deduplicated`, and the number of records that have no ride id.
 
-    The records are read twice: once to rank the copies of each ride, whose winners are stored, and
-    once for their three ids alone. The few rides with a short station id are stored apart, so that
-    only they go through the joins that repair it.
+    The winning copies are stored, so that they are cheap to read again and again. The rides with a
+    short station id are stored apart, so that only they go through the joins that repair it.
+
+    Rows that are `read_once`, as for a table, need no such copy if the station ids can be
+    broadcast. Then only the rides that were delivered several times are shuffled and stored.
     """
-    start_is_short, end_is_short = (text.is_short_id(F.col(column)) for column in ROUTE)
-    is_suspect = F.coalesce(start_is_short | end_is_short, F.lit(False))
-    latest = latest_copies(staged).withColumn("is_suspect", is_suspect)
-    uses = station_id_uses(staged, "ride_id").groupBy("station_id")
+    if read_once:
+        census = spill(_census(staged, with_rides=True))
+        ids = _station_ids(census.where(F.isnull("hash")), known_before)
+        if ids.fits_broadcast:
+            rows = repair_station_ids(latest_copies(staged, census.where(F.isnotnull("hash"))), ids)
+        else:
+            rows = _repair_suspects(_stored_winners(staged), ids)
+    else:
+        rides, ids = concurrently(
+            staged.sparkSession,
+            lambda: _stored_winners(staged),
+            lambda: _station_ids(_census(staged, with_rides=False), known_before),
+        )
+        rows = _repair_suspects(rides, ids)
+    return rows, (ids.metrics["lacking"] or 0) // len(ROUTE)
+
+
+def _census(staged: DataFrame, with_rides: bool) -> DataFrame:
+    """The `uses` of each `station_id` and, in the same scan, of each repeated ride id's `hash`."""
+    keys = [(F.col(column), F.lit(None).cast("long")) for column in ROUTE]
+    if with_rides:
+        keys.append((F.lit(None).cast("string"), short_hash("ride_id")))
+    named = (F.struct(station.alias("station_id"), ride.alias("hash")) for station, ride in keys)
+    uses = staged.select("ride_id", F.inline(F.array(*named))).groupBy("station_id", "hash")
     census = uses.agg(F.count("*").alias("uses"), F.count_if(F.isnull("ride_id")).alias("lacking"))
+    return census.where(F.isnull("hash") | (F.col("uses") > 1))
+
+
+def _station_ids(census: DataFrame, known_before: DataFrame | None) -> Measured:
+    census = census.drop("hash")
     if known_before is not None:
         earlier = known_before.select(F.col("padded_id").alias("station_id"))
         both = census.unionByName(earlier, allowMissingColumns=True).groupBy("station_id")
         census = both.agg(*(F.sum(name).alias(name) for name in ("uses", "lacking")))
-    rides, ids = concurrently(
-        staged.sparkSession,
-        lambda: spill(latest, "is_suspect"),
-        lambda: measure(census, lacking=F.sum("lacking")),
-    )
+    return measure(census, lacking=F.sum("lacking"))
+
+
+def _stored_winners(staged: DataFrame) -> DataFrame:
+    start_is_short, end_is_short = (text.is_short_id(F.col(column)) for column in ROUTE)
+    is_suspect = F.coalesce(start_is_short | end_is_short, F.lit(False))
+    return spill(rank_copies(staged).withColumn("is_suspect", is_suspect), "is_suspect")
+
+
+def _repair_suspects(rides: DataFrame, ids: Measured) -> DataFrame:
     repaired = repair_station_ids(rides.where("is_suspect"), ids)
-    rows = rides.where("NOT is_suspect").unionByName(repaired).drop("is_suspect")
-    return rows, (ids.metrics["lacking"] or 0) // len(ROUTE)
+    return rides.where("NOT is_suspect").unionByName(repaired).drop("is_suspect")
+
+
+def latest_copies(staged: DataFrame, repeats: DataFrame | None = None) -> DataFrame:
+    """The winning copy of every ride that has an id. A ride's only copy is not shuffled.
+
+    `repeats` saves a scan for callers that already have the `repeated_hashes` of the ride ids.
+    """
+    sieve = Sieve(repeated_hashes(staged, "ride_id") if repeats is None else repeats)
+    contested, single = sieve.split(staged.where(F.isnotnull("ride_id")), short_hash("ride_id"))
+    return single if sieve.is_empty else single.unionByName(spill(rank_copies(contested)))
 
 
-def latest_copies(staged: DataFrame) -> DataFrame:
-    """The winning copy of every ride that has an id."""
+def rank_copies(staged: DataFrame) -> DataFrame:
+    """The rows of `latest_copies` from a single scan, at the price of shuffling every ride."""
     return keep_latest(staged.where(F.col("ride_id").isNotNull()), ["ride_id"], COPY_PRECEDENCE)
 
 

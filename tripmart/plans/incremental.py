@@ -48,7 +48,7 @@ def advance_deduplicated(table: Table, staged: DataFrame, full_refresh: bool = F
     stored_ids = _StoredStationIds(table, mark)
     (rows, without_id), _ = concurrently(
         table.spark,
-        lambda: deduplicate(scope, stored_ids.read() if mark else None),
+        lambda: deduplicate(scope, stored_ids.read() if mark else None, read_once=True),
         stored_ids.remember_settled,
     )
     count = replace_since(table, rows, mark, {"rows_without_ride_id": without_id})

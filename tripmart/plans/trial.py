@@ -1,13 +1,14 @@
 """Trying a change to some models apart from production, to see what deploying it would do."""
 
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.models.reports import DEMAND_GRAIN
 from tripmart.operators.literals import literal_rows
+from tripmart.operators.sieve import Sieve
 from tripmart.plans.build import BuildReport, build_models
 from tripmart.plans.catalog import MODELS, with_downstream
 from tripmart.plans.warehouse import Warehouse
@@ -81,11 +82,37 @@ class _Trial(Warehouse):
 
 
 def _compare(name: str, trial: Warehouse, production: Warehouse) -> tuple[int, ...]:
-    """The model's added, removed, changed and unchanged rows."""
-    names = production[name].columns
-    key = _KEYS.get(name, names)
-    both = trial[name].select(*names, F.lit(True).alias("_is_new"))
-    both = both.union(production[name].withColumn("_is_new", F.lit(False)))
+    old = production[name]
+    return count_differences(trial[name], old, _KEYS.get(name, old.columns))
+
+
+def count_differences(new: DataFrame, old: DataFrame, key: Sequence[str]) -> tuple[int, ...]:
+    """The added, removed, changed and unchanged rows, matched by a key that may repeat or be null.
+
+    Only a hash of each row is shuffled. Rows whose hash is not equally frequent on both sides are
+    then compared value by value. The others must also agree in the sum of a second hash; if they do
+    not, two hashes have collided and all rows are compared by value.
+    """
+    names = old.columns
+    both = new.select(*names, F.lit(True).alias("_is_new"))
+    both = both.union(old.withColumn("_is_new", F.lit(False)))
+    sign, hashed = F.when(F.col("_is_new"), 1).otherwise(-1), _row_hash(names, 0)
+    balances = both.groupBy(hashed.alias("hash")).agg(F.sum(sign).alias("balance"))
+    doubtful, paired = Sieve(balances.where(F.col("balance") != 0)).split(both, hashed)
+    checksum = F.sum(_row_hash(names, 1).cast("decimal(20, 0)") * sign)
+    pairs, has_collision = paired.agg(F.count_if("_is_new"), checksum != 0).first()
+    if has_collision:
+        doubtful, pairs = both, 0
+    *differences, equal = _count_by_value(doubtful, names, key)
+    return (*differences, equal + pairs)
+
+
+def _row_hash(names: Sequence[str], seed: int) -> Column:
+    # The hash skips nulls, so it is told in which columns they stand.
+    return F.xxhash64(F.lit(seed), *names, *map(F.isnull, names))
+
+
+def _count_by_value(both: DataFrame, names: list[str], key: Sequence[str]) -> tuple[int, ...]:
     new, old = F.count_if("_is_new"), F.count_if(~F.col("_is_new"))
     rows = both.groupBy(names).agg(new.alias("_new"), old.alias("_old"))
     keys = rows.groupBy(*key).agg(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.operators.literals import literal_rows
+from tripmart.operators.ranges import spread_by_range
 from tripmart.storage.contract import Contract, ContractViolation, require_same_columns
 from tripmart.storage.files import Folder
 from tripmart.storage.journal import Journal, Record
@@ -144,7 +145,7 @@ class Table:
 
         rows = rows.select(contract.schema.names)
         if contract.cluster_by:
-            rows = rows.repartitionByRange(*order)
+            rows = spread_by_range(rows, order)
         elif partition and rebalance:
             rows = rows.hint("rebalance", *partition)
         audit = Observation()
@@ -154,7 +155,7 @@ class Table:
             rows = rows.sortWithinPartitions(*order)
 
         write = f"write=w{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=partition or None)
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=partition or None, compression="zstd")
         counts = audit.get
         for key in contract.not_null:
             if counts[key] < counts["_rows"]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripmart.models.reports import DEMAND_GRAIN, hourly_demand
 from tripmart.models.staging import stg_trips
-from tripmart.models.trips import latest_copies, trips_enriched
+from tripmart.models.trips import rank_copies, trips_enriched
 from tripmart.operators.combine import union_all
 from tripmart.operators.materialize import Measured, checkpoint, measure, spill
 from tripmart.operators.periods import distinct_days
@@ -59,7 +59,7 @@ class LatestTrips(UpsertJob):
 
     def _plan(self, delivery: DataFrame) -> _Upsert:
         day = F.coalesce(F.to_date("started_at_local"), "_batch_month")
-        newest = latest_copies(stg_trips(delivery)).withColumn("day", day)
+        newest = rank_copies(stg_trips(delivery)).withColumn("day", day)
         summary = {
             "days": F.collect_set("day"), "least": F.min("ride_id"), "most": F.max("ride_id")
         }
@@ -74,7 +74,7 @@ class LatestTrips(UpsertJob):
         before, after = rivals(self.rides.read_partitions(contested)), arrived.rows
         if contested:
             before = checkpoint(before)
-            after = checkpoint(latest_copies(before.unionByName(after)))
+            after = checkpoint(rank_copies(before.unionByName(after)))
         return _Upsert(ids, before, after, sorted({*contested, *(arrived.metrics["days"] or ())}))
 
     def _store(self, upsert: _Upsert) -> None:
