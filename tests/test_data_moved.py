@@ -5,7 +5,7 @@ import pytest
 from tests.support.metrics import counted_rows
 from tests.support.samples import feed_json, fetch, listing, write_export
 from tripmart.models.trips import latest_copies
-from tripmart.plans import jobs
+from tripmart.plans import jobs, queries
 from tripmart.plans.trial import try_changes
 from tripmart.plans.warehouse import Warehouse
 from tripmart.sources.exports import export_path
@@ -71,3 +71,10 @@ def test_a_trial_moves_little_more_than_its_tables(spark, warehouse, tmp_path):
         effects = try_changes(spark, changes, warehouse.folder, str(tmp_path))
     assert effects.where("model_name = 'fct_trips'").first()[1:5] == (0, 0, 0, RIDES)
     assert counts["moved_bytes"] / RIDES < 400
+
+
+def test_a_reload_shuffles_no_ride_as_a_whole_row(spark, export):
+    with counted_rows(spark) as counts:
+        fact = queries.reload_months_full_refresh(spark, export)
+    assert fact.count() == RIDES
+    assert counts["shuffled_bytes"] / RIDES < 180

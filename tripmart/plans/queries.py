@@ -142,7 +142,8 @@ def trial_build_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_months_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip fact after the months among the landed CSV files have replaced the loaded ones."""
     warehouse = scratch_warehouse(spark)
-    warehouse.raw_table("raw_trips").overwrite(read_export(spark, data_dir, "raw_trips"))
+    exported = read_export(spark, data_dir, "raw_trips")
+    warehouse.raw_table("raw_trips").overwrite(exported, rebalance=False)
     jobs.advance_trip_tables(warehouse)
     jobs.reload_months(spark, data_dir, warehouse.folder)
     return warehouse["fct_trips"]

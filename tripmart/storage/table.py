@@ -73,9 +73,14 @@ class Table:
         folders = self.partition_folders()
         return self._scan([folders[day] for day in sorted(set(wanted)) if day in folders])
 
-    def overwrite(self, rows: DataFrame, notes: Record | None = None) -> int:
-        """Replace the whole table and return the number of rows written."""
-        folders, count = self._write(rows, rebalance=True)
+    def overwrite(
+        self, rows: DataFrame, notes: Record | None = None, rebalance: bool = True
+    ) -> int:
+        """Replace the whole table and return the number of rows written.
+
+        With `rebalance=False`, each task writes a file for every partition of which it has rows.
+        """
+        folders, count = self._write(rows, rebalance)
         self._publish(folders, notes)
         return count
 
