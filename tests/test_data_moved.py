@@ -2,12 +2,15 @@
 
 import pytest
 
+from tests.support.compare import values_of
 from tests.support.metrics import counted_rows
-from tests.support.samples import feed_json, fetch, listing, write_export
+from tests.support.samples import feed_json, fetch, listing, tuples, write_export
 from tripmart.models.trips import latest_copies
 from tripmart.plans import jobs, queries
 from tripmart.plans.trial import try_changes
 from tripmart.plans.warehouse import Warehouse
+from tripmart.quality import checks
+from tripmart.quality.suite import checks_of, run_checks
 from tripmart.sources.exports import export_path
 
 RIDES = 60_000
@@ -78,3 +81,17 @@ def test_a_reload_shuffles_no_ride_as_a_whole_row(spark, export):
         fact = queries.reload_months_full_refresh(spark, export)
     assert fact.count() == RIDES
     assert counts["shuffled_bytes"] / RIDES < 180
+
+
+@pytest.mark.parametrize("model", jobs.TRIP_TABLES)
+def test_unique_ride_ids_are_checked_without_shuffling_them(spark, warehouse, model):
+    unique = [check for check in checks_of(model) if check.name == "unique"]
+    with counted_rows(spark) as counts:
+        assert values_of(run_checks(unique, warehouse), "failures_cnt") == [0]
+    assert counts["shuffled_bytes"] / RIDES < 13
+
+
+def test_repeated_keys_are_still_counted_exactly(spark):
+    rows = tuples(spark, "key string", [(key,) for key in ("a", "a", "A", None, None, "", "", "")])
+    repeated = checks.unique_among_many(rows, "key")
+    assert dict(repeated.collect()) == {"": 3, "a": 2}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.functions import text
 from tripmart.models.trips import station_id_uses
 from tripmart.operators.combine import repeat_rows, union_all
+from tripmart.operators.sieve import Sieve, repeated_hashes, short_hash
 
 ALL_ROWS = "all rows"
 
@@ -53,6 +54,12 @@ def unique(rows: DataFrame, column: str) -> DataFrame:
     return unique_combination(rows.where(F.col(column).isNotNull()), [column])
 
 
+def unique_among_many(rows: DataFrame, column: str) -> DataFrame:
+    """The rows of `unique` for a long table. Only values whose hash repeats are shuffled whole."""
+    doubtful, _ = Sieve(repeated_hashes(rows, column)).split(rows, short_hash(column))
+    return unique(doubtful, column)
+
+
 def unique_combination(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, each with its `rows_cnt`. Nulls are equal here."""
     return _counted(rows, key).where(F.col("rows_cnt") > 1)

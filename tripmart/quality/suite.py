@@ -71,8 +71,8 @@ def _one_of(model: str, column: str, values: Collection[str]) -> Check:
     return Check(model, "accepted_values", column, violations=find, about_values=True)
 
 
-def _primary_key(model: str, column: str) -> list[Check]:
-    find = partial(checks.unique, column=column)
+def _primary_key(model: str, column: str, unique: Callable = checks.unique) -> list[Check]:
+    find = partial(unique, column=column)
     return [Check(model, "unique", column, violations=find), *_not_null(model, column)]
 
 
@@ -122,7 +122,7 @@ STAGING_CHECKS = (
 )
 
 INTERMEDIATE_CHECKS = (
-    *_primary_key("trips_deduplicated", "ride_id"),
+    *_primary_key("trips_deduplicated", "ride_id", checks.unique_among_many),
     _ids_repaired("trips_deduplicated"),
     *_not_null("trips_enriched", "duration_minutes"),
     _not_negative("trips_enriched", "duration_minutes"),
@@ -131,7 +131,7 @@ INTERMEDIATE_CHECKS = (
 )
 
 MART_CHECKS = (
-    *_primary_key("fct_trips", "ride_id"),
+    *_primary_key("fct_trips", "ride_id", checks.unique_among_many),
     _foreign_key("fct_trips", "start_station_id", "dim_stations", "station_id"),
     _foreign_key("fct_trips", "end_station_id", "dim_stations", "station_id"),
     _foreign_key("fct_trips", "started_date_local", "dim_date", "date_day"),
