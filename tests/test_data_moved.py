@@ -10,6 +10,7 @@ from tripmart.plans import jobs, queries
 from tripmart.plans.trial import try_changes
 from tripmart.plans.warehouse import Warehouse
 from tripmart.quality import checks
+from tripmart.quality.queries import incremental_drift
 from tripmart.quality.suite import checks_of, run_checks
 from tripmart.sources.exports import export_path
 
@@ -95,3 +96,9 @@ def test_repeated_keys_are_still_counted_exactly(spark):
     rows = tuples(spark, "key string", [(key,) for key in ("a", "a", "A", None, None, "", "", "")])
     repeated = checks.unique_among_many(rows, "key")
     assert dict(repeated.collect()) == {"": 3, "a": 2}
+
+
+def test_drift_is_found_without_storing_the_full_refresh(spark, export):
+    with counted_rows(spark) as counts:
+        assert incremental_drift(spark, export).collect() == []
+    assert RIDES <= counts["written"] < 1.1 * RIDES

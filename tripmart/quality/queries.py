@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.models.stations import backdated_versions
+from tripmart.models.trips import trips_deduplicated
 from tripmart.operators.combine import union_all
 from tripmart.operators.history import with_text_bounds
 from tripmart.plans.live import LiveModels
@@ -144,7 +145,7 @@ def batch_cut_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where loading month by month gives other rows than a full refresh."""
-    full = LiveModels(spark, data_dir)["trips_deduplicated"]
+    full = trips_deduplicated(LiveModels(spark, data_dir)["stg_trips"], read_once=True)
     return audits.incremental_drift(trips_deduplicated_incremental(spark, data_dir), full)
 
 
