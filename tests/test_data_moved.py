@@ -102,3 +102,10 @@ def test_drift_is_found_without_storing_the_full_refresh(spark, export):
     with counted_rows(spark) as counts:
         assert incremental_drift(spark, export).collect() == []
     assert RIDES <= counts["written"] < 1.1 * RIDES
+
+
+def test_gated_runs_start_from_compact_clean_rows(spark, export):
+    with counted_rows(spark) as counts:
+        statuses = queries.scheduled_runs_gated(spark, export)
+    assert set(values_of(statuses, "run_number")) == {1, 2}
+    assert counts["moved_bytes"] / RIDES < 320

@@ -95,7 +95,7 @@ def scheduled_runs_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = scratch_folder(spark, "clean")
     for name in RAW_CONTRACTS:
         rows = clean_rows(read_export(spark, data_dir, name), name)
-        rows.write.parquet(export_path(cleaned, name))
+        rows.write.parquet(export_path(cleaned, name), compression="zstd")
     warehouse = _built_warehouse(spark, cleaned)
 
     raw = warehouse.raw_table("raw_stations")
