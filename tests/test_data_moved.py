@@ -109,3 +109,10 @@ def test_gated_runs_start_from_compact_clean_rows(spark, export):
         statuses = queries.scheduled_runs_gated(spark, export)
     assert set(values_of(statuses, "run_number")) == {1, 2}
     assert counts["moved_bytes"] / RIDES < 320
+
+
+def test_a_deployment_rebuilds_the_fact_from_compressed_blocks(spark, warehouse):
+    with counted_rows(spark) as counts:
+        jobs.deploy(spark, warehouse.folder, "new fact", ["fct_trips"], full_refresh=True)
+    assert warehouse["fct_trips"].count() == RIDES <= counts["written"]
+    assert counts["shuffled_bytes"] / RIDES < 65
