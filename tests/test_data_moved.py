@@ -116,3 +116,10 @@ def test_a_deployment_rebuilds_the_fact_from_compressed_blocks(spark, warehouse)
         jobs.deploy(spark, warehouse.folder, "new fact", ["fct_trips"], full_refresh=True)
     assert warehouse["fct_trips"].count() == RIDES <= counts["written"]
     assert counts["shuffled_bytes"] / RIDES < 65
+
+
+def test_an_incremental_run_writes_each_ride_in_its_scope_once(spark, export):
+    with counted_rows(spark) as counts:
+        rides = queries.trips_deduplicated_incremental(spark, export)
+    assert rides.count() == RIDES <= counts["written"] < 1.1 * RIDES
+    assert counts["shuffled_bytes"] / RIDES < 70
