@@ -66,6 +66,12 @@ def _sort_order(keys: pa.Table) -> np.ndarray:
 
 
 def _pack(batches: Iterable[pa.RecordBatch], bounds: pa.Table) -> Iterator[pa.RecordBatch]:
+    """A task's rows as blocks, each with the number of its range.
+
+    Here and in `_unpack` the compressed blocks are held until the input has ended, so that the
+    connection to the Python worker is never full in both directions at once.
+    """
+    blocks = []
     for rows in _buffered(batches):
         keys = rows.select(bounds.column_names)
         # Sorted in among the rows, the bounds show where to cut.
@@ -76,12 +82,13 @@ def _pack(batches: Iterable[pa.RecordBatch], bounds: pa.Table) -> Iterator[pa.Re
         repetitive = [name for name in rows.column_names if name not in plain]
         for part, (before, end) in enumerate(pairwise(cuts)):
             if end > before + 1:
-                block = _compressed(rows.take(order[before + 1 : end]), repetitive)
-                yield pa.record_batch({"part": pa.array([part], pa.int32()), "block": [block]})
+                blocks.append((part, _compressed(rows.take(order[before + 1 : end]), repetitive)))
+    for part, block in blocks:
+        yield pa.record_batch({"part": pa.array([part], pa.int32()), "block": [block]})
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in list(batches):
         for block in batch["block"]:
             rows = pq.ParquetFile(block.as_buffer()).read(use_threads=False)
             yield from _shift_times(rows, pc.add, _following_times(rows.schema)).to_batches(10_000)
