@@ -130,3 +130,10 @@ def test_rerunning_a_day_moves_little_more_than_the_first_build(spark, export):
         corrected = values_of(queries.station_day_rerun(spark, export), "station_id")
     assert set(corrected) == {"2.01"}
     assert counts["moved_bytes"] / RIDES < 280
+
+
+def test_the_build_before_a_daily_run_moves_each_ride_only_a_few_times(spark, export, first_build):
+    warehouse, built = first_build
+    with counted_rows(spark) as daily:
+        assert sum(jobs.run_daily_stations(spark, export, warehouse.folder).loaded.values()) == 2
+    assert (built["moved_bytes"] + daily["moved_bytes"]) / RIDES < 280
