@@ -37,6 +37,22 @@ def test_ranges_follow_each_other_and_keep_every_value(spark, monkeypatch):
     assert_same_rows(placed.drop("task"), rows)
 
 
+def test_rows_stay_cheap_to_shuffle_when_the_ranges_are_many(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "_BUFFER_BYTES", 1_000_000)
+    rows = spark.range(200_000, numPartitions=1).selectExpr(
+        "xxhash64(id) AS key", "sha2(string(id % 200), 512) AS name"
+    )
+    digest = F.count("*"), F.bit_xor(F.xxhash64("key", "name"))
+    expected, shuffled = rows.select(*digest).first(), []
+    for range_rows in (50_000, 5_000):
+        monkeypatch.setattr(ranges, "_MOST_RANGE_ROWS", range_rows)
+        spread = ranges.spread_by_range(rows, ["key"])
+        with counted_rows(spark) as counts:
+            assert spread.select(*digest).first() == expected
+        shuffled.append(counts["shuffled_bytes"] / 200_000)
+    assert max(shuffled) < 20
+
+
 @pytest.mark.parametrize(("word_bits", "most_caught"), [(20, 1_010), (2, 10_000)])
 def test_a_sieve_catches_every_listed_hash_however_full(spark, monkeypatch, word_bits, most_caught):
     monkeypatch.setattr(sieve, "_WORD_BITS", word_bits)

@@ -7,6 +7,7 @@ the executors on its own.
 
 import math
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
@@ -26,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _LEAST_RANGE_ROWS, _MOST_RANGE_ROWS = 25_000, 500_000
 _LEAST_SAMPLE, _SAMPLE_PER_RANGE = 10_000, 20
 
-# How much a task gathers before it sends a block to each range.
+# How much a task holds uncompressed, while it cuts rows into blocks or merges blocks.
 _BUFFER_BYTES = 48 * 1024 * 1024
 
 
@@ -71,26 +72,37 @@ def _pack(batches: Iterable[pa.RecordBatch], bounds: pa.Table) -> Iterator[pa.Re
     Here and in `_unpack` the compressed blocks are held until the input has ended, so that the
     connection to the Python worker is never full in both directions at once.
     """
-    blocks = []
+    blocks, unique = defaultdict(list), bounds.column_names[-1]
     for rows in _buffered(batches):
         keys = rows.select(bounds.column_names)
         # Sorted in among the rows, the bounds show where to cut.
         order = _sort_order(pa.concat_tables([keys, bounds.cast(keys.schema)]))
         cuts = [-1, *np.flatnonzero(order >= rows.num_rows), len(order)]
         rows = _shift_times(rows, pc.subtract, reversed(_following_times(rows.schema)))
-        plain = {bounds.column_names[-1], *(f.name for f in rows.schema if _is_time(f))}
-        repetitive = [name for name in rows.column_names if name not in plain]
         for part, (before, end) in enumerate(pairwise(cuts)):
             if end > before + 1:
-                blocks.append((part, _compressed(rows.take(order[before + 1 : end]), repetitive)))
-    for part, block in blocks:
-        yield pa.record_batch({"part": pa.array([part], pa.int32()), "block": [block]})
+                blocks[part].append(_compressed(rows.take(order[before + 1 : end]), unique))
+    for part in sorted(blocks):
+        for block in _merged(blocks.pop(part), unique):
+            yield pa.record_batch({"part": pa.array([part], pa.int32()), "block": [block]})
+
+
+def _merged(blocks: list[bytes], unique: str) -> Iterable[bytes]:
+    """The same rows in as few blocks as the buffer allows.
+
+    Every block spells out its names and positions once. A longer table has more ranges, so the
+    blocks cut from one buffer get shorter, and each row would cost more.
+    """
+    if len(blocks) == 1:
+        return blocks
+    batches = (batch for block in blocks for batch in _inflated(block).to_batches())
+    return (_compressed(rows, unique) for rows in _buffered(batches))
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in list(batches):
         for block in batch["block"]:
-            rows = pq.ParquetFile(block.as_buffer()).read(use_threads=False)
+            rows = _inflated(block.as_buffer())
             yield from _shift_times(rows, pc.add, _following_times(rows.schema)).to_batches(10_000)
 
 
@@ -106,7 +118,8 @@ def _buffered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _compressed(rows: pa.Table, repetitive: list[str]) -> bytes:
+def _compressed(rows: pa.Table, unique: str) -> bytes:
+    repetitive = [f.name for f in rows.schema if f.name != unique and not _is_time(f)]
     sink = pa.BufferOutputStream()
     pq.write_table(
         rows, sink, compression="zstd", use_dictionary=repetitive, write_statistics=False
@@ -114,6 +127,10 @@ def _compressed(rows: pa.Table, repetitive: list[str]) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _inflated(block: bytes | pa.Buffer) -> pa.Table:
+    return pq.ParquetFile(pa.BufferReader(block)).read(use_threads=False)
+
+
 def _is_time(field: pa.Field) -> bool:
     return pa.types.is_timestamp(field.type)
 
