@@ -125,6 +125,13 @@ def test_an_incremental_run_writes_each_ride_in_its_scope_once(spark, export):
     assert counts["shuffled_bytes"] / RIDES < 70
 
 
+def test_an_incremental_run_sends_and_stores_times_compactly(spark, export):
+    with counted_rows(spark) as counts:
+        rides = queries.trips_deduplicated_incremental(spark, export)
+    assert rides.count() == RIDES
+    assert counts["moved_bytes"] / RIDES < 74
+
+
 def test_rerunning_a_day_moves_little_more_than_the_first_build(spark, export):
     with counted_rows(spark) as counts:
         corrected = values_of(queries.station_day_rerun(spark, export), "station_id")

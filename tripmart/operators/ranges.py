@@ -119,10 +119,18 @@ def _buffered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _compressed(rows: pa.Table, unique: str) -> bytes:
-    repetitive = [f.name for f in rows.schema if f.name != unique and not _is_time(f)]
+    """One block. Times and the `unique` column seldom repeat, so they get no dictionary."""
+    encodings = {field.name: "BYTE_STREAM_SPLIT" for field in rows.schema if _is_time(field)}
+    is_text = rows[unique].type in (pa.string(), pa.large_string())
+    encodings.setdefault(unique, "DELTA_LENGTH_BYTE_ARRAY" if is_text else "PLAIN")
     sink = pa.BufferOutputStream()
     pq.write_table(
-        rows, sink, compression="zstd", use_dictionary=repetitive, write_statistics=False
+        rows,
+        sink,
+        compression="zstd",
+        use_dictionary=[name for name in rows.column_names if name not in encodings],
+        column_encoding=encodings,
+        write_statistics=False,
     )
     return sink.getvalue().to_pybytes()
 

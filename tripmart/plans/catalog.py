@@ -54,7 +54,7 @@ _IN_BUILD_ORDER = (
         Contract(
             schemas.STAGED_TRIPS,
             partition_by="_batch_month",
-            cluster_by=("start_station_id", "ride_id"),
+            cluster_by=("start_station_id", "started_at_local", "ride_id"),
         ),
         advance=incremental.advance_deduplicated,
     ),
