@@ -1,10 +1,16 @@
 """How many bytes the jobs shuffle, spill and write for each ride."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import values_of
 from tests.support.metrics import counted_rows
 from tests.support.samples import feed_json, fetch, listing, tuples, write_export
+from tripmart import schemas
+from tripmart.models.dates import dim_date
+from tripmart.models.reports import fct_station_daily
 from tripmart.models.trips import latest_copies
 from tripmart.plans import jobs, queries
 from tripmart.plans.trial import try_changes
@@ -139,6 +145,32 @@ def test_rerunning_a_day_moves_little_more_than_the_first_build(spark, export):
     assert counts["moved_bytes"] / RIDES < 280
 
 
+def test_the_station_report_of_every_daily_run_is_compact(spark, tmp_path):
+    warehouse, station_days = Warehouse(spark, str(tmp_path)), 400_000
+    trips = spark.range(station_days, numPartitions=2).orderBy(F.xxhash64("id"))
+    trips = trips.selectExpr(
+        "string(id % 2000) AS start_station_id",
+        "start_station_id AS end_station_id",
+        "date_add(DATE '2025-06-01', int(id div 2000)) AS started_date_local",
+        "started_date_local AS ended_date_local",
+        "'member' AS rider_type",
+        "'classic_bike' AS rideable_type",
+    )
+    described = spark.range(2000).selectExpr(
+        "string(id) AS station_id",
+        "md5(string(id)) AS station_name",
+        "40 + id / 9700 AS station_lat",
+        "-74 + id / 8900 AS station_lng",
+    )
+    warehouse.table("fct_station_daily").overwrite(fct_station_daily(trips))
+    warehouse.table("dim_stations").overwrite(described.to(schemas.DIM_STATIONS))
+    warehouse.table("dim_date").overwrite(dim_date(spark, date(2026, 1, 1)))
+    with counted_rows(spark) as counts:
+        warehouse.refresh("rpt_station_daily")
+    assert warehouse["rpt_station_daily"].count() == station_days
+    assert counts["moved_bytes"] / station_days < 4
+
+
 def test_the_build_before_a_daily_run_moves_each_ride_only_a_few_times(spark, export, first_build):
     warehouse, built = first_build
     with counted_rows(spark) as daily:

@@ -103,7 +103,8 @@ _IN_BUILD_ORDER = (
         "fct_station_daily",
         reports.fct_station_daily,
         ("trips_enriched",),
-        Contract(schemas.FCT_STATION_DAILY, not_null=_STATION_DAY),
+        # The station report inherits this order, in which its names and positions compress well.
+        Contract(schemas.FCT_STATION_DAILY, not_null=_STATION_DAY, sort_by=_STATION_DAY),
     ),
     Model(
         "rpt_trips_hourly",

@@ -12,12 +12,15 @@ class Contract:
     `partition_by` names a date column. Within a partition, rows are sorted across and inside the
     files by `cluster_by`, so that Parquet statistics can skip most of them. End it with a unique
     column: that lets a very frequent value spread over many files and tasks.
+
+    `sort_by` orders the rows only inside each file, which takes no shuffle.
     """
 
     schema: StructType
     not_null: tuple[str, ...] = ()
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
 
 class ContractViolation(ValueError):

@@ -156,8 +156,8 @@ class Table:
         audit = Observation()
         filled = (F.count(key).alias(key) for key in contract.not_null)
         rows = rows.observe(audit, F.count("*").alias("_rows"), *filled)
-        if order:
-            rows = rows.sortWithinPartitions(*order)
+        if order or contract.sort_by:
+            rows = rows.sortWithinPartitions(*order, *contract.sort_by)
 
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{write}", partitionBy=partition or None, compression="zstd")
