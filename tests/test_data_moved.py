@@ -11,6 +11,7 @@ from tests.support.samples import feed_json, fetch, listing, tuples, write_expor
 from tripmart import schemas
 from tripmart.models.dates import dim_date
 from tripmart.models.reports import fct_station_daily
+from tripmart.models.stations import snp_stations
 from tripmart.models.trips import latest_copies
 from tripmart.plans import jobs, queries
 from tripmart.plans.trial import try_changes
@@ -176,3 +177,22 @@ def test_the_build_before_a_daily_run_moves_each_ride_only_a_few_times(spark, ex
     with counted_rows(spark) as daily:
         assert sum(jobs.run_daily_stations(spark, export, warehouse.folder).loaded.values()) == 2
     assert (built["moved_bytes"] + daily["moved_bytes"]) / RIDES < 280
+
+
+def test_the_station_history_shuffles_unchanged_listings_once_and_compressed(spark):
+    listings = 100_000
+    staged = spark.range(listings + 10, numPartitions=2).selectExpr(
+        "string(id % 2000) AS station_id",
+        "md5(station_id) AS gbfs_station_id",
+        "sha1(station_id) AS station_name",
+        "'70' AS region_id",
+        f"if(id < {listings}, 20L, 30L) AS capacity",
+        "false AS is_charging",
+        "40 + id % 2000 / 9700 AS station_lat",
+        "-74 + id % 2000 / 8900 AS station_lng",
+        f"date_add(DATE '2026-01-01', int(id % {listings} div 2000)) AS _snapshot_date",
+    )
+    with counted_rows(spark) as counts:
+        capacities = values_of(snp_stations(staged), "capacity")
+    assert sorted(capacities) == [20] * 2000 + [30] * 10
+    assert counts["shuffled_bytes"] / listings < 32

@@ -15,6 +15,7 @@ from tripmart.operators.joins import keep_listed
 from tripmart.operators.materialize import Measured, measure
 from tripmart.operators.periods import distinct_days, latest_snapshot
 from tripmart.operators.ranking import keep_latest
+from tripmart.operators.sieve import Sieve, repeated_hashes, short_hash
 
 # A change in one of these starts a new version of a station. The feed's own id is not among them.
 TRACKED = ("station_name", "region_id", "capacity", "is_charging", "station_lat", "station_lng")
@@ -84,10 +85,18 @@ def snp_stations(
     """
     if days is None:
         days = distinct_days(staged, "_snapshot_date")
-    listings = daily_listings(staged)
+    listings = _listings_of_many_days(staged)
     return history.extend_history(earlier, listings, "_snapshot_date", days, "station_id", TRACKED)
 
 
+def _listings_of_many_days(staged: DataFrame) -> DataFrame:
+    """The rows of `daily_listings`. A station's only listing of a day is not shuffled."""
+    listed, key = staged.where(F.isnotnull("station_id")), F.struct("station_id", "_snapshot_date")
+    contested, single = Sieve(repeated_hashes(listed, key)).split(listed, short_hash(key))
+    winners = daily_listings(contested)
+    return single.select(winners.columns).unionByName(winners)
+
+
 def merge_current_stations(versions: DataFrame, current: DataFrame) -> DataFrame:
     """Bring a history of unknown quality up to the current station list, keeping all its rows."""
     return history.merge_snapshot(versions, current, "_snapshot_date", "station_id", TRACKED)

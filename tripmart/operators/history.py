@@ -74,7 +74,8 @@ def _join_up(spans: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     values = F.struct(*tracked)
     previous_end = F.lag("valid_to").over(in_order)
     touches = previous_end.eqNullSafe(F.col("valid_from"))
-    marked = spans.withColumns(
+    # A key's spans are nearly equal, so side by side they compress well in the shuffle.
+    marked = spans.sortWithinPartitions(key, "valid_from").withColumns(
         {
             "_continues": touches & F.lag(values).over(in_order).eqNullSafe(values),
             "_previous_end": previous_end,

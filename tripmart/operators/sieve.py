@@ -13,12 +13,12 @@ _WORD_BITS = 20
 _PROBES = 3
 
 
-def short_hash(column: str) -> Column:
+def short_hash(column: Column | str) -> Column:
     """A hash of 40 bits, which is cheap to shuffle and still tells most of billions apart."""
     return F.shiftrightunsigned(F.xxhash64(column), 24)
 
 
-def repeated_hashes(rows: DataFrame, column: str) -> DataFrame:
+def repeated_hashes(rows: DataFrame, column: Column | str) -> DataFrame:
     """Each `short_hash` that several non-null values of the column have, as `hash`."""
     counts = rows.where(F.isnotnull(column)).groupBy(short_hash(column).alias("hash")).count()
     return counts.where(F.col("count") > 1).select("hash")
